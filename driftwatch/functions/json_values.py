@@ -1,50 +1,83 @@
-"""Strict reading of JSON objects whose members may be of the wrong type.
+"""Strict reading of JSON objects against a declared schema.
 
-Members are declared as ``variant``, which keeps the type they were written with: read as a
-string or double, Spark would quietly accept ``1`` for ``"1"`` and ``"NaN"`` for a number.
+On its own, ``from_json`` ignores whatever follows the first value, and takes any value for a
+string: ``1`` is read like ``"1"``. Both would let damaged lines into a table.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+NOT_AN_OBJECT = "not a JSON object"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# For each declared type, how `schema_of_variant` names the JSON values that may stand for it.
+_WRITTEN_AS = {"string": "STRING", "double": "BIGINT|DECIMAL|DOUBLE", "struct": "OBJECT"}
+# The texts that come of reading anything but a JSON string as a string.
+_MAYBE_NO_STRING = r'\A(?:["\[{]|(?:true|false|[-+.0-9eE]+)\z)'
 
 
 def parse_object(text: str, members: str) -> Column:
-    """A generator of one row per text: ``object``, a struct of ``members``, or null.
+    """A generator of one row per text: ``object``, a struct of ``members``, and its ``fault``.
 
-    It is null unless the whole text is exactly one well-formed JSON object. Spark stops reading
-    at the end of the first value, so the text is put into an envelope that ends with its hash:
-    if anything trails the object, the hash is not reached. As a generator, the parse runs once,
-    however many filters and columns use its result.
+    The fault is null if the text is exactly one well-formed object whose members are absent, null
+    or of their declared type. As a generator, the parse runs once, however many filters use it.
+
+    Only a text whose first reading leaves a doubt is read again, as variants. These keep the type
+    that a value was written with, but take several times as long.
     """
-    digest = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"end":'), digest, F.lit("}"))
-    schema = f"object struct<{members}>, end bigint, error string"
+    schema = StructType.fromDDL(members)
+    declared = list(_declared_types(schema))
+
+    def first_fault(as_written: Column) -> Column:
+        fault = F.when(~_is_whole(as_written), NOT_AN_OBJECT)
+        for (name, *inner), data_type in declared:
+            member = F.try_variant_get(_object(as_written)[name], ".".join(["$", *inner]), "variant")
+            fits = F.schema_of_variant(member).rlike(rf"\A(?:VOID|{_WRITTEN_AS[data_type]})")
+            fault = fault.when(~fits, f"{'.'.join([name, *inner])} has the wrong type")
+        return fault
 
-    def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["error"].isNull() & (parsed["end"] == digest), parsed["object"])
+    def with_fault(as_declared: Column) -> Column:
+        found = _object(as_declared)
+        doubtful = ~_is_whole(as_declared)
+        for path, data_type in declared:
+            if data_type == "string":
+                doubtful |= reduce(Column.getField, path, found).rlike(_MAYBE_NO_STRING)
+        variants = ", ".join(f"{name} variant" for name in schema.names)
+        fault = F.when(doubtful, F.transform(_read(text, variants), first_fault)[0])
+        return F.struct(found.alias("object"), fault.alias("fault"))
 
-    parsed = F.array(F.from_json(envelope, schema, _STRICT))
-    return F.explode(F.transform(parsed, unwrap)).alias("object")
+    return F.inline(F.transform(_read(text, members), with_fault))
+
+
+def _read(text: str, members: str) -> Column:
+    """Read the text inside an envelope, whose end is reached only if nothing trails the object.
+
+    The result is an array of one, so that ``transform`` can use it many times for one reading.
+    """
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    schema = f"values array<struct<{members}>>, end boolean, error string"
+    return F.array(F.from_json(envelope, schema, _STRICT))
 
 
-def is_unset(member: str) -> Column:
-    """Whether a member is absent or a JSON null."""
-    return F.expr(f"{member} IS NULL OR is_variant_null({member})")
+def _object(envelope: Column) -> Column:
+    return F.get(envelope["values"], 0)
 
 
-def as_string(member: str) -> Column:
-    """The member if it is a JSON string, otherwise null."""
-    return F.expr(f"if(schema_of_variant({member}) = 'STRING', cast({member} AS string), NULL)")
+def _is_whole(envelope: Column) -> Column:
+    read_to_end = envelope["error"].isNull() & envelope["end"].isNotNull()
+    return read_to_end & _object(envelope).isNotNull() & (F.array_size(envelope["values"]) == 1)
 
 
-def as_number(member: str) -> Column:
-    """The member if it is a JSON number, otherwise null."""
-    return F.expr(
-        f"if(schema_of_variant({member}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({member} AS double))"
-    )
+def _declared_types(schema: StructType, *path: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    for field in schema:
+        yield (*path, field.name), field.dataType.typeName()
+        if isinstance(field.dataType, StructType):
+            yield from _declared_types(field.dataType, *path, field.name)

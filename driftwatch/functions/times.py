@@ -18,8 +18,9 @@ def day_start(day: date) -> int:
 
 
 # Epoch seconds outside this range are unset clocks or were written in milliseconds.
-_PLAUSIBLE_FROM = day_start(date(2000, 1, 1))
-_PLAUSIBLE_UNTIL = day_start(date(2100, 1, 1))
+PLAUSIBLE_DAYS = Days(date(2000, 1, 1), date(2099, 12, 31))
+_PLAUSIBLE_FROM = day_start(PLAUSIBLE_DAYS.first)
+_PLAUSIBLE_UNTIL = day_start(PLAUSIBLE_DAYS.last) + SECONDS_PER_DAY
 
 
 def epoch_time(column: str) -> Column:

@@ -12,7 +12,7 @@ from driftwatch.functions.kinds import is_any_kind, is_kind, is_latency
 from driftwatch.functions.limits import Limits, condition_text
 from driftwatch.functions.numbers import is_finite, round_to
 from driftwatch.functions.times import utc_text
-from driftwatch.operators.baselines import HAS_BASELINE, entries_by_day
+from driftwatch.operators.baselines import HAS_BASELINE, with_entry_of_day
 from driftwatch.operators.joins import lookup_join
 from driftwatch.series import KINDS, Kind
 from driftwatch.settings import Settings
@@ -45,29 +45,19 @@ def with_baseline(samples: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def with_baseline_of_day(
-    samples: DataFrame,
-    entries: DataFrame,
-    settings: Settings,
-    days: Days = ALL_DAYS,
-    how: str = "inner",
+    samples: DataFrame, entries: DataFrame, settings: Settings, days: Days = ALL_DAYS
 ) -> DataFrame:
-    """Join each sample with the entry that was newest on its ``day``, one of ``days``.
+    """The samples that can be judged by the entry that was newest on their ``day``, with it.
 
     If that entry lacks a number the sample is not judged; older entries do not step in.
     """
-    in_force = entries_by_day(entries, settings.baseline_max_age_days, days).where(HAS_BASELINE)
-    return lookup_join(samples, in_force, ["series", "day"], how)
+    dated = with_entry_of_day(samples, entries, settings.baseline_max_age_days, days)
+    return dated.where(HAS_BASELINE)
 
 
-def with_degraded(
-    samples: DataFrame,
-    entries: DataFrame,
-    settings: Settings,
-    days: Days = ALL_DAYS,
-    how: str = "inner",
-) -> DataFrame:
-    """Add whether a sample is ``degraded`` by the baseline of its day; null if it has none."""
-    judged = with_baseline_of_day(samples, entries, settings, days, how)
+def with_degraded(samples: DataFrame, entries: DataFrame, settings: Settings) -> DataFrame:
+    """The samples that have a baseline of their day, and whether they are ``degraded`` by it."""
+    judged = with_baseline_of_day(samples, entries, settings)
     return judged.withColumn("degraded", Limits.per_kind(settings).degraded())
 
 

@@ -8,17 +8,20 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.days import ALL_DAYS, Days
 from driftwatch.functions import moments
 from driftwatch.functions.kinds import is_kind
 from driftwatch.functions.numbers import finite
-from driftwatch.functions.times import dates_between
+from driftwatch.functions.times import PLAUSIBLE_DAYS, dates_between
+from driftwatch.operators.groups import aggregate_by
+from driftwatch.operators.joins import lookup_join
 from driftwatch.series import LATENCY, SERIES_COLUMNS, Kind
 
 HAS_BASELINE = "hist_avg IS NOT NULL AND std_dev IS NOT NULL"
+_RANKED_BY = ("entry_date", "hist_avg", "std_dev")
 
 
 def table_entries(table: DataFrame, kind: Kind) -> DataFrame:
@@ -48,9 +51,8 @@ def entries_of_kinds(tables: Mapping[Kind, DataFrame]) -> DataFrame:
 
 def newest_entries(entries: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Per key, the entry with the latest date; ties go to the greater mean, then deviation."""
-    ranked_by = [name for name in ("entry_date", "hist_avg", "std_dev") if name not in keys]
-    newest = F.max(F.struct(*ranked_by)).alias("newest")
-    return entries.groupBy(*keys).agg(newest, *totals).select("*", "newest.*").drop("newest")
+    newest = F.max(F.struct(*(name for name in _RANKED_BY if name not in keys))).alias("newest")
+    return aggregate_by(entries, keys, newest, *totals).select("*", "newest.*").drop("newest")
 
 
 def current_entries(
@@ -60,23 +62,50 @@ def current_entries(
     return newest_entries(entries.where(F.col("entry_date") >= oldest), keys)
 
 
-def entries_by_day(entries: DataFrame, max_age_days: int, days: Days = ALL_DAYS) -> DataFrame:
-    """Per ``series`` and ``day``, the newest entry dated 0 to ``max_age_days`` days before it.
+def with_entry_of_day(
+    samples: DataFrame, entries: DataFrame, max_age_days: int, days: Days = ALL_DAYS
+) -> DataFrame:
+    """An as-of join: add the newest entry dated 0 to ``max_age_days`` before a sample's ``day``.
 
-    This turns an as-of join into a join on equal keys, and one that spreads a busy series over
-    its days. The window sees one row per date, however often entries were stored.
+    The entry's columns are null where there is none. ``first_entry_date`` is the date of the
+    series' oldest entry. Naming the ``days`` of the samples spares reading entries of other dates.
     """
     if days.first:
         entries = entries.where(F.col("entry_date") >= days.first - timedelta(max_age_days))
     if days.last:
         entries = entries.where(F.col("entry_date") <= days.last)
-    next_date = F.lead("entry_date").over(Window.partitionBy("series").orderBy("entry_date"))
-    last_day = F.least(F.date_sub(next_date, 1), F.date_add("entry_date", max_age_days))
+    place = F.expr("get(places, least(date_diff(day, first_day), size(places) - 1))")
+    in_force = F.when(F.date_diff("day", F.get("entry_date", place)) <= max_age_days, place)
     return (
-        newest_entries(entries, ("series", "entry_date"))
-        .withColumn("last_day", last_day)
-        .withColumn("day", F.explode(dates_between(F.col("entry_date"), F.col("last_day"), days)))
-        .drop("last_day")
+        lookup_join(samples, _calendars(entries), ["series"], "left")
+        .withColumns({"first_entry_date": F.get("entry_date", 0), "place": in_force})
+        .withColumns({name: F.get(name, "place") for name in _RANKED_BY})
+        .drop("first_day", "places", "place")
+    )
+
+
+def _calendars(entries: DataFrame) -> DataFrame:
+    """One row per series, with an array per column of its entries: one per date, oldest first.
+
+    ``places`` tells for each day from ``first_day`` on which of them is newest, so a sample finds
+    its entry without a search. The calendar bounds all arrays, however often entries were stored.
+    """
+
+    def plausible(day: Column) -> Column:
+        return F.least(F.greatest(day, F.lit(PLAUSIBLE_DAYS.first)), F.lit(PLAUSIBLE_DAYS.last) + 1)
+
+    def until_next(entry_date: Column, place: Column) -> Column:
+        next_date = F.get("entries.entry_date", place + 1)
+        gap = F.date_diff(plausible(next_date), plausible(entry_date))
+        return F.array_repeat(place, F.when(next_date.isNull(), 1).otherwise(gap))
+
+    oldest_first = F.sort_array(F.collect_list(F.struct(*_RANKED_BY))).alias("entries")
+    one_per_date = newest_entries(entries, ("series", "entry_date"))
+    return aggregate_by(one_per_date, ["series"], oldest_first).select(
+        "series",
+        *(f"entries.{name}" for name in _RANKED_BY),
+        plausible(F.get("entries.entry_date", 0)).alias("first_day"),
+        F.flatten(F.transform("entries.entry_date", until_next)).alias("places"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftwatch.functions import moments
 from driftwatch.operators.groups import by_group_size
 from driftwatch.operators.joins import lookup_join
+from driftwatch.operators.quantiles import sorted_values
 from driftwatch.sources.scratch import stage
 
 _RESULT = "kept bigint, removed bigint, rounds int, hist_avg double, std_dev double"
@@ -21,7 +22,7 @@ def sigma_clip(samples: DataFrame, sigmas: float) -> DataFrame:
     ``std_dev``.
     """
     return by_group_size(
-        stage(samples.select("series", "value")),
+        samples.select("series", "value"),
         ["series"],
         lambda small: _clip_in_memory(small, sigmas),
         lambda large: _clip_by_aggregating(large, sigmas),
@@ -43,10 +44,8 @@ def _clip_in_memory(samples: DataFrame, sigmas: float) -> DataFrame:
     def clip_each(series_values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(clip, series_values))
 
-    collected = samples.groupBy("series").agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-    return collected.select("series", clip_each("sorted").alias("clipped")).select(
-        "series", "clipped.*"
-    )
+    clipped = sorted_values(samples, ["series"]).withColumn("clipped", clip_each("sorted"))
+    return clipped.select("series", "clipped.*")
 
 
 def _clip_by_aggregating(samples: DataFrame, sigmas: float) -> DataFrame:

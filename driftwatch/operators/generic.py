@@ -13,6 +13,7 @@ from driftwatch.functions import moments
 from driftwatch.functions.limits import Limits, condition_text
 from driftwatch.functions.numbers import finite, is_finite, round_to
 from driftwatch.functions.times import time_within, utc_day, utc_text
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import once_each
 from driftwatch.series import GENERIC_METRICS, SETUP_COLUMNS, WIDE_SERIES_COLUMNS
@@ -37,7 +38,7 @@ def hold_out_newest(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     Two aggregates take the place of ranking, which would sort a whole series in one task.
     """
     sample = F.struct("date_time", "sample_uri", "value")
-    newest = samples.groupBy(*keys).agg(F.max(sample).alias("newest"))
+    newest = aggregate_by(samples, keys, F.max(sample).alias("newest"))
     earlier_value = F.expr("if(sample_uri = newest.sample_uri, NULL, value)")
     return (
         lookup_join(samples, newest, keys)
@@ -62,7 +63,7 @@ def last_of_each_day(samples: DataFrame, days_back: int) -> DataFrame:
     days = hold_out_newest(samples.withColumn("day", utc_day("date_time")), ["series", "day"])
     halves = F.array("moments", moments.repeated(F.col("newest.value")))
     history = (
-        Window.partitionBy("series")
+        Window.partitionBy(F.xxhash64("series"), "series")
         .orderBy(F.expr("2 * unix_date(day) + is_last"))
         .rangeBetween(-2 * days_back - 1, -1)
     )
@@ -92,7 +93,7 @@ def pair_newest_with_history(rows: DataFrame, per_test: bool) -> DataFrame:
     )
     ranking = ["setup", "ranked_within"]
     row = F.struct("date_time", "sample_uri", "run_uri", "value")
-    newest = rows.groupBy(*ranking).agg(F.max(row).alias("newest"))
+    newest = aggregate_by(rows, ranking, F.max(row).alias("newest"))
     is_newest = F.expr("sample_uri = newest.sample_uri")
     parts = stage(
         lookup_join(rows, newest, ranking)

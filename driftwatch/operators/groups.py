@@ -18,22 +18,35 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_OPTION, "100000"))
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step) -> DataFrame:
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates that Spark sorts for: lists and extreme structs.
+
+    Series begin with the same texts and are slow to compare. With a hash in front, a single
+    number settles nearly every comparison.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Step, large: Step, staged: bool = False
+) -> DataFrame:
     """Measure the groups, and give each to the one of two equivalent steps that suits its size.
 
     ``small`` may collect a group: it gets only groups of at most `max_group_rows` rows. ``large``
-    must spread each group over tasks, and is not run if there is no such group. ``rows`` are
-    read more than once, so they should be staged.
+    must spread each group over tasks, and is not run if there is no such group. Say ``staged`` if
+    reading ``rows`` several times is cheap.
     """
-    # As a struct, keys that are null match each other.
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    sizes = keyed.groupBy("_group").count()
+    # Groups that share a hash are measured together, which can only make them seem larger.
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    if not staged:
+        hashed = stage(hashed)
+    sizes = hashed.groupBy("_group").count()
     oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select("_group")
-    oversized = stage(oversized)
     if oversized.isEmpty():
-        return small(rows)
+        return small(hashed.drop("_group"))
+    oversized = stage(oversized)
     in_small, in_large = (
-        lookup_join(keyed, oversized, ["_group"], how).drop("_group")
+        lookup_join(hashed, oversized, ["_group"], how).drop("_group")
         for how in ("left_anti", "left_semi")
     )
     return small(in_small).unionByName(large(in_large))

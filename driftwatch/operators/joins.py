@@ -53,6 +53,15 @@ def splits_skewed_joins(spark: SparkSession) -> bool:
     return switched_on and sizes_known
 
 
+def also_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is in ``others``. Keys may repeat in both.
+
+    To look a few keys up in a large table, cut the table down with this first. An anti or outer
+    join would have to shuffle all of it.
+    """
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which are unique by ``keys``, whose key is not in ``stored``."""
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.groups import by_group_size, chunk_offsets, ordered_chunks
+from driftwatch.operators.groups import aggregate_by, by_group_size, chunk_offsets, ordered_chunks
 from driftwatch.operators.joins import lookup_join
 from driftwatch.sources.scratch import stage
 
@@ -24,32 +24,32 @@ def exact_quantiles(
     """
 
     def by_sorting(small: DataFrame) -> DataFrame:
-        picked = (quantile_of_sorted(F.col("sorted"), q).alias(name) for name, q in fractions.items())
-        return _sorted_values(small, keys).select(*keys, "samples", *picked)
-
-    rows = rows.select(*keys, "value")
-    return by_group_size(
-        rows if staged else stage(rows),
-        keys,
-        by_sorting,
-        lambda large: _by_counting(large, keys, fractions),
-    )
+        picked = {name: quantile_of_sorted(F.col("sorted"), q) for name, q in fractions.items()}
+        return sorted_values(small, keys).withColumns(picked).drop("sorted")
+
+    def by_counting(large: DataFrame) -> DataFrame:
+        return _by_counting(large, keys, fractions)
 
+    return by_group_size(rows.select(*keys, "value"), keys, by_sorting, by_counting, staged)
 
-def exact_median(rows: DataFrame, keys: Sequence[str], name: str, staged: bool = False) -> DataFrame:
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], name: str, staged: bool = False
+) -> DataFrame:
     """Per key the count ``samples`` and the median, under ``name``."""
     return exact_quantiles(rows, keys, {name: 0.5}, staged)
 
 
-def median_and_mad(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per non-null key of staged rows: ``samples``, ``median`` and ``mad``, the median distance."""
+def median_and_mad(rows: DataFrame, keys: Sequence[str], staged: bool = False) -> DataFrame:
+    """Per non-null key: ``samples``, ``median`` and ``mad``, the median distance from it."""
 
     def by_sorting(small: DataFrame) -> DataFrame:
         return (
-            _sorted_values(small, keys)
+            sorted_values(small, keys)
             .withColumn("median", quantile_of_sorted(F.col("sorted"), 0.5))
             .withColumn("distances", F.expr("sort_array(transform(sorted, v -> abs(v - median)))"))
-            .select(*keys, "samples", "median", quantile_of_sorted(F.col("distances"), 0.5).alias("mad"))
+            .withColumn("mad", quantile_of_sorted(F.col("distances"), 0.5))
+            .drop("sorted", "distances")
         )
 
     def by_counting(large: DataFrame) -> DataFrame:
@@ -59,12 +59,13 @@ def median_and_mad(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         return _by_counting(distances, [*keys, "median"], {"mad": 0.5})
 
-    return by_group_size(rows.select(*keys, "value"), keys, by_sorting, by_counting)
+    return by_group_size(rows.select(*keys, "value"), keys, by_sorting, by_counting, staged)
 
 
-def _sorted_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorted_values(small_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the count ``samples`` and the array ``sorted``, for groups measured to be small."""
     ordered = F.sort_array(F.collect_list("value")).alias("sorted")
-    return rows.groupBy(*keys).agg(F.count("*").alias("samples"), ordered)
+    return aggregate_by(small_groups, keys, F.count("*").alias("samples"), ordered)
 
 
 def _interpolate(below: Column, above: Column, position: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.kinds import by_kind
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.quantiles import exact_median, quantile_of_sorted
 from driftwatch.operators.samples import once_each
 
@@ -19,7 +20,7 @@ def time_lines(samples: DataFrame) -> DataFrame:
     distinct = once_each(samples, "series", "day", "value")
     daily = exact_median(distinct, ["series", "day"], "daily_value")
     days = F.sort_array(F.collect_list(F.struct("day", "daily_value")))
-    return daily.groupBy("series").agg(days.alias("days"))
+    return aggregate_by(daily, ["series"], days.alias("days"))
 
 
 def cusum_alarms(lines: DataFrame, warm_up_days: int, slack: float, limit: float) -> DataFrame:

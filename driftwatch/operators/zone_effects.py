@@ -23,7 +23,7 @@ TOLERANCE = 1e-10
 
 def zone_effects(pairs: DataFrame) -> DataFrame:
     """From ``day``, ``sender``, ``receiver`` and ``y`` to ``day``, ``zone``, ``pairs``, ``effect``."""
-    return by_group_size(stage(pairs), ["day"], _solve_in_memory, _solve_by_joining)
+    return by_group_size(pairs, ["day"], _solve_in_memory, _solve_by_joining)
 
 
 def _solve_in_memory(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import dates_between, iso_date
 from driftwatch.operators.alerts import raise_alerts, with_alert_labels, with_baseline_of_day
 from driftwatch.operators.incidents import timed_alerts
-from driftwatch.operators.joins import flag_in, lookup_join
+from driftwatch.operators.joins import also_in, flag_in, lookup_join
 from driftwatch.operators.samples import once_each
 from driftwatch.series import KINDS
 from driftwatch.settings import DEFAULTS, Settings
@@ -130,9 +130,7 @@ def premature_alert_audit(
         .select("sample_uri", "hist_entry_date")
         .distinct()
     )
-    samples = lookup_join(
-        space.samples(), premature.select("sample_uri").distinct(), ["sample_uri"], "left_semi"
-    )
+    samples = space.samples(source=also_in(space.read("raw_samples"), premature, ["sample_uri"]))
     alerting = Limits.per_kind(settings).alerting()
     verdicts = once_each(
         with_baseline_of_day(samples, space.entries(), settings),

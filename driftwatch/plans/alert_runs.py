@@ -11,14 +11,14 @@ from driftwatch.functions.limits import Limits
 from driftwatch.functions.numbers import finite
 from driftwatch.operators.alerts import check_samples, past_marks, read_marks, with_baseline
 from driftwatch.operators.baselines import current_entries
-from driftwatch.operators.joins import lookup_join, not_in
+from driftwatch.operators.joins import also_in, lookup_join, not_in
 from driftwatch.operators.samples import usable_samples
 from driftwatch.series import KINDS, LATENCY, THROUGHPUT, Kind
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
 from driftwatch.sources.alert_log import ALERT_KEY, parse_log
-from driftwatch.sources.alert_store import append_if_any
 from driftwatch.sources.scratch import stage
+from driftwatch.sources.tables import no_rows
 from driftwatch.workspace import Workspace
 
 # What a row of the rule table means by a setting that it leaves null.
@@ -41,7 +41,7 @@ def new_alerts(space: Workspace, kind: Kind) -> DataFrame:
 def run_check(space: Workspace, kind: Kind) -> DataFrame:
     """Raise, store and log the alerts of one kind, unless runs are switched off."""
     if not space.settings.enabled:
-        return space.spark.createDataFrame([], schemas.ALERTS)
+        return no_rows(space.spark, schemas.ALERTS)
     return space.alert_store().publish(new_alerts(space, kind), kind.name)
 
 
@@ -142,7 +142,7 @@ def configured_alert_run(
         .distinct()
     )
     table = space.table("rule_alerts", alerts.schema.toDDL())
-    return append_if_any(table, not_in(alerts, table.read(), ["rule_id", "sample_uri"]))
+    return table.append_if_any(not_in(alerts, table.read(), ["rule_id", "sample_uri"]))
 
 
 def multi_source_latency_alerts(
@@ -169,11 +169,10 @@ def multi_source_latency_alerts(
     )
 
     # Alerts are rare, so the overlap of the sources is settled on them and not on all samples.
-    from_provider = F.col("source") == "provider_samples"
-    alerts = alerts.where(~from_provider).unionByName(
-        not_in(alerts.where(from_provider), raw, ["sample_uri"])
-    )
-    return append_if_any(space.table("prior_alerts"), alerts, widen=True)
+    provided = alerts.where("source = 'provider_samples'")
+    only_provided = not_in(provided, also_in(raw, provided, ["sample_uri"]), ["sample_uri"])
+    alerts = alerts.where("source = 'raw_samples'").unionByName(only_provided)
+    return space.table("prior_alerts").append_if_any(alerts, widen=True)
 
 
 def alert_merge_new(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -186,8 +185,8 @@ def alert_merge_new(spark: SparkSession, data_dir: str, settings: Settings = DEF
     in_window = space.samples(settings.alert_window).where(F.lit(settings.enabled))
     alerts = check_samples(in_window, space.current_baselines(), settings).distinct()
     behind = ~past_marks(read_marks(stored), bootstrap=True, column="sample_timestamp")
-    missing = not_in(alerts, stored, ALERT_KEY).withColumn("behind_mark", behind)
-    return append_if_any(space.table("prior_alerts"), missing, "behind_mark")
+    inserted = space.table("prior_alerts").append_if_any(not_in(alerts, stored, ALERT_KEY))
+    return inserted.withColumn("behind_mark", behind)
 
 
 def throughput_drop_alerts(

@@ -8,7 +8,7 @@ from driftwatch.functions.numbers import finite
 from driftwatch.functions.times import utc_day
 from driftwatch.operators.groups import number_rows
 from driftwatch.operators.incidents import timed_alerts
-from driftwatch.operators.joins import lookup_join
+from driftwatch.operators.joins import also_in, lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.alert_log import ALERT_KEY, BATCH_SIZE, log_entry, parse_log
@@ -57,15 +57,15 @@ def alert_table_add_columns(
     alerts = table.read().drop(*ADDED_COLUMNS, "filled_from")
     from_labels = F.struct(*(label(PATH_LABELS[name]).alias(name) for name in ADDED_COLUMNS))
 
-    samples = space.read("raw_samples").select("sample_uri", from_labels.alias("of_sample"))
-    alerted = lookup_join(samples, alerts.select("sample_uri").distinct(), ["sample_uri"])
+    alerted = also_in(space.read("raw_samples"), alerts, ["sample_uri"])
+    samples = once_each(alerted, from_labels.alias("of_sample"))
     filled_from = (
         F.when(F.isnotnull("of_sample"), "sample")
         .when(F.isnotnull("labels"), "alert")
         .otherwise("none")
     )
     widened = (
-        lookup_join(alerts, once_each(alerted, "of_sample"), ["sample_uri"], "left")
+        lookup_join(alerts, samples, ["sample_uri"], "left")
         .withColumn("added", F.coalesce("of_sample", from_labels))
         .select(*alerts.columns, "added.*", filled_from.alias("filled_from"))
     )

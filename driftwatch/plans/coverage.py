@@ -8,7 +8,7 @@ from driftwatch.functions import moments
 from driftwatch.functions.kinds import by_kind, is_any_kind, is_complete
 from driftwatch.functions.numbers import finite, is_finite
 from driftwatch.functions.times import time_within
-from driftwatch.operators.baselines import HAS_BASELINE, entries_by_day
+from driftwatch.operators.baselines import HAS_BASELINE, with_entry_of_day
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, THROUGHPUT
@@ -55,15 +55,10 @@ def unchecked_sample_audit(
 ) -> DataFrame:
     """Count per day the latency and throughput samples that can be judged, and why others cannot."""
     space = Workspace(spark, data_dir, settings)
-    entries = space.entries()
-    in_force = entries_by_day(entries, settings.baseline_max_age_days)
-    first_entries = entries.groupBy("series").agg(F.min("entry_date").alias("first_entry_date"))
-
     samples = with_series(with_time(space.read("raw_samples").where(is_any_kind())))
     usable = is_finite("value") & F.isnotnull("day") & is_complete()
     samples = samples.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    samples = lookup_join(samples, in_force, ["series", "day"], "left")
-    samples = lookup_join(samples, first_entries, ["series"], "left")
+    samples = with_entry_of_day(samples, space.entries(), settings.baseline_max_age_days)
     status = (
         F.when(~F.col("usable"), "unusable")
         .when(F.isnull("first_entry_date"), "no_baseline")

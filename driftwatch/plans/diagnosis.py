@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.functions.kinds import by_kind
+from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import SECONDS_PER_HOUR, slot_start
 from driftwatch.operators.alerts import with_degraded
-from driftwatch.operators.baselines import entries_by_day
+from driftwatch.operators.baselines import HAS_BASELINE, with_entry_of_day
 from driftwatch.operators.episodes import degraded_stretches
 from driftwatch.operators.incidents import incidents, timed_alerts
 from driftwatch.operators.joins import lookup_join
@@ -77,10 +78,11 @@ def zone_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def suspect_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum up each benchmark run, and flag those so degraded that their machines are suspect."""
     space = Workspace(spark, data_dir, settings)
-    samples = with_degraded(space.samples(), space.entries(), settings, how="left")
+    samples = with_entry_of_day(space.samples(), space.entries(), settings.baseline_max_age_days)
+    degraded = F.when(F.expr(HAS_BASELINE), Limits.per_kind(settings).degraded())
     judged = F.col("judged")
     return (
-        once_each(samples, "run_uri", "time", "degraded")
+        once_each(samples, "run_uri", "time", degraded.alias("degraded"))
         .groupBy("run_uri")
         .agg(
             F.count("*").alias("samples"),
@@ -144,9 +146,9 @@ def zone_slowdown_attribution(
     samples = space.samples(kinds=[LATENCY]).where(
         "value > 0 AND series.sending_zone != series.receiving_zone"
     )
-    in_force = entries_by_day(space.entries([LATENCY]), settings.baseline_max_age_days)
+    samples = with_entry_of_day(samples, space.entries([LATENCY]), settings.baseline_max_age_days)
     changes = once_each(
-        lookup_join(samples, in_force.where("hist_avg > 0"), ["series", "day"]),
+        samples.where("hist_avg > 0"),
         "day",
         F.col("series.sending_zone").alias("sender"),
         F.col("series.receiving_zone").alias("receiver"),

@@ -8,7 +8,6 @@ from driftwatch.functions.numbers import round_to
 from driftwatch.operators import generic
 from driftwatch.series import WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sources.alert_store import append_if_any
 from driftwatch.workspace import Workspace
 
 CORRECTED_SIGMAS = 3
@@ -33,7 +32,7 @@ def generic_alert_run(
     )
     pairs = _pairs(space, per_test=False).where(generic.past_mark(mark, settings.bootstrap))
     alerts = generic.raise_generic_alerts(pairs, settings, F.lit(settings.generic_table))
-    return append_if_any(table, alerts)
+    return table.append_if_any(alerts)
 
 
 def generic_alert_sweep(
@@ -44,7 +43,7 @@ def generic_alert_sweep(
     table = space.table("prior_generic_alerts")
     pairs = generic.past_own_marks(_pairs(space, per_test=True), table.read(), settings.bootstrap)
     table_name = F.concat_ws("_", "machine_type", "test")
-    return append_if_any(table, generic.raise_generic_alerts(pairs, settings, table_name))
+    return table.append_if_any(generic.raise_generic_alerts(pairs, settings, table_name))
 
 
 def generic_alert_backfill(

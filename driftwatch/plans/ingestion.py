@@ -11,12 +11,11 @@ from driftwatch.functions.numbers import finite
 from driftwatch.functions.times import MICROS_PER_SECOND, utc_day
 from driftwatch.operators.alerts import with_baseline
 from driftwatch.operators.baselines import entries_for_day
-from driftwatch.operators.joins import flag_in, not_in
+from driftwatch.operators.joins import also_in, flag_in, not_in
 from driftwatch.operators.quantiles import exact_median
 from driftwatch.operators.samples import once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sources.alert_store import append_if_any
 from driftwatch.sources.result_lines import (
     SAMPLE_MEMBERS,
     first_uploads,
@@ -35,11 +34,12 @@ def import_result_lines(space: Workspace) -> DataFrame:
 
     invalid = invalid_lines(parsed)
     quarantine = space.table("quarantined_lines", invalid.schema.toDDL())
-    append_if_any(quarantine, not_in(invalid, quarantine.read(), ["file_path", "line_no"]))
+    quarantine.append_if_any(not_in(invalid, quarantine.read(), ["file_path", "line_no"]))
 
     table = space.table("raw_samples")
     uploaded = first_uploads(valid_lines(parsed)).select(*SAMPLE_MEMBERS, "file_path", "line_no")
-    return append_if_any(table, not_in(uploaded, table.read(), ["sample_uri"]), widen=True)
+    loaded = also_in(table.read(), parsed, ["sample_uri"])
+    return table.append_if_any(not_in(uploaded, loaded, ["sample_uri"]), widen=True)
 
 
 def result_file_import(
@@ -101,11 +101,11 @@ def loaded_file_cleanup(
     The files that can go are listed in ``deletable_files``. Deleting them is left to their owner.
     """
     space = Workspace(spark, data_dir, settings)
-    lines = parse_lines(space.read("result_lines")).select(
-        "file_path", "uploaded_at", "status", "sample_uri"
-    )
+    lines = parse_lines(space.read("result_lines"))
+    lines = stage(lines.select("file_path", "uploaded_at", "status", "sample_uri"))
+    loaded = also_in(space.read("raw_samples"), lines, ["sample_uri"])
     files = stage(
-        flag_in(lines, space.read("raw_samples"), ["sample_uri"], "loaded")
+        flag_in(lines, loaded, ["sample_uri"], "loaded")
         .groupBy("file_path")
         .agg(
             F.max("uploaded_at").alias("uploaded_at"),

@@ -35,7 +35,7 @@ def robust_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     fed = dates_between(F.date_add("day", 1), F.date_add("day", settings.history_days), window)
     history = samples.select("series", "value", F.explode(fed).alias("day"))
-    centres = median_and_mad(history, ["series", "day"])
+    centres = median_and_mad(history, ["series", "day"], staged=True)
     limits = Limits.per_kind(settings)
     distance = F.expr("abs(value - median)")
     return (

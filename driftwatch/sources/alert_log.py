@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.json_values import as_string, parse_object
+from driftwatch.functions.json_values import NOT_AN_OBJECT, parse_object
 from driftwatch.functions.numbers import finite
 
 MESSAGE = "Benchmark Alert"
@@ -27,15 +27,12 @@ def log_entry(alerts: DataFrame, *beside: str) -> Column:
 
 def parse_log(log: DataFrame) -> DataFrame:
     """Add to each entry ``malformed``, ``is_alert`` and the key of the alert in its ``payload``."""
-    parsed = log.select("*", parse_object("payload", "message variant, labels variant"))
-    key = {
-        name: as_string(f"try_variant_get(object.labels, '$.{name}', 'variant')")
-        for name in ALERT_KEY
-    }
-    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ALERT_KEY))
-    return (
-        parsed.withColumns(key)
-        .withColumn("malformed", F.isnull("object"))
-        .withColumn("is_alert", has_key & as_string("object.message").eqNullSafe(MESSAGE))
-        .drop("object")
+    key = ", ".join(f"{name} string" for name in ALERT_KEY)
+    has_key = F.expr(" AND ".join(f"object.labels.{name} IS NOT NULL" for name in ALERT_KEY))
+    is_alert = F.isnull("fault") & F.col("object.message").eqNullSafe(MESSAGE) & has_key
+    return log.select("*", parse_object("payload", f"message string, labels struct<{key}>")).select(
+        *log.columns,
+        "object.labels.*",
+        F.col("fault").eqNullSafe(NOT_AN_OBJECT).alias("malformed"),
+        is_alert.alias("is_alert"),
     )

@@ -1,31 +1,13 @@
 """An alert table together with the JSON log that follows it."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from driftwatch.sources.alert_log import BATCH_SIZE, log_entry
-from driftwatch.sources.scratch import stage
 from driftwatch.sources.tables import Change, StoredTable
 
-logger = logging.getLogger(__name__)
-
 _TO_LOG = "alerts-"
 
 
-def append_if_any(table: StoredTable, rows: DataFrame, *omit: str, **options) -> DataFrame:
-    """Compute ``rows`` once, append them without the columns to ``omit``, and return them whole.
-
-    The table is not touched if there are none. ``options`` are those of `StoredTable.append`.
-    """
-    rows = stage(rows.hint("rebalance"))
-    if rows.isEmpty():
-        logger.info("nothing new for %s", table.path)
-    else:
-        table.append(rows.drop(*omit), **options)
-    return rows
-
-
 class AlertStore:
     """Stores alerts first and logs them afterwards, each exactly once.
 
@@ -51,7 +33,7 @@ class AlertStore:
 
     def store(self, alerts: DataFrame, step: str) -> DataFrame:
         """Append alerts to the table, as yet unlogged."""
-        return append_if_any(self.table, alerts, tag=_TO_LOG + step)
+        return self.table.append_if_any(alerts, tag=_TO_LOG + step)
 
     def appends(self) -> list[Change]:
         """The writes that `store` has made, in this run and earlier ones."""

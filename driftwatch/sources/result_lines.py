@@ -3,51 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.json_values import as_number, as_string, is_unset, parse_object
+from driftwatch.functions.json_values import parse_object
 from driftwatch.functions.times import utc_day
+from driftwatch.sources import schemas
 
-# The members of a sample: how each is read, and whether a line must have it.
-SAMPLE_MEMBERS = {
-    "sample_uri": (as_string, True),
-    "run_uri": (as_string, True),
-    "test": (as_string, True),
-    "metric": (as_string, True),
-    "value": (as_number, False),
-    "unit": (as_string, False),
-    "timestamp": (as_number, True),
-    "labels": (as_string, False),
-}
+SAMPLE_MEMBERS = ("sample_uri", "run_uri", "test", "metric", "value", "unit", "timestamp", "labels")
+REQUIRED_TEXTS = ("sample_uri", "run_uri", "test", "metric")
 UPLOAD_ORDER = ("uploaded_at", "file_path", "line_no")
 
 
-def _first_fault() -> Column:
-    fault = F.when(F.isnull("object"), "not a JSON object")
-    for name, (read, required) in SAMPLE_MEMBERS.items():
-        unset = is_unset(f"object.{name}")
-        if required:
-            fault = fault.when(unset, f"{name} is absent")
-        fault = fault.when(F.isnull(name) & ~unset, f"{name} has the wrong type")
-        if required and read is as_string:
-            fault = fault.when(F.col(name) == "", f"{name} is empty")
-    return fault
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Check each line against the sample schema.
 
     Returns the line's place in upload order, the sample's members and a ``status`` of ``valid``,
     ``blank`` or ``invalid``. Only invalid lines have a ``reason`` and keep their ``body``.
     """
-    members = ", ".join(f"{name} variant" for name in SAMPLE_MEMBERS)
+    lacking = F.when(F.isnull("object.timestamp"), "timestamp is absent")
+    for name in REQUIRED_TEXTS:
+        lacking = lacking.when(F.expr(f"nvl(object.{name}, '') = ''"), f"{name} is absent or empty")
     blank = F.trim("body") == ""
     invalid = F.isnotnull("reason")
     return (
-        lines.select("*", parse_object("body", members))
-        .withColumns({name: read(f"object.{name}") for name, (read, _) in SAMPLE_MEMBERS.items()})
-        .withColumn("reason", F.when(~blank, _first_fault()))
+        lines.select("*", parse_object("body", schemas.SAMPLES))
+        .withColumn("reason", F.when(~blank, F.coalesce("fault", lacking)))
         .select(
             *UPLOAD_ORDER,
-            *SAMPLE_MEMBERS,
+            "object.*",
             F.when(blank, "blank").when(invalid, "invalid").otherwise("valid").alias("status"),
             "reason",
             F.when(invalid, F.col("body")).alias("body"),

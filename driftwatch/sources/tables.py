@@ -8,6 +8,7 @@ file is ever overwritten or deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -24,6 +25,13 @@ logger = logging.getLogger(__name__)
 
 APPEND = "append"
 REPLACE = "replace"
+ROWS_PER_FILE = 250_000
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the planner knows to be empty, so that joins with it cost nothing."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 class WriteError(RuntimeError):
@@ -139,6 +147,19 @@ class StoredTable:
             rows = rows.to(StructType(fields))
         return self._write(rows, APPEND, tag)
 
+    def append_if_any(self, rows: DataFrame, tag: str = "", widen: bool = False) -> DataFrame:
+        """`append` rows in files of a good size, but leave the table alone if there are none."""
+        rows.persist()
+        try:
+            if count := rows.count():
+                logger.info("adding %d rows to %s", count, self.path)
+                packed = rows.coalesce(math.ceil(count / ROWS_PER_FILE))
+                return self.append(packed, tag, widen).select(rows.columns)
+        finally:
+            rows.unpersist()
+        logger.info("nothing new for %s", self.path)
+        return no_rows(self.spark, rows.schema)
+
     def append_once(self, rows: DataFrame, tag: str) -> DataFrame:
         """`append`, unless a write with this tag exists. Either way, return that write's rows."""
         done = self.tagged(tag)
@@ -180,4 +201,6 @@ class StoredTable:
     def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no job has written {self.path} yet")
+        if not paths:
+            return no_rows(self.spark, schema)
         return self.spark.read.format(self._format).schema(schema).load(paths)

@@ -14,7 +14,7 @@ from driftwatch.operators.alerts import (
     with_degraded,
 )
 from driftwatch.operators.incidents import LINK_COLUMNS, bursts, timed_alerts
-from driftwatch.operators.joins import lookup_join, not_in
+from driftwatch.operators.joins import also_in, lookup_join, not_in
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
 from driftwatch.streaming.runner import arriving, run_stream
@@ -119,7 +119,7 @@ def stream_joint_degradation(
         new = first_sightings(degraded_samples, degraded, tag)
         recent = degraded_samples.read().where(F.col("day") >= new.agg(F.min("day")).scalar())
         matches = (
-            lookup_join(recent, new.select(*PATH_HOUR).distinct(), PATH_HOUR, "left_semi")
+            also_in(recent, new, PATH_HOUR)
             .groupBy(*PATH_HOUR)
             .agg(
                 F.expr("count_if(latency) AS latency_samples"),
