@@ -37,9 +37,10 @@ def parse_object(text: str, members: str) -> Column:
     declared = list(_declared_types(schema))
 
     def first_fault(as_written: Column) -> Column:
+        found = _object(as_written)
         fault = F.when(~_is_whole(as_written), NOT_AN_OBJECT)
         for (name, *inner), data_type in declared:
-            member = F.try_variant_get(_object(as_written)[name], ".".join(["$", *inner]), "variant")
+            member = F.try_variant_get(found[name], ".".join(["$", *inner]), "variant")
             fits = F.schema_of_variant(member).rlike(rf"\A(?:VOID|{_WRITTEN_AS[data_type]})")
             fault = fault.when(~fits, f"{'.'.join([name, *inner])} has the wrong type")
         return fault

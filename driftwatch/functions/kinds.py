@@ -1,4 +1,4 @@
-"""Tell latency from throughput."""
+"""Tell latency from throughput, and whole series from incomplete ones."""
 
 import operator
 from collections.abc import Sequence
@@ -33,3 +33,8 @@ def is_complete() -> Column:
     """Whether ``series`` has all the columns that its kind needs."""
     has_path = F.expr(" AND ".join(f"series.{name} IS NOT NULL" for name in PATH_COLUMNS))
     return has_path & (is_latency() | F.isnotnull("series.sending_thread_count"))
+
+
+def without_zones() -> Column:
+    """``series`` with only the regions of its ends, which all series between them share."""
+    return F.col("series").dropFields("sending_zone", "receiving_zone")

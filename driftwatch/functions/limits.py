@@ -33,6 +33,15 @@ class Limits:
             by_kind(settings.latency_margin, settings.throughput_margin),
         )
 
+    def bounds(self) -> list[Column]:
+        """The edges of both bands, under the names that reports give them."""
+        return [
+            self.upper.alias("upper_bound"),
+            self.lower.alias("lower_bound"),
+            self.upper_margin.alias("upper_bound_percentage"),
+            self.lower_margin.alias("lower_bound_percentage"),
+        ]
+
     def spike(self) -> Column:
         """Above both bands."""
         return (self.value > self.upper) & (self.value > self.upper_margin)

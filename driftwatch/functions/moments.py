@@ -59,9 +59,8 @@ def count(summary: str = "moments") -> Column:
 
 
 def mean(summary: str = "moments") -> Column:
-    return F.expr(
-        f"if({summary}.low = {summary}.high, {summary}.low, try_divide({summary}.total, {summary}.n))"
-    )
+    average = f"try_divide({summary}.total, {summary}.n)"
+    return F.expr(f"if({summary}.low = {summary}.high, {summary}.low, {average})")
 
 
 def deviation(summary: str = "moments") -> Column:

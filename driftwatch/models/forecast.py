@@ -62,7 +62,7 @@ def fit_curves(history: DataFrame) -> DataFrame:
 
 
 def with_forecast(rows: DataFrame) -> DataFrame:
-    """To rows with ``curve`` and ``age`` add ``expected`` and a range meant to hold 90% of values."""
+    """To rows with ``curve`` and ``age`` add ``expected`` and a range for 90% of the values."""
     expected = F.expr(
         "curve.level + curve.trend * age"
         " + curve.sine * sin(2 * pi() * age) + curve.cosine * cos(2 * pi() * age)"

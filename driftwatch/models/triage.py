@@ -76,7 +76,7 @@ def alert_features(alerts: DataFrame) -> DataFrame:
 
 
 def score_alerts(alerts: DataFrame, in_training: Column) -> DataFrame:
-    """Add ``score``, from a logistic regression of ``label`` on ``features`` in the training rows."""
+    """Add ``score``, by logistic regression of ``label`` on ``features`` in the training rows."""
     alerts = alerts.withColumn("features", array_to_vector("features"))
     training = alerts.where(in_training)
     if training.select("label").distinct().count() < 2:
@@ -96,7 +96,9 @@ def _company(alerts: DataFrame, circles: Sequence[tuple[Column, int]]) -> DataFr
     key in its own and the two neighbouring slots."""
     places = (
         F.struct(
-            key.alias("key"), F.lit(seconds).alias("span"), slot_number("time", seconds).alias("slot")
+            key.alias("key"),
+            F.lit(seconds).alias("span"),
+            slot_number("time", seconds).alias("slot"),
         )
         for key, seconds in circles
     )

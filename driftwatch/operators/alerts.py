@@ -19,6 +19,9 @@ from driftwatch.settings import Settings
 
 Marks = Mapping[Kind, float | None]
 
+# Columns of a sample's series that an alert table may have been widened by.
+ADDED_COLUMNS = ("machine_type", "ip_type")
+
 
 def read_marks(alerts: DataFrame, kinds: Sequence[Kind] = KINDS) -> Marks:
     """How far alerting has got: per kind, the epoch seconds of the newest alerted sample.
@@ -66,6 +69,11 @@ def with_alert_labels(samples: DataFrame) -> DataFrame:
     return samples.withColumn("labels", F.when(is_latency(), F.col("labels")))
 
 
+def added_columns(alert_table: DataFrame) -> list[str]:
+    """The further columns that new alerts need in order to fill this table."""
+    return [f"series.{name}" for name in ADDED_COLUMNS if name in alert_table.columns]
+
+
 def raise_alerts(judged: DataFrame, settings: Settings, *more: Column | str) -> DataFrame:
     """A row of the alert table, and ``more`` columns, for each sample that breaks its limits."""
     limits = Limits.per_kind(settings)

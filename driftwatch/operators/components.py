@@ -8,7 +8,7 @@ from driftwatch.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``a``-``b``, each linked ``node`` with its ``component``, which is one of its nodes.
+    """For edges ``a``-``b``, each linked ``node`` with its ``component``, named by a member.
 
     In each pass every node moves to whichever of itself and its neighbours hashes lowest, and the
     edges follow (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).

@@ -29,7 +29,8 @@ def watched_rows(wide: DataFrame, days: Days) -> DataFrame:
 def watched_samples(wide: DataFrame, days: Days) -> DataFrame:
     """Each such sample that has a value, once: ``series``, ``date_time`` and ``value``."""
     series = F.struct(*WIDE_SERIES_COLUMNS).alias("series")
-    return once_each(watched_rows(wide, days).where(is_finite("value")), series, "date_time", "value")
+    measured = watched_rows(wide, days).where(is_finite("value"))
+    return once_each(measured, series, "date_time", "value")
 
 
 def hold_out_newest(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,11 +105,12 @@ def pair_newest_with_history(rows: DataFrame, per_test: bool) -> DataFrame:
     spare_copies = moments.repeated(F.col("newest.value"), moments.count() - 1)
     part = F.when(F.isnull("newest"), F.col("moments")).when(moments.count() > 1, spare_copies)
     histories = parts.groupBy(*ranking, "test").agg(moments.merge(part))
-    return lookup_join(
+    pairs = lookup_join(
         parts.where(F.isnotnull("newest")).select("setup", "test", "newest.*"),
         histories.select("setup", "test", *moments.baseline()),
         ["setup", "test"],
-    ).select("setup.*", "test", "date_time", "sample_uri", "run_uri", "value", "hist_avg", "std_dev")
+    )
+    return pairs.select("setup.*", "*").drop("setup")
 
 
 def past_mark(mark: Column, bootstrap: bool) -> Column:
@@ -116,11 +118,16 @@ def past_mark(mark: Column, bootstrap: bool) -> Column:
     return F.coalesce(F.col("date_time") > mark, F.lit(bootstrap))
 
 
-def past_own_marks(rows: DataFrame, alerts: DataFrame, bootstrap: bool) -> DataFrame:
-    """The rows that are later than every stored alert of their test and machine type."""
+def with_own_marks(rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add ``mark``: the time of the newest stored alert of a row's test and machine type."""
     keys = ["test", "machine_type"]
     marks = alerts.groupBy(*keys).agg(F.max("sample_date").alias("mark"))
-    return lookup_join(rows, marks, keys, "left").where(past_mark(F.col("mark"), bootstrap))
+    return lookup_join(rows, marks, keys, "left")
+
+
+def past_own_marks(rows: DataFrame, alerts: DataFrame, bootstrap: bool) -> DataFrame:
+    """The rows that are later than their own mark."""
+    return with_own_marks(rows, alerts).where(past_mark(F.col("mark"), bootstrap))
 
 
 def standard_limits(settings: Settings) -> Limits:

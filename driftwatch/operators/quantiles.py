@@ -81,7 +81,7 @@ def quantile_of_sorted(ordered: Column, fraction: float) -> Column:
 
 
 def _by_counting(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Count each value, cut the counts into ordered chunks, and sort only the chunks that matter."""
+    """Count each value, cut the counts into ordered chunks, and sort only those that matter."""
     counts = rows.groupBy(F.struct(*keys).alias("group"), "value").count()
     counts = stage(ordered_chunks(counts, "group", "value"))
     sizes = counts.groupBy("group", "chunk").agg(F.sum("count").alias("size"))

@@ -52,6 +52,11 @@ def with_series(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_series_columns(rows: DataFrame) -> DataFrame:
+    """Spell the struct ``series`` out as the leading columns, as tables and reports have it."""
+    return rows.select("series.*", "*").drop("series")
+
+
 def usable_samples(
     raw: DataFrame, days: Days = ALL_DAYS, kinds: Sequence[Kind] = KINDS
 ) -> DataFrame:

@@ -67,9 +67,8 @@ def ewma_steps(lines: DataFrame, weight: float) -> DataFrame:
         return F.array_append(states, F.struct(level.alias("level"), variance.alias("variance")))
 
     # Starting from the first value makes the first step leave level and variance as they are.
-    start = F.expr(
-        "cast(array(struct(days[0].daily_value, 0D)) AS array<struct<level double, variance double>>)"
-    )
+    state_type = "struct<level double, variance double>"
+    start = F.expr(f"cast(array(struct(days[0].daily_value, 0D)) AS array<{state_type}>)")
     return (
         lines.withColumn("states", F.aggregate("days.daily_value", start, step))
         .select("series", "states", F.posexplode("days").alias("position", "today"))

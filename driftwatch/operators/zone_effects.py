@@ -22,7 +22,7 @@ TOLERANCE = 1e-10
 
 
 def zone_effects(pairs: DataFrame) -> DataFrame:
-    """From ``day``, ``sender``, ``receiver`` and ``y`` to ``day``, ``zone``, ``pairs``, ``effect``."""
+    """Per ``day``, from ``sender``, ``receiver`` and ``y`` to ``zone``, ``pairs``, ``effect``."""
     return by_group_size(pairs, ["day"], _solve_in_memory, _solve_by_joining)
 
 
@@ -68,8 +68,9 @@ def _solve_by_joining(pairs: DataFrame) -> DataFrame:
     remaining = F.sqrt(F.sum(F.expr("residual * residual"))).alias("remaining")
     while not zones.groupBy("day").agg(remaining).where(f"remaining > {TOLERANCE}").isEmpty():
         zones = zones.withColumn("scaled", F.expr("residual / (pairs + 1)"))
+        partners = zones.selectExpr("day", "zone AS partner", "scaled")
         from_partners = (
-            lookup_join(ends, zones.selectExpr("day", "zone AS partner", "scaled"), ["day", "partner"])
+            lookup_join(ends, partners, ["day", "partner"])
             .groupBy("day", "zone")
             .agg(F.sum("scaled").alias("from_partners"))
         )

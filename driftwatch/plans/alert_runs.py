@@ -7,12 +7,20 @@ sample that the alert table holds an alert for. Each is judged by its series' cu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.functions import moments
+from driftwatch.functions.kinds import without_zones
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.numbers import finite
-from driftwatch.operators.alerts import check_samples, past_marks, read_marks, with_baseline
-from driftwatch.operators.baselines import current_entries
+from driftwatch.operators.alerts import (
+    added_columns,
+    check_samples,
+    past_marks,
+    read_marks,
+    with_baseline,
+)
+from driftwatch.operators.baselines import HAS_BASELINE, current_entries, trailing_moments
 from driftwatch.operators.joins import also_in, lookup_join, not_in
-from driftwatch.operators.samples import usable_samples
+from driftwatch.operators.samples import once_each, usable_samples
 from driftwatch.series import KINDS, LATENCY, THROUGHPUT, Kind
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
@@ -34,8 +42,8 @@ def pending_samples(space: Workspace, *kinds: Kind) -> DataFrame:
 
 def new_alerts(space: Workspace, kind: Kind) -> DataFrame:
     """The alerts that a run would raise now. Nothing is written."""
-    baselines = space.current_baselines([kind])
-    return check_samples(pending_samples(space, kind), baselines, space.settings)
+    baselines, added = space.current_baselines([kind]), added_columns(space.read("prior_alerts"))
+    return check_samples(pending_samples(space, kind), baselines, space.settings, *added)
 
 
 def run_check(space: Workspace, kind: Kind) -> DataFrame:
@@ -183,10 +191,10 @@ def alert_merge_new(spark: SparkSession, data_dir: str, settings: Settings = DEF
     space = Workspace(spark, data_dir, settings)
     stored = space.read("prior_alerts")
     in_window = space.samples(settings.alert_window).where(F.lit(settings.enabled))
-    alerts = check_samples(in_window, space.current_baselines(), settings).distinct()
+    alerts = check_samples(in_window, space.current_baselines(), settings, *added_columns(stored))
     behind = ~past_marks(read_marks(stored), bootstrap=True, column="sample_timestamp")
-    inserted = space.table("prior_alerts").append_if_any(not_in(alerts, stored, ALERT_KEY))
-    return inserted.withColumn("behind_mark", behind)
+    missing = not_in(alerts.distinct(), stored, ALERT_KEY)
+    return space.table("prior_alerts").append_if_any(missing).withColumn("behind_mark", behind)
 
 
 def throughput_drop_alerts(
@@ -209,3 +217,58 @@ def throughput_drop_alerts(
         )
         .distinct()
     )
+
+
+def region_fallback_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge the window's samples that have no baseline by all zones of their region pair.
+
+    A new zone is thus watched from its first day. The history is that of the days before the
+    sample's own, and as in a roll-up every row of it counts.
+    """
+    space = Workspace(spark, data_dir, settings)
+    window = settings.alert_window
+    history = space.samples(window.history(settings.history_days))
+    regional = trailing_moments(
+        history.withColumn("series", without_zones()), [settings.history_days], window
+    ).select(F.col("series").alias("regions"), F.col("entry_date").alias("day"), "moments")
+
+    covered = space.current_baselines().where(HAS_BASELINE)
+    uncovered = lookup_join(space.samples(window), covered, ["series"], "left_anti")
+    limits = Limits.per_kind(settings)
+    alerts = (
+        lookup_join(uncovered.withColumn("regions", without_zones()), regional, ["regions", "day"])
+        .select("*", *moments.baseline())
+        .where(limits.alerting())
+        .withColumn("side", limits.side())
+    )
+    return once_each(alerts, "series.*", "value", "side", "hist_avg", "std_dev")
+
+
+def alert_run_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what a run would make of each usable sample of the window, and by which limits.
+
+    The ``outcome`` is ``behind_mark``, ``no_baseline``, ``alert`` or ``passed``.
+    """
+    space = Workspace(spark, data_dir, settings)
+    limits = Limits.per_kind(settings)
+    pending = past_marks(read_marks(space.read("prior_alerts")), settings.bootstrap)
+    outcome = (
+        F.when(~pending, "behind_mark")
+        .when(~F.expr(HAS_BASELINE), "no_baseline")
+        .when(limits.alerting(), "alert")
+        .otherwise("passed")
+    )
+    samples = space.samples(settings.alert_window)
+    return once_each(
+        lookup_join(samples, space.current_baselines(), ["series"], "left"),
+        "series.*",
+        F.col("time").alias("sample_time"),
+        "value",
+        "entry_date",
+        *limits.bounds(),
+        outcome.alias("outcome"),
+    )

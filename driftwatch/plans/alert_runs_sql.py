@@ -35,7 +35,8 @@ sided AS (
     SELECT *, CASE
         WHEN value > m + k * s AND value > m + p * m THEN 'above'
         WHEN test = 'iperf' AND value < m - k * s AND value > m - p * m THEN 'below' END AS side
-    FROM pending JOIN rules USING (test, metric) JOIN current_entries USING (series, hist_range_days)
+    FROM pending JOIN rules USING (test, metric)
+    JOIN current_entries USING (series, hist_range_days)
     WHERE only_machine IS NULL OR only_machine = machine_type
 )
 SELECT DISTINCT rule_id, sample_uri, side, value, entry_date,
@@ -71,3 +72,33 @@ SELECT DISTINCT sample_uri, {sql.SERIES}, value, if({sql.SPIKE}, 'above', 'below
 FROM pending JOIN baselines USING (series)
 WHERE test = 'iperf' AND ({sql.SPIKE} OR {sql.DEGRADED})
 """
+
+REGION_FALLBACK_ALERTS = f"""
+WITH {sql.SAMPLES}, {sql.ENTRIES},
+pooled AS (SELECT *, {sql.series_id(sql.REGION_SERIES)} AS regions FROM usable),
+uncovered AS (
+    SELECT DISTINCT * FROM pooled ANTI JOIN baselines USING (series) WHERE {sql.IN_WINDOW}
+),
+histories AS (
+    SELECT u.sample_uri, {sql.mean("h.value")} AS m, stddev_samp(h.value) AS s
+    FROM uncovered u JOIN pooled h ON h.regions = u.regions AND u.day - h.day BETWEEN 1 AND 10
+    GROUP BY u.sample_uri
+)
+SELECT sample_uri, {sql.SERIES}, value, if({sql.SPIKE}, 'above', 'below') AS side, m AS hist_avg,
+    s AS std_dev
+FROM uncovered JOIN histories USING (sample_uri) WHERE {sql.ALERTS}
+"""
+
+ALERT_RUN_PREVIEW = f"""
+WITH {sql.SAMPLES}, {sql.ENTRIES}, {sql.MARKS}
+SELECT sample_uri, {sql.SERIES}, time AS sample_time, value, entry_date,
+    m + {sql.K} * s AS upper_bound, m - {sql.K} * s AS lower_bound,
+    m + 0.05 * m AS upper_bound_percentage, m - 0.05 * m AS lower_bound_percentage, CASE
+    WHEN mark IS NULL OR timestamp <= mark THEN 'behind_mark'
+    WHEN m IS NULL OR s IS NULL THEN 'no_baseline'
+    WHEN {sql.ALERTS} THEN 'alert'
+    ELSE 'passed' END AS outcome
+FROM distinct_samples LEFT JOIN marks USING (test, metric)
+LEFT JOIN (FROM current_entries WHERE hist_range_days = 10) USING (series)
+WHERE {sql.IN_WINDOW}
+"""

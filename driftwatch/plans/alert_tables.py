@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from driftwatch.functions.labels import label
 from driftwatch.functions.numbers import finite
 from driftwatch.functions.times import utc_day
+from driftwatch.operators.alerts import ADDED_COLUMNS
 from driftwatch.operators.groups import number_rows
 from driftwatch.operators.incidents import timed_alerts
 from driftwatch.operators.joins import also_in, lookup_join
@@ -16,8 +17,6 @@ from driftwatch.sources.scratch import stage
 from driftwatch.sources.tables import StoredTable
 from driftwatch.workspace import Workspace
 
-ADDED_COLUMNS = ("machine_type", "ip_type")
-
 
 def alert_table_dedup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from driftwatch.days import Days
 from driftwatch.functions import moments
-from driftwatch.functions.kinds import is_complete
+from driftwatch.functions.kinds import is_complete, is_kind, without_zones
 from driftwatch.functions.limits import Limits
 from driftwatch.operators.baselines import (
     current_entries,
     entries_for_day,
+    entries_of_kinds,
     newest_entries,
     table_entries,
     table_rows,
@@ -19,8 +20,8 @@ from driftwatch.operators.baselines import (
 )
 from driftwatch.operators.clipping import sigma_clip
 from driftwatch.operators.joins import flag_in, lookup_join
-from driftwatch.operators.samples import once_each
-from driftwatch.series import KINDS, LATENCY, THROUGHPUT
+from driftwatch.operators.samples import once_each, with_series_columns
+from driftwatch.series import KINDS, LATENCY, SERIES_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
@@ -34,14 +35,32 @@ CLIPPING_SIGMAS = 3
 
 
 def baseline_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append each series' mean and deviation over the days before the run day; return the entries."""
+    """Append each series' mean and deviation over the days before the run day, and return them.
+
+    A day is rolled up once: a retry returns the entries that it finds already appended.
+    """
     space = Workspace(spark, data_dir, settings)
     history = space.samples(Days.before(settings.run_day, settings.history_days))
     entries = stage(entries_for_day(history, settings.run_day, settings.history_days))
-    for kind in KINDS:
-        of_kind = entries.where(F.col("series.test") == kind.test)
-        space.table(kind.baseline_table).append(table_rows(of_kind, kind))
-    return entries.select("series.*", "entry_date", "hist_range_days", "hist_avg", "std_dev")
+    tag = f"rollup-{settings.run_day}-{settings.history_days}"
+    appended = {
+        kind: space.table(kind.baseline_table).append_once(
+            table_rows(entries, kind).where(is_kind(kind)), tag
+        )
+        for kind in KINDS
+    }
+    return with_series_columns(entries_of_kinds(appended))
+
+
+def region_baseline_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Roll up baselines per region pair, over all its zones, into ``region_baselines``."""
+    space = Workspace(spark, data_dir, settings)
+    history = space.samples(Days.before(settings.run_day, settings.history_days))
+    pooled = history.withColumn("series", without_zones())
+    entries = with_series_columns(entries_for_day(pooled, settings.run_day, settings.history_days))
+    return space.table("region_baselines").replace_entry_dates(entries, Days.only(settings.run_day))
 
 
 def baseline_backfill(
@@ -87,11 +106,12 @@ def baseline_refresh_merge(
 
     table = space.table(THROUGHPUT.baseline_table)
     of_dates = table.read().where(F.col("entry_date").between(dates.first, dates.last))
-    staying = lookup_join(table_entries(of_dates, THROUGHPUT), fresh, ENTRY_KEY, "left_anti")
-    table.replace_entry_dates(table_rows(staying.unionByName(fresh), THROUGHPUT), dates)
+    keyed = of_dates.withColumn("series", F.struct(*SERIES_COLUMNS))
+    staying = lookup_join(keyed, fresh, ENTRY_KEY, "left_anti").drop("series")
+    table.replace_entry_dates(staying.unionByName(table_rows(fresh, THROUGHPUT)), dates)
 
     stored = flag_in(table_entries(table.read(), THROUGHPUT), fresh, ENTRY_KEY, "refreshed")
-    return stored.select("series.*", "*").drop("series")
+    return with_series_columns(stored)
 
 
 def baseline_table_compaction(
@@ -141,10 +161,7 @@ def current_control_limits(
                 "entry_date",
                 "hist_avg",
                 "std_dev",
-                limits.upper.alias("upper_bound"),
-                limits.lower.alias("lower_bound"),
-                limits.upper_margin.alias("upper_bound_percentage"),
-                limits.lower_margin.alias("lower_bound_percentage"),
+                *limits.bounds(),
             )
         )
     return reduce(DataFrame.unionByName, published)
@@ -181,7 +198,7 @@ def baseline_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def sigma_clipped_baseline(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build 30-day baselines that past spikes do not inflate, by clipping until no outlier is left."""
+    """Build 30-day baselines that spikes do not inflate, by clipping until no outlier is left."""
     days = Days.before(settings.run_day, CLIPPED_HISTORY_DAYS)
     samples = once_each(Workspace(spark, data_dir, settings).samples(days), "series", "value")
-    return sigma_clip(samples, CLIPPING_SIGMAS).select("series.*", "*").drop("series")
+    return with_series_columns(sigma_clip(samples, CLIPPING_SIGMAS))

@@ -13,7 +13,6 @@ from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
 NOISE_DAYS = 30
@@ -30,9 +29,8 @@ def high_water_marks(
     """Show per test and metric the mark, and how many samples of the window lie on either side."""
     space = Workspace(spark, data_dir, settings)
     keys = ["test", "metric"]
-    marks = stage(
-        space.read("prior_alerts").groupBy(keys).agg(F.max(finite("sample_timestamp")).alias("mark"))
-    )
+    mark = F.max(finite("sample_timestamp")).alias("mark")
+    marks = space.read("prior_alerts").groupBy(keys).agg(mark)
     # Outside the window only test and metric are kept, so those rows fold before the shuffle.
     in_window = time_within("time", settings.alert_window)
     blanked = (F.when(in_window, F.col(name)).alias(name) for name in ("sample_uri", "timestamp"))
@@ -53,7 +51,7 @@ def high_water_marks(
 def unchecked_sample_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count per day the latency and throughput samples that can be judged, and why others cannot."""
+    """Count per day the latency and throughput samples that are judged, and why others are not."""
     space = Workspace(spark, data_dir, settings)
     samples = with_series(with_time(space.read("raw_samples").where(is_any_kind())))
     usable = is_finite("value") & F.isnotnull("day") & is_complete()
@@ -75,7 +73,7 @@ def unchecked_sample_audit(
 
 
 def silent_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show each series' active days and longest gap, and whether the alert window has none of it."""
+    """Show each series' active days and longest gap, and whether it has fallen silent."""
     samples = Workspace(spark, data_dir, settings).samples(settings.up_to_run_day)
     previous_day = F.lag("day").over(Window.partitionBy("series").orderBy("day"))
     return (
@@ -101,7 +99,8 @@ def silent_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def noisiest_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank per test and sending region the ten series whose wide limits hide the most."""
-    samples = Workspace(spark, data_dir, settings).samples(Days.before(settings.run_day, NOISE_DAYS))
+    days = Days.before(settings.run_day, NOISE_DAYS)
+    samples = Workspace(spark, data_dir, settings).samples(days)
     sound = (F.col("unit") == by_kind(LATENCY.unit, THROUGHPUT.unit)) & (F.col("value") > 0)
     noisiest_first = Window.partitionBy("series.test", "series.sending_region").orderBy(
         F.desc("variation"), "series"

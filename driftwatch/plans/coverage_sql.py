@@ -67,7 +67,8 @@ seen AS (
     FROM labelled WHERE time IS NOT NULL
 )
 SELECT day + age AS day, test, count(*) FILTER (age = 0) AS sample_rows,
-    count(DISTINCT run_uri) FILTER (age = 0) AS runs, count(DISTINCT path) FILTER (age = 0) AS paths,
+    count(DISTINCT run_uri) FILTER (age = 0) AS runs,
+    count(DISTINCT path) FILTER (age = 0) AS paths,
     count(DISTINCT run_uri) AS runs_10d, count(DISTINCT path) AS paths_10d
 FROM seen GROUP BY day + age, test HAVING sample_rows > 0
 """

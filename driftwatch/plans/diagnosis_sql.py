@@ -42,7 +42,9 @@ GROUP BY run_uri
 DEGRADATION_BY_LABEL = f"""
 WITH {GRADED},
 carriers AS (SELECT sample_uri, day, bad, labels FROM graded), {sql.pairs_of("carriers")},
-days AS (SELECT day, count(*) AS day_judged, count(*) FILTER (bad) AS day_bad FROM graded GROUP BY day),
+days AS (
+    SELECT day, count(*) AS day_judged, count(*) FILTER (bad) AS day_bad FROM graded GROUP BY day
+),
 counts AS (
     SELECT day, label_key, label_value, count(*) AS judged, count(*) FILTER (bad) AS degraded
     FROM pairs GROUP BY ALL

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.functions.limits import Limits, condition_text
-from driftwatch.functions.numbers import round_to
+from driftwatch.functions.numbers import finite, round_to
 from driftwatch.operators import generic
+from driftwatch.operators.groups import number_rows
+from driftwatch.operators.samples import once_each
 from driftwatch.series import WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.workspace import Workspace
@@ -96,6 +98,41 @@ def generic_alerts_corrected(
     )
 
 
+def wide_sample_recency(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Number the recent rows of each wide series, newest first, to inspect what a check saw.
+
+    The row with ``recency`` 1 is the one that is judged; the others are its history.
+    """
+    wide = Workspace(spark, data_dir, settings).wide_samples()
+    rows = generic.watched_rows(wide, settings.generic_window).select(
+        *WIDE_SERIES_COLUMNS, "sample_uri", "date_time", finite("value")
+    )
+    newest_first = [F.desc("date_time"), F.desc("sample_uri")]
+    return number_rows(rows, WIDE_SERIES_COLUMNS, newest_first, "recency")
+
+
+def generic_high_water_marks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show per test and machine type the generic check's mark, and the recent samples past it.
+
+    Without a mark nothing is pending: such a machine type stays unwatched until a ``bootstrap``.
+    """
+    space = Workspace(spark, data_dir, settings)
+    rows = generic.watched_rows(space.wide_samples(), settings.generic_window)
+    samples = once_each(rows, "test", "machine_type", "date_time")
+    return (
+        generic.with_own_marks(samples, space.read("prior_generic_alerts"))
+        .groupBy("test", "machine_type", "mark")
+        .agg(
+            F.count("*").alias("window_samples"),
+            F.expr("count_if(date_time > mark) AS pending_samples"),
+        )
+    )
+
+
 def _pairs(space: Workspace, per_test: bool) -> DataFrame:
     rows = generic.watched_rows(space.wide_samples(), space.settings.generic_window)
     return generic.pair_newest_with_history(rows.where(F.lit(space.settings.enabled)), per_test)

@@ -78,7 +78,8 @@ FROM judged WHERE {sql.GENERIC_ALERTS}
 
 _HELD_OUT = f"""{sql.WATCHED},
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY series ORDER BY date_time DESC, sample_uri DESC) AS age
+    SELECT *,
+        row_number() OVER (PARTITION BY series ORDER BY date_time DESC, sample_uri DESC) AS age
     FROM watched_samples WHERE {_RECENT}
 ),
 histories AS (
@@ -110,3 +111,17 @@ SELECT sample_uri, {sql.WIDE_SERIES}, date_time, {sql.rounded("value", 5)} AS sa
         {sql.decimal_text("m", 5)}) AS alert_condition
 FROM sided WHERE side IS NOT NULL
 """
+
+WIDE_SAMPLE_RECENCY = f"""
+WITH {sql.WATCHED}
+SELECT {sql.WIDE_SERIES}, sample_uri, date_time, value,
+    row_number() OVER (PARTITION BY series ORDER BY date_time DESC, sample_uri DESC) AS recency
+FROM watched WHERE {_RECENT}
+"""
+
+GENERIC_HIGH_WATER_MARKS = f"""
+WITH {sql.WATCHED}, {_MARKS}
+SELECT test, machine_type, mark, count(DISTINCT sample_uri) AS window_samples,
+    count(DISTINCT sample_uri) FILTER (date_time > mark) AS pending_samples
+FROM watched LEFT JOIN marks USING (test, machine_type) WHERE {_RECENT} GROUP BY ALL
+"""

@@ -13,7 +13,13 @@ from driftwatch.operators.alerts import with_baseline
 from driftwatch.operators.baselines import entries_for_day
 from driftwatch.operators.joins import also_in, flag_in, not_in
 from driftwatch.operators.quantiles import exact_median
-from driftwatch.operators.samples import once_each, with_path, with_series, with_time
+from driftwatch.operators.samples import (
+    once_each,
+    with_path,
+    with_series,
+    with_series_columns,
+    with_time,
+)
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.result_lines import (
@@ -68,9 +74,10 @@ def daily_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
         once_each(recent, "series", "day", "timestamp", "value", imported.alias("imported"))
     )
     today = F.col("day") == settings.run_day
-    baselines = stage(entries_for_day(recent.where(~today), settings.run_day, settings.history_days))
+    history = recent.where(~today)
+    baselines = stage(entries_for_day(history, settings.run_day, settings.history_days))
     space.table("daily_baselines").replace_entry_dates(
-        baselines.select("series.*", "*").drop("series"), Days(settings.run_day, settings.run_day)
+        with_series_columns(baselines), Days.only(settings.run_day)
     )
 
     limits = Limits.per_kind(settings)
@@ -122,7 +129,7 @@ def loaded_file_cleanup(
 
 
 def upload_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure per upload day and test how late samples first arrive, and how many miss the window."""
+    """Measure per upload day and test how late samples arrive, and how many miss the window."""
     lines = valid_lines(parse_lines(Workspace(spark, data_dir, settings).read("result_lines")))
     uploads = first_uploads(lines.drop("run_uri", "metric", "value", "unit", "labels"))
     lag = (F.unix_micros("uploaded_at") - F.unix_micros("time")) / MICROS_PER_SECOND

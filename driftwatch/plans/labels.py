@@ -44,7 +44,7 @@ def label_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def label_key_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile each test's label keys, to notice one going absent or empty or changing its values."""
+    """Profile each test's label keys, to notice one that goes absent or empty or changes."""
     raw = Workspace(spark, data_dir, settings).read("raw_samples")
     per_value = (
         explode_labels(once_each(raw, "test", "labels"))

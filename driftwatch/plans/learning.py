@@ -165,17 +165,18 @@ def series_behaviour_clusters(
     by_week = stage(once_each(samples, "series", "day", "value").drop("sample_uri")).withColumn(
         "week", F.explode(F.array(F.lit(0), week))
     )
-    weeks = {f"week{number}": str(number) for number in range(1, SHAPE_WEEKS + 1)}
+    weeks = {
+        f"week{number}": clamp(F.col(str(number)) / F.col("0"), 0.5, 2.0)
+        for number in range(1, SHAPE_WEEKS + 1)
+    }
     shapes = stage(
         exact_median(by_week, ["series", "week"], "median", staged=True)
         .groupBy("series")
         .pivot("week", list(range(SHAPE_WEEKS + 1)))
         .max("median")
         .dropna()
-        .select(
-            "series.*",
-            *(clamp(F.col(week) / F.col("0"), 0.5, 2.0).alias(name) for name, week in weeks.items()),
-        )
+        .withColumns(weeks)
+        .select("series.*", *weeks)
     )
     if shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
@@ -207,7 +208,8 @@ def run_anomaly_scores(
     )
     within_limits = F.greatest(*map(F.abs, RUN_MEASURES)) <= SINGLE_SCORE_LIMIT
     covariance = learn_covariance(runs.where(within_limits), list(RUN_MEASURES))
-    return runs.withColumn("anomaly_score", joint_score(list(RUN_MEASURES), covariance)).withColumns(
+    scored = runs.withColumn("anomaly_score", joint_score(list(RUN_MEASURES), covariance))
+    return scored.withColumns(
         {
             "breaks_single_limit": ~within_limits,
             "odd_as_whole": within_limits & (F.col("anomaly_score") > JOINT_SCORE_LIMIT),

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from driftwatch.days import ALL_DAYS
 from driftwatch.functions.kinds import is_latency
 from driftwatch.operators.generic import watched_samples
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.quantiles import exact_median, exact_quantiles
-from driftwatch.operators.samples import once_each
-from driftwatch.series import NETWORK_SETTINGS, WIDE_SERIES_COLUMNS
+from driftwatch.operators.samples import once_each, with_series_columns
+from driftwatch.series import LATENCY, NETWORK_SETTINGS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
@@ -121,19 +122,37 @@ def approx_series_percentiles(
 ) -> DataFrame:
     """Estimate each series' percentiles over all history, as limits for skewed distributions."""
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        Workspace(spark, data_dir, settings)
-        .samples()
-        .groupBy("series")
-        .agg(
-            F.count("*").alias("samples"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
-        )
-        .select("series.*", "*")
-        .drop("series")
+    percentiles = aggregate_by(
+        Workspace(spark, data_dir, settings).samples(),
+        ["series"],
+        F.count("*").alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
     )
+    return with_series_columns(percentiles)
+
+
+def provider_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show whether each provider measures the latency that ``raw_samples`` does.
+
+    Providers' samples are judged by the common baselines, so a provider that reads high raises
+    false alerts. A ratio compares the two sources' means of one series and day.
+    """
+    space = Workspace(spark, data_dir, settings)
+
+    def daily_means(table: str, *keys: str) -> DataFrame:
+        samples = space.samples(kinds=[LATENCY], source=space.read(table)).where("value > 0")
+        distinct = once_each(samples, "series", "day", *keys, "value")
+        return distinct.groupBy("series", "day", *keys).agg(F.avg("value").alias(table))
+
+    ratios = lookup_join(
+        daily_means("provider_samples", "provider"), daily_means("raw_samples"), ["series", "day"]
+    ).withColumn("value", F.expr("provider_samples / raw_samples"))
+    spread = {"low_ratio": 0.05, "median_ratio": 0.5, "high_ratio": 0.95}
+    return exact_quantiles(ratios, ["provider"], spread).withColumnRenamed("samples", "series_days")
 
 
 def _where(condition: Column, column: str) -> Column:

@@ -11,7 +11,8 @@ SELECT sending_region, receiving_region, ip_type,
     count(throughput) AS throughput_samples, quantile_cont(throughput, 0.5) AS throughput_p50,
     quantile_cont(throughput, 0.05) AS throughput_p05
 FROM (
-    SELECT *, if(test = 'ping', value, NULL) AS latency, if(test = 'iperf', value, NULL) AS throughput
+    SELECT *, if(test = 'ping', value, NULL) AS latency,
+        if(test = 'iperf', value, NULL) AS throughput
     FROM distinct_samples
 )
 GROUP BY ALL
@@ -56,3 +57,20 @@ SELECT setting, value_a, value_b, test, metric, count(*) AS pairs, median(ratio)
     min(ratio) AS min_ratio, max(ratio) AS max_ratio
 FROM ratios GROUP BY ALL
 """
+
+PROVIDER_AGREEMENT = f"""
+WITH ours AS (
+    WITH {sql.SAMPLES}
+    SELECT series, day, avg(value) AS our_mean FROM distinct_samples
+    WHERE test = 'ping' AND value > 0 GROUP BY ALL
+),
+theirs AS (
+    WITH {sql.samples_of("provider_samples")}
+    SELECT provider, series, day, avg(value) AS their_mean FROM distinct_samples
+    WHERE test = 'ping' AND value > 0 GROUP BY ALL
+)
+SELECT provider, count(*) AS series_days, quantile_cont(ratio, 0.05) AS low_ratio,
+    median(ratio) AS median_ratio, quantile_cont(ratio, 0.95) AS high_ratio
+FROM (SELECT provider, their_mean / our_mean AS ratio FROM ours JOIN theirs USING (series, day))
+GROUP BY provider
+"""

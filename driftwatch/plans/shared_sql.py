@@ -12,6 +12,7 @@ SETUP = (
     " vm_1_placement_group_style, vm_1_mtu, sending_thread_count"
 )
 WIDE_SERIES = f"{SETUP}, test, metric, unit"
+REGION_SERIES = SERIES.replace("sending_zone, receiving_zone, ", "")
 
 IS_LATENCY = "(test = 'ping' AND metric = 'Average Latency')"
 IS_THROUGHPUT = "(test = 'iperf' AND metric = 'Throughput')"
@@ -72,7 +73,8 @@ def region(key: str) -> str:
 
 def series_id(columns: str) -> str:
     """One text that is equal where all the columns are equal or null."""
-    return "to_json([" + ", ".join(f"{name}::VARCHAR" for name in columns.split(", ")) + "])::VARCHAR"
+    texts = ", ".join(f"{name}::VARCHAR" for name in columns.split(", "))
+    return f"to_json([{texts}])::VARCHAR"
 
 
 def samples_of(source: str) -> str:
@@ -128,7 +130,9 @@ baselines AS (
 )"""
 
 MARKS = f"""
-marks AS (SELECT test, metric, max({finite("sample_timestamp")}) AS mark FROM prior_alerts GROUP BY ALL)"""
+marks AS (
+    SELECT test, metric, max({finite("sample_timestamp")}) AS mark FROM prior_alerts GROUP BY ALL
+)"""
 
 PENDING = f"""{SAMPLES}, {ENTRIES}, {MARKS},
 pending AS (FROM usable JOIN marks USING (test, metric) WHERE {IN_WINDOW} AND timestamp > mark),

@@ -1,4 +1,4 @@
-"""Detectors for what the mean-and-deviation check misses: masked spikes, drift and lasting shifts."""
+"""Detectors for what the standard check misses: masked spikes, drift and lasting shifts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ SHIFT_MIN_DAYS, SHIFT_MAX_ERROR_SHARE, SHIFT_MIN_CHANGE = 3, 0.5, 0.1
 
 
 def robust_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the alert window by median and median absolute deviation, which past spikes leave alone."""
+    """Judge the alert window by median and median absolute deviation, which ignore past spikes."""
     window = settings.alert_window
     days = Days(window.history(settings.history_days).first, window.last)
     samples = Workspace(spark, data_dir, settings).samples(days)

@@ -88,7 +88,7 @@ class Settings:
 
     @property
     def generic_window(self) -> Days:
-        """The days that the generic check reads: the history, the day before the run and its day."""
+        """The days that the generic check reads: the history, then yesterday and the run day."""
         return Days.ending(self.run_day, self.history_days + 2)
 
     @property

@@ -46,7 +46,7 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 
 def first_uploads(lines: DataFrame, *totals: Column) -> DataFrame:
-    """Each sample's first line in upload order, and any ``totals`` aggregated over all its lines."""
+    """Each sample's first line in upload order, and any ``totals`` over all its lines."""
     members = [name for name in SAMPLE_MEMBERS if name in lines.columns and name != "sample_uri"]
     first = F.min(F.struct(*UPLOAD_ORDER, *members)).alias("first")
     return lines.groupBy("sample_uri").agg(first, *totals).select("*", "first.*").drop("first")

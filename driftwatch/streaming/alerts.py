@@ -7,6 +7,7 @@ from driftwatch.functions.kinds import is_latency
 from driftwatch.functions.numbers import finite, is_finite
 from driftwatch.functions.times import SECONDS_PER_HOUR, slot_start
 from driftwatch.operators.alerts import (
+    added_columns,
     check_samples,
     past_marks,
     read_marks,
@@ -52,8 +53,9 @@ def triggered_alert_stream(
         return store.table.read().where(added & is_finite("sample_timestamp"))
 
     def take_batch(samples: DataFrame, tag: str) -> None:
-        alerts = check_samples(samples, space.current_baselines(), settings).distinct()
-        store.publish(not_in(alerts, added_alerts(), ["sample_uri"]), tag)
+        stored = added_alerts()
+        alerts = check_samples(samples, space.current_baselines(), settings, *added_columns(stored))
+        store.publish(not_in(alerts.distinct(), stored, ["sample_uri"]), tag)
 
     if settings.enabled:
         samples = space.samples(settings.alert_window, source=arriving(space, "raw_samples"))

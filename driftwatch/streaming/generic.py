@@ -7,7 +7,9 @@ from driftwatch.functions import moments
 from driftwatch.functions.numbers import is_finite
 from driftwatch.functions.times import utc_day
 from driftwatch.operators import generic
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.joins import lookup_join
+from driftwatch.operators.samples import with_series_columns
 from driftwatch.series import WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
@@ -49,7 +51,7 @@ def stream_generic_alerts(
             moments.merge(F.when(F.isnull("newest"), F.col("moments"))),
         )
         alerts = generic.breaking_limits(generic.against_history(held_out), settings)
-        table.write(alerts.select("series.*", "*").drop("series"), tag, instead_of=were_open)
+        table.write(with_series_columns(alerts), tag, instead_of=were_open)
 
     wide = arriving(space, settings.generic_table, schemas.WIDE_SAMPLES)
     stream = (
@@ -64,7 +66,7 @@ def stream_generic_alerts(
 def _parts(samples: DataFrame, days_back: int) -> DataFrame:
     """Distinct samples as parts."""
     sample = F.struct("date_time", "sample_uri", "value")
-    latest = samples.groupBy("series").agg(F.max(sample).alias("latest"))
+    latest = aggregate_by(samples, ["series"], F.max(sample).alias("latest"))
     return _grouped_into_parts(
         lookup_join(samples, latest, ["series"]).withColumn("newest", sample), days_back
     ).agg(moments.summarize())

@@ -54,7 +54,7 @@ def stream_result_import(
 def stream_daily_series_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep ``daily_series_stats``: per series and day, the statistics of the lines that came in time.
+    """Keep ``daily_series_stats``: per series and day, the statistics of the timely lines.
 
     A line is late if it was uploaded after the alert window had passed its day, whenever it is
     read. Late lines are counted and set aside in ``late_lines``.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from driftwatch.sources.schemas import INPUT_TABLES
 
 
-def run_sql(statement: str, data_dir: Path | str, **more_tables: pa.Table) -> pa.Table:
+def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
@@ -18,8 +18,6 @@ def run_sql(statement: str, data_dir: Path | str, **more_tables: pa.Table) -> pa
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
-        for name, table in more_tables.items():
-            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -31,8 +29,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differing = {name: (got[name], wanted[name]) for name in got if _differ(got[name], wanted[name])}
-        assert not differing, f"{differing} in {wanted}"
+        differing = {name: got[name] for name in got if _differ(got[name], wanted[name])}
+        assert not differing, f"got {differing} for {wanted}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    found = sorted(map(tuple, result.select(*columns).collect()), key=_nulls_first)
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
