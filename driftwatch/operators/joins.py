@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
+# Salts are hashed to partitions, so it takes several per partition to fill those evenly.
+SALTS_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -27,7 +29,7 @@ def lookup_join(
         return rows.join(lookup, ["_route", *keys], how).drop("_route")
 
     hot = F.col("_route").isin(rows.freqItems(["_route"], HOT_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random number, the input partition is the same again when a task is retried.
     salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

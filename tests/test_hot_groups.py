@@ -84,15 +84,14 @@ def test_median_absolute_deviations_are_exact(spark, groups):
 
 def test_clipping_goes_on_until_no_outlier_is_left(spark, groups):
     def clip(values: list[float], passes: int = 0) -> tuple:
-        if len(values) == 1:
-            return 1, passes, values[0], None
         mean, deviation = statistics.mean(values), statistics.stdev(values)
         kept = [value for value in values if abs(value - mean) <= 3 * deviation]
         return clip(kept, passes + 1) if kept != values else (len(kept), passes, mean, deviation)
 
-    found = sigma_clip(as_rows(spark, groups), 3).collect()
-    assert len(found) == len(groups)
-    for name, kept, removed, *rest in found:
+    found = {name: rest for name, *rest in sigma_clip(as_rows(spark, groups), 3).collect()}
+    assert found.keys() == groups.keys()
+    assert found.pop("single") == [1, 0, 0, -2.0, None]
+    for name, (kept, removed, *rest) in found.items():
         assert (kept, *rest) == pytest.approx(clip(groups[name]), rel=1e-9, abs=0)
         assert kept + removed == len(groups[name])
 
