@@ -30,8 +30,9 @@ def lookup_join(
 
     hot = F.col("_route").isin(rows.freqItems(["_route"], HOT_SHARE).first()[0])
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random number, the input partition is the same again when a task is retried.
-    salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
+    # Unlike a random number, these are the same again when a task is retried.
+    exact = [name for name, data_type in rows.dtypes if data_type in ("bigint", "timestamp")]
+    salt = F.when(hot, F.pmod(F.hash(F.spark_partition_id(), *exact), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)

@@ -25,6 +25,13 @@ def log_entry(alerts: DataFrame, *beside: str) -> Column:
     return F.to_json(F.struct(message, *beside, F.struct(*labels).alias("labels"))).alias("value")
 
 
+def log_lines(alerts: DataFrame) -> DataFrame:
+    """The log entries of alerts that are read from files, oldest sample first."""
+    # The place in the input lets the sort spread the copies of one sample over tasks.
+    placed = alerts.withColumn("_place", F.monotonically_increasing_id())
+    return placed.orderBy("sample_timestamp", "sample_uri", "_place").select(log_entry(alerts))
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Add to each entry ``malformed``, ``is_alert`` and the key of the alert in its ``payload``."""
     key = ", ".join(f"{name} string" for name in ALERT_KEY)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from driftwatch.sources.alert_log import BATCH_SIZE, log_entry
+from driftwatch.sources.alert_log import BATCH_SIZE, log_lines
 from driftwatch.sources.tables import Change, StoredTable
 
 _TO_LOG = "alerts-"
@@ -45,5 +45,4 @@ class AlertStore:
         for change in self.appends():
             tag = f"of-{change.number}"
             if tag not in logged:
-                alerts = self.table.read_changes(change).orderBy("sample_timestamp", "sample_uri")
-                self.log.append(alerts.select(log_entry(alerts)), tag)
+                self.log.append(log_lines(self.table.read_changes(change)), tag)

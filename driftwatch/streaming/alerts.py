@@ -80,7 +80,8 @@ def stream_alert_bursts(
         if not table.is_new():
             earliest = alerts.groupBy(*LINK_COLUMNS).agg(F.min("time").alias("since"))
             in_reach = F.expr(f"ended_at >= since - INTERVAL {BURST_GAP_SECONDS} SECONDS")
-            reopened = stage(lookup_join(table.read(), earliest, LINK_COLUMNS).where(in_reach))
+            of_links = table.read(alerts.select(*LINK_COLUMNS))
+            reopened = stage(lookup_join(of_links, earliest, LINK_COLUMNS).where(in_reach))
             starts = stage(
                 earliest.union(reopened.select(*LINK_COLUMNS, "started_at"))
                 .groupBy(*LINK_COLUMNS)

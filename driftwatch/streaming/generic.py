@@ -41,12 +41,12 @@ def stream_generic_alerts(
     def take_batch(batch: DataFrame, tag: str) -> None:
         new = first_sightings(seen, batch, tag)
         parts.upsert(_parts(new, days_back), tag)
-        to_judge, were_open = parts.read(), None
+        touched, were_open = None, None
         if not table.is_new():
-            touched = new.select("series").distinct()
-            to_judge = lookup_join(to_judge, touched, ["series"], "left_semi")
-            were_open = table.read().select("*", series).join(touched, "series", "left_semi")
-        held_out = to_judge.groupBy("series").agg(
+            touched, were_open = new.select("series"), table.read(new.select("series.*"))
+        held_out = aggregate_by(
+            parts.read(touched),
+            ["series"],
             F.max("newest").alias("newest"),
             moments.merge(F.when(F.isnull("newest"), F.col("moments"))),
         )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.joins import not_in
+from driftwatch.operators.joins import also_in, not_in
 from driftwatch.sources.scratch import stage
 from driftwatch.sources.tables import StoredTable
 from driftwatch.workspace import Workspace
@@ -35,8 +35,13 @@ class UpsertTable:
         if len(self.table.live_changes()) > COMPACT_AFTER:
             self.table.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those that match a row of ``touched``, which has some key columns."""
         rows = self.table.read()
+        if touched is not None:
+            # As a struct, keys that are null match each other.
+            key = F.struct(*touched.columns).alias("_key")
+            rows = also_in(rows.select("*", key), touched.select(key), ["_key"]).drop("_key")
         return self._combine(rows) if len(self.table.live_changes()) > 1 else rows
 
 
@@ -49,9 +54,11 @@ class KeyedTable:
         self._upserts = UpsertTable(self._table, self._latest)
 
     def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
         return self._table.version() == 0
 
     def has(self, tag: str) -> bool:
+        """Whether the write with this tag is done."""
         return self._table.tagged(tag) is not None
 
     def write(self, rows: DataFrame, tag: str, instead_of: DataFrame | None = None) -> None:
@@ -62,8 +69,9 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._upserts.upsert(changes.withColumn("_version", F.lit(self._table.version() + 1)), tag)
 
-    def read(self) -> DataFrame:
-        return self._upserts.read().where("_present").drop("_version", "_present")
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """As `UpsertTable.read`."""
+        return self._upserts.read(touched).where("_present").drop("_version", "_present")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         others = [name for name in changes.columns if name not in self._keys]
