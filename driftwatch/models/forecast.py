@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.operators.groups import aggregate_by
+
 # Typical sizes of level offset, trend per day and the two cycle terms, relative to the level.
 _PRIOR_SPREADS = (30.0, 0.004, 0.015, 0.015)
 _HALF_LIFE_DAYS = 14
@@ -52,13 +54,11 @@ def fit_curves(history: DataFrame) -> DataFrame:
         quartiles[1].alias("median"),
         (quartiles[2] - quartiles[0]).alias("spread"),
     )
-    return (
-        history.groupBy("series", F.floor(F.col("age") * 24))
-        .agg(hour.alias("hour"))
-        .groupBy("series")
-        .agg(F.sort_array(F.collect_list("hour")).alias("hours"))
-        .select("series", fit_each("hours.age", "hours.median", "hours.spread").alias("curve"))
-    )
+    slotted = history.withColumn("slot", F.floor(F.col("age") * 24))
+    hourly = aggregate_by(slotted, ["series", "slot"], hour.alias("hour"))
+    lines = aggregate_by(hourly, ["series"], F.sort_array(F.collect_list("hour")).alias("hours"))
+    curve = fit_each("hours.age", "hours.median", "hours.spread")
+    return lines.select("series", curve.alias("curve"))
 
 
 def with_forecast(rows: DataFrame) -> DataFrame:

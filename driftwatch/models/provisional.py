@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.numbers import clamp
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.sources.scratch import stage
 
 _TRAITS = {
@@ -36,7 +37,8 @@ _EFFECTS = (
     ("zones",),
     ("zones", "machine"),
 )
-_FEATURE_SLOTS = 2**17
+# Effects are hashed into slots; with this many, few share one.
+_SLOTS_PER_SERIES, _MIN_SLOTS, _MAX_SLOTS = 16, 2**12, 2**18
 # Each effect is pulled towards 0 as if this many series said so.
 _PRIOR_SERIES = 0.5
 _MAX_ITERATIONS = 30
@@ -49,32 +51,31 @@ def predict_levels(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     A series with entries of its own, too old or of another range, is predicted by those. The
     prediction is null only for a kind without any positive ``hist_avg``.
     """
-    levels = stage(
-        entries.where("hist_avg > 0")
-        .groupBy("kind", "series")
-        .agg(F.percentile_approx(F.log("hist_avg"), 0.5).alias("level"))
-    )
+    typical = F.percentile_approx(F.log("hist_avg"), 0.5).alias("level")
+    levels = stage(aggregate_by(entries.where("hist_avg > 0"), ["kind", "series"], typical))
     kinds = levels.groupBy("kind").agg(F.avg("level"), F.count("*")).collect()
     if not kinds:
         return wanted.withColumn("predicted_avg", F.lit(None).cast("double"))
     usual = F.coalesce(*(F.when(F.col("kind") == kind, level) for kind, level, _ in kinds))
+    known = sum(count for _, _, count in kinds)
+    slots = min(max(_SLOTS_PER_SERIES * known, _MIN_SLOTS), _MAX_SLOTS)
 
     regression = LinearRegression(
         fitIntercept=False,
         standardization=False,
-        regParam=_PRIOR_SERIES / sum(count for _, _, count in kinds),
+        regParam=_PRIOR_SERIES / known,
         maxIter=_MAX_ITERATIONS,
     )
-    training = _with_features(levels).withColumn("label", F.col("level") - usual)
-    predicted = regression.fit(training).transform(_with_features(wanted))
+    training = _with_features(levels, slots).withColumn("label", F.col("level") - usual)
+    predicted = regression.fit(training).transform(_with_features(wanted, slots))
     level = F.coalesce("level", usual + F.col("prediction"))
     return predicted.join(levels, ["kind", "series"], "left").select(
         *wanted.columns, F.exp(clamp(level, -_MAX_LOG_LEVEL, _MAX_LOG_LEVEL)).alias("predicted_avg")
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, slots: int) -> DataFrame:
     described = rows.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
     terms = F.array(*(F.to_json(F.struct("kind", *traits)) for traits in _EFFECTS))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
     return hashing.transform(described.withColumn("terms", terms))

@@ -63,22 +63,30 @@ def current_entries(
 
 
 def with_entry_of_day(
-    samples: DataFrame, entries: DataFrame, max_age_days: int, days: Days = ALL_DAYS
+    samples: DataFrame,
+    entries: DataFrame,
+    max_age_days: int,
+    days: Days = ALL_DAYS,
+    judged_on: Column | None = None,
 ) -> DataFrame:
     """An as-of join: add the newest entry dated 0 to ``max_age_days`` before a sample's ``day``.
 
     The entry's columns are null where there is none. ``first_entry_date`` is the date of the
     series' oldest entry. Naming the ``days`` of the samples spares reading entries of other dates.
+    With ``judged_on``, an array of dates, a sample gets a row with each of them as its ``day``.
     """
     if days.first:
         entries = entries.where(F.col("entry_date") >= days.first - timedelta(max_age_days))
     if days.last:
         entries = entries.where(F.col("entry_date") <= days.last)
+    joined = lookup_join(samples, _calendars(entries), ["series"], "left")
+    if judged_on is not None:
+        joined = joined.withColumn("day", F.explode(judged_on))
+
     place = F.expr("get(places, least(date_diff(day, first_day), size(places) - 1))")
     in_force = F.when(F.date_diff("day", F.get("entry_date", place)) <= max_age_days, place)
     return (
-        lookup_join(samples, _calendars(entries), ["series"], "left")
-        .withColumns({"first_entry_date": F.get("entry_date", 0), "place": in_force})
+        joined.withColumns({"first_entry_date": F.get("entry_date", 0), "place": in_force})
         .withColumns({name: F.get(name, "place") for name in _RANKED_BY})
         .drop("first_day", "places", "place")
     )

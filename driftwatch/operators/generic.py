@@ -15,7 +15,7 @@ from driftwatch.functions.numbers import finite, is_finite, round_to
 from driftwatch.functions.times import time_within, utc_day, utc_text
 from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.joins import lookup_join
-from driftwatch.operators.samples import once_each
+from driftwatch.operators.samples import in_partitions, once_each
 from driftwatch.series import GENERIC_METRICS, SETUP_COLUMNS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import Settings
 from driftwatch.sources.scratch import stage
@@ -23,7 +23,8 @@ from driftwatch.sources.scratch import stage
 
 def watched_rows(wide: DataFrame, days: Days) -> DataFrame:
     """The rows of those days with a metric that the generic check watches."""
-    return wide.where(F.col("metric").isin(*GENERIC_METRICS) & time_within("date_time", days))
+    watched = F.col("metric").isin(*GENERIC_METRICS) & time_within("date_time", days)
+    return in_partitions(wide, days).where(watched)
 
 
 def watched_samples(wide: DataFrame, days: Days) -> DataFrame:

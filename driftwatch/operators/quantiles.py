@@ -4,15 +4,24 @@ Spark's own ``percentile`` holds a whole group in the memory of one task. Here o
 were measured to be small are collected; in the others the wanted ranks are found by counting.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.groups import aggregate_by, by_group_size, chunk_offsets, ordered_chunks
+from driftwatch.operators.groups import (
+    aggregate_by,
+    by_group_size,
+    chunk_offsets,
+    max_group_rows,
+    ordered_chunks,
+)
 from driftwatch.operators.joins import lookup_join
 from driftwatch.sources.scratch import stage
 
+# The rank of a sketched quantile is off by at most one part in this many.
+SKETCH_ACCURACY = 2000
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], staged: bool = False
@@ -80,9 +89,30 @@ def quantile_of_sorted(ordered: Column, fraction: float) -> Column:
     return _interpolate(below, above, position)
 
 
+def _near_quantiles(rows: DataFrame, fractions: Iterable[float]) -> DataFrame:
+    """Move each ``value`` that is far from all quantiles of its ``group`` to the edge of one.
+
+    A sketch gives a narrow range that is sure to hold a quantile and its neighbours. No value
+    crosses such a range, so the quantiles stay exact, while nearly all values become equal and
+    fold before a shuffle.
+    """
+    reach = 2 / SKETCH_ACCURACY + 2 / max_group_rows(rows.sparkSession)
+    ranks = [rank for q in sorted(fractions) for rank in (max(q - reach, 0.0), min(q + reach, 1.0))]
+    sketched = F.percentile_approx("value", ranks, SKETCH_ACCURACY).alias("edges")
+    value, edges = F.col("value"), F.col("edges")
+    into_next_range = (
+        F.when(value <= edges[low + 1], F.greatest(value, edges[low]))
+        for low in range(0, len(ranks), 2)
+    )
+    return lookup_join(rows, stage(rows.groupBy("group").agg(sketched)), ["group"]).select(
+        "group", F.coalesce(*into_next_range, edges[len(ranks) - 1]).alias("value")
+    )
+
+
 def _by_counting(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Count each value, cut the counts into ordered chunks, and sort only those that matter."""
-    counts = rows.groupBy(F.struct(*keys).alias("group"), "value").count()
+    rows = rows.select(F.struct(*keys).alias("group"), "value")
+    counts = _near_quantiles(rows, fractions.values()).groupBy("group", "value").count()
     counts = stage(ordered_chunks(counts, "group", "value"))
     sizes = counts.groupBy("group", "chunk").agg(F.sum("count").alias("size"))
 

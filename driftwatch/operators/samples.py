@@ -20,6 +20,17 @@ PATH_LABELS = {
     "ip_type": "ip_type",
 }
 
+# A sample table may be partitioned by a column of this name, which holds the UTC day.
+DAY_PARTITION = "sample_day"
+
+
+def in_partitions(samples: DataFrame, days: Days) -> DataFrame:
+    """Skip the folders of other days, if the table has such. Rows outside any folder stay."""
+    if DAY_PARTITION not in samples.columns:
+        return samples
+    day = F.col(DAY_PARTITION)
+    return samples.where(day.isNull() | day.between(days.first or day, days.last or day))
+
 
 def with_time(samples: DataFrame, epoch_column: str = "timestamp") -> DataFrame:
     """Add ``time`` and ``day``, which are null where the epoch seconds are implausible."""
@@ -64,7 +75,8 @@ def usable_samples(
 
     They keep their columns and gain ``time``, ``day`` and ``series``. Repeated rows stay.
     """
-    measured = raw.where(is_any_kind(kinds) & epoch_near("timestamp", days) & is_finite("value"))
+    wanted = is_any_kind(kinds) & epoch_near("timestamp", days) & is_finite("value")
+    measured = in_partitions(raw, days).where(wanted)
     dated = with_time(measured).where(F.isnotnull("time") & time_within("time", days))
     return with_series(dated).where(is_complete())
 

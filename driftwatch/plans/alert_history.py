@@ -9,6 +9,7 @@ from driftwatch.days import Days
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import dates_between, iso_date
 from driftwatch.operators.alerts import raise_alerts, with_alert_labels, with_baseline_of_day
+from driftwatch.operators.baselines import with_entry_of_day
 from driftwatch.operators.incidents import timed_alerts
 from driftwatch.operators.joins import also_in, flag_in, lookup_join
 from driftwatch.operators.samples import once_each
@@ -54,12 +55,11 @@ def daily_run_replay(
     look_back = settings.window_days - 1
     samples = space.samples(Days(runs.first - timedelta(look_back), runs.last))
     seen_on = dates_between(F.col("day"), F.date_add("day", look_back), runs)
-    sightings = samples.select(
-        "sample_uri", "series", "timestamp", "value", F.explode(seen_on).alias("day")
+    sightings = with_entry_of_day(
+        samples, space.entries(), settings.baseline_max_age_days, runs, judged_on=seen_on
     )
     breaches = stage(
-        with_baseline_of_day(sightings, space.entries(), settings, runs)
-        .where(Limits.per_kind(settings).alerting())
+        sightings.where(Limits.per_kind(settings).alerting())
         .selectExpr(
             "sample_uri",
             "day AS run_day",

@@ -235,7 +235,8 @@ def _peer_scores(raw: DataFrame) -> DataFrame:
             for name, (test, metric) in RUN_MEASURES.items()
         )
     )
-    peers = F.struct("metric", "unit", *(label(key).alias(key) for key in PEER_LABELS))
+    # No label holds a pipe, so one can stand for an absent label, which a hash would skip.
+    peers = F.xxhash64("metric", "unit", *(F.nvl(label(key), F.lit("|")) for key in PEER_LABELS))
     sound = raw.where(F.isnotnull(measure) & is_finite("value") & (F.col("value") > 0))
     samples = stage(
         once_each(

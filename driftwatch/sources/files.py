@@ -13,3 +13,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, parsed = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(parsed) or ())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.isFile(parsed)

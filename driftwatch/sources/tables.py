@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ class Change:
         number, action, tag, _ = path.rpartition("/")[2].split(".")
         return cls(path, int(number), action, tag)
 
+    @property
+    def replaced_dates(self) -> Days | None:
+        if self.action in (APPEND, REPLACE):
+            return None
+        return Days(*map(date.fromisoformat, self.action.split("_")))
+
 
 class StoredTable:
     """A table at ``path`` that starts empty, or as a copy of the files at ``origin``.
@@ -104,24 +111,21 @@ class StoredTable:
         changes = self.live_changes()
         schema = self._schema_after(changes)
         replaced = bool(changes) and changes[0].action == REPLACE
+
         # Going back in time, each replacement of dates hides those dates in all older files.
-        scans: list[tuple[list[str], tuple[str, ...]]] = [([], ())]
+        scans, paths, visible = [], [], F.lit(True)
         for change in reversed(changes):
-            paths, hidden = scans[-1]
             paths.append(change.path)
-            if change.action not in (APPEND, REPLACE):
-                scans.append(([], (*hidden, change.action)))
+            if dates := change.replaced_dates:
+                scans.append(self._load(paths, schema).where(visible))
+                paths, visible = [], visible & ~F.col("entry_date").between(dates.first, dates.last)
+        if paths:
+            scans.append(self._load(paths, schema).where(visible))
+        # The origin may be partitioned into folders, so it is a scan of its own.
         if self._origin and not replaced:
-            scans[-1][0].append(self._origin)
-
-        rows = self._load(scans[0][0], schema)
-        for paths, hidden in scans[1:]:
-            older = self._load(paths, schema)
-            for span in hidden:
-                first, last = map(date.fromisoformat, span.split("_"))
-                older = older.where(~F.col("entry_date").between(first, last))
-            rows = rows.unionByName(older)
-        return rows
+            scans.append(self._load([self._origin], schema).where(visible))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, scans) if scans else self._load([], schema)
 
     def read_origin(self) -> DataFrame:
         """The table as it was before any change."""

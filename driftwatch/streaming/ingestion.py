@@ -63,9 +63,9 @@ def stream_daily_series_stats(
     stats = UpsertTable(space.table("daily_series_stats", DAILY_SERIES_STATS), _combine_days)
 
     def take_batch(lines: DataFrame, tag: str) -> None:
-        lines = stage(lines)
-        late = lines.where("late").select(*UPLOAD_ORDER, *SAMPLE_MEMBERS)
-        space.table("late_lines").append_once(late, tag)
+        if_late = F.when(F.col("late"), F.struct(*UPLOAD_ORDER, *SAMPLE_MEMBERS))
+        lines = stage(lines.select("series", "day", "value", "late", if_late.alias("line")))
+        space.table("late_lines").append_once(lines.where("late").select("line.*"), tag)
         of_one_line = lines.selectExpr(
             "series.*",
             "day",

@@ -5,20 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from driftwatch.sources import schemas
+from driftwatch.sources.files import is_file
 from driftwatch.sources.scratch import staging_scope
 from driftwatch.workspace import Workspace
 
 
 def arriving(space: Workspace, table: str, schema: str | None = None) -> DataFrame:
     """The files of an input table as a stream, with its declared schema."""
-    # Written as a pattern, the path may be a single file as well as a folder.
-    pattern = space.input_path("{" + table + "}")
+    path = space.input_path(table)
+    if is_file(space.spark, path):
+        # A stream takes a single file only if it is written as a pattern.
+        path = space.input_path("{" + table + "}")
     return (
         space.spark.readStream.schema(schema or schemas.INPUT_TABLES[table])
         .option("maxFilesPerTrigger", space.settings.files_per_batch)
         # By default a file is skipped if it was modified a week before the newest one seen.
         .option("maxFileAge", "36500d")
-        .parquet(pattern)
+        .parquet(path)
     )
 
 

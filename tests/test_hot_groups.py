@@ -73,6 +73,15 @@ def test_quantiles_are_exact(spark, groups):
         assert [row[name] for name in fractions] == pytest.approx(exact, rel=1e-12)
 
 
+def test_quantiles_stay_exact_in_a_group_far_larger_than_its_sketch(spark, configure):
+    configure({MAX_GROUP_ROWS_OPTION: "100000"})
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("0 AS key", "id * exp(randn(1)) AS value")
+    fractions = {"p50": 0.5, "low": 0.0, "p95": 0.95, "p9999": 0.9999}
+    exact = np.quantile(rows.toArrow()["value"], list(fractions.values()))
+    found = rows_of(exact_quantiles(rows, ["key"], fractions), *fractions)
+    assert found == [pytest.approx(tuple(exact), rel=1e-12)]
+
+
 def test_median_absolute_deviations_are_exact(spark, groups):
     found = median_and_mad(as_rows(spark, groups), ["series"]).collect()
     assert len(found) == len(groups)

@@ -4,13 +4,20 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftwatch import Workspace
 from driftwatch.operators.alerts import with_degraded
 from driftwatch.operators.joins import lookup_join
-from driftwatch.plans import alert_runs, coverage
+from driftwatch.operators.samples import with_time
+from driftwatch.plans import alert_runs, baselines, coverage, ingestion
 from driftwatch.series import LATENCY
 from driftwatch.sources.result_lines import parse_lines, valid_lines
+from driftwatch.sources.schemas import INPUT_TABLES, SAMPLES
+from driftwatch.streaming.alerts import triggered_alert_stream
+from tests.compare import rows_of
+from tests.rows import entry, sample, upload
+from tests.sites import frame
 
 
 @pytest.fixture
@@ -44,6 +51,27 @@ def test_an_alert_run_pushes_kind_window_and_mark_into_the_scan(space, plan_of):
     assert "GreaterThanOrEqual(entry_date,2023-12-31)" in plan
 
 
+def test_partitioned_inputs_are_pruned_and_can_be_added_to(spark, site, plan_of):
+    history = [sample(f"day {n}", 10.0 + n, f"2024-01-2{n}") for n in range(3)]
+    raw = with_time(frame(spark, [*history, sample("stored", 90.0, "2024-01-30")], SAMPLES))
+    raw.drop("time").withColumnRenamed("day", "sample_day").write.parquet(
+        str(site.data_dir / "raw_samples.parquet"), partitionBy="sample_day"
+    )
+    frame(spark, [entry()], INPUT_TABLES["historic_latency"]).write.parquet(
+        str(site.data_dir / "historic_latency.parquet"), partitionBy="entry_date"
+    )
+    site.deliver(result_lines=upload("file", sample("imported", 90.0, "2024-01-30")))
+    site.run(ingestion.result_file_import)
+    site.run(baselines.baseline_rollup)
+
+    alerts = alert_runs.new_alerts(site.workspace(bootstrap=True), LATENCY)
+    assert re.search(r"PartitionFilters: [^]]*sample_day#\d+ >= 2024-01-28", plan_of(alerts))
+    assert rows_of(alerts, "sample_uri", "hist_avg") == [("imported", 11), ("stored", 11)]
+    assert rows_of(site.read("historic_latency"), F.day("entry_date")) == [28, 30]
+    streamed = site.run(triggered_alert_stream, bootstrap=True)
+    assert rows_of(streamed, "sample_uri") == ["stored"]
+
+
 def test_judging_searches_each_label_once_and_forces_no_broadcast(space, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     judged = with_degraded(space.samples(), space.entries(), space.settings)
