@@ -15,6 +15,7 @@ from driftwatch.sources.scratch import staging_scope
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Carry out one command and return its exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

@@ -16,6 +16,7 @@ def is_kind(kind: Kind) -> Column:
 
 
 def is_any_kind(kinds: Sequence[Kind] = KINDS) -> Column:
+    """Whether a row is of one of these kinds."""
     return reduce(operator.or_, map(is_kind, kinds))
 
 

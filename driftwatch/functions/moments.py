@@ -55,10 +55,12 @@ def merge(parts: Column | str = "moments", over: WindowSpec | None = None) -> Co
 
 
 def count(summary: str = "moments") -> Column:
+    """The number of values behind a summary."""
     return F.col(f"{summary}.n")
 
 
 def mean(summary: str = "moments") -> Column:
+    """Their mean; null without values."""
     average = f"try_divide({summary}.total, {summary}.n)"
     return F.expr(f"if({summary}.low = {summary}.high, {summary}.low, {average})")
 

@@ -41,6 +41,7 @@ def slot_start(time: Column | str, seconds: int) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(slot_number(time, SECONDS_PER_DAY).cast("int"))
 
 

@@ -85,8 +85,11 @@ def with_entry_of_day(
 
     place = F.expr("get(places, least(date_diff(day, first_day), size(places) - 1))")
     in_force = F.when(F.date_diff("day", F.get("entry_date", place)) <= max_age_days, place)
+    # A generator keeps the lookup from being copied into every filter on the entry, which would
+    # make the join's generated code too long for the JVM to compile.
     return (
-        joined.withColumns({"first_entry_date": F.get("entry_date", 0), "place": in_force})
+        joined.withColumn("place", F.explode(F.array(in_force)))
+        .withColumn("first_entry_date", F.get("entry_date", 0))
         .withColumns({name: F.get(name, "place") for name in _RANKED_BY})
         .drop("first_day", "places", "place")
     )

@@ -132,6 +132,7 @@ def past_own_marks(rows: DataFrame, alerts: DataFrame, bootstrap: bool) -> DataF
 
 
 def standard_limits(settings: Settings) -> Limits:
+    """The limits that the settings give to the generic check."""
     return Limits(settings.generic_sigmas, settings.generic_margin)
 
 

@@ -40,17 +40,16 @@ def with_time(samples: DataFrame, epoch_column: str = "timestamp") -> DataFrame:
 def with_path(samples: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
     """Add the path columns, and ``more`` columns, from ``labels``.
 
-    The labels are searched inside a one-row generator. In a projection, Catalyst would copy each
+    The columns pass through a one-row generator. Without it, Catalyst would copy each label
     search into every filter on its result, and searching is most of the cost of a scan.
     """
     columns = {name: label(key) for name, key in PATH_LABELS.items()} | dict(more or {})
-    found = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-    return samples.select("*", found).withColumns(
-        {
-            "sending_region": region("sending_zone", F.col("sending_zone")),
-            "receiving_region": region("receiving_zone", F.col("receiving_zone")),
-        }
+    regions = (
+        region("sending_zone", F.col("sending_zone")).alias("sending_region"),
+        region("receiving_zone", F.col("receiving_zone")).alias("receiving_region"),
     )
+    found = F.inline(F.array(F.struct(*columns, *regions)))
+    return samples.withColumns(columns).select(*samples.columns, found)
 
 
 def with_series(samples: DataFrame) -> DataFrame:

@@ -236,14 +236,15 @@ def region_fallback_alerts(
 
     covered = space.current_baselines().where(HAS_BASELINE)
     uncovered = lookup_join(space.samples(window), covered, ["series"], "left_anti")
+    uncovered = once_each(uncovered, "series", "day", "value")
     limits = Limits.per_kind(settings)
-    alerts = (
+    return (
         lookup_join(uncovered.withColumn("regions", without_zones()), regional, ["regions", "day"])
         .select("*", *moments.baseline())
         .where(limits.alerting())
         .withColumn("side", limits.side())
+        .select("sample_uri", "series.*", "value", "side", "hist_avg", "std_dev")
     )
-    return once_each(alerts, "series.*", "value", "side", "hist_avg", "std_dev")
 
 
 def alert_run_preview(

@@ -33,22 +33,27 @@ GENERIC_ALERTS = f"({GENERIC_SPIKE} OR (value < m - s AND value > m - 0.05 * m))
 
 
 def finite(number: str) -> str:
+    """The number, or null where it is NaN or infinite."""
     return f"if(isfinite({number}), {number}, NULL)"
 
 
 def mean(number: str) -> str:
+    """Aggregate: the mean, which is exact for equal numbers."""
     return f"if(min({number}) = max({number}), min({number}), avg({number}))"
 
 
 def rounded(number: str, places: int) -> str:
+    """The number rounded with halves away from zero, and never to a negative zero."""
     return f"(round(({number}) * 1e{places}) / 1e{places} + 0)"
 
 
 def decimal_text(number: str, places: int) -> str:
+    """The rounded number as text without trailing zeros."""
     return f"rtrim(rtrim(printf('%.{places}f', {rounded(number, places)}), '0'), '.')"
 
 
 def time_of(seconds: str) -> str:
+    """The timestamp of plausible epoch seconds."""
     return (
         f"CASE WHEN {seconds} >= 946684800 AND {seconds} < 4102444800"
         f" THEN make_timestamp(round({seconds} * 1e6)::BIGINT) END"
@@ -56,18 +61,22 @@ def time_of(seconds: str) -> str:
 
 
 def utc(timestamp: str) -> str:
+    """A timestamp with time zone as UTC wall-clock time."""
     return f"make_timestamp(epoch_us({timestamp}))"
 
 
 def time_text(time: str) -> str:
+    """A timestamp as alerts spell it."""
     return f"rtrim(rtrim(strftime({time}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.') || '+00'"
 
 
 def label(key: str, labels: str = "labels") -> str:
+    """The first value of a label."""
     return rf"regexp_extract_all({labels}, '\|{key}:([^|]*)\|', 1)[1]"
 
 
 def region(key: str) -> str:
+    """The region of a zone label."""
     return rf"regexp_extract_all(labels, '\|{key}:([^-]*-[^-]*)-[^|]*\|', 1)[1]"
 
 

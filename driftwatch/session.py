@@ -14,6 +14,8 @@ SPARK_OPTIONS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job generates dozens of classes; keeping them spares the next trigger compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,7 +26,9 @@ class Settings:
         baseline_max_age_days: Age up to which a stored baseline is used.
         bootstrap: Judge the whole window where no alert is stored yet. Progress is read from the
             alert table, so without this an empty table stays empty.
-        generic_table: The wide sample table that the generic check reads.
+        generic_table: The wide sample table that the generic check reads: an input table, one
+            that a job has built, or as ``database.name`` a table or view of the catalog. The
+            stream takes only input tables.
         generic_test, generic_machine_type: Whose stored alerts mark the generic check's progress.
         generic_sigmas, generic_margin: The bands of the generic check.
         state_dir: Shared folder for everything that jobs write. Jobs with the same folder see
@@ -93,6 +95,7 @@ class Settings:
 
     @property
     def up_to_run_day(self) -> Days:
+        """All of the past, the run day included."""
         return Days(last=self.run_day)
 
     @property

@@ -16,5 +16,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, not a folder or nothing."""
     file_system, parsed = hadoop_path(spark, path)
     return file_system.isFile(parsed)

@@ -37,6 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
+    """The samples of the valid lines, each with its place in upload order."""
     return parsed.where("status = 'valid'").select(*UPLOAD_ORDER, *SAMPLE_MEMBERS)
 
 

@@ -53,11 +53,13 @@ class Change:
 
     @classmethod
     def at(cls, path: str) -> Change:
+        """The change that the name of this folder describes."""
         number, action, tag, _ = path.rpartition("/")[2].split(".")
         return cls(path, int(number), action, tag)
 
     @property
     def replaced_dates(self) -> Days | None:
+        """The entry dates that this write replaces, if it is of that sort."""
         if self.action in (APPEND, REPLACE):
             return None
         return Days(*map(date.fromisoformat, self.action.split("_")))

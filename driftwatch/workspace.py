@@ -31,9 +31,11 @@ class Workspace:
         self._tables: dict[str, StoredTable] = {}
 
     def input_path(self, name: str) -> str:
+        """Where an input table is delivered."""
         return f"{self.data_dir}/{name}.parquet"
 
     def state_path(self, name: str) -> str:
+        """A path in the state folder; a dry run gets a new such folder on first use."""
         self._state_dir = self._state_dir or scratch_path(self.spark, "state")
         return f"{self._state_dir}/{name}"
 
@@ -62,8 +64,10 @@ class Workspace:
         return usable_samples(self.read("raw_samples") if source is None else source, days, kinds)
 
     def wide_samples(self) -> DataFrame:
-        """The wide sample table that the settings name: an input, or one that a job has built."""
+        """The wide sample table that the settings name."""
         name = self.settings.generic_table
+        if "." in name:
+            return self.spark.table(name)
         if self._state_dir is not None and self.table(name).changes():
             return self.table(name).read()
         return self.spark.read.schema(schemas.WIDE_SAMPLES).parquet(self.input_path(name))

@@ -6,7 +6,7 @@ One series holds a third of the samples, and one sample has hundreds of copies.
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, permutations, product
 from random import Random
 
@@ -18,6 +18,7 @@ START = rows.epoch("2023-12-19")
 DAYS = 44
 MISSING = (None, math.nan, math.inf, -math.inf)
 ZONES = ("ash-east1-a", "ash-east1-b", "öak-north1-a")
+NEW_ZONE = "ash-east1-c"
 ODD_TIMES = (
     0.0,
     -1.0,
@@ -70,8 +71,9 @@ def messy_tables() -> dict[str, list[dict]]:
     measured = [(series, row) for series in fleet for row in _samples(series, random)]
     raw = [_soiled(row, random) for _, row in measured]
     alerts = list(_alerts(measured, random))
+    from_new_zone = rows.sample("newcomer", 1e5, labels=replace(fleet[2], sender=NEW_ZONE).labels())
     tables = {
-        "raw_samples": [*raw, *random.sample(raw, 200), *[raw[1000]] * 300],
+        "raw_samples": [*raw, *random.sample(raw, 200), *[raw[1000]] * 300, from_new_zone],
         "provider_samples": list(_provider_samples(raw, random)),
         "result_lines": list(_result_lines(raw, random)),
         "prior_alerts": alerts,

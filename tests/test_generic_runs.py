@@ -1,8 +1,9 @@
 from driftwatch.plans import generic_runs, ingestion
 from driftwatch.series import THROUGHPUT
+from driftwatch.sources.schemas import WIDE_SAMPLES
 from tests.compare import rows_of
 from tests.rows import SETUP, generic_alert, packed, sample, wide
-from tests.sites import write_table
+from tests.sites import frame, write_table
 
 HISTORY = (100.0, 102.0, 98.0, 100.0)
 
@@ -76,6 +77,14 @@ def test_table_mark_bands_and_history_length_are_settings(site):
     assert found == [("spike", "lab", 8, 105)]
 
 
+def test_the_check_reads_a_view_of_the_catalog(spark, site):
+    site.deliver(prior_generic_alerts=[generic_alert("old")])
+    rows = frame(spark, series("spike", 200.0), f"{WIDE_SAMPLES}, unrelated int")
+    rows.createOrReplaceGlobalTempView("lab")
+    raised = site.run(generic_runs.generic_alert_run, generic_table="global_temp.lab")
+    assert rows_of(raised, "sample_uri", "table_name") == [("spike", "global_temp.lab")]
+
+
 def test_a_sweep_goes_by_each_machine_types_own_mark_and_appends_once(site):
     site.deliver(
         prior_generic_alerts=[
