@@ -12,7 +12,7 @@ from driftwatch.series import KINDS, LATENCY, PATH_COLUMNS, Kind
 
 def is_kind(kind: Kind) -> Column:
     """Whether a row's ``test`` and ``metric`` are those of ``kind``."""
-    return (F.col("test") == kind.test) & (F.col("metric") == kind.metric)
+    return F.expr(f"test = '{kind.test}' AND metric = '{kind.metric}'")
 
 
 def is_any_kind(kinds: Sequence[Kind] = KINDS) -> Column:
@@ -22,7 +22,7 @@ def is_any_kind(kinds: Sequence[Kind] = KINDS) -> Column:
 
 def is_latency() -> Column:
     """Whether ``series``, known to be of one of the two kinds, measures latency."""
-    return F.col("series.test") == LATENCY.test
+    return F.expr(f"series.test = '{LATENCY.test}'")
 
 
 def by_kind(latency: object, throughput: object) -> Column:

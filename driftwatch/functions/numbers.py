@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def is_finite(column: str) -> Column:
     """False for NaN and infinities, null for null."""
-    return F.abs(column) < float("inf")
+    return F.expr(f"abs({column}) < double('inf')")
 
 
 def finite(column: str) -> Column:

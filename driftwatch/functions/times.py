@@ -25,9 +25,8 @@ _PLAUSIBLE_UNTIL = day_start(PLAUSIBLE_DAYS.last) + SECONDS_PER_DAY
 
 def epoch_time(column: str) -> Column:
     """The timestamp of epoch seconds, rounded to the microsecond; null if they are implausible."""
-    seconds = F.col(column)
-    plausible = (seconds >= _PLAUSIBLE_FROM) & (seconds < _PLAUSIBLE_UNTIL)
-    return F.when(plausible, F.timestamp_micros(F.floor(seconds * MICROS_PER_SECOND + 0.5)))
+    plausible = f"{column} >= {_PLAUSIBLE_FROM} AND {column} < {_PLAUSIBLE_UNTIL}"
+    return F.expr(f"CASE WHEN {plausible} THEN timestamp_micros(floor({column} * 1e6 + 0.5)) END")
 
 
 def slot_number(time: Column | str, seconds: int) -> Column:
@@ -76,7 +75,7 @@ def epoch_near(column: str, days: Days) -> Column:
     """
     low = day_start(days.first) - 1 if days.first else _PLAUSIBLE_FROM
     high = day_start(days.last) + SECONDS_PER_DAY if days.last else _PLAUSIBLE_UNTIL
-    return F.col(column).between(float(low), float(high))
+    return F.expr(f"{column} >= {low} AND {column} <= {high}")
 
 
 def dates_between(first: Column, last: Column, within: Days) -> Column:

@@ -4,6 +4,8 @@ A run looks at the samples of the alert window that are newer than the mark, whi
 sample that the alert table holds an alert for. Each is judged by its series' current baseline.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from driftwatch.functions.kinds import without_zones
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.numbers import finite
 from driftwatch.operators.alerts import (
+    Marks,
     added_columns,
     check_samples,
     past_marks,
@@ -20,7 +23,7 @@ from driftwatch.operators.alerts import (
 )
 from driftwatch.operators.baselines import HAS_BASELINE, current_entries, trailing_moments
 from driftwatch.operators.joins import also_in, lookup_join, not_in
-from driftwatch.operators.samples import once_each, usable_samples
+from driftwatch.operators.samples import once_each
 from driftwatch.series import KINDS, LATENCY, THROUGHPUT, Kind
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
@@ -33,37 +36,40 @@ from driftwatch.workspace import Workspace
 RULE_DEFAULTS = {"threshhold": 3, "percentage_threshhold": 0.05, "hist_range_days": 10}
 
 
-def pending_samples(space: Workspace, *kinds: Kind) -> DataFrame:
-    """The usable samples of the alert window that are newer than the marks."""
-    marks = read_marks(space.read("prior_alerts"), kinds)
-    in_window = space.samples(space.settings.alert_window, kinds)
+def current_marks(space: Workspace, *kinds: Kind) -> Marks:
+    """The marks of those kinds in the alert table as it is now."""
+    return read_marks(space.read("prior_alerts"), kinds)
+
+
+def pending_samples(space: Workspace, marks: Marks, source: DataFrame | None = None) -> DataFrame:
+    """The usable samples of the alert window that are newer than the mark of their kind."""
+    in_window = space.samples(space.settings.alert_window, list(marks), source)
     return in_window.where(past_marks(marks, space.settings.bootstrap))
 
 
-def new_alerts(space: Workspace, kind: Kind) -> DataFrame:
-    """The alerts that a run would raise now. Nothing is written."""
-    baselines, added = space.current_baselines([kind]), added_columns(space.read("prior_alerts"))
-    return check_samples(pending_samples(space, kind), baselines, space.settings, *added)
+def new_alerts(space: Workspace, marks: Marks) -> DataFrame:
+    """The alerts that a run from these marks would raise. Nothing is written."""
+    baselines = space.current_baselines(list(marks))
+    added = added_columns(space.read("prior_alerts"))
+    return check_samples(pending_samples(space, marks), baselines, space.settings, *added)
 
 
-def run_check(space: Workspace, kind: Kind) -> DataFrame:
-    """Raise, store and log the alerts of one kind, unless runs are switched off."""
+def run_checks(space: Workspace, *kinds: Kind) -> DataFrame:
+    """Raise, store and log the alerts of one kind after the other, unless runs are switched off."""
     if not space.settings.enabled:
         return no_rows(space.spark, schemas.ALERTS)
-    return space.alert_store().publish(new_alerts(space, kind), kind.name)
-
-
-def trigger(space: Workspace) -> None:
-    """What one firing of the schedule does: the latency check, then the throughput check."""
-    for kind in KINDS:
-        run_check(space, kind)
+    published = [
+        space.alert_store().publish(new_alerts(space, {kind: mark}), kind.name)
+        for kind, mark in current_marks(space, *kinds).items()
+    ]
+    return reduce(DataFrame.unionByName, published)
 
 
 def latency_alert_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store, log and return an alert for each new latency sample that is a spike."""
-    return run_check(Workspace(spark, data_dir, settings), LATENCY)
+    return run_checks(Workspace(spark, data_dir, settings), LATENCY)
 
 
 def throughput_alert_run(
@@ -73,7 +79,7 @@ def throughput_alert_run(
 
     Large drops pass this rule; `throughput_drop_alerts` finds them.
     """
-    return run_check(Workspace(spark, data_dir, settings), THROUGHPUT).drop("labels")
+    return run_checks(Workspace(spark, data_dir, settings), THROUGHPUT).drop("labels")
 
 
 def scheduled_alert_run(
@@ -86,7 +92,7 @@ def scheduled_alert_run(
     """
     space = Workspace(spark, data_dir, settings)
     for _ in range(settings.triggers):
-        trigger(space)
+        run_checks(space, LATENCY, THROUGHPUT)
     return space.read("prior_alerts")
 
 
@@ -101,9 +107,11 @@ def alert_run_restart(
     space = Workspace(spark, data_dir, settings)
     store = space.alert_store()
     if settings.enabled:
-        store.store(new_alerts(space, LATENCY).distinct(), LATENCY.name)
-        for kind in KINDS:
-            space.alert_store().publish(new_alerts(space, kind).distinct(), kind.name)
+        store.store(new_alerts(space, current_marks(space, LATENCY)).distinct(), LATENCY.name)
+        restarted = space.reopened()
+        for kind, mark in current_marks(restarted, *KINDS).items():
+            alerts = new_alerts(restarted, {kind: mark}).distinct()
+            restarted.alert_store().publish(alerts, kind.name)
 
     stored = store.table.read_changes(*store.appends())
     logged = parse_log(store.log.read().toDF("payload"))
@@ -133,7 +141,7 @@ def configured_alert_run(
     baselines = current_entries(
         space.entries_of_all_ranges(), settings.oldest_baseline_day, ("series", "hist_range_days")
     )
-    judged = with_baseline(pending_samples(space, *KINDS), baselines)
+    judged = with_baseline(pending_samples(space, current_marks(space, *KINDS)), baselines)
     limits = Limits(F.col("threshhold"), F.col("percentage_threshhold"))
     alerts = (
         lookup_join(judged, rules, ["test", "metric", "hist_range_days"])
@@ -167,9 +175,8 @@ def multi_source_latency_alerts(
         space.read("provider_samples").withColumn("source", F.lit("provider_samples")),
         allowMissingColumns=True,
     )
-    marks = read_marks(space.read("prior_alerts"), [LATENCY])
-    pending = usable_samples(combined, settings.alert_window, [LATENCY]).where(
-        past_marks(marks, settings.bootstrap) & F.lit(settings.enabled)
+    pending = pending_samples(
+        space, current_marks(space, LATENCY), source=combined.where(F.lit(settings.enabled))
     )
     origin = ("series.machine_type", "series.ip_type", "source", "provider")
     alerts = stage(
@@ -203,8 +210,9 @@ def throughput_drop_alerts(
     """Find new throughput samples outside both bands on either side, large drops included."""
     space = Workspace(spark, data_dir, settings)
     limits = Limits(settings.throughput_sigmas, settings.throughput_margin)
+    pending = pending_samples(space, current_marks(space, THROUGHPUT))
     return (
-        with_baseline(pending_samples(space, THROUGHPUT), space.current_baselines([THROUGHPUT]))
+        with_baseline(pending, space.current_baselines([THROUGHPUT]))
         .where(limits.spike() | limits.drop())
         .select(
             "sample_uri",
@@ -256,7 +264,7 @@ def alert_run_preview(
     """
     space = Workspace(spark, data_dir, settings)
     limits = Limits.per_kind(settings)
-    pending = past_marks(read_marks(space.read("prior_alerts")), settings.bootstrap)
+    pending = past_marks(current_marks(space, *KINDS), settings.bootstrap)
     outcome = (
         F.when(~pending, "behind_mark")
         .when(~F.expr(HAS_BASELINE), "no_baseline")

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return parsed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), parsed
 
 

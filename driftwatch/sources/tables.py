@@ -83,7 +83,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self._declared_schema = schema
+        self._declared_schema = schema and StructType.fromDDL(schema)
         self._origin = origin
         self._format = file_format
         self._write_options = dict(write_options or {})
@@ -145,12 +145,10 @@ class StoredTable:
         """
         schema = self._schema_after(self.changes())
         if schema is not None:
-            layout = self._load([], schema)
-            unknown = [name for name in rows.columns if name not in layout.columns]
+            unknown = [name for name in rows.columns if name not in schema.names]
             if unknown and not widen:
                 raise WriteError(f"{self.path} has no column {', '.join(unknown)}")
-            fields = [*layout.schema, *(rows.schema[name] for name in unknown)]
-            rows = rows.to(StructType(fields))
+            rows = rows.to(StructType([*schema, *(rows.schema[name] for name in unknown)]))
         return self._write(rows, APPEND, tag)
 
     def append_if_any(self, rows: DataFrame, tag: str = "", widen: bool = False) -> DataFrame:
@@ -179,7 +177,7 @@ class StoredTable:
         """Replace the rows whose ``entry_date`` is among ``dates``, without rewriting others."""
         schema = self._schema_after(self.changes())
         if schema is not None:
-            rows = rows.to(self._load([], schema).schema)
+            rows = rows.to(schema)
         return self._write(rows, f"{dates.first}_{dates.last}")
 
     def _write(self, rows: DataFrame, action: str, tag: str = "") -> DataFrame:
@@ -195,7 +193,7 @@ class StoredTable:
         self._written_schemas[number] = rows.schema
         return self._load([path], rows.schema)
 
-    def _schema_after(self, changes: list[Change]) -> StructType | str | None:
+    def _schema_after(self, changes: list[Change]) -> StructType | None:
         if not changes:
             return self._declared_schema
         last = changes[-1]
@@ -204,7 +202,7 @@ class StoredTable:
             self._written_schemas[last.number] = files.schema
         return self._written_schemas[last.number]
 
-    def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no job has written {self.path} yet")
         if not paths:

@@ -1,6 +1,9 @@
 """The tables that a job works on."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +33,11 @@ class Workspace:
         self._state_dir = settings.state_dir
         self._tables: dict[str, StoredTable] = {}
 
+    def reopened(self) -> Workspace:
+        """The same tables as a new process would find them, with nothing remembered."""
+        settings = replace(self.settings, state_dir=self._state_dir)
+        return Workspace(self.spark, self.data_dir, settings)
+
     def input_path(self, name: str) -> str:
         """Where an input table is delivered."""
         return f"{self.data_dir}/{name}.parquet"

@@ -36,7 +36,7 @@ def plan_of(capsys):
 
 
 def test_an_alert_run_pushes_kind_window_and_mark_into_the_scan(space, plan_of):
-    plan = plan_of(alert_runs.new_alerts(space, LATENCY))
+    plan = plan_of(alert_runs.new_alerts(space, alert_runs.current_marks(space, LATENCY)))
     (scan,) = (line for line in plan.splitlines() if "raw_samples" in line)
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     for condition in (
@@ -64,7 +64,7 @@ def test_partitioned_inputs_are_pruned_and_can_be_added_to(spark, site, plan_of)
     site.run(ingestion.result_file_import)
     site.run(baselines.baseline_rollup)
 
-    alerts = alert_runs.new_alerts(site.workspace(bootstrap=True), LATENCY)
+    alerts = alert_runs.new_alerts(site.workspace(bootstrap=True), {LATENCY: None})
     assert re.search(r"PartitionFilters: [^]]*sample_day#\d+ >= 2024-01-28", plan_of(alerts))
     assert rows_of(alerts, "sample_uri", "hist_avg") == [("imported", 11), ("stored", 11)]
     assert rows_of(site.read("historic_latency"), F.day("entry_date")) == [28, 30]
