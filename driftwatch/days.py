@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -28,6 +29,10 @@ class Days:
         """The ``count`` days that precede ``day``."""
         return cls(day - timedelta(count), day - timedelta(1))
 
+    def __iter__(self) -> Iterator[date]:
+        """The days of a closed range, oldest first."""
+        return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
+
     def history(self, count: int) -> Days:
         """Every day that is among the ``count`` days before some day of this closed range."""
         return Days(self.first - timedelta(count), self.last - timedelta(1))

@@ -14,8 +14,8 @@ class Settings:
     """What a job needs to know besides its tables.
 
     Attributes:
-        run_day: The day a run is for. Jobs never read the clock, so every run can be repeated.
-            The command line passes today.
+        run_day: The day a run is for. No result depends on the clock, so every run can be
+            repeated. The command line passes today.
         enabled: Switches the alert runs on or off.
         triggers: How often the scheduled run fires in one call. The second firing picks up
             samples that were loaded during the first.
@@ -34,8 +34,8 @@ class Settings:
         state_dir: Shared folder for everything that jobs write. Jobs with the same folder see
             each other's results. If unset, a job works in a new scratch folder, as a dry run.
         files_per_batch: Most input files in one micro-batch of a stream.
-        poll_seconds: If set, streams keep running and look for files at this interval. Otherwise
-            they take in what has arrived and stop.
+        poll_seconds: If set, streams look for files at this interval until the run day is over.
+            Otherwise they take in what has arrived and stop.
     """
 
     run_day: date = date(2024, 1, 30)

@@ -43,6 +43,6 @@ class AlertStore:
         """Log every stored alert that is not logged: oldest sample first, one file per batch."""
         logged = {change.tag for change in self.log.changes()}
         for change in self.appends():
-            tag = f"of-{change.number}"
+            tag = f"of-{change.number}-{change.attempt}"
             if tag not in logged:
                 self.log.append(log_lines(self.table.read_changes(change)), tag)

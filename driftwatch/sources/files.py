@@ -15,7 +15,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(parsed) or ())
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, not a folder or nothing."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     file_system, parsed = hadoop_path(spark, path)
-    return file_system.isFile(parsed)
+    return file_system.isDirectory(parsed)

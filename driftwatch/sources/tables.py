@@ -10,10 +10,12 @@ from __future__ import annotations
 import logging
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +52,20 @@ class Change:
     number: int
     action: str
     tag: str
+    attempt: str
 
     @classmethod
     def at(cls, path: str) -> Change:
         """The change that the name of this folder describes."""
-        number, action, tag, _ = path.rpartition("/")[2].split(".")
-        return cls(path, int(number), action, tag)
+        number, *rest = path.rpartition("/")[2].split(".")
+        return cls(path, int(number), *rest)
 
     @property
-    def replaced_dates(self) -> Days | None:
+    def replaced_dates(self) -> frozenset[date]:
         """The entry dates that this write replaces, if it is of that sort."""
         if self.action in (APPEND, REPLACE):
-            return None
-        return Days(*map(date.fromisoformat, self.action.split("_")))
+            return frozenset()
+        return frozenset(Days(*map(date.fromisoformat, self.action.split("_"))))
 
 
 class StoredTable:
@@ -87,7 +90,7 @@ class StoredTable:
         self._origin = origin
         self._format = file_format
         self._write_options = dict(write_options or {})
-        self._written_schemas: dict[int, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def changes(self) -> list[Change]:
         """All finished writes, oldest first."""
@@ -112,22 +115,25 @@ class StoredTable:
         """The table as it is now. Later changes do not affect the returned frame."""
         changes = self.live_changes()
         schema = self._schema_after(changes)
-        replaced = bool(changes) and changes[0].action == REPLACE
 
-        # Going back in time, each replacement of dates hides those dates in all older files.
-        scans, paths, visible = [], [], F.lit(True)
+        # Going back in time, each replacement of dates hides those dates in older folders. Folders
+        # with the same hidden dates are read in one scan.
+        hidden, folders = frozenset(), defaultdict(list)
         for change in reversed(changes):
-            paths.append(change.path)
-            if dates := change.replaced_dates:
-                scans.append(self._load(paths, schema).where(visible))
-                paths, visible = [], visible & ~F.col("entry_date").between(dates.first, dates.last)
-        if paths:
-            scans.append(self._load(paths, schema).where(visible))
+            own = change.replaced_dates
+            folders[hidden & own if own else hidden].append(change.path)
+            hidden |= own
+        scans = list(folders.items())
         # The origin may be partitioned into folders, so it is a scan of its own.
-        if self._origin and not replaced:
-            scans.append(self._load([self._origin], schema).where(visible))
+        if self._origin and not (changes and changes[0].action == REPLACE):
+            scans.append((hidden, [self._origin]))
+
+        def visible(dates: frozenset[date], paths: list[str]) -> DataFrame:
+            rows = self._load(paths, schema)
+            return rows.where(~F.col("entry_date").isin(sorted(dates))) if dates else rows
+
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(union, scans) if scans else self._load([], schema)
+        return reduce(union, starmap(visible, scans)) if scans else self._load([], schema)
 
     def read_origin(self) -> DataFrame:
         """The table as it was before any change."""
@@ -174,15 +180,15 @@ class StoredTable:
         return self._write(rows, REPLACE)
 
     def replace_entry_dates(self, rows: DataFrame, dates: Days) -> DataFrame:
-        """Replace the rows whose ``entry_date`` is among ``dates``, without rewriting others."""
+        """Make ``rows``, all with an ``entry_date`` among ``dates``, the rows of those dates."""
         schema = self._schema_after(self.changes())
         if schema is not None:
             rows = rows.to(schema)
         return self._write(rows, f"{dates.first}_{dates.last}")
 
     def _write(self, rows: DataFrame, action: str, tag: str = "") -> DataFrame:
-        number = self.version() + 1
-        path = f"{self.path}/{number:09d}.{action}.{tag}.{uuid.uuid4().hex[:8]}"
+        number, attempt = self.version() + 1, uuid.uuid4().hex[:12]
+        path = f"{self.path}/{number:09d}.{action}.{tag}.{attempt}"
         writer = rows.write.format(self._format).options(**self._write_options)
         try:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
@@ -190,17 +196,16 @@ class StoredTable:
             logger.error("could not write to %s", self.path)
             raise WriteError(f"could not write to {self.path}") from error
         logger.info("wrote %s", path)
-        self._written_schemas[number] = rows.schema
+        self._schemas[attempt] = rows.schema.toNullable()
         return self._load([path], rows.schema)
 
     def _schema_after(self, changes: list[Change]) -> StructType | None:
         if not changes:
             return self._declared_schema
         last = changes[-1]
-        if last.number not in self._written_schemas:
-            files = self.spark.read.format(self._format).load(last.path)
-            self._written_schemas[last.number] = files.schema
-        return self._written_schemas[last.number]
+        if last.attempt not in self._schemas:
+            self._schemas[last.attempt] = self.spark.read.load(last.path, self._format).schema
+        return self._schemas[last.attempt]
 
     def _load(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if schema is None:

@@ -1,28 +1,39 @@
 """Read arriving files as a stream, and hand its micro-batches to a job."""
 
 from collections.abc import Callable
+from time import time
 
 from pyspark.sql import DataFrame
 
+from driftwatch.functions.times import SECONDS_PER_DAY, day_start
 from driftwatch.sources import schemas
-from driftwatch.sources.files import is_file
+from driftwatch.sources.files import is_folder, matching_paths
 from driftwatch.sources.scratch import staging_scope
+from driftwatch.sources.tables import APPEND
 from driftwatch.workspace import Workspace
 
 
 def arriving(space: Workspace, table: str, schema: str | None = None) -> DataFrame:
-    """The files of an input table as a stream, with its declared schema."""
+    """A stream of the files that are delivered to an input table, or that jobs append to it."""
+
+    def files(path: str) -> DataFrame:
+        return (
+            space.spark.readStream.schema(schema or schemas.INPUT_TABLES[table])
+            .option("maxFilesPerTrigger", space.settings.files_per_batch)
+            # By default a file is skipped if it was modified a week before the newest one seen.
+            .option("maxFileAge", "36500d")
+            .parquet(path)
+        )
+
     path = space.input_path(table)
-    if is_file(space.spark, path):
-        # A stream takes a single file only if it is written as a pattern.
-        path = space.input_path("{" + table + "}")
-    return (
-        space.spark.readStream.schema(schema or schemas.INPUT_TABLES[table])
-        .option("maxFilesPerTrigger", space.settings.files_per_batch)
-        # By default a file is skipped if it was modified a week before the newest one seen.
-        .option("maxFileAge", "36500d")
-        .parquet(path)
-    )
+    if table not in schemas.KEPT_TABLES and not matching_paths(space.spark, path):
+        raise FileNotFoundError(f"there is no table {path}")
+    # Only as a pattern may the path be a single file, or not exist yet.
+    delivered = files(path if is_folder(space.spark, path) else space.input_path("{" + table + "}"))
+    if space.settings.state_dir is None:
+        return delivered
+    appended = files(f"{space.state_path(table)}/*.{APPEND}.*")
+    return delivered.unionByName(appended, allowMissingColumns=True)
 
 
 def run_stream(
@@ -36,14 +47,19 @@ def run_stream(
 
     After a stop, the unfinished batch comes again with the same rows and the same tag. Writes
     that carry the tag are skipped the second time, so each takes effect exactly once.
+
+    A stream that polls stops with its run day. Going on, it would take in the next day's files
+    and discard their samples as lying in the future.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with staging_scope(space.spark):
             take_batch(rows, f"{name}-{batch_id}")
 
-    seconds = space.settings.poll_seconds
-    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    interval = space.settings.poll_seconds
+    seconds_left = day_start(space.settings.run_day) + SECONDS_PER_DAY - time() if interval else 0
+    polling = seconds_left > 0
+    trigger = {"processingTime": f"{interval} seconds"} if polling else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", space.state_path(f"checkpoints/{name}"))
@@ -52,6 +68,6 @@ def run_stream(
         .start()
     )
     try:
-        query.awaitTermination()
+        query.awaitTermination(seconds_left if polling else None)
     finally:
         query.stop()

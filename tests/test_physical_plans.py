@@ -69,7 +69,7 @@ def test_partitioned_inputs_are_pruned_and_can_be_added_to(spark, site, plan_of)
     assert rows_of(alerts, "sample_uri", "hist_avg") == [("imported", 11), ("stored", 11)]
     assert rows_of(site.read("historic_latency"), F.day("entry_date")) == [28, 30]
     streamed = site.run(triggered_alert_stream, bootstrap=True)
-    assert rows_of(streamed, "sample_uri") == ["stored"]
+    assert rows_of(streamed, "sample_uri") == ["imported", "stored"]
 
 
 def test_judging_searches_each_label_once_and_forces_no_broadcast(space, plan_of, configure):

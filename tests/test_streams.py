@@ -6,10 +6,10 @@ from pyspark.errors import StreamingQueryException
 
 from driftwatch.jobs import JOBS
 from driftwatch.sources.tables import StoredTable
-from driftwatch.streaming import alerts, generic, ingestion, series, state
+from driftwatch.streaming import alerts, generic, ingestion, runner, series, state
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.messy import messy_tables
-from tests.rows import alert, running_state, sample, upload, wide
+from tests.rows import alert, entry, epoch, running_state, sample, upload, wide
 from tests.statements import STATEMENTS
 
 STREAMED_TABLES = {
@@ -58,6 +58,27 @@ def test_an_alert_is_stored_and_logged_once_even_if_its_sample_comes_late_or_aga
     assert site.logged() == ["newer", "late"]
 
 
+def test_streams_follow_what_other_jobs_append(site):
+    site.deliver(
+        historic_latency=[entry()],
+        raw_samples=[sample("delivered", 150.0)],
+        result_lines=upload("file", sample("imported", 160.0)),
+    )
+    assert site.run(alerts.stream_alert_bursts).isEmpty()
+    site.run(JOBS["result_file_import"])
+    site.run(alerts.triggered_alert_stream, bootstrap=True)
+    assert rows_of(site.run(alerts.stream_alert_bursts), "alerts", "max_value") == [(2, 160)]
+
+
+def test_a_stream_that_polls_stops_with_its_run_day_and_loses_nothing(site, monkeypatch):
+    monkeypatch.setattr(runner, "time", lambda: epoch("2024-01-30 23:59:59"))
+    site.deliver(**running_state(), raw_samples=[sample("evening", 150.0, "2024-01-30 23:00")])
+    site.run(alerts.triggered_alert_stream, poll_seconds=1)
+    site.deliver(raw_samples=[sample("morning", 150.0, "2024-01-31 01:00")])
+    site.run(alerts.triggered_alert_stream, run_day=date(2024, 1, 31))
+    assert site.logged() == ["evening", "morning"]
+
+
 def test_a_late_alert_joins_two_bursts(site):
     times = {"a": "2024-01-10 00:00", "c": "2024-01-10 12:00", "apart": "2024-01-09 17:59"}
     site.deliver(prior_alerts=[alert(name, time) for name, time in times.items()])

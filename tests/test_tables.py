@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch.days import Days
+from driftwatch.sources.schemas import ALERTS
 from driftwatch.sources.scratch import scratch_path, stage, staging_scope
 from driftwatch.sources.tables import StoredTable, WriteError
 from driftwatch.streaming import state
 from tests.compare import rows_of
+from tests.rows import alert
 from tests.sites import frame
 
 SCHEMA = "id bigint, name string"
@@ -31,6 +33,13 @@ def test_rows_are_appended_by_column_name(spark, open_table):
     assert rows_of(open_table().read_origin(), "id") == [0]
 
 
+def test_a_table_takes_nulls_even_if_its_first_rows_could_have_none(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1))
+    table.append(frame(spark, [(None,)], "id bigint"))
+    assert rows_of(table.read(), "id") == [None, 0]
+
+
 def test_a_table_gains_columns_only_when_asked_to(spark, open_table):
     wider = frame(spark, [(1, True)], "id bigint, extra boolean")
     with pytest.raises(WriteError, match="no column extra"):
@@ -77,6 +86,15 @@ def test_replacing_dates_leaves_the_other_dates(spark, tmp_path):
     assert stored == [(1, "first"), (3, "second"), (4, "late"), (4, "third")]
 
 
+def test_appends_that_overlap_in_time_are_both_logged(spark, site, monkeypatch):
+    site.deliver(prior_alerts=[])
+    store = site.workspace().alert_store()
+    monkeypatch.setattr(store.table, "version", lambda: 0)
+    for name in ("one", "other"):
+        store.publish(frame(spark, [alert(name)], ALERTS), "step")
+    assert site.logged() == ["one", "other"]
+
+
 def test_a_keyed_table_keeps_the_last_change_through_compactions(spark, site, monkeypatch):
     monkeypatch.setattr(state, "COMPACT_AFTER", 2)
     steps = [({1: "a", None: "b"}, []), ({1: "c", 2: "d"}, [1, None]), ({}, [2]), ({2: "a"}, [])]
