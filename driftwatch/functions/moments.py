@@ -66,10 +66,13 @@ def mean(summary: str = "moments") -> Column:
 
 
 def deviation(summary: str = "moments") -> Column:
-    """The sample standard deviation; null under two values."""
+    """The sample standard deviation; null under two values.
+
+    Where squares overflow it is infinite. As NaN, Spark would find every value below its limits.
+    """
     return F.expr(
         f"CASE WHEN {summary}.n < 2 THEN NULL WHEN {summary}.low = {summary}.high THEN 0D"
-        f" ELSE sqrt({summary}.m2 / ({summary}.n - 1)) END"
+        f" ELSE nanvl(sqrt({summary}.m2 / ({summary}.n - 1)), double('inf')) END"
     )
 
 

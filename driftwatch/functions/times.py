@@ -84,5 +84,4 @@ def dates_between(first: Column, last: Column, within: Days) -> Column:
         first = F.greatest(first, F.lit(within.first))
     if within.last:
         last = F.least(last, F.lit(within.last))
-    days = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
-    return F.transform(days, lambda day: F.date_from_unix_date(day))
+    return F.when(first <= last, F.sequence(first, last))

@@ -50,11 +50,10 @@ def _clip_in_memory(samples: DataFrame, sigmas: float) -> DataFrame:
 
 def _clip_by_aggregating(samples: DataFrame, sigmas: float) -> DataFrame:
     """What remains of a series is always a range of values, so a pass only narrows that range."""
-    counts = stage(samples.groupBy("series", "value").count())
-    summary = moments.merge(moments.repeated(F.col("value"), F.col("count")))
+    samples = stage(samples)
     state = stage(
-        counts.groupBy("series")
-        .agg(summary)
+        samples.groupBy("series")
+        .agg(moments.summarize())
         .withColumns({"samples": moments.count(), "rounds": F.lit(0)})
     )
 
@@ -65,10 +64,10 @@ def _clip_by_aggregating(samples: DataFrame, sigmas: float) -> DataFrame:
     unfinished = outside("moments.low") | outside("moments.high")
     while not state.where(unfinished).isEmpty():
         narrowed = (
-            lookup_join(counts, state.where(unfinished), ["series"])
+            lookup_join(samples, state.where(unfinished), ["series"])
             .where(F.expr("value BETWEEN moments.low AND moments.high") & ~outside("value"))
             .groupBy("series", "samples", (F.col("rounds") + 1).alias("rounds"))
-            .agg(summary)
+            .agg(moments.summarize())
         )
         state = stage(state.where(~unfinished).unionByName(narrowed))
 

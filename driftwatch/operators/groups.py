@@ -41,10 +41,9 @@ def by_group_size(
     if not staged:
         hashed = stage(hashed)
     sizes = hashed.groupBy("_group").count()
-    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select("_group")
+    oversized = stage(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return small(hashed.drop("_group"))
-    oversized = stage(oversized)
     in_small, in_large = (
         lookup_join(hashed, oversized, ["_group"], how).drop("_group")
         for how in ("left_anti", "left_semi")

@@ -38,9 +38,8 @@ def incidents(alerts: DataFrame, gap_seconds: int) -> DataFrame:
     never listed. A zone's alerts are first merged into sessions, each of which is connected in
     itself; what remains is the small graph in which an alert ties its sessions together.
     """
-    at_zones = alerts.select(
-        "sample_uri", "time", F.explode(F.array("s_zone", "r_zone")).alias("zone")
-    )
+    zone = F.explode(F.array("s_zone", "r_zone")).alias("zone")
+    at_zones = alerts.select("sample_uri", "time", zone).distinct()
     visits = stage(
         with_session_start(at_zones, ["zone"], gap_seconds).select(
             "sample_uri", "time", F.struct("session_start", "zone").alias("session")

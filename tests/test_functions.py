@@ -148,6 +148,7 @@ def test_merged_summaries_give_the_statistics_of_all_values(spark):
         "spiky": [random.choice((1.0, 1.5, 1e9)) for _ in range(200)],
         "constant": [0.1] * 77,
         "single": [3.0],
+        "overflowing": [1e300, *[1.0] * 50],
     }
     rows = [(name, random.randrange(9), value) for name in groups for value in groups[name]]
     parts = frame(spark, [*rows, ("single", 9, None)], "name string, part int, value double")
@@ -157,6 +158,7 @@ def test_merged_summaries_give_the_statistics_of_all_values(spark):
 
     assert found.pop("constant") == [0.1, 0.0]
     assert found.pop("single") == [3.0, None]
+    assert found.pop("overflowing")[1] == math.inf
     for name, numbers in found.items():
         exact = [statistics.mean(groups[name]), statistics.stdev(groups[name])]
         assert numbers == pytest.approx(exact, rel=1e-7)
