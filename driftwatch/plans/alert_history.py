@@ -27,7 +27,8 @@ SWEPT_PERCENTAGES = (1, 5, 10, 25)
 def alert_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise the alerts of all days up to the run day, and store those not ``already_stored``.
 
-    No mark applies, and no sample is judged by a baseline younger than itself.
+    No mark applies, and no sample is judged by a baseline younger than itself. The alerts are not
+    logged, so that nobody is notified of the past.
     """
     space = Workspace(spark, data_dir, settings)
     days = settings.up_to_run_day

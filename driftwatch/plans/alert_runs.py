@@ -114,7 +114,7 @@ def alert_run_restart(
             restarted.alert_store().publish(alerts, kind.name)
 
     stored = store.table.read_changes(*store.appends())
-    logged = parse_log(store.log.read().toDF("payload"))
+    logged = parse_log(store.read_log())
     return (
         stored.select(*ALERT_KEY, F.lit(True).alias("stored"))
         .unionByName(logged.select(*ALERT_KEY, F.lit(False).alias("stored")))
@@ -187,11 +187,11 @@ def multi_source_latency_alerts(
     provided = alerts.where("source = 'provider_samples'")
     only_provided = not_in(provided, also_in(raw, provided, ["sample_uri"]), ["sample_uri"])
     alerts = alerts.where("source = 'raw_samples'").unionByName(only_provided)
-    return space.table("prior_alerts").append_if_any(alerts, widen=True)
+    return space.alert_store().publish(alerts, "sources", widen=True)
 
 
 def alert_merge_new(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recheck the whole alert window and insert the alerts that the table lacks.
+    """Recheck the whole alert window, and store and log the alerts that the table lacks.
 
     Merging by key catches late samples, which a mark skips; their alerts are ``behind_mark``.
     """
@@ -201,7 +201,7 @@ def alert_merge_new(spark: SparkSession, data_dir: str, settings: Settings = DEF
     alerts = check_samples(in_window, space.current_baselines(), settings, *added_columns(stored))
     behind = ~past_marks(read_marks(stored), bootstrap=True, column="sample_timestamp")
     missing = not_in(alerts.distinct(), stored, ALERT_KEY)
-    return space.table("prior_alerts").append_if_any(missing).withColumn("behind_mark", behind)
+    return space.alert_store().publish(missing, "merge").withColumn("behind_mark", behind)
 
 
 def throughput_drop_alerts(

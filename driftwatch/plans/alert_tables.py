@@ -101,16 +101,15 @@ def alert_log_export(
 def alert_log_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count each alert in the alert table and in ``alert_log``, to show where the two disagree.
+    """Count each alert in the alert table and in the log, to show where the two disagree.
 
-    Log entries whose payload is no JSON object go to ``quarantined_log_entries``.
+    The log is ``alert_log`` with what alert runs have logged since. Entries whose payload is no
+    JSON object go to ``quarantined_log_entries``.
     """
     space = Workspace(spark, data_dir, settings)
-    entries = stage(
-        parse_log(space.read("alert_log")).withColumn(
-            "payload", F.expr("if(malformed, payload, NULL)")
-        )
-    )
+    logged_since = space.alert_store().read_log()
+    log = space.read("alert_log").unionByName(logged_since, allowMissingColumns=True)
+    entries = stage(parse_log(log).withColumn("payload", F.expr("if(malformed, payload, NULL)")))
     malformed = entries.where("malformed").select("entry_id", "logged_at", "payload")
     space.table("quarantined_log_entries").replace(malformed)
 

@@ -15,7 +15,7 @@ class Settings:
 
     Attributes:
         run_day: The day a run is for. No result depends on the clock, so every run can be
-            repeated. The command line passes today.
+            repeated. The default suits the example tables; the command line passes today.
         enabled: Switches the alert runs on or off.
         triggers: How often the scheduled run fires in one call. The second firing picks up
             samples that were loaded during the first.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from driftwatch.sources.alert_log import BATCH_SIZE, log_lines
-from driftwatch.sources.tables import Change, StoredTable
+from driftwatch.sources.tables import Change, StoredTable, no_rows
 
 _TO_LOG = "alerts-"
 
@@ -25,15 +25,15 @@ class AlertStore:
             write_options={"maxRecordsPerFile": BATCH_SIZE},
         )
 
-    def publish(self, alerts: DataFrame, step: str) -> DataFrame:
+    def publish(self, alerts: DataFrame, step: str, widen: bool = False) -> DataFrame:
         """Store and log the alerts that ``step`` raised, and return them."""
-        alerts = self.store(alerts, step)
+        alerts = self.store(alerts, step, widen)
         self.log_pending()
         return alerts
 
-    def store(self, alerts: DataFrame, step: str) -> DataFrame:
-        """Append alerts to the table, as yet unlogged."""
-        return self.table.append_if_any(alerts, tag=_TO_LOG + step)
+    def store(self, alerts: DataFrame, step: str, widen: bool = False) -> DataFrame:
+        """Append alerts to the table, as yet unlogged. ``widen`` lets the table gain columns."""
+        return self.table.append_if_any(alerts, _TO_LOG + step, widen)
 
     def appends(self) -> list[Change]:
         """The writes that `store` has made, in this run and earlier ones."""
@@ -46,3 +46,11 @@ class AlertStore:
             tag = f"of-{change.number}-{change.attempt}"
             if tag not in logged:
                 self.log.append(log_lines(self.table.read_changes(change)), tag)
+
+    def read_log(self) -> DataFrame:
+        """The ``payload`` of each entry of the log, and when it was ``logged_at``."""
+        if not self.log.changes():
+            return no_rows(self.log.spark, "payload string, logged_at timestamp")
+        return self.log.read().selectExpr(
+            "value AS payload", "_metadata.file_modification_time AS logged_at"
+        )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.kinds import is_latency
 from driftwatch.functions.numbers import finite, is_finite
-from driftwatch.functions.times import SECONDS_PER_HOUR, slot_start
+from driftwatch.functions.times import SECONDS_PER_HOUR, epoch_near, slot_start
 from driftwatch.operators.alerts import (
     added_columns,
     check_samples,
@@ -53,7 +53,7 @@ def triggered_alert_stream(
         return store.table.read().where(added & is_finite("sample_timestamp"))
 
     def take_batch(samples: DataFrame, tag: str) -> None:
-        stored = added_alerts()
+        stored = added_alerts().where(epoch_near("sample_timestamp", settings.alert_window))
         alerts = check_samples(samples, space.current_baselines(), settings, *added_columns(stored))
         store.publish(not_in(alerts.distinct(), stored, ["sample_uri"]), tag)
 

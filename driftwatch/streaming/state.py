@@ -22,7 +22,8 @@ class UpsertTable:
     """A table with one row per key, in which ``combine`` makes one row of all that share a key.
 
     An upsert writes only the batch's rows and leaves the combining to the reader. Every
-    `COMPACT_AFTER` upserts the combined table is written back, which bounds the reader's work.
+    `COMPACT_AFTER` upserts the combined table is written back, provided that they have added half
+    as many rows as it had. So a large table is not rewritten for the sake of a few small batches.
     """
 
     def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame]):
@@ -32,8 +33,11 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Merge in ``rows``, which have one row per key, unless that was done under this tag."""
         self.table.append_once(rows, tag)
-        if len(self.table.live_changes()) > COMPACT_AFTER:
-            self.table.replace(self.read())
+        base, *since = self.table.live_changes()
+        if since and len(since) % COMPACT_AFTER == 0:
+            had, added = self.table.read_changes(base), self.table.read_changes(*since)
+            if 2 * added.count() >= had.count():
+                self.table.replace(self.read())
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """All rows, or only those that match a row of ``touched``, which has some key columns."""

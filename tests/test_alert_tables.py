@@ -3,7 +3,7 @@ import math
 
 from driftwatch.plans import alert_runs, alert_tables
 from tests.compare import rows_of
-from tests.rows import alert, entry, epoch, packed, sample
+from tests.rows import alert, entry, epoch, moment, packed, sample
 
 
 def test_deduplication_keeps_the_whole_row_that_was_raised_first(site):
@@ -54,3 +54,18 @@ def test_the_exported_log_holds_every_column_and_the_batch(site):
     entries = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     del odd["sample_timestamp"]
     assert {"message": "Benchmark Alert", "batch_no": 3, "labels": odd} in entries
+
+
+def test_reconciling_covers_the_alerts_of_later_runs_and_quarantines_bad_entries(site):
+    # Made up for the test: a log entry that was cut short.
+    cut_off = {"entry_id": 1, "logged_at": moment("2024-01-27"), "payload": '{"message": "Bench'}
+    site.deliver(
+        prior_alerts=[alert("unlogged")],
+        alert_log=[cut_off],
+        raw_samples=[sample("new", 150.0)],
+        historic_latency=[entry()],
+    )
+    site.run(alert_runs.alert_merge_new)
+    statuses = dict(rows_of(site.run(alert_tables.alert_log_reconcile), "sample_uri", "status"))
+    assert statuses == {"new": "matched", "unlogged": "table_only"}
+    assert rows_of(site.read("quarantined_log_entries"), "payload") == [cut_off["payload"]]

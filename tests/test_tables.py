@@ -105,6 +105,16 @@ def test_a_keyed_table_keeps_the_last_change_through_compactions(spark, site, mo
         table.write(frame(spark, list(written.items()), SCHEMA), f"step-{number}", instead_of=gone)
         expected = {key: expected[key] for key in expected if key not in deleted} | written
         assert dict(rows_of(table.read(), "id", "name")) == expected
+    assert list(site.state_dir.glob("keyed/*.replace.*"))
+
+
+def test_a_large_table_is_not_rewritten_for_a_small_upsert(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_AFTER", 1)
+    table = state.UpsertTable(StoredTable(spark, str(tmp_path)), lambda rows: rows.distinct())
+    table.upsert(spark.range(100), "large")
+    table.upsert(spark.range(99, 101), "small")
+    assert table.read().count() == 101
+    assert not list(tmp_path.glob("*.replace.*"))
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
