@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 SPARK_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Beyond 2000 partitions Spark averages shuffle block sizes, which hides skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where every partition of a lookup turns out this small, the large side need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A few cached alerts would otherwise keep as many partitions as the shuffle before them.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job generates dozens of classes; keeping them spares the next trigger compiling them again.
