@@ -34,47 +34,53 @@ def watched_samples(wide: DataFrame, days: Days) -> DataFrame:
     return once_each(measured, series, "date_time", "value")
 
 
-def hold_out_newest(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the struct ``newest`` of its last sample and the ``moments`` of the others.
+def split_off_newest(samples: DataFrame, keys: Sequence[str], *finer: str) -> DataFrame:
+    """Sum up each key's samples in parts with ``moments``: its newest sample, and the others.
 
-    Two aggregates take the place of ranking, which would sort a whole series in one task.
+    Only the part of the newest sample has the struct ``newest``. ``finer`` columns divide the
+    others further. Ranking would sort a whole series in one task; here an aggregate names the
+    newest sample, and the rows are joined by their own names, which no series can make hot.
     """
-    sample = F.struct("date_time", "sample_uri", "value")
-    newest = aggregate_by(samples, keys, F.max(sample).alias("newest"))
-    earlier_value = F.expr("if(sample_uri = newest.sample_uri, NULL, value)")
+    order = ("date_time", "sample_uri")
+    rest = (name for name in samples.columns if name not in (*keys, *finer, *order))
+    newest = F.when(F.col("is_newest"), F.struct(*order, *rest)).alias("newest")
+    names = aggregate_by(samples, keys, F.max(F.struct(*order)).alias("last")).selectExpr(
+        "last.sample_uri", "true AS is_newest"
+    )
     return (
-        lookup_join(samples, newest, keys)
-        .groupBy(*keys, "newest")
-        .agg(moments.summarize(earlier_value))
+        lookup_join(samples, names, ["sample_uri"], "left")
+        .groupBy(*keys, *finer, newest)
+        .agg(moments.summarize())
     )
 
 
-def against_history(held_out: DataFrame) -> DataFrame:
-    """Spell ``newest`` and ``moments`` out as a sample with the statistics of its history."""
-    history_samples = moments.count().alias("history_samples")
-    spelt_out = held_out.select("*", "newest.*", history_samples, *moments.baseline())
-    return spelt_out.drop("newest", "moments")
+def newest_against_history(parts: DataFrame) -> DataFrame:
+    """From the parts of each ``series``, its newest sample with the statistics of the others."""
+    others = moments.merge(F.when(F.isnull("newest"), F.col("moments")))
+    return _spelt_out(aggregate_by(parts, ["series"], F.max("newest").alias("newest"), others))
 
 
 def last_of_each_day(samples: DataFrame, days_back: int) -> DataFrame:
     """Each series' last sample of every day, against all before it up to ``days_back`` days.
 
-    A day is reduced to two summaries, its last sample and the rest, which get consecutive
-    positions on one time line. A range frame over these then holds exactly the history.
+    The two parts of a day get consecutive positions on one time line. A range frame over these
+    then holds exactly the history.
     """
-    days = hold_out_newest(samples.withColumn("day", utc_day("date_time")), ["series", "day"])
-    halves = F.array("moments", moments.repeated(F.col("newest.value")))
+    parts = split_off_newest(samples.withColumn("day", utc_day("date_time")), ["series", "day"])
     history = (
         Window.partitionBy(F.xxhash64("series"), "series")
-        .orderBy(F.expr("2 * unix_date(day) + is_last"))
+        .orderBy(F.expr("2 * unix_date(day) + int(newest IS NOT NULL)"))
         .rangeBetween(-2 * days_back - 1, -1)
     )
-    return against_history(
-        days.select("series", "day", "newest", F.posexplode(halves).alias("is_last", "half"))
-        .select("day", "newest", "is_last", moments.merge("half", over=history))
-        .where("is_last = 1")
-        .drop("is_last")
-    )
+    with_history = parts.select("day", "newest", moments.merge(over=history))
+    return _spelt_out(with_history.where(F.isnotnull("newest")))
+
+
+def _spelt_out(held_out: DataFrame) -> DataFrame:
+    """``newest`` and ``moments`` as the columns of a sample and of its history."""
+    history_samples = moments.count().alias("history_samples")
+    spelt_out = held_out.select("*", "newest.*", history_samples, *moments.baseline())
+    return spelt_out.drop("newest", "moments")
 
 
 def pair_newest_with_history(rows: DataFrame, per_test: bool) -> DataFrame:
@@ -94,14 +100,7 @@ def pair_newest_with_history(rows: DataFrame, per_test: bool) -> DataFrame:
         finite("value"),
     )
     ranking = ["setup", "ranked_within"]
-    row = F.struct("date_time", "sample_uri", "run_uri", "value")
-    newest = aggregate_by(rows, ranking, F.max(row).alias("newest"))
-    is_newest = F.expr("sample_uri = newest.sample_uri")
-    parts = stage(
-        lookup_join(rows, newest, ranking)
-        .groupBy(*ranking, "test", F.when(is_newest, F.col("newest")).alias("newest"))
-        .agg(moments.summarize())
-    )
+    parts = stage(split_off_newest(rows, ranking, "test"))
 
     spare_copies = moments.repeated(F.col("newest.value"), moments.count() - 1)
     part = F.when(F.isnull("newest"), F.col("moments")).when(moments.count() > 1, spare_copies)

@@ -14,7 +14,7 @@ GROUP BY {sql.SERIES}
 REGION_BASELINE_ROLLUP = f"""
 WITH {sql.SAMPLES}
 SELECT {sql.REGION_SERIES}, DATE '2024-01-30' AS entry_date, 10::BIGINT AS hist_range_days,
-    {sql.mean("value")} AS hist_avg, stddev_samp(value) AS std_dev
+    {_STATISTICS}
 FROM usable WHERE day BETWEEN DATE '2024-01-20' AND DATE '2024-01-29'
 GROUP BY {sql.REGION_SERIES}
 """

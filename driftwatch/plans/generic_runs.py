@@ -67,7 +67,7 @@ def leave_latest_out_stats(
     """Show each wide series' newest value beside the statistics of its other recent values."""
     wide = Workspace(spark, data_dir, settings).wide_samples()
     samples = generic.watched_samples(wide, settings.generic_window)
-    return generic.against_history(generic.hold_out_newest(samples, ["series"])).select(
+    return generic.newest_against_history(generic.split_off_newest(samples, ["series"])).select(
         "series.*", "sample_uri", "date_time", "value", "history_samples", "hist_avg", "std_dev"
     )
 

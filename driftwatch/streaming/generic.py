@@ -1,14 +1,12 @@
 """The generic check over a stream of wide samples."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions import moments
 from driftwatch.functions.numbers import is_finite
 from driftwatch.functions.times import utc_day
 from driftwatch.operators import generic
-from driftwatch.operators.groups import aggregate_by
-from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import with_series_columns
 from driftwatch.series import WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
@@ -40,17 +38,12 @@ def stream_generic_alerts(
 
     def take_batch(batch: DataFrame, tag: str) -> None:
         new = first_sightings(seen, batch, tag)
-        parts.upsert(_parts(new, days_back), tag)
+        parts.upsert(_combine(generic.split_off_newest(new, ["series"], "day"), days_back), tag)
         touched, were_open = None, None
         if not table.is_new():
             touched, were_open = new.select("series"), table.read(new.select("series.*"))
-        held_out = aggregate_by(
-            parts.read(touched),
-            ["series"],
-            F.max("newest").alias("newest"),
-            moments.merge(F.when(F.isnull("newest"), F.col("moments"))),
-        )
-        alerts = generic.breaking_limits(generic.against_history(held_out), settings)
+        judged = generic.newest_against_history(parts.read(touched))
+        alerts = generic.breaking_limits(judged, settings)
         table.write(with_series_columns(alerts), tag, instead_of=were_open)
 
     wide = arriving(space, settings.generic_table, schemas.WIDE_SAMPLES)
@@ -63,23 +56,18 @@ def stream_generic_alerts(
     return table.read()
 
 
-def _parts(samples: DataFrame, days_back: int) -> DataFrame:
-    """Distinct samples as parts."""
-    sample = F.struct("date_time", "sample_uri", "value")
-    latest = aggregate_by(samples, ["series"], F.max(sample).alias("latest"))
-    return _grouped_into_parts(
-        lookup_join(samples, latest, ["series"]).withColumn("newest", sample), days_back
-    ).agg(moments.summarize())
-
-
 def _combine(parts: DataFrame, days_back: int) -> DataFrame:
-    """The parts of several batches as those of one: a sample no longer newest joins its day."""
-    latest = F.max("newest").over(Window.partitionBy("series"))
-    return _grouped_into_parts(parts.withColumn("latest", latest), days_back).agg(moments.merge())
-
+    """Only the parts that a series still needs; a sample that is no longer newest joins its day.
 
-def _grouped_into_parts(rows: DataFrame, days_back: int) -> GroupedData:
-    """The newest sample only moves forward, so days that fall behind are dropped for good."""
-    in_reach = F.col("day") >= F.date_sub(utc_day("latest.date_time"), days_back)
+    The newest sample only moves forward, so days that fall behind it are dropped for good.
+    """
+    latest = F.max("newest").over(Window.partitionBy("hash", "series"))
     newest = F.expr("if(newest.sample_uri = latest.sample_uri, newest, NULL) AS newest")
-    return rows.where(in_reach).groupBy("series", "day", newest)
+    return (
+        parts.withColumn("hash", F.xxhash64("series"))
+        .withColumn("latest", latest)
+        .where(F.col("day") >= F.date_sub(utc_day("latest.date_time"), days_back))
+        .groupBy("hash", "series", "day", newest)
+        .agg(moments.merge())
+        .drop("hash")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch import Workspace
-from driftwatch.operators.alerts import with_degraded
+from driftwatch.operators.alerts import raise_alerts, with_baseline_of_day, with_degraded
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import with_time
 from driftwatch.plans import alert_runs, baselines, coverage, ingestion
@@ -80,6 +80,15 @@ def test_judging_searches_each_label_once_and_forces_no_broadcast(space, plan_of
     assert not re.search("Broadcast|Cartesian|Window|Python|SinglePartition", plan)
 
 
+def test_the_code_generated_for_a_backfill_is_short_enough_for_the_jvm_to_compile(space, capsys):
+    judged = with_baseline_of_day(space.samples(), space.entries(), space.settings)
+    alerts = raise_alerts(judged, space.settings).distinct()
+    alerts.collect()
+    alerts.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_filters_on_a_result_line_do_not_parse_it_again(space, plan_of):
     parsed = parse_lines(space.read("result_lines"))
     usable = space.samples(source=valid_lines(parsed))
