@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(_simplified(edges))
     moves = []
     while not edges.isEmpty():
-        move = stage(_lowest_neighbours(edges, seed=len(moves)))
+        move = _lowest_neighbours(edges, seed=len(moves))
         moves.append(move)
         for end in ("a", "b"):
             edges = _follow(edges, end, move)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from driftwatch.days import Days
 from driftwatch.functions.kinds import by_kind
-from driftwatch.functions.labels import label
-from driftwatch.functions.numbers import clamp, finite, is_finite
+from driftwatch.functions.numbers import clamp, finite
 from driftwatch.functions.times import SECONDS_PER_DAY, day_start
 from driftwatch.models.forecast import fit_curves, with_forecast
 from driftwatch.models.joint_anomalies import joint_score, learn_covariance
+from driftwatch.models.peers import RUN_MEASURES, run_scores
 from driftwatch.models.provisional import predict_levels
 from driftwatch.models.triage import alert_features, score_alerts
 from driftwatch.operators.baselines import table_entries
@@ -31,22 +31,6 @@ TRIED_SIGMAS = (4, 5, 6, 8, 10, 15, 20, 30, 50)
 HELD_OUT_DAYS = 14
 FORECAST_HISTORY_DAYS, FORECAST_MIN_SAMPLES = 35, 5
 SHAPE_WEEKS, SHAPE_CLUSTERS = 6, 6
-
-# What a run is scored by: the name of each score, and the test and metric behind it.
-RUN_MEASURES = {
-    "latency_score": (LATENCY.test, LATENCY.metric),
-    "throughput_score": (THROUGHPUT.test, THROUGHPUT.metric),
-    "runtime_score": ("iperf", "End to End Runtime"),
-}
-PEER_LABELS = (
-    "vm_1_zone",
-    "vm_2_zone",
-    "sending_zone",
-    "vm_1_machine_type",
-    "ip_type",
-    "sending_thread_count",
-)
-MIN_PEERS, MIN_PEER_SPREAD = 5, 0.01
 SINGLE_SCORE_LIMIT, JOINT_SCORE_LIMIT = 4, 3
 
 
@@ -195,17 +179,7 @@ def run_anomaly_scores(
     yet high in throughput is odder than slow and low. ``odd_as_whole`` marks the runs that it
     singles out although no single score passes its limit.
     """
-    scores = _peer_scores(Workspace(spark, data_dir, settings).read("raw_samples"))
-    medians = (
-        F.percentile_approx(F.when(F.col("measure") == name, F.col("score")), [0.4999, 0.5001])
-        for name in RUN_MEASURES
-    )
-    runs = stage(
-        scores.groupBy("run_uri").agg(
-            F.count("*").alias("samples"),
-            *(((pair[0] + pair[1]) / 2).alias(name) for name, pair in zip(RUN_MEASURES, medians)),
-        )
-    )
+    runs = stage(run_scores(Workspace(spark, data_dir, settings).read("raw_samples")))
     within_limits = F.greatest(*map(F.abs, RUN_MEASURES)) <= SINGLE_SCORE_LIMIT
     covariance = learn_covariance(runs.where(within_limits), list(RUN_MEASURES))
     scored = runs.withColumn("anomaly_score", joint_score(list(RUN_MEASURES), covariance))
@@ -225,35 +199,3 @@ def _verdicts(space: Workspace) -> DataFrame:
         .groupBy("sample_uri")
         .agg(F.max_by("is_real", F.struct("reviewed_at", "review_id")).alias("label"))
     )
-
-
-def _peer_scores(raw: DataFrame) -> DataFrame:
-    """Each sample's ``score`` among its peers, which measure the same on the same machines."""
-    measure = F.coalesce(
-        *(
-            F.when((F.col("test") == test) & (F.col("metric") == metric), name)
-            for name, (test, metric) in RUN_MEASURES.items()
-        )
-    )
-    # No label holds a pipe, so one can stand for an absent label, which a hash would skip.
-    peers = F.xxhash64("metric", "unit", *(F.nvl(label(key), F.lit("|")) for key in PEER_LABELS))
-    sound = raw.where(F.isnotnull(measure) & is_finite("value") & (F.col("value") > 0))
-    samples = stage(
-        once_each(
-            sound.where(F.col("labels").contains("|vm_2_zone:")),
-            "run_uri",
-            measure.alias("measure"),
-            peers.alias("peers"),
-            F.log("value").alias("level"),
-        ).drop("sample_uri")
-    )
-    usual = (
-        samples.groupBy("peers")
-        .agg(F.count("*").alias("n"), F.percentile_approx("level", [0.25, 0.5, 0.75]).alias("q"))
-        .where(F.col("n") >= MIN_PEERS)
-    )
-    # The quartiles of a normal distribution lie 1.349 deviations apart.
-    spread = F.greatest(F.expr("(q[2] - q[0]) / 1.349D"), F.lit(MIN_PEER_SPREAD))
-    return lookup_join(samples, usual, ["peers"]).withColumn(
-        "score", F.expr("level - q[1]") / spread
-    )
