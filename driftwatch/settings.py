@@ -59,8 +59,8 @@ class Settings:
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("history_days", "window_days", "files_per_batch"):
-            if getattr(self, name) < 1:
+        for name in ("history_days", "window_days", "files_per_batch", "poll_seconds"):
+            if (count := getattr(self, name)) is not None and count < 1:
                 raise ValueError(f"{name} must be at least 1")
         for field in fields(self):
             if field.type in ("int", "float") and not getattr(self, field.name) >= 0:
