@@ -40,12 +40,13 @@ def review_threshold_tuning(
     """Show how many of the alerts that operators found real, or noise, each wider band keeps."""
     space = Workspace(spark, data_dir, settings)
     distance = F.abs(finite("sample_value") - finite("hist_avg"))
-    passes = F.coalesce(distance > F.col("k") * finite("std_dev"), F.lit(False))
+    deviation = finite("std_dev")
+    kept = F.array(*(F.count_if(distance > k * deviation) > 0 for k in TRIED_SIGMAS))
     return (
         lookup_join(space.read("prior_alerts"), _verdicts(space), ["sample_uri"])
-        .withColumn("k", F.explode(F.lit(list(TRIED_SIGMAS))))
-        .groupBy(*ALERT_KEY, "label", "k")
-        .agg(F.bool_or(passes).alias("kept"))
+        .groupBy(*ALERT_KEY, "label")
+        .agg(F.map_from_arrays(F.lit(list(TRIED_SIGMAS)), kept).alias("kept_at"))
+        .select("test", "metric", "label", F.explode("kept_at").alias("k", "kept"))
         .groupBy("test", "metric", "k")
         .agg(
             F.expr("count_if(kept AND label = 1) AS real_kept"),
