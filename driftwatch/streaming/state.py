@@ -21,9 +21,8 @@ COMPACT_AFTER = 32
 class UpsertTable:
     """A table with one row per key, in which ``combine`` makes one row of all that share a key.
 
-    An upsert writes only the batch's rows and leaves the combining to the reader. Every
-    `COMPACT_AFTER` upserts the combined table is written back, provided that they have added half
-    as many rows as it had. So a large table is not rewritten for the sake of a few small batches.
+    An upsert writes only the batch's rows and leaves the combining to the reader. From time to
+    time the combined table is written back, which bounds the reader's work.
     """
 
     def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame]):
@@ -33,11 +32,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Merge in ``rows``, which have one row per key, unless that was done under this tag."""
         self.table.append_once(rows, tag)
-        base, *since = self.table.live_changes()
-        if since and len(since) % COMPACT_AFTER == 0:
-            had, added = self.table.read_changes(base), self.table.read_changes(*since)
-            if 2 * added.count() >= had.count():
-                self.table.replace(self.read())
+        if _compaction_is_due(self.table):
+            self.table.replace(self.read())
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """All rows, or only those that match a row of ``touched``, which has some key columns."""
@@ -94,4 +90,18 @@ def first_sightings(seen: StoredTable, samples: DataFrame, tag: str) -> DataFram
             samples = stage(samples)
             days = samples.agg(F.collect_set("day")).first()[0]
             samples = not_in(samples, seen.read().where(F.col("day").isin(days)), ["sample_uri"])
-    return seen.append_once(samples.sortWithinPartitions("day"), tag)
+    new = seen.append_once(samples.sortWithinPartitions("day"), tag)
+    if _compaction_is_due(seen):
+        seen.replace(seen.read().orderBy("day", "sample_uri"))
+    return new
+
+
+def _compaction_is_due(table: StoredTable) -> bool:
+    """True every `COMPACT_AFTER` appends, once they have added half as many rows as there were.
+
+    So a large table is not rewritten for the sake of a few small batches.
+    """
+    base, *since = table.live_changes()
+    if not since or len(since) % COMPACT_AFTER:
+        return False
+    return 2 * table.read_changes(*since).count() >= table.read_changes(base).count()
