@@ -1,5 +1,7 @@
 """Reach folders through the file system that Spark itself reads them with."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,3 +21,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     file_system, parsed = hadoop_path(spark, path)
     return file_system.isDirectory(parsed)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, parsed = hadoop_path(spark, path)
+    with closing(file_system.open(parsed)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. It must not exist yet."""
+    file_system, parsed = hadoop_path(spark, path)
+    with closing(file_system.create(parsed, False)) as stream:
+        stream.write(content)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that the session would assume for it."""
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.makeQualified(parsed).toUri().toString()

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,15 @@ _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", d
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path below ``spark.checkpoint.dir`` that nothing else uses.
 
-    Only a session that runs on one machine may do without that setting.
+    Only a session that runs on one machine may do without that setting. It gets a temporary
+    folder, which goes when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="driftwatch-"))
-        root = context.getCheckpointDir()
+        root = _folder_of_this_process().name
     return f"{root.rstrip('/')}/driftwatch-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -54,3 +55,8 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, folder = hadoop_path(spark, path)
             file_system.delete(folder, True)
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="driftwatch-", ignore_cleanup_errors=True)
