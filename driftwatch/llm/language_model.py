@@ -32,13 +32,7 @@ from pyspark.sql import functions as F
 from driftwatch.llm.arrays import from_binaries, mix, run_offsets
 from driftwatch.llm.ngram_trie import Level, NgramTrie
 from driftwatch.llm.staging import WorkTables, save, stage
-from driftwatch.llm.tasks import (
-    Columns,
-    arrow_schema,
-    map_slices,
-    record_batch,
-    slices,
-)
+from driftwatch.llm.tasks import Columns, arrow_schema, map_slices, record_batch, slices
 from driftwatch.llm.vocabulary import (
     Frequencies,
     code_in_blocks,
@@ -47,7 +41,7 @@ from driftwatch.llm.vocabulary import (
     with_word_ids,
 )
 from driftwatch.operators.joins import lookup_join
-from driftwatch.sources.files import hadoop_path
+from driftwatch.sources.files import full_uri
 from driftwatch.sources.scratch import scratch_path, staging_scope
 
 _PATH = ["v", "w", "u"]
@@ -105,12 +99,10 @@ class LanguageModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         """Open a model that `train_language_model` wrote."""
-        file_system, path = hadoop_path(spark, folder)
         settings = spark.read.parquet(f"{folder}/settings").first()
         self.vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        uri = file_system.makeQualified(path).toUri().toString()
         self.layout: Broadcast[Layout] = spark.sparkContext.broadcast(
-            Layout(uri, Frequencies.of(self.vocabulary), **settings.asDict())
+            Layout(full_uri(spark, folder), Frequencies.of(self.vocabulary), **settings.asDict())
         )
 
     def score(self, docs: DataFrame) -> DataFrame:

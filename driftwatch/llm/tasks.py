@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftwatch.sources.files import hadoop_path
+from driftwatch.sources.files import full_uri, write_bytes
 from driftwatch.sources.scratch import scratch_path
 
 BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -40,11 +40,9 @@ def prepare_tasks(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    file_system, path = hadoop_path(spark, scratch_path(spark, "library") + ".zip")
-    stream = file_system.create(path, False)
-    stream.write(content.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
+    path = scratch_path(spark, "library") + ".zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(full_uri(spark, path))
     _contexts_with_package.add(spark.sparkContext)
 
 
