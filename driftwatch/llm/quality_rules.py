@@ -4,16 +4,17 @@ The default rules follow those of Rae et al., "Scaling language models", 2021, a
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.documents import WORD, let, unwrap, words, wrap
+from driftwatch.llm.documents import let, unwrap, words, wrap
 from driftwatch.llm.stop_words import STOP_WORDS, spellings
 
 SYMBOL = r"[#*$%&|<>]"
+BULLETS = ("- ", "* ", "• ", "‣ ", "◦ ", "▪ ")
 REPEAT_WINDOW = 5
 
 # A measure is a count, or the ratio of two.
@@ -21,7 +22,7 @@ MEASURES = {
     "words": ("n_words", None),
     "word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
-    "capital_share": ("n_capitals", "word_chars"),
+    "capital_line_share": ("n_capital_lines", "n_lines"),
     "stop_word_share": ("n_stop_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
@@ -64,7 +65,7 @@ RULES = (
     Rule("too_long", "words", most=100_000),
     Rule("odd_word_length", "word_length", least=3, most=12, from_words=30),
     Rule("many_symbols", "symbols_per_word", most=0.1),
-    Rule("shouting", "capital_share", most=0.4),
+    Rule("shouting", "capital_line_share", most=0.5),
     Rule("few_stop_words", "stop_word_share", least=0.02, from_words=50),
     Rule("duplicate_lines", "dup_line_share", most=0.5),
     Rule("bullet_list", "bullet_line_share", most=0.9),
@@ -111,41 +112,57 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     one, and ``n_repeat_words`` the words in any five-word window that the text has more than once.
     """
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != "")
 
     def count(words: Column, lines: Column) -> Column:
-        def lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
-
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings(stop_words)))),
             "n_lines": F.size(lines),
-            "n_bullet_lines": lines_like(r"^\s*[-*•‣◦▪]\s"),
-            "n_ellipsis_lines": lines_like(r"(?s)^.*(?:\.\.\.|…)\s*$"),
+            "n_capital_lines": F.size(F.filter(lines, _is_in_capitals)),
+            "n_bullet_lines": F.size(F.filter(lines, _has_bullet)),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     return let(words(text), lambda words: let(lines, lambda lines: count(words, lines)))
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\v\f\r"))
+
+
+def _is_in_capitals(line: Column) -> Column:
+    return ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}{2}")
+
+
+def _has_bullet(line: Column) -> Column:
+    return F.substring(_trimmed(line), 1, 2).isin(*BULLETS)
+
+
+def _trails_off(line: Column) -> Column:
+    return _trimmed(line).endswith("...") | _trimmed(line).endswith("…")
+
+
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so even a very long text takes n log n steps."""
+    """Sorting brings equal windows together, so even a very long text takes n log n steps.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)))
+    Windows are first sorted as numbers: a hash of some of their words, then their start. Only those
+    that share a hash are spelt out, and sorted again by their text.
+    """
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def as_number(word: Column, start: Column) -> Column:
+        some_words = F.hash(word, F.get(words, start + 2), F.get(words, start + REPEAT_WINDOW - 1))
+        return F.shiftleft(some_words.cast("long"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, place: Column) -> Column:
@@ -153,12 +170,19 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, own_words), F.lit(0), operator.add)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, start: F.struct(text.alias("window"), start.alias("start"))
-        )
-        repeated = let(let(F.sort_array(placed), starts_of_twins), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
+    # Windows that run over the end of the text are all of different lengths, and so have no twin.
+    alike = _twins(F.transform(words, as_number), lambda number: F.shiftright(number, 32))
+    equal = _twins(F.transform(alike, spelt_out), lambda window: window["text"])
+    return let(F.sort_array(equal["start"]), covered)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, by which they sort, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(entries), beside_a_twin)
