@@ -4,6 +4,7 @@ On its own, ``from_json`` ignores whatever follows the first value, and takes an
 string: ``1`` is read like ``"1"``. Both would let damaged lines into a table.
 """
 
+import secrets
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,9 +20,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 # For each declared type, how `schema_of_variant` names the JSON values that may stand for it.
-_WRITTEN_AS = {"string": "STRING", "double": "BIGINT|DECIMAL|DOUBLE", "struct": "OBJECT"}
+_WRITTEN_AS = {
+    "string": "STRING",
+    "double": "BIGINT|DECIMAL|DOUBLE",
+    "boolean": "BOOLEAN",
+    "struct": "OBJECT",
+}
 # The texts that come of reading anything but a JSON string as a string.
 _MAYBE_NO_STRING = r'\A(?:["\[{]|(?:true|false|[-+.0-9eE]+)\z)'
+# The member name in the envelope around a text. No text can know it, and so none can forge it.
+_SEAL = f"s{secrets.token_hex(6)}"
 
 
 def parse_object(text: str, members: str) -> Column:
@@ -53,28 +61,51 @@ def parse_object(text: str, members: str) -> Column:
                 doubtful |= reduce(Column.getField, path, found).rlike(_MAYBE_NO_STRING)
         variants = ", ".join(f"{name} variant" for name in schema.names)
         fault = F.when(doubtful, F.transform(_read(text, variants), first_fault)[0])
-        return F.struct(found.alias("object"), fault.alias("fault"))
+        return F.struct(found.dropFields(_SEAL).alias("object"), fault.alias("fault"))
 
     return F.inline(F.transform(_read(text, members), with_fault))
 
 
+def well_typed_members(text: str, parent: str, members: str) -> Column:
+    """A generator of the ``members`` of the object ``parent`` in well-formed JSON, as columns.
+
+    A member that is absent or not of its declared type is null.
+    """
+    schema = StructType.fromDDL(members)
+    variants = ", ".join(f"{name} variant" for name in schema.names)
+
+    def typed(found: Column) -> Column:
+        return F.struct(
+            *(
+                F.when(
+                    F.schema_of_variant(found[name]).rlike(rf"\A(?:{_WRITTEN_AS[data_type]})"),
+                    F.try_variant_get(found[name], "$", data_type),
+                ).alias(name)
+                for (name,), data_type in _declared_types(schema)
+            )
+        )
+
+    as_written = F.from_json(text, f"{parent} struct<{variants}>")[parent]
+    return F.inline(F.transform(F.array(as_written), typed))
+
+
 def _read(text: str, members: str) -> Column:
-    """Read the text inside an envelope, whose end is reached only if nothing trails the object.
+    """Read the text as the first of two array elements. The second follows only a whole value.
 
     The result is an array of one, so that ``transform`` can use it many times for one reading.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    schema = f"values array<struct<{members}>>, end boolean, error string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, error string"
     return F.array(F.from_json(envelope, schema, _STRICT))
 
 
 def _object(envelope: Column) -> Column:
-    return F.get(envelope["values"], 0)
+    return F.get(envelope[_SEAL], 0)
 
 
 def _is_whole(envelope: Column) -> Column:
-    read_to_end = envelope["error"].isNull() & envelope["end"].isNotNull()
-    return read_to_end & _object(envelope).isNotNull() & (F.array_size(envelope["values"]) == 1)
+    sealed = envelope["error"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL].isNotNull()
+    return sealed & _object(envelope).isNotNull()
 
 
 def _declared_types(schema: StructType, *path: str) -> Iterator[tuple[tuple[str, ...], str]]:

@@ -3,13 +3,18 @@
 import json
 from random import Random
 
+import pytest
+
+from driftwatch.jobs import JOBS
 from driftwatch.sources.result_lines import REQUIRED_TEXTS, SAMPLE_MEMBERS, parse_lines
 from driftwatch.sources.schemas import INPUT_TABLES
-from tests.rows import sample, upload
+from tests.rows import NOON, moment, sample, upload
 from tests.sites import frame
 
 GOOD = sample("s", 1.5, labels='|note:"ü" \\ \t|')
 LINE = json.dumps(GOOD)
+# Tails that would be well-formed if the line stood inside an array in an object.
+CLOSING_TAILS = ('],"x":[1', '],"end":true} junk', f',null],"values":[{LINE}', ",{}]} junk")
 
 
 def parse(spark, bodies: list) -> list:
@@ -30,6 +35,7 @@ def test_invalid_lines_get_their_reason(spark):
         LINE + LINE,
         f"{LINE},{LINE}",
         f'{LINE},"more":1',
+        *(LINE + tail for tail in CLOSING_TAILS),
         LINE[:-1] + ",}",
         LINE.replace("1.5", "NaN"),
         LINE.replace("1.5", "01.5"),
@@ -93,3 +99,24 @@ def test_randomly_damaged_lines_are_judged_as_by_a_strict_parser(spark):
 
     verdicts = [row.status == "valid" for row in parse(spark, bodies)]
     assert [body for body, valid in zip(bodies, verdicts) if valid != is_valid(body)] == []
+
+
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [
+        ("result_file_import", "quarantined_lines"),
+        ("stream_result_import", "streamed_invalid_lines"),
+        ("alert_log_reconcile", "quarantined_log_entries"),
+    ],
+)
+def test_objects_with_a_tail_are_quarantined_but_not_for_nested_arrays(site, job, quarantine):
+    logged = {"message": "Benchmark Alert", "labels": GOOD}
+    line = json.dumps((logged if "log" in job else GOOD) | {"more": [[{"a": [{}]}]]})
+    bodies = [line, *(line + tail for tail in CLOSING_TAILS)]
+    site.deliver(
+        raw_samples=[],
+        result_lines=upload("file", *bodies),
+        alert_log=[(number, moment(NOON), body) for number, body in enumerate(bodies)],
+    )
+    assert site.run(JOBS[job]).count() == 1
+    assert site.read(quarantine).count() == len(CLOSING_TAILS)
