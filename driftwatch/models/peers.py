@@ -16,19 +16,25 @@ RUN_MEASURES = {
     "throughput_score": (THROUGHPUT.test, THROUGHPUT.metric),
     "runtime_score": ("iperf", "End to End Runtime"),
 }
-PEER_LABELS = (
-    "vm_1_zone",
-    "vm_2_zone",
-    "sending_zone",
-    "vm_1_machine_type",
-    "ip_type",
-    "sending_thread_count",
+# A sample's peers measure the same in the same unit, and share the first of these sets of traits
+# that enough samples have: the machines and their link, the link, the regions, or nothing.
+_LINK = ("sending_zone", "receiving_zone", "vm_1_zone", "vm_2_zone")
+PEER_TRAITS = (
+    (*_LINK, "vm_1_machine_type", "ip_type", "sending_thread_count"),
+    ("zones", "sending_thread_count"),
+    ("regions", "sending_thread_count"),
+    (),
 )
 MIN_PEERS, MIN_PEER_SPREAD = 5, 0.01
+_QUARTILES = [0.25, 0.5, 0.75]
 
 
 def run_scores(raw: DataFrame) -> DataFrame:
-    """Per ``run_uri`` its scored ``samples`` and, for each of `RUN_MEASURES`, their median score.
+    """For every ``run_uri``, the median score of its samples of each of `RUN_MEASURES`.
+
+    ``samples`` were scored, ``coarse_samples`` of them against peers on other machines.
+    ``unscored_samples`` have no positive value, or a unit that hardly any other has. Samples of
+    other measures are not counted.
 
     The median comes from a sketch, since a standing run may hold much of the table. Asking just
     below and above the half gives both middle values of an even count.
@@ -38,36 +44,50 @@ def run_scores(raw: DataFrame) -> DataFrame:
         for name in RUN_MEASURES
     )
     medians = (((pair[0] + pair[1]) / 2).alias(name) for name, pair in zip(RUN_MEASURES, middles))
-    return _peer_scores(raw).groupBy("run_uri").agg(F.count("*").alias("samples"), *medians)
+    return (
+        _peer_scores(raw)
+        .groupBy("run_uri")
+        .agg(
+            F.count("score").alias("samples"),
+            F.expr("count_if(score IS NOT NULL AND score0 IS NULL) AS coarse_samples"),
+            F.expr("count(measure) - count(score) AS unscored_samples"),
+            *medians,
+        )
+    )
 
 
 def _peer_scores(raw: DataFrame) -> DataFrame:
-    """Each sample's ``score`` among its peers, which measure the same on the same machines."""
+    """Each sample's ``score`` among its nearest peers, and ``scoreN`` among those of set N."""
     measure = F.coalesce(
         *(
             F.when((F.col("test") == test) & (F.col("metric") == metric), name)
             for name, (test, metric) in RUN_MEASURES.items()
         )
     )
-    # No label holds a pipe, so one can stand for an absent label, which a hash would skip.
-    peers = F.xxhash64("metric", "unit", *(F.nvl(label(key), F.lit("|")) for key in PEER_LABELS))
-    sound = raw.where(F.isnotnull(measure) & is_finite("value") & (F.col("value") > 0))
-    samples = stage(
-        once_each(
-            sound.where(F.col("labels").contains("|vm_2_zone:")),
-            "run_uri",
-            measure.alias("measure"),
-            peers.alias("peers"),
-            F.log("value").alias("level"),
-        ).drop("sample_uri")
+    is_sound = F.isnotnull(measure) & is_finite("value") & (F.col("value") > 0)
+    described = (
+        raw.withColumn("labels", F.when(is_sound, F.col("labels")))
+        .withColumns({key: label(key) for key in PEER_TRAITS[0]})
+        .withColumn("zones", F.array(*(F.coalesce(*_LINK[end::2]) for end in (0, 1))))
+        .withColumn("regions", F.transform("zones", lambda zone: F.substring_index(zone, "-", 2)))
     )
-    usual = stage(
-        samples.groupBy("peers")
-        .agg(F.count("*").alias("n"), F.percentile_approx("level", [0.25, 0.5, 0.75]).alias("q"))
-        .where(F.col("n") >= MIN_PEERS)
+    # As JSON, a trait that is absent cannot be mistaken for its neighbour, as it could in a hash.
+    peers = (
+        F.xxhash64(F.to_json(F.struct("metric", "unit", *traits))).alias(f"peers{depth}")
+        for depth, traits in enumerate(PEER_TRAITS)
     )
+    level = F.when(is_sound, F.log("value")).alias("level")
+    samples = once_each(described, "run_uri", measure.alias("measure"), level, *peers)
+    scored = samples = stage(samples.drop("sample_uri"))
+
     # The quartiles of a normal distribution lie 1.349 deviations apart.
     spread = F.greatest(F.expr("(q[2] - q[0]) / 1.349D"), F.lit(MIN_PEER_SPREAD))
-    return lookup_join(samples, usual, ["peers"]).withColumn(
-        "score", F.expr("level - q[1]") / spread
-    )
+    for depth in range(len(PEER_TRAITS)):
+        usual = stage(
+            samples.groupBy(f"peers{depth}")
+            .agg(F.count("level").alias("n"), F.percentile_approx("level", _QUARTILES).alias("q"))
+            .where(F.col("n") >= MIN_PEERS)
+        )
+        scored = lookup_join(scored, usual, [f"peers{depth}"], "left")
+        scored = scored.withColumn(f"score{depth}", F.expr("level - q[1]") / spread).drop("n", "q")
+    return scored.withColumn("score", F.coalesce(*(f"score{n}" for n in range(len(PEER_TRAITS)))))

@@ -1,17 +1,23 @@
 """Predict the level of a series from the baselines of series that are like it.
 
 The log of a level is taken as a sum of effects: of the two regions, the two zones, the machine
-type, the IP type and the thread count, and of some combinations. A ridge regression learns them.
-Whatever it has not seen has no effect, so the prediction falls back on what is known.
+type, the IP type and the thread count, and of some combinations. Whatever has not been seen has no
+effect, so the prediction falls back on what is known.
+
+A ridge regression learns the effects down to pairs of regions, one coefficient each: there are only
+so many regions and machine types. The effects of zones are about as many as the series, so they
+stay in tables, as shrunken means of what the coarser effects leave unexplained.
 """
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.numbers import clamp
 from driftwatch.operators.groups import aggregate_by
+from driftwatch.operators.joins import lookup_join
 from driftwatch.sources.scratch import stage
 
 _TRAITS = {
@@ -34,14 +40,12 @@ _EFFECTS = (
     ("reach", "machine", "threads"),
     ("regions",),
     ("regions", "threads"),
-    ("zones",),
-    ("zones", "machine"),
 )
-# Effects are hashed into slots; with this many, few share one.
-_SLOTS_PER_SERIES, _MIN_SLOTS, _MAX_SLOTS = 16, 2**12, 2**18
+_ZONE_EFFECTS = (("zones",), ("zones", "machine"))
 # Each effect is pulled towards 0 as if this many series said so.
 _PRIOR_SERIES = 0.5
-_MAX_ITERATIONS = 30
+# The regression stops once a step improves its loss by less than this share, and never before.
+_TOLERANCE, _NO_LIMIT = 1e-5, 2**31 - 1
 _MAX_LOG_LEVEL = 700.0
 
 
@@ -58,24 +62,42 @@ def predict_levels(wanted: DataFrame, entries: DataFrame) -> DataFrame:
         return wanted.withColumn("predicted_avg", F.lit(None).cast("double"))
     usual = F.coalesce(*(F.when(F.col("kind") == kind, level) for kind, level, _ in kinds))
     known = sum(count for _, _, count in kinds)
-    slots = min(max(_SLOTS_PER_SERIES * known, _MIN_SLOTS), _MAX_SLOTS)
 
+    training = _described(levels).withColumn("label", F.col("level") - usual)
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_NO_LIMIT)
     regression = LinearRegression(
         fitIntercept=False,
         standardization=False,
         regParam=_PRIOR_SERIES / known,
-        maxIter=_MAX_ITERATIONS,
+        solver="l-bfgs",
+        tol=_TOLERANCE,
+        maxIter=_NO_LIMIT,
+    )
+    model = Pipeline(stages=[indexer, regression]).fit(training)
+    fitted, predicted = (
+        model.transform(rows).drop("terms", "features") for rows in (training, _described(wanted))
     )
-    training = _with_features(levels, slots).withColumn("label", F.col("level") - usual)
-    predicted = regression.fit(training).transform(_with_features(wanted, slots))
+
+    for traits in _ZONE_EFFECTS:
+        shrunken = F.sum(F.expr("label - prediction")) / (F.count("*") + _PRIOR_SERIES)
+        effects = stage(fitted.groupBy(_term(traits).alias("term")).agg(shrunken.alias("effect")))
+        fitted, predicted = (
+            lookup_join(rows.withColumn("term", _term(traits)), effects, ["term"], "left")
+            .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
+            .drop("term", "effect")
+            for rows in (fitted, predicted)
+        )
+
     level = F.coalesce("level", usual + F.col("prediction"))
     return predicted.join(levels, ["kind", "series"], "left").select(
         *wanted.columns, F.exp(clamp(level, -_MAX_LOG_LEVEL, _MAX_LOG_LEVEL)).alias("predicted_avg")
     )
 
 
-def _with_features(rows: DataFrame, slots: int) -> DataFrame:
-    described = rows.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
-    terms = F.array(*(F.to_json(F.struct("kind", *traits)) for traits in _EFFECTS))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
-    return hashing.transform(described.withColumn("terms", terms))
+def _described(rows: DataFrame) -> DataFrame:
+    with_traits = rows.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
+    return with_traits.withColumn("terms", F.array(*map(_term, _EFFECTS)))
+
+
+def _term(traits: tuple[str, ...]) -> Column:
+    return F.to_json(F.struct("kind", *traits))

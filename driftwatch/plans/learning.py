@@ -29,7 +29,7 @@ from driftwatch.workspace import Workspace
 
 TRIED_SIGMAS = (4, 5, 6, 8, 10, 15, 20, 30, 50)
 HELD_OUT_DAYS = 14
-FORECAST_HISTORY_DAYS, FORECAST_MIN_SAMPLES = 35, 5
+FORECAST_MIN_SAMPLES = 5
 SHAPE_WEEKS, SHAPE_CLUSTERS = 6, 6
 SINGLE_SCORE_LIMIT, JOINT_SCORE_LIMIT = 4, 3
 
@@ -114,13 +114,11 @@ def provisional_baseline_model(
 def series_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each sample of the alert window the value and range that its series' past suggests.
 
-    ``naive``, the median of the days before the window, is the forecast to beat.
+    It learns from all samples before the window, the recent ones counting most. ``naive``, the
+    median of the last of those days, is the forecast to beat.
     """
     start = settings.alert_window.first
-    days_back = max(FORECAST_HISTORY_DAYS, settings.history_days)
-    samples = Workspace(spark, data_dir, settings).samples(
-        Days(start - timedelta(days_back), settings.run_day)
-    )
+    samples = Workspace(spark, data_dir, settings).samples(settings.up_to_run_day)
     age = (F.col("timestamp") - day_start(start)) / SECONDS_PER_DAY
     samples = stage(once_each(samples, "series", "day", age.alias("age"), "value"))
 
@@ -178,16 +176,17 @@ def run_anomaly_scores(
     A run's score for a measure is the median of its samples' distances from their peers, in
     robust deviations of the log value. ``anomaly_score`` judges the scores together: slow and
     yet high in throughput is odder than slow and low. ``odd_as_whole`` marks the runs that it
-    singles out although no single score passes its limit.
+    singles out although no single score passes its limit. Every run has a row; one without a
+    sample that could be scored has null scores and is marked as neither.
     """
     runs = stage(run_scores(Workspace(spark, data_dir, settings).read("raw_samples")))
-    within_limits = F.greatest(*map(F.abs, RUN_MEASURES)) <= SINGLE_SCORE_LIMIT
+    within_limits = F.greatest(*map(F.abs, RUN_MEASURES), F.lit(0)) <= SINGLE_SCORE_LIMIT
     covariance = learn_covariance(runs.where(within_limits), list(RUN_MEASURES))
     scored = runs.withColumn("anomaly_score", joint_score(list(RUN_MEASURES), covariance))
     return scored.withColumns(
         {
             "breaks_single_limit": ~within_limits,
-            "odd_as_whole": within_limits & (F.col("anomaly_score") > JOINT_SCORE_LIMIT),
+            "odd_as_whole": within_limits & (F.zeroifnull("anomaly_score") > JOINT_SCORE_LIMIT),
         }
     )
 

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from driftwatch.models.provisional import predict_levels
 from driftwatch.plans import learning, learning_sql
 from driftwatch.series import KINDS, THROUGHPUT
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -139,3 +141,64 @@ def test_a_run_that_goes_against_the_usual_correlation_is_odd_as_a_whole(site):
     assert scored.count() == len(runs)
     assert rows_of(scored.where("odd_as_whole"), "run_uri") == ["odd"]
     assert rows_of(scored.where("breaks_single_limit"), "run_uri") == ["broken"]
+
+
+def test_a_runtime_that_does_not_follow_the_latency_is_odd_as_a_whole(site):
+    random = np.random.default_rng(9)
+    delays = random.normal(size=300).clip(-2.5, 2.5)
+    runs = {f"run {n}": (x, x + random.normal(scale=0.1)) for n, x in enumerate(delays)}
+    runs |= {"slow": (2.5, 2.5), "odd": (2.0, -2.0)}
+    runtime = {"test": "iperf", "metric": "End to End Runtime", "unit": "seconds"}
+    site.deliver(
+        raw_samples=[
+            sample(f"{run} {len(changes)}", 100 + 5 * score, run_uri=run, **changes)
+            for run, scores in runs.items()
+            for changes, score in zip(({}, runtime), scores)
+        ]
+    )
+    odd = site.run(learning.run_anomaly_scores).where("odd_as_whole")
+    assert rows_of(odd, "run_uri") == ["odd"]
+
+
+def test_every_run_has_a_row_and_a_new_link_is_scored_against_its_regions(site):
+    site.deliver(
+        raw_samples=[
+            *(sample(f"usual {n}", 100.0 + n) for n in range(9)),
+            sample("new", 900.0, run_uri="new link", labels=packed(receiving_zone="elm-west1-z")),
+            sample("failed", -1.0, run_uri="no value"),
+            sample("disk", 1.0, run_uri="other test", test="fio"),
+        ]
+    )
+    counts = ("samples", "coarse_samples", "unscored_samples", "breaks_single_limit")
+    assert rows_of(site.run(learning.run_anomaly_scores), "run_uri", *counts) == [
+        ("new link", 1, 1, 0, True),
+        ("no value", 0, 0, 1, False),
+        ("other test", 0, 0, 0, False),
+        ("run", 9, 0, 0, False),
+    ]
+
+
+def test_a_forecast_learns_the_daily_cycle_from_samples_of_any_age(site):
+    recent = [sample(f"day {day}", 100.0, f"2024-01-{day} 06:00") for day in range(20, 28)]
+    old = [
+        sample(f"{day} {hour}", 100 + 5 * np.cos(hour * np.pi / 12), f"2023-12-{day} {hour:02}:00")
+        for day in range(10, 20)
+        for hour in range(24)
+    ]
+    site.deliver(raw_samples=[*recent, *old, sample("midnight", 1.0, "2024-01-29")])
+    assert site.run(learning.series_forecast).first().expected == pytest.approx(105, abs=1)
+
+
+def test_provisional_levels_stay_accurate_with_more_effects_than_a_fixed_table_holds(spark):
+    pairs = spark.range(300_000).selectExpr(
+        "'latency' AS kind",
+        "id % 2 AS machine",
+        "exp(1 + hash(id div 2) / 2147483648) AS hist_avg",
+        "struct('r' AS sending_region, 'r' AS receiving_region, string(id div 2) AS sending_zone,"
+        " 'z' AS receiving_zone, string(id % 2) AS machine_type, 'internal' AS ip_type,"
+        " '1' AS sending_thread_count) AS series",
+    )
+    predicted = predict_levels(pairs.where("machine = 1"), pairs.where("machine = 0"))
+    # One series' say on its zones is shrunk by a third, and no other series has any.
+    off = F.abs(F.log("predicted_avg") - 1 - (F.log("hist_avg") - 1) * 2 / 3)
+    assert predicted.agg(F.max(off)).first()[0] < 0.01
