@@ -5,7 +5,6 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from pathlib import Path
 
 from driftwatch.jobs import JOBS
@@ -44,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _settings(config: Path | None, assignments: Sequence[str]) -> Settings:
     """Today's run with the defaults, overridden by the file and then by the assignments."""
-    values: dict[str, object] = {"run_day": datetime.now(UTC).date()}
+    values: dict[str, object] = {}
     if config:
         values |= tomllib.loads(config.read_text(encoding="utf-8"))
     for assignment in assignments:

@@ -14,11 +14,6 @@ class Days:
     first: date | None = None
     last: date | None = None
 
-    @classmethod
-    def only(cls, day: date) -> Days:
-        """That one day."""
-        return cls(day, day)
-
     @classmethod
     def ending(cls, last: date, count: int) -> Days:
         """The ``count`` days up to and including ``last``."""

@@ -10,6 +10,7 @@ from driftwatch.plans import (
     alert_runs,
     alert_tables,
     baselines,
+    catalog,
     coverage,
     diagnosis,
     generic_runs,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     baselines,
     alert_history,
     alert_tables,
+    catalog,
     labels,
     coverage,
     diagnosis,

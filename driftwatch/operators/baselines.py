@@ -19,6 +19,7 @@ from driftwatch.functions.times import PLAUSIBLE_DAYS, dates_between
 from driftwatch.operators.groups import aggregate_by
 from driftwatch.operators.joins import lookup_join
 from driftwatch.series import LATENCY, SERIES_COLUMNS, Kind
+from driftwatch.sources.scratch import stage
 
 HAS_BASELINE = "hist_avg IS NOT NULL AND std_dev IS NOT NULL"
 _RANKED_BY = ("entry_date", "hist_avg", "std_dev")
@@ -79,7 +80,8 @@ def with_entry_of_day(
         entries = entries.where(F.col("entry_date") >= days.first - timedelta(max_age_days))
     if days.last:
         entries = entries.where(F.col("entry_date") <= days.last)
-    joined = lookup_join(samples, _calendars(entries), ["series"], "left")
+    # Staged, the calendars have a known size: if they can be broadcast, no sample is shuffled.
+    joined = lookup_join(samples, stage(_calendars(entries)), ["series"], "left")
     if judged_on is not None:
         joined = joined.withColumn("day", F.explode(judged_on))
 

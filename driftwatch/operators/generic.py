@@ -121,7 +121,7 @@ def past_mark(mark: Column, bootstrap: bool) -> Column:
 def with_own_marks(rows: DataFrame, alerts: DataFrame) -> DataFrame:
     """Add ``mark``: the time of the newest stored alert of a row's test and machine type."""
     keys = ["test", "machine_type"]
-    marks = alerts.groupBy(*keys).agg(F.max("sample_date").alias("mark"))
+    marks = stage(alerts.groupBy(*keys).agg(F.max("sample_date").alias("mark")))
     return lookup_join(rows, marks, keys, "left")
 
 

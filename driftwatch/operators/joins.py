@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.sources.scratch import stage
+
 HOT_SHARE = 0.001
 # Salts are hashed to partitions, so it takes several per partition to fill those evenly.
 SALTS_PER_PARTITION = 4
+# A Bloom filter takes at most 64 MB. Beyond 32 million keys it lets more rows through.
+BLOOM_KEYS_PER_WORD, BLOOM_MAX_WORDS = 4, 1 << 23
 
 
 def lookup_join(
@@ -57,12 +63,21 @@ def splits_skewed_joins(spark: SparkSession) -> bool:
 
 
 def also_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` whose key is in ``others``. Keys may repeat in both.
+    """Those of ``rows`` whose key is in ``others``. Keys may repeat in both."""
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_with_keys(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`also_in` for a ``table`` that is too large to be shuffled for the sake of a ``few`` rows.
 
-    To look a few keys up in a large table, cut the table down with this first. An anti or outer
-    join would have to shuffle all of it.
+    Their keys are staged, so that Spark knows their size and broadcasts them if they fit. If not,
+    a Bloom filter keeps nearly all other rows out of the join.
     """
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    wanted = stage(few.select(*keys).distinct())
+    size = wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        table = table.where(_bloom_filter(wanted))
+    return lookup_join(table, wanted, keys, "left_semi")
 
 
 def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,3 +90,17 @@ def flag_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str)
     found = stored.select(*keys).distinct().withColumn(flag, F.lit(True))
     joined = lookup_join(rows, found, keys, "left")
     return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
+def _bloom_filter(wanted: DataFrame) -> Column:
+    """True for all keys in ``wanted`` and few others. A key sets four bits of one word."""
+    size = min(wanted.count() // BLOOM_KEYS_PER_WORD + 1, BLOOM_MAX_WORDS)
+    hashed = f"xxhash64({', '.join(wanted.columns)})"
+    place = F.expr(f"int(({hashed} >>> 24) % {size})")
+    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {at} & 63))" for at in range(0, 24, 6)))
+
+    filled = wanted.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    one_row = wanted.sparkSession.createDataFrame(pa.table({"words": [words]}))
+    return F.get(one_row.scalar(), place).bitwiseAND(bits) == bits

@@ -32,6 +32,12 @@ def in_partitions(samples: DataFrame, days: Days) -> DataFrame:
     return samples.where(day.isNull() | day.between(days.first or day, days.last or day))
 
 
+def with_day_partition(samples: DataFrame, time: Column | str | None = None) -> DataFrame:
+    """Add `DAY_PARTITION`, from ``time`` or else from the epoch seconds in ``timestamp``."""
+    day = utc_day(epoch_time("timestamp") if time is None else time)
+    return samples.withColumn(DAY_PARTITION, day)
+
+
 def with_time(samples: DataFrame, epoch_column: str = "timestamp") -> DataFrame:
     """Add ``time`` and ``day``, which are null where the epoch seconds are implausible."""
     return samples.withColumn("time", epoch_time(epoch_column)).withColumn("day", utc_day("time"))
@@ -89,6 +95,13 @@ def once_each(samples: DataFrame, *columns: Column | str) -> DataFrame:
     return samples.select("sample_uri", *columns).distinct()
 
 
+def with_copies_folded(samples: DataFrame) -> DataFrame:
+    """One whole row per ``sample_uri``, with the number of its ``copies``."""
+    row = F.any_value(F.struct(*samples.columns)).alias("row")
+    folded = samples.groupBy("sample_uri").agg(row, F.count("*").alias("copies"))
+    return folded.select("row.*", "copies")
+
+
 def explode_labels(samples: DataFrame) -> DataFrame:
     """One row per label in place of ``labels``: its ``label_key`` and first ``label_value``."""
     return (

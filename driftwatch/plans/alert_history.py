@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.days import Days
+from driftwatch.functions.kinds import is_kind
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import dates_between, iso_date
-from driftwatch.operators.alerts import raise_alerts, with_alert_labels, with_baseline_of_day
+from driftwatch.operators.alerts import raise_alerts, with_baseline_of_day
 from driftwatch.operators.baselines import with_entry_of_day
 from driftwatch.operators.incidents import timed_alerts
-from driftwatch.operators.joins import also_in, flag_in, lookup_join
+from driftwatch.operators.joins import flag_in, lookup_join, rows_with_keys
 from driftwatch.operators.samples import once_each
-from driftwatch.series import KINDS
+from driftwatch.series import KINDS, LATENCY
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.alert_log import ALERT_KEY
 from driftwatch.sources.scratch import stage
@@ -28,15 +29,21 @@ def alert_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Raise the alerts of all days up to the run day, and store those not ``already_stored``.
 
     No mark applies, and no sample is judged by a baseline younger than itself. The alerts are not
-    logged, so that nobody is notified of the past.
+    logged, so that nobody is notified of the past. Samples are judged without their labels, which
+    are most of their size; those are fetched afterwards, for the alerts alone.
     """
     space = Workspace(spark, data_dir, settings)
     days = settings.up_to_run_day
-    samples = with_alert_labels(space.samples(days))
+    samples = space.samples(days).withColumn("labels", F.lit(None).cast("string"))
     judged = with_baseline_of_day(samples, space.entries(), settings, days)
     alerts = raise_alerts(judged, settings, "series.machine_type", "series.ip_type").distinct()
     alerts = stage(flag_in(alerts, space.read("prior_alerts"), ALERT_KEY, "already_stored"))
 
+    latency = space.read("raw_samples").where(is_kind(LATENCY))
+    alerted = rows_with_keys(latency, alerts.where(is_kind(LATENCY)), ["sample_uri"])
+    labelled = alerts.drop("labels").join(once_each(alerted, "labels"), "sample_uri", "left")
+    alerts = stage(labelled.select(alerts.columns))
+
     missing = alerts.where("NOT already_stored").drop("already_stored")
     if not missing.isEmpty():
         space.table("prior_alerts").append(missing, widen=True)
@@ -131,7 +138,8 @@ def premature_alert_audit(
         .select("sample_uri", "hist_entry_date")
         .distinct()
     )
-    samples = space.samples(source=also_in(space.read("raw_samples"), premature, ["sample_uri"]))
+    alerted = rows_with_keys(space.read("raw_samples"), premature, ["sample_uri"])
+    samples = space.samples(source=alerted)
     alerting = Limits.per_kind(settings).alerting()
     verdicts = once_each(
         with_baseline_of_day(samples, space.entries(), settings),

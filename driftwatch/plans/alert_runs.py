@@ -22,7 +22,7 @@ from driftwatch.operators.alerts import (
     with_baseline,
 )
 from driftwatch.operators.baselines import HAS_BASELINE, current_entries, trailing_moments
-from driftwatch.operators.joins import also_in, lookup_join, not_in
+from driftwatch.operators.joins import lookup_join, not_in, rows_with_keys
 from driftwatch.operators.samples import once_each
 from driftwatch.series import KINDS, LATENCY, THROUGHPUT, Kind
 from driftwatch.settings import DEFAULTS, Settings
@@ -185,7 +185,7 @@ def multi_source_latency_alerts(
 
     # Alerts are rare, so the overlap of the sources is settled on them and not on all samples.
     provided = alerts.where("source = 'provider_samples'")
-    only_provided = not_in(provided, also_in(raw, provided, ["sample_uri"]), ["sample_uri"])
+    only_provided = not_in(provided, rows_with_keys(raw, provided, ["sample_uri"]), ["sample_uri"])
     alerts = alerts.where("source = 'raw_samples'").unionByName(only_provided)
     return space.alert_store().publish(alerts, "sources", widen=True)
 

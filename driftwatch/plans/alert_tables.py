@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.functions.json_values import well_typed_members
 from driftwatch.functions.labels import label
 from driftwatch.functions.numbers import finite
 from driftwatch.functions.times import utc_day
 from driftwatch.operators.alerts import ADDED_COLUMNS
 from driftwatch.operators.groups import number_rows
 from driftwatch.operators.incidents import timed_alerts
-from driftwatch.operators.joins import also_in, lookup_join
+from driftwatch.operators.joins import lookup_join, not_in, rows_with_keys
 from driftwatch.operators.samples import PATH_LABELS, once_each
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sources import schemas
 from driftwatch.sources.alert_log import ALERT_KEY, BATCH_SIZE, log_entry, parse_log
 from driftwatch.sources.scratch import stage
 from driftwatch.sources.tables import StoredTable
@@ -24,18 +26,21 @@ def alert_table_dedup(
     """Rewrite the alert table with one row per alerted sample; return those with their ``copies``.
 
     The alert that was raised first, against the oldest baseline, stays. Further ties go to the
-    least row, so that the outcome does not depend on the order of the files.
+    least row, so that the outcome does not depend on the order of the files. Nulls come last, and
+    so do numbers that are not finite.
     """
     table = Workspace(spark, data_dir, settings).table("prior_alerts")
     alerts = table.read()
-    others = [name for name in alerts.columns if name not in (*ALERT_KEY, "hist_entry_date")]
+    others = [name for name in alerts.columns if name not in ALERT_KEY]
+    doubles = [name for name, data_type in alerts.dtypes if data_type == "double"]
+    compared = [finite(name) if name in doubles else name for name in others]
     # Structs sort nulls first; a flag ahead of each field puts them last.
-    nulls_last = F.struct(
-        *(part for name in ("hist_entry_date", *others) for part in (F.isnull(name), name))
+    order = F.struct(
+        *(F.struct(F.isnull(field), field) for field in ("hist_entry_date", *compared, *doubles))
     )
     cleaned = stage(
         alerts.groupBy(*ALERT_KEY)
-        .agg(F.min(nulls_last).alias("kept"), F.count("*").alias("copies"))
+        .agg(F.min_by(F.struct(*others), order).alias("kept"), F.count("*").alias("copies"))
         .select("*", "kept.*")
         .select(*alerts.columns, "copies")
     )
@@ -56,7 +61,7 @@ def alert_table_add_columns(
     alerts = table.read().drop(*ADDED_COLUMNS, "filled_from")
     from_labels = F.struct(*(label(PATH_LABELS[name]).alias(name) for name in ADDED_COLUMNS))
 
-    alerted = also_in(space.read("raw_samples"), alerts, ["sample_uri"])
+    alerted = rows_with_keys(space.read("raw_samples"), alerts, ["sample_uri"])
     samples = once_each(alerted, from_labels.alias("of_sample"))
     filled_from = (
         F.when(F.isnotnull("of_sample"), "sample")
@@ -133,6 +138,52 @@ def alert_log_reconcile(
     )
 
 
+def alert_log_restore(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Heal alert table and log after failed writes, and return the whole table.
+
+    An alert that was only logged is restored from its earliest entry, which ``restored_from``
+    names. One that was only stored gets a new entry in ``alert_log``. Entries whose payload is no
+    JSON object go to ``quarantined_log_entries``. Healing again changes nothing.
+    """
+    space = Workspace(spark, data_dir, settings)
+    store, log = space.alert_store(), space.table("alert_log")
+    store.log_pending()
+    entries = stage(parse_log(log.read().unionByName(store.read_log(), allowMissingColumns=True)))
+    malformed = entries.where("malformed").select("entry_id", "logged_at", "payload")
+    space.table("quarantined_log_entries").replace(malformed)
+
+    stored, logged = store.table.read(), entries.where("is_alert")
+    restored = (
+        lookup_join(logged, stored.select(*ALERT_KEY).distinct(), ALERT_KEY, "left_anti")
+        .groupBy(*ALERT_KEY)
+        .agg(F.min(F.struct("logged_at", "entry_id", "payload")).alias("first"))
+        .select(
+            well_typed_members("first.payload", "labels", schemas.ALERTS),
+            F.col("first.entry_id").alias("restored_from"),
+        )
+    )
+    store.table.append_if_any(restored, widen=True)
+
+    unlogged = stage(not_in(stored.dropDuplicates(list(ALERT_KEY)), logged, ALERT_KEY))
+    last_id = entries.agg(F.max("entry_id")).first()[0] or 0
+    added = log.append_if_any(
+        number_rows(unlogged.withColumn("log", F.lit(0)), ["log"], ALERT_KEY, "number").select(
+            (last_id + F.col("number")).alias("entry_id"),
+            F.current_timestamp().alias("logged_at"),
+            log_entry(unlogged).alias("payload"),
+        )
+    )
+
+    healed = store.table.read().unionByName(restored.limit(0), allowMissingColumns=True)
+    in_log = logged.unionByName(parse_log(added).where("is_alert"))
+    sides = healed.select(*ALERT_KEY).distinct().union(in_log.select(*ALERT_KEY).distinct())
+    if apart := sides.groupBy(*ALERT_KEY).count().where("count = 1").count():
+        raise RuntimeError(f"{apart} alerts are still in only one of table and log")
+    return healed
+
+
 def alert_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the alerts of both alert tables by day and region pair, with subtotals."""
     space = Workspace(spark, data_dir, settings)

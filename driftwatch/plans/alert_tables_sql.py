@@ -1,14 +1,17 @@
 """The results of the jobs on alert tables and logs, in DuckDB SQL."""
 
 from driftwatch.plans import shared_sql as sql
+from driftwatch.sources.schemas import ALERTS
 
-ALERT_TABLE_DEDUP = """
+ALERT_TABLE_DEDUP = f"""
 SELECT *, count(*) OVER same_sample AS copies FROM prior_alerts
 WINDOW same_sample AS (PARTITION BY sample_uri, test, metric)
 QUALIFY row_number() OVER (
-    same_sample ORDER BY hist_entry_date, s_reg, r_reg, s_zone, r_zone, hist_avg, threshhold,
-        sample_value, alert, sample_date, std_dev, alert_condition, run_uri, sample_timestamp,
-        labels) = 1
+    same_sample ORDER BY hist_entry_date, s_reg, r_reg, s_zone, r_zone,
+        {sql.finite("hist_avg")}, {sql.finite("threshhold")}, {sql.finite("sample_value")}, alert,
+        sample_date, {sql.finite("std_dev")}, alert_condition, run_uri,
+        {sql.finite("sample_timestamp")}, labels,
+        hist_avg, threshhold, sample_value, std_dev, sample_timestamp) = 1
 """
 
 ALERT_TABLE_ADD_COLUMNS = f"""
@@ -58,6 +61,30 @@ SELECT sample_uri, test, metric, coalesce(copies, 0) AS table_rows,
 FROM stored FULL JOIN logged USING (sample_uri, test, metric)
 """
 
+_JSON_TYPES = {
+    "string": "'VARCHAR'",
+    "double": "'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'",
+    "boolean": "'BOOLEAN'",
+}
+_TYPED_LABELS = ", ".join(
+    f"if(json_type(doc, '$.labels.{name}') IN ({_JSON_TYPES[data_type]}),"
+    f" try_cast(doc ->> '$.labels.{name}' AS {data_type}), NULL) AS {name}"
+    for name, data_type in map(str.split, ALERTS.split(","))
+)
+
+ALERT_LOG_RESTORE = f"""
+WITH logged AS (
+    SELECT {_TYPED_LABELS}, entry_id, logged_at
+    FROM (SELECT *, if(json_valid(payload), payload, NULL)::JSON AS doc FROM alert_log)
+    WHERE (doc ->> 'message') = 'Benchmark Alert'
+)
+SELECT *, NULL::BIGINT AS restored_from FROM prior_alerts
+UNION ALL
+SELECT * EXCLUDE (logged_at) FROM logged ANTI JOIN prior_alerts USING (sample_uri, test, metric)
+WHERE sample_uri IS NOT NULL AND test IS NOT NULL AND metric IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sample_uri, test, metric ORDER BY logged_at, entry_id) = 1
+"""
+
 _COUNTS = "count(DISTINCT sample_uri) AS alerts, count(DISTINCT run_uri) AS runs, count(*)"
 
 ALERT_SUMMARY = f"""

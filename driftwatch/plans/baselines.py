@@ -12,7 +12,6 @@ from driftwatch.functions.limits import Limits
 from driftwatch.operators.baselines import (
     current_entries,
     entries_for_day,
-    entries_of_kinds,
     newest_entries,
     table_entries,
     table_rows,
@@ -24,11 +23,13 @@ from driftwatch.operators.samples import once_each, with_series_columns
 from driftwatch.series import KINDS, LATENCY, SERIES_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
+from driftwatch.sources.tables import StoredTable
 from driftwatch.workspace import Workspace
 
 ENTRY_KEY = ("series", "hist_range_days", "entry_date")
 BACKFILLED_DAYS = 41
 BACKFILLED_RANGES = (10, 30)
+ROLLUP_TOLERANCE = 1e-12
 AUDIT_TOLERANCE = 0.05
 CLIPPED_HISTORY_DAYS = 30
 CLIPPING_SIGMAS = 3
@@ -37,19 +38,16 @@ CLIPPING_SIGMAS = 3
 def baseline_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append each series' mean and deviation over the days before the run day, and return them.
 
-    A day is rolled up once: a retry returns the entries that it finds already appended.
+    Run again after late samples, it replaces the entries that it made for that day. Without such
+    samples it changes nothing. Entries that were delivered with the tables always stay.
     """
     space = Workspace(spark, data_dir, settings)
     history = space.samples(Days.before(settings.run_day, settings.history_days))
     entries = stage(entries_for_day(history, settings.run_day, settings.history_days))
-    tag = f"rollup-{settings.run_day}-{settings.history_days}"
-    appended = {
-        kind: space.table(kind.baseline_table).append_once(
-            table_rows(entries, kind).where(is_kind(kind)), tag
-        )
-        for kind in KINDS
-    }
-    return with_series_columns(entries_of_kinds(appended))
+    for kind in KINDS:
+        fresh = table_rows(entries, kind).where(is_kind(kind))
+        _store_rollup(space.table(kind.baseline_table), fresh, settings)
+    return with_series_columns(entries)
 
 
 def region_baseline_rollup(
@@ -60,7 +58,8 @@ def region_baseline_rollup(
     history = space.samples(Days.before(settings.run_day, settings.history_days))
     pooled = history.withColumn("series", without_zones())
     entries = with_series_columns(entries_for_day(pooled, settings.run_day, settings.history_days))
-    return space.table("region_baselines").replace_entry_dates(entries, Days.only(settings.run_day))
+    table = space.table("region_baselines", partition_by=["entry_date"])
+    return table.replace_partitions(entries, [settings.run_day])
 
 
 def baseline_backfill(
@@ -83,7 +82,8 @@ def baseline_backfill(
             moments.count().alias("samples"),
             *moments.baseline(),
         )
-        written.append(space.table(f"backfilled_{kind.name}").replace_entry_dates(entries, dates))
+        table = space.table(f"backfilled_{kind.name}", partition_by=["entry_date"])
+        written.append(table.replace_partitions(entries.hint("rebalance", "entry_date"), dates))
     return reduce(DataFrame.unionByName, written)
 
 
@@ -108,7 +108,7 @@ def baseline_refresh_merge(
     of_dates = table.read().where(F.col("entry_date").between(dates.first, dates.last))
     keyed = of_dates.withColumn("series", F.struct(*SERIES_COLUMNS))
     staying = lookup_join(keyed, fresh, ENTRY_KEY, "left_anti").drop("series")
-    table.replace_entry_dates(staying.unionByName(table_rows(fresh, THROUGHPUT)), dates)
+    table.replace_partitions(staying.unionByName(table_rows(fresh, THROUGHPUT)), dates)
 
     stored = flag_in(table_entries(table.read(), THROUGHPUT), fresh, ENTRY_KEY, "refreshed")
     return with_series_columns(stored)
@@ -134,7 +134,7 @@ def baseline_table_compaction(
 
         entries = table_entries(stored.where(~expired), kind)
         kept = stage(newest_entries(entries, ENTRY_KEY, F.count("*").alias("copies")))
-        table.replace(table_rows(kept, kind))
+        table.replace(table_rows(kept, kind).hint("rebalance", "entry_date"))
         reports.append(kept.withColumn("source", F.lit(kind.baseline_table)))
     return reduce(DataFrame.unionByName, reports).select(
         "source", "series.*", "hist_range_days", "entry_date", "hist_avg", "std_dev", "copies"
@@ -202,3 +202,33 @@ def sigma_clipped_baseline(
     days = Days.before(settings.run_day, CLIPPED_HISTORY_DAYS)
     samples = once_each(Workspace(spark, data_dir, settings).samples(days), "series", "value")
     return with_series_columns(sigma_clip(samples, CLIPPING_SIGMAS))
+
+
+def _store_rollup(table: StoredTable, fresh: DataFrame, settings: Settings) -> None:
+    """Make ``fresh`` the table's only entries of their date and range, beside delivered ones."""
+    if not table.version():
+        table.append(fresh)
+        return
+    of_day = F.col("entry_date") == settings.run_day
+    stored, delivered = (
+        rows.where(of_day).select(fresh.columns) for rows in (table.read(), table.read_origin())
+    )
+    of_range = stored.where(F.col("hist_range_days") == settings.history_days)
+    earlier = stage(of_range.exceptAll(delivered))
+    if earlier.isEmpty():
+        table.append_if_any(fresh)
+    elif _differ(earlier, fresh):
+        table.replace_partitions(stored.exceptAll(earlier).union(fresh), [settings.run_day])
+
+
+def _differ(earlier: DataFrame, fresh: DataFrame) -> bool:
+    """Whether two roll-ups differ by more than the order of summation can explain."""
+    numbers = ("hist_avg", "std_dev")
+    slack = ROLLUP_TOLERANCE * F.max(F.abs("hist_avg"))
+    changed = [(F.count(name) == 1) | (F.max(name) - F.min(name) > slack) for name in numbers]
+    compared = (
+        earlier.union(fresh)
+        .groupBy(fresh.drop(*numbers).columns)
+        .agg(((F.count("*") != 2) | changed[0] | changed[1]).alias("differs"))
+    )
+    return not compared.where("differs").isEmpty()

@@ -13,6 +13,7 @@ from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
 NOISE_DAYS = 30
@@ -30,7 +31,7 @@ def high_water_marks(
     space = Workspace(spark, data_dir, settings)
     keys = ["test", "metric"]
     mark = F.max(finite("sample_timestamp")).alias("mark")
-    marks = space.read("prior_alerts").groupBy(keys).agg(mark)
+    marks = stage(space.read("prior_alerts").groupBy(keys).agg(mark))
     # Outside the window only test and metric are kept, so those rows fold before the shuffle.
     in_window = time_within("time", settings.alert_window)
     blanked = (F.when(in_window, F.col(name)).alias(name) for name in ("sample_uri", "timestamp"))

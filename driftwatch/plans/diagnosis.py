@@ -7,7 +7,7 @@ newest on its day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.functions.kinds import by_kind
+from driftwatch.functions.kinds import by_kind, is_any_kind
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import SECONDS_PER_HOUR, slot_start
 from driftwatch.operators.alerts import with_degraded
@@ -103,12 +103,18 @@ def degradation_by_label(
 ) -> DataFrame:
     """Find per day the label values whose samples degrade at least twice as often as all do."""
     space = Workspace(spark, data_dir, settings)
-    judged = with_degraded(space.samples(), space.entries(), settings)
+    verdicts = with_degraded(space.samples(), space.entries(), settings)
+    # Labels are most of a sample's size. They cross one shuffle, which serves the join as well.
+    labels = space.read("raw_samples").where(is_any_kind()).select("sample_uri", "labels")
+    judged = labels.dropDuplicates(["sample_uri"]).join(
+        verdicts.select("sample_uri", "day", "degraded").dropDuplicates(["sample_uri"]),
+        "sample_uri",
+    )
     frequent = F.col("degraded") >= LEAD_MIN_DEGRADED
     # Every judged sample has exactly one IP type, so that key's counts add up to the day's.
     covers_all = F.col("label_key") == "ip_type"
     counts = stage(
-        explode_labels(once_each(judged, "day", "labels", "degraded"))
+        explode_labels(judged)
         .groupBy("day", "label_key", "label_value")
         .agg(F.count("*").alias("judged"), F.count_if("degraded").alias("degraded"))
         .where(frequent | covers_all)

@@ -8,8 +8,9 @@ from driftwatch.functions.numbers import finite, round_to
 from driftwatch.operators import generic
 from driftwatch.operators.groups import number_rows
 from driftwatch.operators.samples import once_each
-from driftwatch.series import WIDE_SERIES_COLUMNS
+from driftwatch.series import SETUP_COLUMNS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
 CORRECTED_SIGMAS = 3
@@ -103,14 +104,22 @@ def wide_sample_recency(
 ) -> DataFrame:
     """Number the recent rows of each wide series, newest first, to inspect what a check saw.
 
-    The row with ``recency`` 1 is the one that is judged; the others are its history.
+    The row numbered 1 is judged, and the others are its history. ``recency`` is the number in
+    `generic_alert_run`, which ranks all tests of a setup together, and ``recency_in_test`` that in
+    `generic_alert_sweep`. Neither judges a row unless its ``setup_is_complete``.
     """
     wide = Workspace(spark, data_dir, settings).wide_samples()
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SETUP_COLUMNS))
     rows = generic.watched_rows(wide, settings.generic_window).select(
-        *WIDE_SERIES_COLUMNS, "sample_uri", "date_time", finite("value")
+        *WIDE_SERIES_COLUMNS,
+        "sample_uri",
+        "date_time",
+        finite("value"),
+        is_complete.alias("setup_is_complete"),
     )
     newest_first = [F.desc("date_time"), F.desc("sample_uri")]
-    return number_rows(rows, WIDE_SERIES_COLUMNS, newest_first, "recency")
+    ranked = number_rows(rows, (*SETUP_COLUMNS, "metric", "unit"), newest_first, "recency")
+    return number_rows(stage(ranked), WIDE_SERIES_COLUMNS, ["recency"], "recency_in_test")
 
 
 def generic_high_water_marks(

@@ -113,10 +113,17 @@ FROM sided WHERE side IS NOT NULL
 """
 
 WIDE_SAMPLE_RECENCY = f"""
-WITH {sql.WATCHED}
-SELECT {sql.WIDE_SERIES}, sample_uri, date_time, value,
-    row_number() OVER (PARTITION BY series ORDER BY date_time DESC, sample_uri DESC) AS recency
-FROM watched WHERE {_RECENT}
+WITH {sql.WATCHED},
+ranked AS (
+    SELECT {sql.WIDE_SERIES}, sample_uri, date_time, value,
+        {sql.SETUP.replace(",", " IS NOT NULL AND")} IS NOT NULL AS setup_is_complete,
+        row_number() OVER (
+            PARTITION BY {sql.SETUP}, metric, unit
+            ORDER BY date_time DESC, sample_uri DESC) AS recency
+    FROM watched WHERE {_RECENT}
+)
+SELECT *, row_number() OVER (PARTITION BY {sql.WIDE_SERIES} ORDER BY recency) AS recency_in_test
+FROM ranked
 """
 
 GENERIC_HIGH_WATER_MARKS = f"""

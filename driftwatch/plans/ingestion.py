@@ -1,5 +1,7 @@
 """From uploaded result files to sample tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from driftwatch.functions.numbers import finite
 from driftwatch.functions.times import MICROS_PER_SECOND, utc_day
 from driftwatch.operators.alerts import with_baseline
 from driftwatch.operators.baselines import entries_for_day
-from driftwatch.operators.joins import also_in, flag_in, not_in
+from driftwatch.operators.joins import flag_in, lookup_join, not_in, rows_with_keys
 from driftwatch.operators.quantiles import exact_median
+from driftwatch.operators.repairs import REPAIRS, with_repairs
 from driftwatch.operators.samples import (
+    DAY_PARTITION,
     once_each,
+    with_copies_folded,
+    with_day_partition,
     with_path,
     with_series,
     with_series_columns,
@@ -22,8 +28,11 @@ from driftwatch.operators.samples import (
 )
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sources import schemas
+from driftwatch.sources.result_files import read_result_files
 from driftwatch.sources.result_lines import (
     SAMPLE_MEMBERS,
+    UPLOAD_ORDER,
     first_uploads,
     invalid_lines,
     is_late,
@@ -33,19 +42,26 @@ from driftwatch.sources.result_lines import (
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
+RECEIVED_LINES = f"{schemas.INPUT_TABLES['result_lines']}, upload_day date"
+
+
+def import_result_lines(space: Workspace, parsed: DataFrame | None = None) -> DataFrame:
+    """Add the new samples of ``result_lines``, or of ``parsed`` ones, to ``raw_samples``.
 
-def import_result_lines(space: Workspace) -> DataFrame:
-    """Add the new samples among the uploaded lines to ``raw_samples``, and return them."""
-    parsed = stage(parse_lines(space.read("result_lines")))
+    Returns those samples.
+    """
+    if parsed is None:
+        parsed = stage(parse_lines(space.read("result_lines")))
 
     invalid = invalid_lines(parsed)
     quarantine = space.table("quarantined_lines", invalid.schema.toDDL())
-    quarantine.append_if_any(not_in(invalid, quarantine.read(), ["file_path", "line_no"]))
+    quarantine.append_if_any(not_in(invalid, quarantine.read(), UPLOAD_ORDER))
 
     table = space.table("raw_samples")
     uploaded = first_uploads(valid_lines(parsed)).select(*SAMPLE_MEMBERS, "file_path", "line_no")
-    loaded = also_in(table.read(), parsed, ["sample_uri"])
-    return table.append_if_any(not_in(uploaded, loaded, ["sample_uri"]), widen=True)
+    loaded = rows_with_keys(table.read(), parsed, ["sample_uri"])
+    new = with_day_partition(not_in(uploaded, loaded, ["sample_uri"]))
+    return table.append_if_any(new, widen=True).drop(DAY_PARTITION)
 
 
 def result_file_import(
@@ -59,6 +75,50 @@ def result_file_import(
     return import_result_lines(Workspace(spark, data_dir, settings))
 
 
+def take_in_result_folder(
+    space: Workspace, folder: str, name_files: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Store the lines of the files below ``folder`` in ``received_lines``, and load their samples.
+
+    Returns every line of those files with its ``outcome``: ``blank``, ``invalid``, ``known`` (its
+    sample was delivered in ``raw_samples``), ``loaded``, or a ``repeat`` of a loaded line. A
+    further pass, also after a stop, adds only what is new. Once this returns, all files that the
+    result names are stored, and their owner may delete them; the library never does.
+
+    ``name_files`` turns a path below the folder into the ``file_path`` that is recorded.
+    """
+    lines = read_result_files(space.spark, folder)
+    if name_files:
+        lines = lines.withColumn("file_path", name_files(F.col("file_path")))
+    received = space.table("received_lines", RECEIVED_LINES, partition_by=["upload_day"])
+    dated = stage(lines).withColumn("upload_day", utc_day("uploaded_at"))
+    days = dated.agg(F.collect_set("upload_day")).first()[0]
+    earlier = received.read().where(F.col("upload_day").isin(days))
+    received.append_if_any(not_in(dated, earlier, UPLOAD_ORDER))
+
+    parsed = stage(parse_lines(dated, all_bodies=True))
+    import_result_lines(space, parsed)
+
+    samples = rows_with_keys(space.read("raw_samples"), parsed, ["sample_uri"])
+    places = parsed.select("file_path", "line_no").limit(0)
+    sources = once_each(
+        samples.unionByName(places, allowMissingColumns=True),
+        F.struct("file_path", "line_no").alias("source"),
+    )
+    is_valid = F.col("status") == "valid"
+    outcome = (
+        F.when(~is_valid, F.col("status"))
+        .when(F.isnull("source.file_path"), "known")
+        .when(F.col("source") == F.struct("file_path", "line_no"), "loaded")
+        .otherwise("repeat")
+    )
+    return lookup_join(parsed, sources, ["sample_uri"], "left").select(
+        *lines.columns,
+        F.when(is_valid, F.col("sample_uri")).alias("sample_uri"),
+        outcome.alias("outcome"),
+    )
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load new result files, roll up fresh baselines, and return the alerts of the run day.
 
@@ -76,8 +136,8 @@ def daily_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     today = F.col("day") == settings.run_day
     history = recent.where(~today)
     baselines = stage(entries_for_day(history, settings.run_day, settings.history_days))
-    space.table("daily_baselines").replace_entry_dates(
-        with_series_columns(baselines), Days.only(settings.run_day)
+    space.table("daily_baselines", partition_by=["entry_date"]).replace_partitions(
+        with_series_columns(baselines), [settings.run_day]
     )
 
     limits = Limits.per_kind(settings)
@@ -110,7 +170,7 @@ def loaded_file_cleanup(
     space = Workspace(spark, data_dir, settings)
     lines = parse_lines(space.read("result_lines"))
     lines = stage(lines.select("file_path", "uploaded_at", "status", "sample_uri"))
-    loaded = also_in(space.read("raw_samples"), lines, ["sample_uri"])
+    loaded = rows_with_keys(space.read("raw_samples"), lines, ["sample_uri"])
     files = stage(
         flag_in(lines, loaded, ["sample_uri"], "loaded")
         .groupBy("file_path")
@@ -165,21 +225,37 @@ def sample_validation(
     """Give every raw sample a status: ``ok``, or the first reason not to trust it.
 
     The good ones go to ``clean_samples``, once each, and the others to ``quarantined_samples``.
-    Each table is filled straight from the scan, so no sample is shuffled or written twice.
+    Both are filled by one scan and one write, and are partitioned by day.
     """
     space = Workspace(spark, data_dir, settings)
-    raw = space.read("raw_samples")
-    checked = with_series(with_time(raw)).select(*raw.columns, _status(settings).alias("status"))
+    samples = with_copies_folded(space.read("raw_samples"))
+    status = _status(settings).alias("status")
+    checked = with_series(with_time(samples)).select(*samples.columns, status)
+    verdict = F.when(F.col("status") == "ok", "clean").otherwise("quarantined")
+    table = space.table("validated_samples", partition_by=["_verdict", DAY_PARTITION])
+    written = table.replace(with_day_partition(checked).withColumn("_verdict", verdict))
+    return written.select("sample_uri", "test", "metric", "copies", "status")
 
-    def write(table: str, wanted: str) -> DataFrame:
-        samples = checked.where(wanted).groupBy(checked.columns).agg(F.count("*").alias("copies"))
-        return space.table(table).replace(samples)
 
-    return (
-        write("clean_samples", "status = 'ok'")
-        .unionByName(write("quarantined_samples", "status != 'ok'"))
-        .select("sample_uri", "test", "metric", "copies", "status")
-    )
+def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rewrite ``raw_samples`` with each sample once, and with its name, time and unit mended.
+
+    Such faults otherwise raise false alerts, or keep a sample from being judged. Returns all
+    samples with the repairs that each got. The originals of changed ones go to
+    ``raw_samples_archive``.
+    """
+    space = Workspace(spark, data_dir, settings)
+    table = space.table("raw_samples")
+    samples = with_copies_folded(table.read()).drop("copies")
+    repaired = stage(with_day_partition(with_repairs(samples)))
+
+    # Archiving comes first and is tagged, so a stop in between neither loses nor repeats rows.
+    changed = repaired.where(" OR ".join(REPAIRS))
+    originals = changed.select("sample_uri", "run_uri", "labels", "was.*")
+    archive = space.table("raw_samples_archive", schemas.SAMPLES)
+    archive.append_once(originals, f"of-{table.version()}")
+    table.replace(repaired.drop("was", *REPAIRS))
+    return repaired.select(*SAMPLE_MEMBERS, *REPAIRS)
 
 
 def wide_table_build(
@@ -194,7 +270,8 @@ def wide_table_build(
     )
     measurement = ("run_uri", "test", "metric", finite("value"), "unit")
     wide = once_each(unpacked, *measurement, F.col("time").alias("date_time"), *SETUP_COLUMNS)
-    return space.table("built_wide_samples").replace(wide)
+    table = space.table("built_wide_samples", partition_by=[DAY_PARTITION])
+    return table.replace(with_day_partition(wide, "date_time")).drop(DAY_PARTITION)
 
 
 def _status(settings: Settings) -> Column:

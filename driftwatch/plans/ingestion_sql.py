@@ -81,3 +81,25 @@ SELECT DISTINCT sample_uri, run_uri, test, metric, {sql.finite("value")} AS valu
     {sql.label("sending_thread_count")} AS sending_thread_count
 FROM labelled WHERE time IS NOT NULL
 """
+
+_FOLDED = "translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SAMPLE_REPAIR = f"""
+WITH judged AS (
+    SELECT DISTINCT *, [{_FOLDED.format("test")}, {_FOLDED.format("metric")}] AS name,
+        name = ['ping', 'average latency'] AS latency, name = ['iperf', 'throughput'] AS throughput,
+        if(latency, 'ping', if(throughput, 'iperf', test)) AS new_test,
+        if(latency, 'Average Latency', if(throughput, 'Throughput', metric)) AS new_metric,
+        {sql.time_of("timestamp / 1000")} IS NOT NULL AS in_millis,
+        coalesce(latency AND unit = 'us', false) AS in_micros,
+        coalesce(throughput AND unit = 'Gbits/sec', false) AS in_gigabits
+    FROM raw_samples
+)
+SELECT sample_uri, run_uri, new_test AS test, new_metric AS metric,
+    if(in_micros, value / 1000, if(in_gigabits, value * 1000, value)) AS value,
+    if(in_micros, 'ms', if(in_gigabits, 'Mbits/sec', unit)) AS unit,
+    if(in_millis, timestamp / 1000, timestamp) AS timestamp, labels,
+    judged.test != new_test OR judged.metric != new_metric AS name_repaired,
+    in_millis AS time_repaired, in_micros OR in_gigabits AS unit_repaired
+FROM judged
+"""

@@ -7,7 +7,7 @@ from driftwatch.days import ALL_DAYS
 from driftwatch.functions.kinds import is_latency
 from driftwatch.operators.generic import watched_samples
 from driftwatch.operators.groups import aggregate_by
-from driftwatch.operators.joins import lookup_join
+from driftwatch.operators.joins import lookup_join, not_in
 from driftwatch.operators.quantiles import exact_median, exact_quantiles
 from driftwatch.operators.samples import once_each, with_series_columns
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, WIDE_SERIES_COLUMNS
@@ -139,18 +139,24 @@ def provider_agreement(
     """Show whether each provider measures the latency that ``raw_samples`` does.
 
     Providers' samples are judged by the common baselines, so a provider that reads high raises
-    false alerts. A ratio compares the two sources' means of one series and day.
+    false alerts. A ratio compares the two sources' means of one series and day. Our side leaves
+    out the samples that came from a provider, and those that are not in milliseconds.
     """
     space = Workspace(spark, data_dir, settings)
+    provided = space.read("provider_samples")
 
-    def daily_means(table: str, *keys: str) -> DataFrame:
-        samples = space.samples(kinds=[LATENCY], source=space.read(table)).where("value > 0")
-        distinct = once_each(samples, "series", "day", *keys, "value")
-        return distinct.groupBy("series", "day", *keys).agg(F.avg("value").alias(table))
+    def measured(source: DataFrame, *keys: str) -> DataFrame:
+        samples = space.samples(kinds=[LATENCY], source=source).where("value > 0")
+        return once_each(samples, "series", "day", *keys, "value")
 
+    ours = measured(space.read("raw_samples").where(F.col("unit") == LATENCY.unit))
+    ours = not_in(ours, provided, ["sample_uri"]).groupBy("series", "day")
+    theirs = measured(provided, "provider").groupBy("series", "day", "provider")
     ratios = lookup_join(
-        daily_means("provider_samples", "provider"), daily_means("raw_samples"), ["series", "day"]
-    ).withColumn("value", F.expr("provider_samples / raw_samples"))
+        theirs.agg(F.avg("value").alias("theirs")),
+        ours.agg(F.avg("value").alias("ours")),
+        ["series", "day"],
+    ).withColumn("value", F.expr("theirs / ours"))
     spread = {"low_ratio": 0.05, "median_ratio": 0.5, "high_ratio": 0.95}
     return exact_quantiles(ratios, ["provider"], spread).withColumnRenamed("samples", "series_days")
 

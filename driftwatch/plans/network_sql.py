@@ -61,8 +61,9 @@ FROM ratios GROUP BY ALL
 PROVIDER_AGREEMENT = f"""
 WITH ours AS (
     WITH {sql.SAMPLES}
-    SELECT series, day, avg(value) AS our_mean FROM distinct_samples
-    WHERE test = 'ping' AND value > 0 GROUP BY ALL
+    SELECT series, day, avg(value) AS our_mean
+    FROM distinct_samples ANTI JOIN provider_samples USING (sample_uri)
+    WHERE test = 'ping' AND value > 0 AND unit = 'ms' GROUP BY ALL
 ),
 theirs AS (
     WITH {sql.samples_of("provider_samples")}

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
-from datetime import date, timedelta
+from dataclasses import dataclass, field, fields
+from datetime import UTC, date, datetime, timedelta
 
 from driftwatch.days import Days
 
@@ -14,10 +14,10 @@ class Settings:
     """What a job needs to know besides its tables.
 
     Attributes:
-        run_day: The day a run is for. No result depends on the clock, so every run can be
-            repeated. The default suits the example tables; the command line passes today.
+        run_day: The day a run is for; by default today in UTC. Nothing else depends on the clock,
+            so every run can be repeated.
         enabled: Switches the alert runs on or off.
-        triggers: How often the scheduled run fires in one call. The second firing picks up
+        triggers: How often the scheduled run fires in one call. A second firing picks up
             samples that were loaded during the first.
         latency_sigmas, throughput_sigmas: Width of the control band, in standard deviations.
         latency_margin, throughput_margin: Width of the percentage band, as a share of the mean.
@@ -33,14 +33,18 @@ class Settings:
         generic_sigmas, generic_margin: The bands of the generic check.
         state_dir: Shared folder for everything that jobs write. Jobs with the same folder see
             each other's results. If unset, a job works in a new scratch folder, as a dry run.
+        catalog_database: Where `catalog_migration` publishes the tables. A dry run adds a random
+            suffix, so that it cannot touch real ones.
+        state_buckets: Into how many parts a stream divides a new table that has no days. A batch
+            rewrites the parts that it touches.
         files_per_batch: Most input files in one micro-batch of a stream.
         poll_seconds: If set, streams look for files at this interval until the run day is over.
             Otherwise they take in what has arrived and stop.
     """
 
-    run_day: date = date(2024, 1, 30)
+    run_day: date = field(default_factory=lambda: datetime.now(UTC).date())
     enabled: bool = True
-    triggers: int = 2
+    triggers: int = 1
     latency_sigmas: float = 4.0
     throughput_sigmas: float = 5.0
     latency_margin: float = 0.05
@@ -55,16 +59,19 @@ class Settings:
     generic_sigmas: float = 1.0
     generic_margin: float = 0.05
     state_dir: str | None = None
+    catalog_database: str = "driftwatch"
+    state_buckets: int = 16
     files_per_batch: int = 1000
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("history_days", "window_days", "files_per_batch", "poll_seconds"):
+        counts = ("history_days", "window_days", "state_buckets", "files_per_batch", "poll_seconds")
+        for name in counts:
             if (count := getattr(self, name)) is not None and count < 1:
                 raise ValueError(f"{name} must be at least 1")
-        for field in fields(self):
-            if field.type in ("int", "float") and not getattr(self, field.name) >= 0:
-                raise ValueError(f"{field.name} must not be negative")
+        for setting in fields(self):
+            if setting.type in ("int", "float") and not getattr(self, setting.name) >= 0:
+                raise ValueError(f"{setting.name} must not be negative")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, object]) -> Settings:
@@ -72,7 +79,7 @@ class Settings:
 
         An unknown name is an error, so that a misspelt threshold cannot go unnoticed.
         """
-        types = {field.name: field.type.removesuffix(" | None") for field in fields(cls)}
+        types = {setting.name: setting.type.removesuffix(" | None") for setting in fields(cls)}
         parsed = {}
         for name, value in values.items():
             if name not in types:
@@ -112,4 +119,5 @@ _PARSERS = {
     "str": str,
 }
 
-DEFAULTS = Settings()
+# A job that is given no settings at all is a dry run on the last day of the example tables.
+DEFAULTS = Settings(run_day=date(2024, 1, 30), triggers=2)

@@ -12,11 +12,12 @@ REQUIRED_TEXTS = ("sample_uri", "run_uri", "test", "metric")
 UPLOAD_ORDER = ("uploaded_at", "file_path", "line_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, all_bodies: bool = False) -> DataFrame:
     """Check each line against the sample schema.
 
     Returns the line's place in upload order, the sample's members and a ``status`` of ``valid``,
-    ``blank`` or ``invalid``. Only invalid lines have a ``reason`` and keep their ``body``.
+    ``blank`` or ``invalid``. Only invalid lines have a ``reason`` and, unless ``all_bodies`` are
+    wanted, keep their ``body``.
     """
     lacking = F.when(F.isnull("object.timestamp"), "timestamp is absent")
     for name in REQUIRED_TEXTS:
@@ -31,7 +32,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "object.*",
             F.when(blank, "blank").when(invalid, "invalid").otherwise("valid").alias("status"),
             "reason",
-            F.when(invalid, F.col("body")).alias("body"),
+            F.when(invalid | F.lit(all_bodies), F.col("body")).alias("body"),
         )
     )
 

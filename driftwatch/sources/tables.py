@@ -7,29 +7,30 @@ file is ever overwritten or deleted. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
-from itertools import starmap
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftwatch.days import Days
-from driftwatch.sources.files import matching_paths
+from driftwatch.sources.files import matching_paths, read_text, write_bytes
 
 logger = logging.getLogger(__name__)
 
 APPEND = "append"
 REPLACE = "replace"
+REPLACE_PARTITIONS = "partitions"
 ROWS_PER_FILE = 250_000
 
+_LAYOUT_FILE = "_layout.json"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the planner knows to be empty, so that joins with it cost nothing."""
@@ -41,12 +42,9 @@ class WriteError(RuntimeError):
     """A change could not be written. The table is as it was before."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Change:
-    """One finished write, in a folder named ``<number>.<action>.<tag>.<attempt>``.
-
-    The action is `APPEND`, `REPLACE`, or the first and last entry date that the write replaces.
-    """
+    """One finished write, in a folder named ``<number>.<action>.<tag>.<attempt>``."""
 
     path: str
     number: int
@@ -60,19 +58,22 @@ class Change:
         number, *rest = path.rpartition("/")[2].split(".")
         return cls(path, int(number), *rest)
 
-    @property
-    def replaced_dates(self) -> frozenset[date]:
-        """The entry dates that this write replaces, if it is of that sort."""
-        if self.action in (APPEND, REPLACE):
-            return frozenset()
-        return frozenset(Days(*map(date.fromisoformat, self.action.split("_"))))
+
+@dataclass(frozen=True)
+class Layout:
+    """What a change holds, and the values of its first partition column that it replaces."""
+
+    schema: dict
+    partition_by: list[str]
+    replaces: list[str]
 
 
 class StoredTable:
     """A table at ``path`` that starts empty, or as a copy of the files at ``origin``.
 
     The copy is never made: the origin is read in place, and changes are kept beside it.
-    Without a ``schema`` the table takes that of its first rows.
+    Without a ``schema`` the table takes that of its first rows. What is written through this
+    object lies in a subfolder for each value of ``partition_by``; a reader need not know that.
     """
 
     def __init__(
@@ -83,19 +84,28 @@ class StoredTable:
         origin: str | None = None,
         file_format: str = "parquet",
         write_options: Mapping[str, object] | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
         self._declared_schema = schema and StructType.fromDDL(schema)
         self._origin = origin
         self._format = file_format
         self._write_options = dict(write_options or {})
-        self._schemas: dict[str, StructType] = {}
+        self._changes: list[Change] = []
+        self._layouts: dict[str, Layout] = {}
 
     def changes(self) -> list[Change]:
-        """All finished writes, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        return [Change.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        """All finished writes, oldest first. Those that were listed before are not listed again."""
+        while True:
+            last = self._changes[-1].number if self._changes else 0
+            names = f"{{{last:09d},{last + 1:09d}}}.*" if last else "*"
+            markers = matching_paths(self.spark, f"{self.path}/{names}/_SUCCESS")
+            found = {Change.at(marker.removesuffix("/_SUCCESS")) for marker in markers}
+            self._changes = sorted(found.union(self._changes))
+            if not last or self._changes[-1].number == last:
+                return self._changes
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
@@ -111,37 +121,46 @@ class StoredTable:
         """The write that carries ``tag``, by which a repeated step knows that it is done."""
         return next((change for change in self.changes() if change.tag == tag), None)
 
+    def layout(self, change: Change) -> Layout:
+        """How a change was written."""
+        if change.attempt not in self._layouts:
+            text = read_text(self.spark, f"{change.path}/{_LAYOUT_FILE}")
+            self._layouts[change.attempt] = Layout(**json.loads(text))
+        return self._layouts[change.attempt]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
         changes = self.live_changes()
+        if not changes:
+            return self.read_origin()
         schema = self._schema_after(changes)
 
-        # Going back in time, each replacement of dates hides those dates in older folders. Folders
-        # with the same hidden dates are read in one scan.
-        hidden, folders = frozenset(), defaultdict(list)
+        # Going back in time, each replacement of partitions hides them in all older folders.
+        column, hidden, folders = None, set(), {}
         for change in reversed(changes):
-            own = change.replaced_dates
-            folders[hidden & own if own else hidden].append(change.path)
-            hidden |= own
-        scans = list(folders.items())
-        # The origin may be partitioned into folders, so it is a scan of its own.
-        if self._origin and not (changes and changes[0].action == REPLACE):
-            scans.append((hidden, [self._origin]))
-
-        def visible(dates: frozenset[date], paths: list[str]) -> DataFrame:
-            rows = self._load(paths, schema)
-            return rows.where(~F.col("entry_date").isin(sorted(dates))) if dates else rows
-
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(union, starmap(visible, scans)) if scans else self._load([], schema)
+            layout = self.layout(change)
+            folders[change] = self._folders_without(change, hidden)
+            if layout.replaces:
+                column = layout.partition_by[0]
+                hidden.update(layout.replaces)
+        rows = self._load(folders, schema)
+        if not self._origin or changes[0].action == REPLACE:
+            return rows
+        origin = self.spark.read.load(self._origin, self._format, schema)
+        if hidden:
+            origin = origin.where(~F.col(column).cast("string").isin(sorted(hidden)))
+        return rows.unionByName(origin, allowMissingColumns=True)
 
     def read_origin(self) -> DataFrame:
         """The table as it was before any change."""
-        return self._load([self._origin] if self._origin else [], self._declared_schema)
+        if not self._origin:
+            return self._load({}, self._declared_schema)
+        return self.spark.read.load(self._origin, self._format, self._declared_schema)
 
     def read_changes(self, *changes: Change) -> DataFrame:
         """The rows that these writes brought."""
-        return self._load([change.path for change in changes], self._schema_after(list(changes)))
+        folders = {change: [change.path] for change in changes}
+        return self._load(folders, self._schema_after(changes))
 
     def append(self, rows: DataFrame, tag: str = "", widen: bool = False) -> DataFrame:
         """Add rows by column name, and return them as stored.
@@ -149,13 +168,7 @@ class StoredTable:
         Columns that the rows lack become null. Columns that the table lacks are an error, unless
         ``widen`` allows the table to gain them.
         """
-        schema = self._schema_after(self.changes())
-        if schema is not None:
-            unknown = [name for name in rows.columns if name not in schema.names]
-            if unknown and not widen:
-                raise WriteError(f"{self.path} has no column {', '.join(unknown)}")
-            rows = rows.to(StructType([*schema, *(rows.schema[name] for name in unknown)]))
-        return self._write(rows, APPEND, tag)
+        return self._write(self._conformed(rows, widen), APPEND, tag)
 
     def append_if_any(self, rows: DataFrame, tag: str = "", widen: bool = False) -> DataFrame:
         """`append` rows in files of a good size, but leave the table alone if there are none."""
@@ -179,37 +192,65 @@ class StoredTable:
         """Make ``rows``, which may be read from this table, its whole content and schema."""
         return self._write(rows, REPLACE)
 
-    def replace_entry_dates(self, rows: DataFrame, dates: Days) -> DataFrame:
-        """Make ``rows``, all with an ``entry_date`` among ``dates``, the rows of those dates."""
-        schema = self._schema_after(self.changes())
-        if schema is not None:
-            rows = rows.to(schema)
-        return self._write(rows, f"{dates.first}_{dates.last}")
+    def replace_partitions(self, rows: DataFrame, values: Iterable, tag: str = "") -> DataFrame:
+        """Make ``rows`` the content of these dates or numbers of the first partition column."""
+        replaces = list(map(str, values))
+        return self._write(self._conformed(rows, widen=False), REPLACE_PARTITIONS, tag, replaces)
 
-    def _write(self, rows: DataFrame, action: str, tag: str = "") -> DataFrame:
-        number, attempt = self.version() + 1, uuid.uuid4().hex[:12]
-        path = f"{self.path}/{number:09d}.{action}.{tag}.{attempt}"
+    def _conformed(self, rows: DataFrame, widen: bool) -> DataFrame:
+        schema = self._schema_after(self.changes())
+        if schema is None:
+            return rows
+        unknown = [name for name in rows.columns if name not in schema.names]
+        if unknown and not widen:
+            raise WriteError(f"{self.path} has no column {', '.join(unknown)}")
+        return rows.to(StructType([*schema, *(rows.schema[name] for name in unknown)]))
+
+    def _write(
+        self, rows: DataFrame, action: str, tag: str = "", replaces: Sequence[str] = ()
+    ) -> DataFrame:
+        name = f"{self.version() + 1:09d}.{action}.{tag}.{uuid.uuid4().hex[:12]}"
+        change = Change.at(f"{self.path}/{name}")
+        layout = Layout(rows.schema.toNullable().jsonValue(), self.partition_by, list(replaces))
         writer = rows.write.format(self._format).options(**self._write_options)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        description = json.dumps(vars(layout)).encode()
         try:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+            write_bytes(self.spark, f"{change.path}/{_LAYOUT_FILE}", description)
+            writer.save(change.path, mode="append", partitionBy=self.partition_by)
         except Exception as error:
             logger.error("could not write to %s", self.path)
             raise WriteError(f"could not write to {self.path}") from error
-        logger.info("wrote %s", path)
-        self._schemas[attempt] = rows.schema.toNullable()
-        return self._load([path], rows.schema)
+        logger.info("wrote %s", change.path)
+        self._layouts[change.attempt] = layout
+        return self.read_changes(change)
 
-    def _schema_after(self, changes: list[Change]) -> StructType | None:
+    def _schema_after(self, changes: Sequence[Change]) -> StructType | None:
         if not changes:
             return self._declared_schema
-        last = changes[-1]
-        if last.attempt not in self._schemas:
-            self._schemas[last.attempt] = self.spark.read.load(last.path, self._format).schema
-        return self._schemas[last.attempt]
-
-    def _load(self, paths: list[str], schema: StructType | None) -> DataFrame:
+        return StructType.fromJson(self.layout(changes[-1]).schema)
+
+    def _folders_without(self, change: Change, hidden: set[str]) -> list[str]:
+        own = self.layout(change).replaces
+        if not hidden or own and hidden.isdisjoint(own):
+            return [change.path]
+        if own and hidden.issuperset(own):
+            return []
+        partitions = matching_paths(self.spark, f"{change.path}/*=*")
+        return [folder for folder in partitions if folder.rpartition("=")[2] not in hidden]
+
+    def _load(self, folders: Mapping[Change, list[str]], schema: StructType | None) -> DataFrame:
+        """One scan for all folders that are partitioned alike."""
         if schema is None:
             raise FileNotFoundError(f"no job has written {self.path} yet")
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.format(self._format).schema(schema).load(paths)
+        alike = defaultdict(list)
+        for change, paths in folders.items():
+            alike[tuple(self.layout(change).partition_by)] += paths
+        # The second option lets the partitions of one table lie below several folders.
+        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True}
+        scans = [
+            self.spark.read.load(paths, self._format, schema, **options).select(schema.names)
+            for paths in alike.values()
+            if paths
+        ]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)

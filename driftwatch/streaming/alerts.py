@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.days import Days
 from driftwatch.functions.kinds import is_latency
 from driftwatch.functions.numbers import finite, is_finite
-from driftwatch.functions.times import SECONDS_PER_HOUR, epoch_near, slot_start
+from driftwatch.functions.times import SECONDS_PER_HOUR, epoch_near, slot_start, utc_day
 from driftwatch.operators.alerts import (
     added_columns,
     check_samples,
@@ -18,8 +19,8 @@ from driftwatch.operators.incidents import LINK_COLUMNS, bursts, timed_alerts
 from driftwatch.operators.joins import also_in, lookup_join, not_in
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
-from driftwatch.streaming.runner import arriving, run_stream
-from driftwatch.streaming.state import KeyedTable, first_sightings
+from driftwatch.streaming.runner import arriving, run_stream, run_stream_to_run_day
+from driftwatch.streaming.state import KeyedTable, days_of, first_sightings, remember
 from driftwatch.workspace import Workspace
 
 BURST_GAP_SECONDS = 6 * SECONDS_PER_HOUR
@@ -42,7 +43,8 @@ def triggered_alert_stream(
     """Store and log each alert once as sample files arrive; return the alerts added so far.
 
     The marks are those of the alert table as it was handed over. From there on the checkpoint
-    tracks progress, so a sample is not lost for arriving after a newer one that alerted.
+    tracks progress, so a sample is not lost for arriving after a newer one that alerted. A sample
+    that is dated after the run day is judged when its day has come.
     """
     space = Workspace(spark, data_dir, settings)
     store = space.alert_store()
@@ -54,13 +56,16 @@ def triggered_alert_stream(
 
     def take_batch(samples: DataFrame, tag: str) -> None:
         stored = added_alerts().where(epoch_near("sample_timestamp", settings.alert_window))
+        samples = samples.where(F.col("day") >= settings.alert_window.first)
         alerts = check_samples(samples, space.current_baselines(), settings, *added_columns(stored))
         store.publish(not_in(alerts.distinct(), stored, ["sample_uri"]), tag)
 
     if settings.enabled:
-        samples = space.samples(settings.alert_window, source=arriving(space, "raw_samples"))
+        from_window_on = Days(first=settings.alert_window.first)
+        samples = space.samples(from_window_on, source=arriving(space, "raw_samples"))
         pending = with_alert_labels(samples.where(past_marks(marks, settings.bootstrap)))
-        run_stream(space, "triggered", pending, take_batch)
+        needed = ("sample_uri", "run_uri", "series", "day", "time", "timestamp", "value", "labels")
+        run_stream_to_run_day(space, "triggered", pending.select(*needed), take_batch)
     return added_alerts()
 
 
@@ -72,11 +77,12 @@ def stream_alert_bursts(
     New alerts reopen the bursts that they could extend or join up; earlier bursts stay closed.
     """
     space = Workspace(spark, data_dir, settings)
-    members = space.table("burst_members")
-    table = KeyedTable(space, "alert_bursts", BURSTS, (*LINK_COLUMNS, "started_at"))
+    members = space.table("burst_members", partition_by=["day"])
+    keys = (*LINK_COLUMNS, "started_at")
+    table = KeyedTable(space, "alert_bursts", BURSTS, keys, bucket_by=LINK_COLUMNS)
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        alerts, reopened = members.append_once(batch.distinct(), tag), None
+        alerts, reopened = remember(members, batch.distinct(), tag), None
         if not table.is_new():
             earliest = alerts.groupBy(*LINK_COLUMNS).agg(F.min("time").alias("since"))
             in_reach = F.expr(f"ended_at >= since - INTERVAL {BURST_GAP_SECONDS} SECONDS")
@@ -87,12 +93,13 @@ def stream_alert_bursts(
                 .groupBy(*LINK_COLUMNS)
                 .agg(F.min("since").alias("since"))
             )
-            recent = members.read().where(F.col("time") >= starts.agg(F.min("since")).scalar())
+            first_day = starts.agg(utc_day(F.min("since"))).first()[0]
+            recent = members.read().where(F.col("day") >= F.lit(first_day))
             alerts = stage(lookup_join(recent, starts, LINK_COLUMNS).where("time >= since"))
-        table.write(bursts(alerts, BURST_GAP_SECONDS), tag, instead_of=reopened)
+        table.upsert(bursts(alerts, BURST_GAP_SECONDS), tag, instead_of=reopened)
 
     timed = timed_alerts(arriving(space, "prior_alerts"))
-    stream = timed.select(*LINK_COLUMNS, "time", "sample_uri", finite("sample_value"))
+    stream = timed.select(*LINK_COLUMNS, "day", "time", "sample_uri", finite("sample_value"))
     run_stream(space, "bursts", stream, take_batch)
     return table.read()
 
@@ -106,8 +113,10 @@ def stream_joint_degradation(
     multiply a busy path's samples.
     """
     space = Workspace(spark, data_dir, settings)
-    degraded_samples = space.table("degraded_samples")
-    table = KeyedTable(space, "joint_degradations", JOINT_DEGRADATIONS, PATH_HOUR)
+    degraded_samples = space.table("degraded_samples", partition_by=["day"])
+    table = KeyedTable(
+        space, "joint_degradations", JOINT_DEGRADATIONS, PATH_HOUR, day=utc_day("hour_start")
+    )
 
     def take_batch(samples: DataFrame, tag: str) -> None:
         degraded = with_degraded(samples, space.entries(), settings).where("degraded")
@@ -120,7 +129,7 @@ def stream_joint_degradation(
             "value",
         )
         new = first_sightings(degraded_samples, degraded, tag)
-        recent = degraded_samples.read().where(F.col("day") >= new.agg(F.min("day")).scalar())
+        recent = degraded_samples.read().where(days_of(new))
         matches = (
             also_in(recent, new, PATH_HOUR)
             .groupBy(*PATH_HOUR)
@@ -132,7 +141,7 @@ def stream_joint_degradation(
             )
             .where("latency_samples > 0 AND throughput_samples > 0")
         )
-        table.write(matches, tag)
+        table.upsert(matches, tag)
 
     samples = space.samples(source=arriving(space, "raw_samples"))
     stream = samples.select("sample_uri", "series", "day", "time", "value")

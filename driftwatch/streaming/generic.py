@@ -1,8 +1,11 @@
 """The generic check over a stream of wide samples."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.days import ALL_DAYS
 from driftwatch.functions import moments
 from driftwatch.functions.numbers import is_finite
 from driftwatch.functions.times import utc_day
@@ -11,14 +14,18 @@ from driftwatch.operators.samples import with_series_columns
 from driftwatch.series import WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
-from driftwatch.streaming.runner import arriving, run_stream
-from driftwatch.streaming.state import KeyedTable, UpsertTable, first_sightings
+from driftwatch.streaming.runner import arriving, run_stream_to_run_day
+from driftwatch.streaming.state import KeyedTable, first_sightings
 from driftwatch.workspace import Workspace
 
 OPEN_ALERTS = (
     f"{schemas.WIDE_SERIES}, sample_uri string, date_time timestamp, value double, side string,"
     " history_samples bigint, hist_avg double, std_dev double"
 )
+SERIES_PARTS = (
+    f"series struct<{schemas.WIDE_SERIES}>, day date, moments {moments.MOMENTS_TYPE},"
+    " newest struct<date_time timestamp, sample_uri string, value double>"
+)
 
 
 def stream_generic_alerts(
@@ -27,32 +34,33 @@ def stream_generic_alerts(
     """Keep ``open_generic_alerts``: the series whose newest sample breaks its history's limits.
 
     A series is remembered as parts: one summary per day of history, and one for its newest
-    sample. A batch judges only the series that it touches, opening or closing their alerts.
+    sample. A batch judges only the series that it touches, opening or closing their alerts. A
+    sample that is dated after the run day counts when its day has come.
     """
     space = Workspace(spark, data_dir, settings)
-    days_back = settings.history_days + 1
-    seen = space.table("seen_wide_samples")
-    parts = UpsertTable(space.table("wide_series_parts"), lambda rows: _combine(rows, days_back))
+    combine = partial(_combine, days_back=settings.history_days + 1)
+    seen = space.table("seen_wide_samples", partition_by=["day"])
+    parts = KeyedTable(space, "wide_series_parts", SERIES_PARTS, ["series"])
     table = KeyedTable(space, "open_generic_alerts", OPEN_ALERTS, WIDE_SERIES_COLUMNS)
     series = F.struct(*WIDE_SERIES_COLUMNS).alias("series")
 
     def take_batch(batch: DataFrame, tag: str) -> None:
         new = first_sightings(seen, batch, tag)
-        parts.upsert(_combine(generic.split_off_newest(new, ["series"], "day"), days_back), tag)
+        parts.upsert(combine(generic.split_off_newest(new, ["series"], "day")), tag, combine)
         touched, were_open = None, None
         if not table.is_new():
             touched, were_open = new.select("series"), table.read(new.select("series.*"))
         judged = generic.newest_against_history(parts.read(touched))
         alerts = generic.breaking_limits(judged, settings)
-        table.write(with_series_columns(alerts), tag, instead_of=were_open)
+        table.upsert(with_series_columns(alerts), tag, instead_of=were_open)
 
     wide = arriving(space, settings.generic_table, schemas.WIDE_SAMPLES)
     stream = (
-        generic.watched_rows(wide, settings.up_to_run_day)
+        generic.watched_rows(wide, ALL_DAYS)
         .where(is_finite("value"))
         .select("sample_uri", series, utc_day("date_time").alias("day"), "date_time", "value")
     )
-    run_stream(space, "generic", stream, take_batch)
+    run_stream_to_run_day(space, "generic", stream, take_batch)
     return table.read()
 
 

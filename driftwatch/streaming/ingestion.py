@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import utc_day
 from driftwatch.series import SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
@@ -17,7 +18,7 @@ from driftwatch.sources.result_lines import (
 )
 from driftwatch.sources.scratch import stage
 from driftwatch.streaming.runner import arriving, run_stream
-from driftwatch.streaming.state import UpsertTable
+from driftwatch.streaming.state import KeyedTable
 from driftwatch.workspace import Workspace
 
 STREAMED_SAMPLES = (
@@ -37,15 +38,23 @@ def stream_result_import(
     Upload order decides, not the order of reading. Invalid lines go to ``streamed_invalid_lines``.
     """
     space = Workspace(spark, data_dir, settings)
-    samples = UpsertTable(
-        space.table("streamed_samples", STREAMED_SAMPLES),
-        lambda rows: first_uploads(rows, F.sum("copies").alias("copies")),
+    samples = KeyedTable(
+        space,
+        "streamed_samples",
+        STREAMED_SAMPLES,
+        ["sample_uri"],
+        day=utc_day("uploaded_at"),
+        day_may_change=True,
+        private=["file_path", "line_no"],
     )
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return first_uploads(rows, F.sum("copies").alias("copies"))
+
     def take_batch(parsed: DataFrame, tag: str) -> None:
         parsed = stage(parsed)
         space.table("streamed_invalid_lines").append_once(invalid_lines(parsed), tag)
-        samples.upsert(first_uploads(valid_lines(parsed), F.count("*").alias("copies")), tag)
+        samples.upsert(combine(valid_lines(parsed).withColumn("copies", F.lit(1))), tag, combine)
 
     run_stream(space, "import", parse_lines(arriving(space, "result_lines")), take_batch)
     return samples.read().select(*SAMPLE_MEMBERS, "uploaded_at", "copies")
@@ -60,7 +69,8 @@ def stream_daily_series_stats(
     read. Late lines are counted and set aside in ``late_lines``.
     """
     space = Workspace(spark, data_dir, settings)
-    stats = UpsertTable(space.table("daily_series_stats", DAILY_SERIES_STATS), _combine_days)
+    keys = (*SERIES_COLUMNS, "day")
+    stats = KeyedTable(space, "daily_series_stats", DAILY_SERIES_STATS, keys, day="day")
 
     def take_batch(lines: DataFrame, tag: str) -> None:
         if_late = F.when(F.col("late"), F.struct(*UPLOAD_ORDER, *SAMPLE_MEMBERS))
@@ -73,7 +83,7 @@ def stream_daily_series_stats(
             "int(late) AS late_lines",
             *(f"if(late, NULL, value) AS {name}_value" for name in ("avg", "min", "max")),
         )
-        stats.upsert(_combine_days(of_one_line), tag)
+        stats.upsert(_combine_days(of_one_line), tag, _combine_days)
 
     lines = space.samples(source=valid_lines(parse_lines(arriving(space, "result_lines"))))
     run_stream(space, "daily", lines.withColumn("late", is_late(settings.window_days)), take_batch)

@@ -4,24 +4,28 @@ from collections.abc import Callable
 from time import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftwatch.functions.times import SECONDS_PER_DAY, day_start
 from driftwatch.sources import schemas
 from driftwatch.sources.files import is_folder, matching_paths
-from driftwatch.sources.scratch import staging_scope
+from driftwatch.sources.scratch import stage, staging_scope
 from driftwatch.sources.tables import APPEND
 from driftwatch.workspace import Workspace
 
+BatchStep = Callable[[DataFrame, str], None]
+
 
 def arriving(space: Workspace, table: str, schema: str | None = None) -> DataFrame:
     """A stream of the files that are delivered to an input table, or that jobs append to it."""
 
-    def files(path: str) -> DataFrame:
+    def files(path: str, **options: object) -> DataFrame:
         return (
             space.spark.readStream.schema(schema or schemas.INPUT_TABLES[table])
             .option("maxFilesPerTrigger", space.settings.files_per_batch)
             # By default a file is skipped if it was modified a week before the newest one seen.
             .option("maxFileAge", "36500d")
+            .options(**options)
             .parquet(path)
         )
 
@@ -32,24 +36,17 @@ def arriving(space: Workspace, table: str, schema: str | None = None) -> DataFra
     delivered = files(path if is_folder(space.spark, path) else space.input_path("{" + table + "}"))
     if space.settings.state_dir is None:
         return delivered
-    appended = files(f"{space.state_path(table)}/*.{APPEND}.*")
+    appended = files(f"{space.state_path(table)}/*.{APPEND}.*", recursiveFileLookup=True)
     return delivered.unionByName(appended, allowMissingColumns=True)
 
 
-def run_stream(
-    space: Workspace,
-    name: str,
-    stream: DataFrame,
-    take_batch: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
-) -> None:
+def run_stream(space: Workspace, name: str, stream: DataFrame, take_batch: BatchStep) -> None:
     """Call ``take_batch(rows, tag)`` for every micro-batch that the stream ``name`` has not done.
 
     After a stop, the unfinished batch comes again with the same rows and the same tag. Writes
     that carry the tag are skipped the second time, so each takes effect exactly once.
 
-    A stream that polls stops with its run day. Going on, it would take in the next day's files
-    and discard their samples as lying in the future.
+    A stream that polls stops with its run day, since its windows and baselines are that day's.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -61,8 +58,7 @@ def run_stream(
     polling = seconds_left > 0
     trigger = {"processingTime": f"{interval} seconds"} if polling else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", space.state_path(f"checkpoints/{name}"))
+        stream.writeStream.option("checkpointLocation", space.state_path(f"checkpoints/{name}"))
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
@@ -71,3 +67,31 @@ def run_stream(
         query.awaitTermination(seconds_left if polling else None)
     finally:
         query.stop()
+
+
+def run_stream_to_run_day(
+    space: Workspace, name: str, stream: DataFrame, take_batch: BatchStep
+) -> None:
+    """`run_stream` for a job that must not yet see rows whose ``day`` lies after the run day.
+
+    The checkpoint counts their file as read, so they wait in the table ``<name>_parked``, and the
+    first run on or after their day begins with them. After a stop a row may come a second time
+    under another tag, so ``take_batch`` must ignore the repeats of a sample.
+    """
+    parked = space.table(f"{name}_parked", partition_by=["day"])
+    is_due = F.col("day") <= space.settings.run_day
+
+    if parked.version():
+        for day in sorted(parked.read().where(is_due).agg(F.collect_set("day")).first()[0]):
+            rows = parked.read().where(F.col("day") == day)
+            with staging_scope(space.spark):
+                take_batch(rows, f"{name}-{day}-parked{parked.version()}")
+            parked.replace_partitions(rows.limit(0), [day])
+
+    def take_or_park(rows: DataFrame, tag: str) -> None:
+        rows = stage(rows)
+        if not (ahead := rows.where(~is_due)).isEmpty():
+            parked.append(ahead.hint("rebalance", "day"))
+        take_batch(rows.where(is_due), tag)
+
+    run_stream(space, name, stream, take_or_park)

@@ -7,11 +7,12 @@ from driftwatch.functions import moments
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import utc_day
 from driftwatch.operators.baselines import HAS_BASELINE, trailing_moments
+from driftwatch.operators.groups import aggregate_by
 from driftwatch.series import SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
-from driftwatch.streaming.runner import arriving, run_stream
-from driftwatch.streaming.state import KeyedTable, UpsertTable, first_sightings
+from driftwatch.streaming.runner import arriving, run_stream, run_stream_to_run_day
+from driftwatch.streaming.state import KeyedTable, first_sightings
 from driftwatch.workspace import Workspace
 
 SLIDING_BASELINES = (
@@ -31,15 +32,18 @@ def stream_sliding_baselines(
     Entries keep their mergeable summary, so a batch adds its own share and rereads no history.
     """
     space = Workspace(spark, data_dir, settings)
-    seen = space.table("seen_samples")
-    entries = UpsertTable(
-        space.table("sliding_baselines", SLIDING_BASELINES),
-        lambda rows: _spelt_out(rows.groupBy(*SERIES_COLUMNS, "entry_date").agg(moments.merge())),
+    seen = space.table("seen_samples", partition_by=["day"])
+    keys = (*SERIES_COLUMNS, "entry_date")
+    entries = KeyedTable(
+        space, "sliding_baselines", SLIDING_BASELINES, keys, day="entry_date", private=["moments"]
     )
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return _spelt_out(rows.groupBy(*keys).agg(moments.merge()))
+
     def take_batch(batch: DataFrame, tag: str) -> None:
         shares = trailing_moments(first_sightings(seen, batch, tag), [settings.history_days])
-        entries.upsert(_spelt_out(shares.select("series.*", "entry_date", "moments")), tag)
+        entries.upsert(_spelt_out(shares.select("series.*", "entry_date", "moments")), tag, combine)
 
     samples = space.samples(source=arriving(space, "raw_samples"))
     run_stream(space, "sliding", samples.select("sample_uri", "series", "day", "value"), take_batch)
@@ -51,7 +55,7 @@ def stream_series_status(
 ) -> DataFrame:
     """Keep ``series_status``: each series' latest sample, as silent, unjudged, degraded or ok.
 
-    The latest sample is a streaming aggregate, whose state is one row per series.
+    A sample that is dated after the run day counts when its day has come.
     """
     space = Workspace(spark, data_dir, settings)
     board = KeyedTable(space, "series_status", SERIES_STATUS, SERIES_COLUMNS)
@@ -60,19 +64,20 @@ def stream_series_status(
     if not board.is_new():
         known = board.read().withColumnRenamed("status", "shown")
         changed = _with_status(known, space).where("status != shown").drop("shown")
-        board.write(changed, f"day-{settings.run_day}")
-
-    def take_batch(updated: DataFrame, tag: str) -> None:
-        if board.has(tag):
-            # The aggregate's state only moves on if the batch is read, even a repeated one.
-            updated.write.format("noop").mode("append").save()
-        else:
-            board.write(_with_status(updated.select("series.*", "latest.*"), space), tag)
-
-    samples = space.samples(settings.up_to_run_day, source=arriving(space, "raw_samples"))
-    latest = F.max(F.struct(F.col("time").alias("sample_time"), "sample_uri", "value"))
-    stream = samples.groupBy("series").agg(latest.alias("latest"))
-    run_stream(space, "status", stream, take_batch, output_mode="update")
+        board.upsert(changed, f"day-{settings.run_day}")
+
+    def of_latest(samples: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("sample_time", "sample_uri", "value")).alias("latest")
+        per_series = aggregate_by(samples, SERIES_COLUMNS, latest)
+        return _with_status(per_series.select(*SERIES_COLUMNS, "latest.*"), space)
+
+    def take_batch(samples: DataFrame, tag: str) -> None:
+        board.upsert(of_latest(samples), tag, of_latest)
+
+    stream = space.samples(source=arriving(space, "raw_samples")).selectExpr(
+        "series.*", "day", "time AS sample_time", "sample_uri", "value"
+    )
+    run_stream_to_run_day(space, "status", stream, take_batch)
     return board.read()
 
 

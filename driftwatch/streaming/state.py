@@ -1,82 +1,132 @@
 """Stored tables as the memory of streams.
 
 These streams accept a sample however late it is, so no watermark could ever evict their state.
-What grows with time is therefore kept in tables, of which a batch reads only what it touches,
-and not in Spark's state store.
+What grows with time is therefore kept in partitioned tables, of which a batch reads and rewrites
+only the partitions that it touches, and not in Spark's state store.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.joins import also_in, not_in
+from driftwatch.operators.joins import also_in, not_in, rows_with_keys
 from driftwatch.sources.scratch import stage
-from driftwatch.sources.tables import StoredTable
+from driftwatch.sources.tables import StoredTable, no_rows
 from driftwatch.workspace import Workspace
 
 COMPACT_AFTER = 32
 
-
-class UpsertTable:
-    """A table with one row per key, in which ``combine`` makes one row of all that share a key.
-
-    An upsert writes only the batch's rows and leaves the combining to the reader. From time to
-    time the combined table is written back, which bounds the reader's work.
-    """
-
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self._combine = combine
-
-    def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Merge in ``rows``, which have one row per key, unless that was done under this tag."""
-        self.table.append_once(rows, tag)
-        if _compaction_is_due(self.table):
-            self.table.replace(self.read())
-
-    def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those that match a row of ``touched``, which has some key columns."""
-        rows = self.table.read()
-        if touched is not None:
-            # As a struct, keys that are null match each other.
-            key = F.struct(*touched.columns).alias("_key")
-            rows = also_in(rows.select("*", key), touched.select(key), ["_key"]).drop("_key")
-        return self._combine(rows) if len(self.table.live_changes()) > 1 else rows
+_DAY, _BUCKET = "_day", "_bucket_of_"
 
 
 class KeyedTable:
-    """A table with one row per key, in which the last insert, update or deletion wins."""
+    """A stored table whose rows are inserted, updated and deleted by their ``keys``.
 
-    def __init__(self, space: Workspace, name: str, schema: str, keys: Sequence[str]):
-        self._keys = keys
-        self._table = space.table(name, f"_version bigint, _present boolean, {schema}")
-        self._upserts = UpsertTable(self._table, self._latest)
+    It is partitioned by ``day``, a column or an expression, or else into buckets by a hash of
+    ``bucket_by`` or of all keys. The day must follow from the keys, unless ``day_may_change``.
+    Columns that are ``private`` are kept for the stream and hidden from `Workspace.read`.
+    """
+
+    def __init__(
+        self,
+        space: Workspace,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        day: Column | str | None = None,
+        day_may_change: bool = False,
+        bucket_by: Sequence[str] = (),
+        private: Sequence[str] = (),
+    ):
+        self._keys, self._day_may_change = list(keys), day_may_change
+        self._empty = no_rows(space.spark, schema)
+        self._stored_names = {column: f"_{column}" for column in private}
+        self._table = space.table(name)
+        if day is None:
+            buckets = space.settings.state_buckets
+            if changes := self._table.changes():
+                buckets = int(self._table.layout(changes[-1]).partition_by[0].removeprefix(_BUCKET))
+            self._partition = f"{_BUCKET}{buckets}"
+            self._partition_of_row = F.pmod(F.hash(*(bucket_by or keys)), F.lit(buckets))
+        elif isinstance(day, str):
+            self._partition, self._partition_of_row = day, F.col(day)
+        else:
+            self._partition, self._partition_of_row = _DAY, day
+        self._table.partition_by = [self._partition]
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return self._table.version() == 0
 
-    def has(self, tag: str) -> bool:
-        """Whether the write with this tag is done."""
-        return self._table.tagged(tag) is not None
-
-    def write(self, rows: DataFrame, tag: str, instead_of: DataFrame | None = None) -> None:
-        """In one step, delete the keys of ``instead_of`` and insert or update ``rows``."""
-        changes = rows.withColumn("_present", F.lit(True))
-        if instead_of is not None:
-            gone = instead_of.select(*self._keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._upserts.upsert(changes.withColumn("_version", F.lit(self._table.version() + 1)), tag)
-
     def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """As `UpsertTable.read`."""
-        return self._upserts.read(touched).where("_present").drop("_version", "_present")
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        others = [name for name in changes.columns if name not in self._keys]
-        latest = changes.groupBy(*self._keys).agg(F.max(F.struct(*others)).alias("latest"))
-        return latest.select("*", "latest.*").where("_present").select(changes.columns)
+        """All rows, or those that match a row of ``touched``: the keys that fix the partition."""
+        if self.is_new():
+            return self._empty
+        if touched is None:
+            return self._shown(self._table.read())
+        stored = self._read_partitions(self._partitions_of(touched))
+        keys = touched.columns
+        return also_in(_keyed(stored, keys), _keyed(touched, keys), ["_key"]).drop("_key")
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        tag: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        instead_of: DataFrame | None = None,
+    ) -> None:
+        """In one step, put ``rows`` in place of the stored rows with their keys; once per tag.
+
+        ``combine`` gets both the new and the stored rows of those keys, and says what becomes of
+        them. The stored rows ``instead_of`` are deleted.
+        """
+        if self._table.tagged(tag):
+            return
+        rows = rows.to(self._empty.schema)
+        if self.is_new():
+            self._table.append(self._as_stored(rows), tag)
+            return
+
+        rows = stage(rows)
+        touched = rows if instead_of is None else rows.union(instead_of.select(rows.columns))
+        if self._day_may_change:
+            touched = stage(touched.unionByName(rows_with_keys(self.read(), rows, self._keys)))
+        if not (partitions := self._partitions_of(touched)):
+            return
+        stored = _keyed(self._read_partitions(partitions), self._keys)
+        if combine:
+            earlier = stored.join(_keyed(rows, self._keys), "_key", "left_semi").drop("_key")
+            rows = combine(rows.unionByName(earlier)).select(rows.columns)
+        staying = stored.join(_keyed(touched, self._keys), "_key", "left_anti").drop("_key")
+        self._table.replace_partitions(self._as_stored(staying.unionByName(rows)), partitions, tag)
+        _compact_if_due(self._table)
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return rows.agg(F.collect_set(self._partition_of_row)).first()[0]
+
+    def _read_partitions(self, partitions: list) -> DataFrame:
+        return self._shown(self._table.read().where(F.col(self._partition).isin(partitions)))
+
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        names = self._empty.columns
+        return stored.select(*(F.col(self._stored_names.get(n, n)).alias(n) for n in names))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn(self._partition, self._partition_of_row)
+        return placed.withColumnsRenamed(self._stored_names).hint("rebalance", self._partition)
+
+
+def remember(table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
+    """Add a batch's rows, once per tag, to a table that is partitioned by ``day``; return them."""
+    added = table.append_once(rows.hint("rebalance", "day"), tag)
+    _compact_if_due(table)
+    return added
+
+
+def days_of(rows: DataFrame) -> Column:
+    """Whether ``day`` is that of any of the rows, as a filter that selects partitions."""
+    return F.col("day").isin(rows.agg(F.collect_set("day")).first()[0])
 
 
 def first_sightings(seen: StoredTable, samples: DataFrame, tag: str) -> DataFrame:
@@ -88,20 +138,22 @@ def first_sightings(seen: StoredTable, samples: DataFrame, tag: str) -> DataFram
         samples = samples.distinct()
         if seen.version():
             samples = stage(samples)
-            days = samples.agg(F.collect_set("day")).first()[0]
-            samples = not_in(samples, seen.read().where(F.col("day").isin(days)), ["sample_uri"])
-    new = seen.append_once(samples.sortWithinPartitions("day"), tag)
-    if _compaction_is_due(seen):
-        seen.replace(seen.read().orderBy("day", "sample_uri"))
-    return new
+            samples = not_in(samples, seen.read().where(days_of(samples)), ["sample_uri"])
+    return remember(seen, samples, tag)
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As a struct, keys that are null match each other."""
+    return rows.withColumn("_key", F.struct(*keys))
 
 
-def _compaction_is_due(table: StoredTable) -> bool:
-    """True every `COMPACT_AFTER` appends, once they have added half as many rows as there were.
+def _compact_if_due(table: StoredTable) -> None:
+    """Rewrite the table every `COMPACT_AFTER` changes, once they hold half as many rows as it had.
 
     So a large table is not rewritten for the sake of a few small batches.
     """
     base, *since = table.live_changes()
     if not since or len(since) % COMPACT_AFTER:
-        return False
-    return 2 * table.read_changes(*since).count() >= table.read_changes(base).count()
+        return
+    if 2 * table.read_changes(*since).count() >= table.read_changes(base).count():
+        table.replace(table.read().hint("rebalance", *table.partition_by))

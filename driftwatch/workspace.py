@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwatch.days import ALL_DAYS, Days
 from driftwatch.operators.baselines import current_entries, entries_of_kinds
-from driftwatch.operators.samples import usable_samples
+from driftwatch.operators.samples import DAY_PARTITION, usable_samples
 from driftwatch.series import KINDS, Kind
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
@@ -18,6 +18,16 @@ from driftwatch.sources.files import matching_paths
 from driftwatch.sources.scratch import scratch_path
 from driftwatch.sources.tables import StoredTable
 
+# How the rows that jobs add to input tables are partitioned.
+INPUT_PARTITIONS = {"raw_samples": [DAY_PARTITION]} | {
+    kind.baseline_table: ["entry_date"] for kind in KINDS
+}
+# Tables that are written together, each as a partition of one stored table.
+VIEWS = {
+    "clean_samples": ("validated_samples", "_verdict = 'clean'"),
+    "quarantined_samples": ("validated_samples", "_verdict = 'quarantined'"),
+}
+
 
 class Workspace:
     """The input tables ``<data_dir>/<name>.parquet``, with what jobs have added to them.
@@ -47,19 +57,38 @@ class Workspace:
         self._state_dir = self._state_dir or scratch_path(self.spark, "state")
         return f"{self._state_dir}/{name}"
 
-    def table(self, name: str, schema: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
         """A table to read or change: an input table, or one that starts empty with ``schema``."""
         if name not in self._tables:
             origin = self._origin(name) if name in schemas.INPUT_TABLES else None
             schema = schemas.INPUT_TABLES.get(name, schema)
             self._tables[name] = StoredTable(self.spark, self.state_path(name), schema, origin)
+        if partition_by := INPUT_PARTITIONS.get(name, partition_by):
+            self._tables[name].partition_by = list(partition_by)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        """The present rows of a table."""
+        """The present rows of a table, without the columns ``_name`` that only its writer needs."""
         if self._state_dir is None and name in schemas.INPUT_TABLES and self._origin(name):
             return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.input_path(name))
-        return self.table(name).read()
+        stored_as, condition = VIEWS.get(name, (name, "true"))
+        rows = self.table(stored_as).read().where(condition)
+        return rows.select([column for column in rows.columns if not column.startswith("_")])
+
+    def create_views(self, prefix: str = "") -> list[str]:
+        """Offer the present rows of every table to the session's SQL; return the views' names."""
+        delivered = matching_paths(self.spark, self.input_path("*"))
+        names = {path.rpartition("/")[2].removesuffix(".parquet") for path in delivered}
+        written = matching_paths(self.spark, self.state_path("*/*/_SUCCESS"))
+        names = names & schemas.INPUT_TABLES.keys() | {path.split("/")[-3] for path in written}
+        names |= {view for view, (stored_as, _) in VIEWS.items() if stored_as in names}
+        # Logs that jobs write are JSON text, for other tools to read.
+        tables = sorted(n for n in names if n in schemas.INPUT_TABLES or not n.endswith("_log"))
+        for name in tables:
+            self.read(name).createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in tables]
 
     def alert_store(self, name: str = "prior_alerts", schema: str | None = None) -> AlertStore:
         """An alert table with its JSON log."""

@@ -63,6 +63,20 @@ def sample(uri: str, value: float | None, time=NOON, kind: Kind = LATENCY, **cha
     } | changes
 
 
+def from_zone(source: str, target: str, **changes: str) -> str:
+    """The labels of a link between two zones of one region."""
+    zones = {"sending_zone": f"ash-east1-{source}", "receiving_zone": f"ash-east1-{target}"}
+    return packed(**zones, **changes)
+
+
+def daily(series: str, values: list, first_day: int = 1, kind: Kind = LATENCY) -> list[dict]:
+    """One sample on each day of January from ``first_day``, in a series named by its IP type."""
+    return [
+        sample(f"{series} {day}", value, f"2024-01-{day:02}", kind, labels=packed(ip_type=series))
+        for day, value in enumerate(map(float, values), first_day)
+    ]
+
+
 def entry(day: str = "2024-01-28", kind: Kind = LATENCY, **changes) -> dict:
     return {
         **PATH,

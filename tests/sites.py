@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftwatch import Settings, Workspace
+from driftwatch.settings import DEFAULTS
 from driftwatch.sources.schemas import INPUT_TABLES
 
 
@@ -66,4 +68,4 @@ class Site:
         return set(self.state_dir.rglob("*"))
 
     def _settings(self, values: dict) -> Settings:
-        return Settings(state_dir=str(self.state_dir), **values)
+        return replace(DEFAULTS, state_dir=str(self.state_dir), **values)

@@ -69,3 +69,45 @@ def test_reconciling_covers_the_alerts_of_later_runs_and_quarantines_bad_entries
     statuses = dict(rows_of(site.run(alert_tables.alert_log_reconcile), "sample_uri", "status"))
     assert statuses == {"new": "matched", "unlogged": "table_only"}
     assert rows_of(site.read("quarantined_log_entries"), "payload") == [cut_off["payload"]]
+
+
+def test_deduplication_ranks_numbers_that_are_not_finite_as_nulls(site):
+    site.deliver(
+        prior_alerts=[
+            alert("a", hist_avg=-math.inf),
+            alert("a", hist_avg=3.0),
+            alert("b", hist_avg=math.inf, threshhold=2.0),
+            alert("b", hist_avg=None, threshhold=1.0),
+            alert("c", hist_avg=math.inf),
+            alert("c", hist_avg=None),
+        ]
+    )
+    kept = rows_of(site.run(alert_tables.alert_table_dedup), "sample_uri", "hist_avg")
+    assert kept == [("a", 3), ("b", None), ("c", math.inf)]
+
+
+def test_healing_restores_what_was_only_logged_and_logs_what_was_only_stored(site):
+    def logged(uri: str, **changes) -> str:
+        return json.dumps({"message": "Benchmark Alert", "labels": alert(uri, **changes)})
+
+    # Made up for the test: members of the wrong type, and an entry that is cut off.
+    site.deliver(
+        prior_alerts=[alert("stored"), alert("stored"), alert("both")],
+        alert_log=[
+            (1, moment("2024-01-28"), logged("lost", sample_value=1.0)),
+            (2, moment("2024-01-27"), logged("lost", hist_avg="100", s_reg=7, sample_value=2)),
+            (3, moment("2024-01-27"), logged("both")),
+            (4, moment("2024-01-27"), logged("cut")[:-1]),
+        ],
+    )
+    for _ in range(2):
+        healed = site.run(alert_tables.alert_log_restore)
+        columns = ("sample_uri", "restored_from", "hist_avg", "s_reg", "sample_value")
+        assert rows_of(healed, *columns) == [
+            ("both", None, 100, "ash-east1", 110),
+            ("lost", 2, None, None, 2),
+            *[("stored", None, 100, "ash-east1", 110)] * 2,
+        ]
+        (added,) = rows_of(site.read("alert_log").where("entry_id > 4"), "payload")
+        assert json.loads(added)["labels"]["sample_uri"] == "stored"
+        assert rows_of(site.read("quarantined_log_entries"), "entry_id") == [4]

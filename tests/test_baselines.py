@@ -82,3 +82,16 @@ def test_compaction_archives_expired_entries_once_and_keeps_the_limits(site):
     assert rows_of(site.run(baselines.baseline_table_compaction), "copies") == [1, 1]
     assert rows_of(site.read("historic_latency_archive"), "entry_date") == [date(2023, 12, 30)]
     assert_same_rows(site.run(baselines.current_control_limits), limits)
+
+
+def test_a_second_rollup_takes_in_late_samples_and_otherwise_writes_nothing(site):
+    delivered = entry("2024-01-30", hist_avg=5.0)
+    site.deliver(raw_samples=[sample("first", 10.0)], historic_latency=[delivered])
+    site.run(baselines.baseline_rollup)
+    site.deliver(raw_samples=[sample("late", 20.0), sample("new", 7.0, labels=packed(ip_type="x"))])
+    assert rows_of(site.run(baselines.baseline_rollup), "hist_avg") == [7, 15]
+    assert rows_of(site.read("historic_latency"), "hist_avg") == [5, 7, 15]
+
+    files = site.state_files()
+    site.run(baselines.baseline_rollup)
+    assert site.state_files() == files

@@ -1,4 +1,12 @@
+import json
+import os
+
+import pytest
+
 from driftwatch.plans import ingestion
+from driftwatch.series import THROUGHPUT
+from driftwatch.sources.result_files import read_result_files
+from driftwatch.sources.tables import StoredTable
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import packed, sample, upload
 
@@ -53,7 +61,68 @@ def test_validation_quarantines_each_sample_whole_with_its_first_fault(site):
     site.run(ingestion.sample_validation)
 
     assert rows_of(site.read("clean_samples"), "sample_uri", "copies") == [("ok", 2), ("other", 1)]
-    quarantined = {row.status: row.asDict() for row in site.read("quarantined_samples").collect()}
+    stored = site.read("quarantined_samples").drop("sample_day")
+    quarantined = {row.status: row.asDict() for row in stored.collect()}
     assert quarantined == {
         row["sample_uri"]: row | {"status": row["sample_uri"], "copies": 1} for row in faulty
     }
+
+
+def test_repairs_mend_name_time_and_unit_and_survive_a_stop(site, monkeypatch):
+    broken = sample("all", 1500.0, test=" PING", metric="average latency ", unit="us")
+    broken["timestamp"] *= 1000
+    fast = sample("fast", 2.0, kind=THROUGHPUT, unit="Gbits/sec")
+    untouched = [sample("tab", 1.0, test="ping\t", unit="us"), sample("zero", 1.0, 0.0, unit=None)]
+    site.deliver(raw_samples=[broken, broken, fast, *untouched])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "replace", stop)
+        site.run(ingestion.sample_repair)
+    flags = ("name_repaired", "time_repaired", "unit_repaired")
+    assert rows_of(site.run(ingestion.sample_repair), *flags) == [
+        *[(False, False, False)] * 2,
+        (False, False, True),
+        (True, True, True),
+    ]
+    assert set(rows_of(site.run(ingestion.sample_repair), *flags)) == {(False, False, False)}
+
+    def stored(table: str) -> list[dict]:
+        return site.read(table).drop("sample_day").orderBy("sample_uri").toArrow().to_pylist()
+
+    mended = [sample("all", 1.5), sample("fast", 2000.0, kind=THROUGHPUT)]
+    assert stored("raw_samples") == mended + untouched
+    assert stored("raw_samples_archive") == [broken, fast]
+
+
+def test_each_pass_over_a_folder_takes_in_the_new_files_and_deletes_none(site, tmp_path):
+    def put(name: str, seconds: int, *lines: dict | str) -> None:
+        file = tmp_path / "up loads" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("".join(f"{x if isinstance(x, str) else json.dumps(x)}\n" for x in lines))
+        os.utime(file, (seconds, seconds))
+
+    def take_in() -> list[tuple]:
+        lines = ingestion.take_in_result_folder(site.workspace(), str(tmp_path / "up loads"))
+        return rows_of(lines, "file_path", "line_no", "outcome")
+
+    site.deliver(raw_samples=[sample("known", 1.0)])
+    put("a/b/1 +%.json", 200, sample("known", 2.0), "", CUT_OFF, sample("new", 3.0))
+    put("z.json", 100, sample("new", 4.0))
+    outcomes = enumerate(["known", "blank", "invalid", "repeat"], 1)
+    first_pass = [*(("a/b/1 +%.json", *outcome) for outcome in outcomes), ("z.json", 1, "loaded")]
+    assert take_in() == first_pass
+    put("zz.json", 300, sample("later", 5.0))
+    assert take_in() == [*first_pass, ("zz.json", 1, "loaded")]
+    assert rows_of(site.read("raw_samples"), "value") == [1, 4, 5]
+    assert site.read("received_lines").count() == 6 and site.read("quarantined_lines").count() == 1
+
+
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    bodies = ["\ufeffmarked", "", *(f"line {number}\r" for number in range(300))]
+    (tmp_path / "large").write_bytes("\n".join(bodies).encode())
+    lines = read_result_files(spark, str(tmp_path))
+    assert rows_of(lines, "line_no", "body") == list(enumerate(bodies, 1))

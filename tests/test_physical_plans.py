@@ -3,14 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from driftwatch import Workspace
 from driftwatch.operators.alerts import raise_alerts, with_baseline_of_day, with_degraded
-from driftwatch.operators.joins import lookup_join
+from driftwatch.operators.generic import watched_rows
+from driftwatch.operators.joins import lookup_join, rows_with_keys
 from driftwatch.operators.samples import with_time
-from driftwatch.plans import alert_runs, baselines, coverage, ingestion
+from driftwatch.plans import alert_history, alert_runs, baselines, coverage, diagnosis, ingestion
 from driftwatch.series import LATENCY
 from driftwatch.sources.result_lines import parse_lines, valid_lines
 from driftwatch.sources.schemas import INPUT_TABLES, SAMPLES
@@ -28,8 +29,8 @@ def space(spark, data_root, configure) -> Workspace:
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -113,3 +114,68 @@ def test_a_hot_key_is_split_although_an_aggregate_on_it_precedes(spark, plan_of,
     joined = lookup_join(rows, rows.groupBy("key").max("id"), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_imported_and_unpacked_samples_are_read_by_partition(site, plan_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    site.deliver(raw_samples=[], result_lines=upload("file", sample("imported", 90.0)))
+    site.run(ingestion.result_file_import)
+    site.run(ingestion.wide_table_build)
+    space = site.workspace(generic_table="built_wide_samples")
+    window = space.settings.alert_window
+    for rows in (space.samples(window), watched_rows(space.wide_samples(), window)):
+        (scan,) = (line for line in plan_of(rows).splitlines() if str(site.state_dir) in line)
+        assert re.search(r"PartitionFilters: [^]]*sample_day#\d+ >= 2024-01-28", scan)
+
+
+def test_a_large_table_is_filtered_before_it_is_shuffled_for_a_few_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "true"})
+    found = rows_with_keys(spark.range(200_000), spark.range(-500, 500), ["id"])
+    assert sorted(row.id for row in found.collect()) == list(range(500))
+    plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = map(float, re.findall(r"rowCount=([\d.E+]+)", plan))
+    assert 500 <= max(shuffled) < 4000
+
+
+@pytest.fixture
+def plans_of_job(space, plan_of, configure, monkeypatch):
+    """The plans of all that a job writes and returns, when nothing can be broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            frames.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+
+    def run(job) -> list[str]:
+        frames.append(job(space.spark, space.data_dir))
+        return [plan_of(rows, "formatted") for rows in frames]
+
+    return run
+
+
+def shuffles_labels(plan: str) -> bool:
+    return bool(re.search(r"\) Exchange\nInput[^\n]*\blabels#", plan))
+
+
+def test_a_backfill_shuffles_labels_only_once_it_knows_the_alerts(plans_of_job):
+    with_labels = [p for p in plans_of_job(alert_history.alert_backfill) if shuffles_labels(p)]
+    assert len(with_labels) == 1
+    assert re.search(r"Condition : .*Subquery", with_labels[0])
+
+
+def test_leads_are_found_with_one_shuffle_of_the_label_text(plans_of_job):
+    plans = "".join(plans_of_job(diagnosis.degradation_by_label))
+    assert plans.count("partial_first(labels") == 1
+    assert not shuffles_labels(plans)
+
+
+def test_validation_scans_the_samples_once(plans_of_job):
+    plans = "".join(plans_of_job(ingestion.sample_validation))
+    assert plans.count("raw_samples.parquet") == 1

@@ -3,8 +3,10 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from driftwatch.jobs import JOBS
+from driftwatch.series import THROUGHPUT
 from driftwatch.sources.tables import StoredTable
 from driftwatch.streaming import alerts, generic, ingestion, runner, series, state
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -22,6 +24,16 @@ STREAMED_TABLES = {
     "stream_sliding_baselines": "raw_samples",
     "stream_series_status": "raw_samples",
 }
+KEPT_TABLES = {
+    "stream_alert_bursts": "alert_bursts",
+    "stream_joint_degradation": "joint_degradations",
+    "stream_generic_alerts": "open_generic_alerts",
+    "stream_result_import": "streamed_samples",
+    "stream_daily_series_stats": "daily_series_stats",
+    "stream_sliding_baselines": "sliding_baselines",
+    "stream_series_status": "series_status",
+}
+AFTER_MIDNIGHT, NEXT_DAY = "2024-01-31 00:05", date(2024, 1, 31)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -32,21 +44,65 @@ def test_shuffled_files_and_a_stop_in_mid_batch_leave_the_batch_result(site, mon
     for part in range(3):
         site.deliver(**{STREAMED_TABLES[name]: rows[part::3]})
 
-    append, stops = StoredTable.append, count()
+    write, stops = StoredTable._write, count()
 
-    def append_and_stop_once(table, new_rows, tag="", widen=False):
-        stored = append(table, new_rows, tag, widen)
+    def write_and_stop_once(table, new_rows, action, tag="", replaces=()):
+        stored = write(table, new_rows, action, tag, replaces)
         if tag.endswith("-1") and next(stops) == 0:
             raise InterruptedError("stopped by the test")
         return stored
 
-    monkeypatch.setattr(StoredTable, "append", append_and_stop_once)
+    monkeypatch.setattr(StoredTable, "_write", write_and_stop_once)
     monkeypatch.setattr(state, "COMPACT_AFTER", 1)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         site.run(JOBS[name], files_per_batch=1)
     monkeypatch.setattr(state, "COMPACT_AFTER", 2)
     result = site.run(JOBS[name], files_per_batch=1)
-    assert_same_rows(result, run_sql(STATEMENTS[name], site.data_dir))
+    expected = run_sql(STATEMENTS[name], site.data_dir)
+    assert_same_rows(result, expected)
+    if name in KEPT_TABLES:
+        assert_same_rows(site.read(KEPT_TABLES[name]), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [alerts.triggered_alert_stream, series.stream_series_status, generic.stream_generic_alerts],
+)
+def test_a_sample_dated_after_the_run_day_counts_once_when_its_day_comes(site, job):
+    site.deliver(
+        **running_state(),
+        raw_samples=[sample("spike", 150.0, AFTER_MIDNIGHT), sample("far", 150.0, "2024-02-05")],
+        wide_samples=[wide("a", 99.0), wide("b", 101.0), wide("spike", 200.0, AFTER_MIDNIGHT)],
+    )
+    assert site.run(job).isEmpty()
+    for _ in range(2):
+        assert rows_of(site.run(job, run_day=NEXT_DAY), "sample_uri") == ["spike"]
+    assert site.logged() == (["spike"] if job is alerts.triggered_alert_stream else [])
+
+
+def test_both_kinds_must_degrade_within_one_clock_hour(site):
+    site.deliver(
+        **running_state(),
+        raw_samples=[
+            sample("slow", 150.0, "2024-01-29 10:00"),
+            sample("thin", 50.0, "2024-01-29 10:59:59", THROUGHPUT),
+            sample("small dip", 95.0, "2024-01-29 10:30", THROUGHPUT),
+            sample("next hour", 40.0, "2024-01-29 11:00", THROUGHPUT),
+        ],
+    )
+    found = site.run(alerts.stream_joint_degradation)
+    columns = (F.hour("hour_start"), "throughput_samples", "max_latency", "min_throughput")
+    assert rows_of(found, *columns) == [(10, 1, 150, 50)]
+
+
+def test_a_late_sample_corrects_the_ten_entries_after_its_day(site):
+    first = sample("first", 10.0, "2024-01-10")
+    site.deliver(raw_samples=[first])
+    site.run(series.stream_sliding_baselines)
+    site.deliver(raw_samples=[sample("late", 20.0, "2024-01-01"), first])
+    site.run(series.stream_sliding_baselines)
+    means = rows_of(site.read("sliding_baselines"), F.day("entry_date"), "hist_avg")
+    assert means == list(enumerate([20] * 9 + [15] + [10] * 9, 2))
 
 
 def test_an_alert_is_stored_and_logged_once_even_if_its_sample_comes_late_or_again(site):

@@ -77,12 +77,12 @@ def test_replacing_dates_leaves_the_other_dates(spark, tmp_path):
         rows = [(date(2024, 1, day), name) for day in days]
         return frame(spark, rows, "entry_date date, name string")
 
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path), partition_by=["entry_date"])
     table.append(entries("first", 1, 2, 3, 4))
-    table.replace_entry_dates(entries("second", 3, 4), Days(date(2024, 1, 2), date(2024, 1, 4)))
-    table.replace_entry_dates(entries("third", 4), Days.only(date(2024, 1, 4)))
+    table.replace_partitions(entries("second", 3, 4), Days(date(2024, 1, 2), date(2024, 1, 4)))
+    table.replace_partitions(entries("third", 4), [date(2024, 1, 4)])
     table.append(entries("late", 4))
-    stored = rows_of(table.read(), F.day("entry_date"), "name")
+    stored = rows_of(StoredTable(spark, str(tmp_path)).read(), F.day("entry_date"), "name")
     assert stored == [(1, "first"), (3, "second"), (4, "late"), (4, "third")]
 
 
@@ -101,20 +101,43 @@ def test_a_keyed_table_keeps_the_last_change_through_compactions(spark, site, mo
     expected = {}
     for number, (written, deleted) in enumerate(steps):
         table = state.KeyedTable(site.workspace(), "keyed", SCHEMA, ["id"])
-        gone = frame(spark, [(key,) for key in deleted], "id bigint") if deleted else None
-        table.write(frame(spark, list(written.items()), SCHEMA), f"step-{number}", instead_of=gone)
+        gone = frame(spark, [(key, None) for key in deleted], SCHEMA) if deleted else None
+        table.upsert(frame(spark, list(written.items()), SCHEMA), f"step-{number}", instead_of=gone)
         expected = {key: expected[key] for key in expected if key not in deleted} | written
-        assert dict(rows_of(table.read(), "id", "name")) == expected
+        assert dict(rows_of(site.read("keyed"), "id", "name")) == expected
     assert list(site.state_dir.glob("keyed/*.replace.*"))
 
 
-def test_a_large_table_is_not_rewritten_for_a_small_upsert(spark, tmp_path, monkeypatch):
+def test_a_large_table_is_not_rewritten_for_a_small_upsert(spark, site, monkeypatch):
     monkeypatch.setattr(state, "COMPACT_AFTER", 1)
-    table = state.UpsertTable(StoredTable(spark, str(tmp_path)), lambda rows: rows.distinct())
+    table = state.KeyedTable(site.workspace(), "keyed", "id bigint", ["id"])
     table.upsert(spark.range(100), "large")
     table.upsert(spark.range(99, 101), "small")
     assert table.read().count() == 101
-    assert not list(tmp_path.glob("*.replace.*"))
+    assert not list(site.state_dir.glob("keyed/*.replace.*"))
+
+
+def test_a_batch_of_one_key_reads_and_writes_only_the_bucket_of_that_key(spark, site):
+    state.KeyedTable(site.workspace(), "keyed", "id bigint", ["id"]).upsert(spark.range(200), "all")
+    table = state.KeyedTable(site.workspace(state_buckets=3), "keyed", "id bigint", ["id"])
+    own = spark.range(7, 8).select(F.pmod(F.hash("id"), F.lit(16))).first()[0]
+    for file in site.state_dir.glob("keyed/*/*/*.parquet"):
+        if file.parent.name != f"_bucket_of_16={own}":
+            file.write_text("corrupted by the test, so that reading it would fail")
+
+    assert rows_of(table.read(spark.range(7, 8)), "id") == [7]
+    table.upsert(spark.range(7, 8), "one")
+    written = [folder.name for folder in site.state_dir.glob("keyed/*.one.*/*=*")]
+    assert written == [f"_bucket_of_16={own}"]
+
+
+def test_a_table_notices_what_another_writer_has_added_since(spark, open_table):
+    reader = open_table()
+    for number in range(1, 4):
+        open_table().append(spark.range(number, number + 1))
+        if number == 1:
+            assert reader.version() == 1
+    assert rows_of(reader.read(), "id") == [0, 1, 2, 3]
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
