@@ -32,8 +32,8 @@ class PackedInts:
 class EliasFano:
     """n rising integers below u, in about 2 + log2(u / n) bits each.
 
-    The low bits of each are stored as they are. Its high bits h set bit h + i of a bit vector, where
-    i is its place (Vigna, "Quasi-succinct indices", 2013).
+    The low bits of each are stored as they are. Its high bits h set bit h + i of a bit vector,
+    where i is its place (Vigna, "Quasi-succinct indices", 2013).
     """
 
     def __init__(self, low: np.ndarray, high: np.ndarray):

@@ -13,24 +13,25 @@ whose successors were all discounted to nothing, predicts as the shorter one doe
 The logarithm of a text's probability is that under P(w) alone, plus a weight for each of its words,
 pairs and triples that the model has: what the n-gram gains over the shorter context, and as a
 context the share that it holds in reserve. The three weights of a token lie on one path v, w, u of
-a trie. The trie is cut into shards by v and, where v is frequent, by w as well. Counting and scoring
-both send each path to its shard, so no task opens more than the shards that it is given.
+a trie. The trie is cut into shards by v and, where v is frequent, by w as well. Counting and
+scoring both send each path to its shard, so no task opens more than the shards that it is given.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import from_binaries, mix, run_offsets
+from driftwatch.llm.arrays import GOLDEN, from_binaries, mix, run_offsets
 from driftwatch.llm.ngram_trie import Level, NgramTrie
+from driftwatch.llm.parcels import PARCELS, pack, unpack
 from driftwatch.llm.staging import WorkTables, save, stage
 from driftwatch.llm.tasks import Columns, arrow_schema, map_slices, record_batch, slices
 from driftwatch.llm.vocabulary import (
@@ -47,6 +48,7 @@ from driftwatch.sources.scratch import scratch_path, staging_scope
 _PATH = ["v", "w", "u"]
 _TOKEN_BYTES_PER_STEP = 2 << 20
 _PARCEL_BYTES_PER_STEP = 2 << 20
+_TEXTS_PER_ADDRESS = 4096
 
 
 @dataclass(frozen=True)
@@ -73,25 +75,20 @@ class Layout:
         spread = (mix(w.view(np.uint64)) >> 1).view(np.int64)
         return (starts + spread % counts) // self.shard_tokens
 
-    def paths(self, tokens: pa.Array, values: np.ndarray) -> np.ndarray:
-        """Rows v, w, u and the text's value, for each token that follows a known one.
+    def paths(self, tokens: pa.Array, values: np.ndarray) -> list[np.ndarray]:
+        """The columns v, w, u and the text's value, for each token that follows a known one.
 
         A text begins as if after the end token, with nothing before that.
         """
         w, offsets = from_binaries(tokens, self.frequencies.id_type)
         v, unknown = np.roll(w, 1), self.frequencies.unknown_id
         u = np.where(v == self.frequencies.end_id, unknown, np.roll(v, 1))
-        rows = np.stack([v, w, u, values.repeat(np.diff(offsets))], axis=1, dtype=np.int64)
-        return rows.compress(v != unknown, axis=0)
+        known = v != unknown
+        return [part[known].astype(np.int64) for part in (v, w, u, values.repeat(np.diff(offsets)))]
 
-    def parcels(self, rows: np.ndarray) -> Columns:
-        """One ``parcel`` of rows for each ``shard``. Stored bytewise, small ids compress well."""
-        shards = self.shards_of(rows[:, 0], rows[:, 1])
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        bounds = run_offsets(shards[order])
-        parts = np.split(rows.take(order, axis=0), bounds)[1:-1]
-        packed = [zstandard.compress(part.view(np.uint8).T.tobytes(), 1) for part in parts]
-        return {"parcel": packed, "shard": shards[order[bounds[:-1]]]}
+    def to_shards(self, paths: list[np.ndarray]) -> Columns:
+        """A parcel of paths for each shard."""
+        return pack(self.shards_of(*paths[:2]), paths)
 
 
 class LanguageModel:
@@ -124,18 +121,25 @@ class LanguageModel:
         layout = self.layout
 
         def ask(tokens: pa.Array, places: pa.Array) -> Iterator[Columns]:
-            yield layout.value.parcels(layout.value.paths(tokens, places.to_numpy()))
+            yield layout.value.to_shards(layout.value.paths(tokens, places.to_numpy()))
 
         def answer(parcels: pa.Array, shards: pa.Array) -> Iterator[Columns]:
-            bounds = run_offsets(shards.to_numpy())
-            for first, stop in zip(bounds, bounds[1:]):
+            for first, stop in pairwise(run_offsets(shards.to_numpy())):
                 trie = NgramTrie.open(layout.value.shard_file(shards[first].as_py()))
-                rows = _unpack(parcels[first:stop])
-                texts = run_offsets(rows[:, 3])[:-1]
-                weights = np.add.reduceat(trie.path_weights(rows[:, :3]), texts)
-                yield {"place": rows[texts, 3], "weight": weights}
-
-        def by_frequency(tokens: pa.Array, doc_ids: pa.Array, places: pa.Array) -> Iterator[Columns]:
+                *paths, places = unpack(parcels[first:stop])
+                texts = run_offsets(places)[:-1]
+                weights = np.add.reduceat(trie.path_weights(paths), texts)
+                addresses, slots = np.divmod(places[texts], _TEXTS_PER_ADDRESS)
+                yield pack(addresses, [slots, weights.clip(0), (-weights).clip(0)])
+
+        def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(_TEXTS_PER_ADDRESS, np.int64)
+            for slots, gains, losses in _unpacked(batches):
+                np.add.at(sums, slots, gains - losses)
+            places = key[0].as_py() * _TEXTS_PER_ADDRESS + np.flatnonzero(sums)
+            yield pa.record_batch({"place": places, "weight": sums[sums != 0]})
+
+        def base(tokens: pa.Array, doc_ids: pa.Array, places: pa.Array) -> Iterator[Columns]:
             frequencies = layout.value.frequencies
             ids, offsets = from_binaries(tokens, frequencies.id_type)
             counts = frequencies.count(ids)
@@ -149,18 +153,13 @@ class LanguageModel:
             }
 
         # Any task can open any shard, so Spark is free to split the parcels of a busy one.
-        asked = map_slices(
-            coded.select("tokens", "place"), ask, "parcel binary, shard long", _TOKEN_BYTES_PER_STEP
-        )
-        asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-        weights = (
-            map_slices(asked, answer, "place long, weight long", _PARCEL_BYTES_PER_STEP)
-            .groupBy("place")
-            .agg(F.sum("weight").alias("weight"))
-        )
+        asked = map_slices(coded.select("tokens", "place"), ask, PARCELS, _TOKEN_BYTES_PER_STEP)
+        asked = asked.hint("rebalance", "address").sortWithinPartitions("address")
+        answers = map_slices(asked, answer, PARCELS, _PARCEL_BYTES_PER_STEP)
+        weights = answers.groupBy("address").applyInArrow(add_up, "place long, weight long")
         bases = map_slices(
             coded.select("tokens", "doc_id", "place"),
-            by_frequency,
+            base,
             "place long, doc_id long, n_tokens long, n_known long, base_score double",
         )
         score = F.col("base_score") + F.zeroifnull("weight") / layout.value.steps_per_decade
@@ -224,8 +223,8 @@ def _count_ngrams(coded: DataFrame, layout: Broadcast[Layout], discount: float)
     """The pairs (u is null) and triples whose ``count`` exceeds the discount by some ``mass``."""
 
     def send(tokens: pa.Array) -> Iterator[Columns]:
-        rows = layout.value.paths(tokens, np.ones(len(tokens), np.int64))
-        yield layout.value.parcels(np.column_stack(_sum_counts(_as_table(rows), _PATH).columns))
+        paths = layout.value.paths(tokens, np.ones(len(tokens), np.int64))
+        yield layout.value.to_shards(_folded(paths))
 
     schema = (
         "shard long, v long, w long, u long, count long, mass double, "
@@ -234,14 +233,14 @@ def _count_ngrams(coded: DataFrame, layout: Broadcast[Layout], discount: float)
     result = arrow_schema(schema)
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triples = _as_table(np.empty((0, 4), np.int64))
-        for batch in batches:
-            for part in slices(batch["parcel"], 2 * _PARCEL_BYTES_PER_STEP):
-                arrived = _as_table(_unpack(batch["parcel"][part]))
-                triples = _sum_counts(pa.concat_tables([triples, arrived]), _PATH)
         frequencies, shard_tokens = layout.value.frequencies, layout.value.shard_tokens
-        for ngrams in (_sum_counts(triples, ["v", "w"]), triples):
-            columns = {name: ngrams[name].to_numpy() for name in ngrams.column_names}
+        paths, room = np.empty((4, 0), np.int64), 2 * shard_tokens
+        for arrived in _unpacked(batches):
+            paths = np.hstack([paths, arrived])
+            if paths.shape[1] > room:
+                paths = np.stack(_folded(paths))
+                room = max(room, 2 * paths.shape[1])
+        for columns in _pairs_and_triples(*paths, span=frequencies.unknown_id + 1):
             kept = columns["count"] > discount
             if "u" in columns:
                 kept &= columns["u"] != frequencies.unknown_id
@@ -255,16 +254,38 @@ def _count_ngrams(coded: DataFrame, layout: Broadcast[Layout], discount: float)
             }
             yield record_batch(columns, result)
 
-    sent = map_slices(
-        coded.select("tokens"), send, "parcel binary, shard long", _TOKEN_BYTES_PER_STEP
-    )
-    return sent.groupBy("shard").applyInArrow(count, schema)
+    sent = map_slices(coded.select("tokens"), send, PARCELS, _TOKEN_BYTES_PER_STEP)
+    return sent.groupBy("address").applyInArrow(count, schema)
+
+
+def _folded(paths: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Add up the counts of equal paths, which sorting by a hash brings together."""
+    v, w, u = (ids.view(np.uint64) for ids in paths[:3])
+    order = np.argsort((v * GOLDEN + w) * GOLDEN + u)
+    v, w, u, counts = (part[order] for part in paths)
+    firsts = np.ones(len(order), bool)
+    firsts[1:] = (v[1:] != v[:-1]) | (w[1:] != w[:-1]) | (u[1:] != u[:-1])
+    firsts = np.flatnonzero(firsts)
+    return [v[firsts], w[firsts], u[firsts], np.add.reduceat(counts, firsts)]
+
+
+def _pairs_and_triples(
+    v: np.ndarray, w: np.ndarray, u: np.ndarray, counts: np.ndarray, span: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """The counts of one shard, whose v lie close together. All ids are below ``span``."""
+    keys, pair = np.unique((v - v.min()) * span + w, return_inverse=True)
+    pairs = {"v": keys // span + v.min(), "w": keys % span}
+    yield pairs | {"count": np.bincount(pair, counts).astype(np.int64)}
+    keys, triple = np.unique(pair * span + u, return_inverse=True)
+    triples = {name: ids[keys // span] for name, ids in pairs.items()}
+    yield triples | {"u": keys % span, "count": np.bincount(triple, counts).astype(np.int64)}
 
 
 def _nodes(counts: DataFrame, work: WorkTables) -> DataFrame:
     """The nodes of all shards, with the figures of their contexts that other shards hold.
 
-    ``spent`` is the mass of a word's or pair's successors, and ``reserve`` that of a triple's context.
+    ``spent`` is the mass of a word's or pair's successors, and ``reserve`` that of a triple's
+    context.
     """
     pairs, triples = counts.where("u IS NULL"), counts.where("u IS NOT NULL")
     spent = F.sum("mass").alias("spent")
@@ -330,19 +351,7 @@ def _smoothed_trie(rows: pa.Table, layout: Layout) -> NgramTrie:
     return NgramTrie([first, second, Level.of(parents, u, weights, above=len(pairs))])
 
 
-def _unpack(parcels: pa.Array) -> np.ndarray:
-    """The rows that `Layout.parcels` packed."""
-    planes = [
-        np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(32, -1)
-        for parcel in parcels.to_pylist()
-    ]
-    return np.concatenate([plane.T.copy().view(np.int64) for plane in planes])
-
-
-def _as_table(rows: np.ndarray) -> pa.Table:
-    return pa.table(list(rows.T), names=[*_PATH, "count"])
-
-
-def _sum_counts(rows: pa.Table, keys: list[str]) -> pa.Table:
-    sums = rows.group_by(keys, use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"})
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for part in slices(batch["parcel"], _PARCEL_BYTES_PER_STEP):
+            yield unpack(batch["parcel"][part])

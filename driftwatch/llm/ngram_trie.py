@@ -64,13 +64,13 @@ class NgramTrie:
     def __init__(self, levels: Sequence[Level]):
         self.levels = levels
 
-    def path_weights(self, paths: np.ndarray) -> np.ndarray:
-        """For each row of word ids, the sum of the weights on as much of its path as there is."""
-        sums = np.zeros(len(paths), np.int64)
-        walking, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-        span = paths.max(initial=0) + 1
-        for depth, level in enumerate(self.levels):
-            steps, each = np.unique(nodes * span + paths[walking, depth], return_inverse=True)
+    def path_weights(self, paths: Sequence[np.ndarray]) -> np.ndarray:
+        """The weights along each path, as far as it exists, given its word ids level by level."""
+        sums = np.zeros(len(paths[0]), np.int64)
+        walking, nodes = np.arange(len(sums)), np.zeros_like(sums)
+        for words, level in zip(paths, self.levels):
+            span = words.max(initial=0) + 1
+            steps, each = np.unique(nodes * span + words[walking], return_inverse=True)
             nodes = level.children(*np.divmod(steps, span))[each]
             walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
             sums[walking] += level.weights[nodes] + level.least_weight
@@ -103,7 +103,8 @@ class NgramTrie:
         def level(row: int) -> Level:
             buffers = [batch[name][row].values.to_numpy() for name in _BUFFERS]
             words, pointers = EliasFano(*buffers[0:2]), EliasFano(*buffers[2:4])
-            return Level(pointers, words, PackedInts(buffers[4]), batch["least_weight"][row].as_py())
+            least_weight = batch["least_weight"][row].as_py()
+            return Level(pointers, words, PackedInts(buffers[4]), least_weight)
 
         return cls([level(row) for row in range(batch.num_rows)])
 

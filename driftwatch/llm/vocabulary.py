@@ -1,7 +1,8 @@
 """Number all words of a corpus by frequency, and turn texts into those numbers.
 
 The vocabulary grows with the corpus, so it stays a table. Texts are coded block by block against
-the block's own distinct words, and only those are counted and joined.
+the block's own distinct words, and only those are counted and joined. A word is known by its
+64-bit hash.
 """
 
 from __future__ import annotations
@@ -16,12 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.arrays import from_binaries, offsets_of, to_binaries
-from driftwatch.llm.tasks import BATCH_BYTES, Columns, arrow_schema, map_slices, record_batch
+from driftwatch.llm.spans import Spans
+from driftwatch.llm.tasks import (
+    BATCH_BYTES,
+    Columns,
+    arrow_schema,
+    map_slices,
+    record_batch,
+    slices,
+)
 from driftwatch.operators.groups import number_rows
-from driftwatch.operators.joins import lookup_join
 
-# The token that ends each text. No word can be mistaken for it.
-END = ""
+# The token that ends each text.
+END = 0
 
 _CODE = np.dtype("<i4")
 
@@ -89,15 +97,18 @@ class Frequencies:
 def code_in_blocks(docs: DataFrame) -> DataFrame:
     """Split texts into tokens: their words with A-Z lower-cased, and then `END`.
 
-    Each ``block`` has a row for each distinct token (``word``, ``code``, ``count``) and one for each
-    document (``doc_id``, ``codes``). Blocks depend on how rows arrive, so stage the result.
+    Each ``block`` has a row for each distinct token (``word``, ``code``, ``count``) and one for
+    each document (``doc_id``, ``codes``). Blocks depend on how rows arrive, so stage the result.
     """
 
+    def split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Spans.words(pc.ascii_lower(texts))
+        tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], END)
+        return tokens, np.diff(words.offsets) + 1
+
     def code(texts: pa.Array, doc_ids: pa.Array, places: pa.Array) -> Iterator[Columns]:
-        # Splitting leaves an empty string after trailing white space, and that is the end token.
-        ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), END, " ")
-        tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
-        coded = pc.dictionary_encode(tokens.values)
+        tokens, lengths = map(np.concatenate, zip(*(split(texts[part]) for part in slices(texts))))
+        coded = pc.dictionary_encode(tokens)
         codes, words = coded.indices.to_numpy().astype(_CODE, copy=False), coded.dictionary
         yield {
             "block": pa.repeat(places[0], len(words)),
@@ -108,11 +119,11 @@ def code_in_blocks(docs: DataFrame) -> DataFrame:
         yield {
             "block": pa.repeat(places[0], len(texts)),
             "doc_id": doc_ids,
-            "codes": to_binaries(codes, tokens.offsets.to_numpy()),
+            "codes": to_binaries(codes, offsets_of(lengths)),
         }
 
     rows = docs.select("text", F.col("doc_id").cast("long"), F.monotonically_increasing_id())
-    schema = "block long, word string, code int, count long, doc_id long, codes binary"
+    schema = "block long, word long, code int, count long, doc_id long, codes binary"
     return map_slices(rows, code, schema, BATCH_BYTES)
 
 
@@ -141,11 +152,11 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, frequencies: Frequen
         codes, offsets = from_binaries(docs["codes"].combine_chunks(), _CODE)
         ids = np.full(codes.max() + 1, unknown_id, id_type)
         ids[known["code"].to_numpy()] = known["id"].to_numpy()
-        columns = {"tokens": to_binaries(ids[codes], offsets), "doc_id": docs["doc_id"].combine_chunks()}
-        return pa.table(record_batch(columns, result))
+        tokens, doc_ids = to_binaries(ids[codes], offsets), docs["doc_id"].combine_chunks()
+        return pa.table(record_batch({"tokens": tokens, "doc_id": doc_ids}, result))
 
     words = blocks.selectExpr("block AS word_block", "word", "code")
-    known = lookup_join(words, vocabulary, ["word"]).select("word_block", "code", "id")
+    known = words.join(vocabulary, "word").select("word_block", "code", "id")
     docs = blocks.where("codes IS NOT NULL").select("block", "doc_id", "codes")
     translated = docs.groupBy("block").cogroup(known.groupBy("word_block"))
     return translated.applyInArrow(translate, schema).withColumn(
