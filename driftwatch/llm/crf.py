@@ -15,7 +15,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """``weights`` turn features into evidence; ``transitions[i, j]`` scores label j after label i."""
+    """``weights`` turn features into evidence; ``transitions[i, j]`` scores j after i."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -43,7 +43,7 @@ class ChainCrf:
     def loss(
         self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
     ) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood of the labels, and its gradient: weights, then transitions."""
+        """The labels' negative log-likelihood, and its gradient: weights, then transitions."""
         evidence, forward, backward = self._forward_backward(features, offsets)
         marginals = _sigmoid(forward + backward - evidence)
         later = np.setdiff1d(np.arange(len(labels)), offsets, assume_unique=False)

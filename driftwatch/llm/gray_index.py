@@ -61,7 +61,8 @@ class GrayIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The near fingerprints after each query in its cell, but for those of its own label.
 
-        Skipping the groups that are linked already keeps a dense cluster from costing all its pairs.
+        Skipping the groups that are linked already keeps a dense cluster from costing all its
+        pairs.
         """
         label_runs = np.cumsum(np.diff(labels, prepend=-1) != 0)
         root = np.zeros_like(queries)

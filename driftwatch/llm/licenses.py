@@ -61,7 +61,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def license_catalog(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """The known ``license`` and ``text`` pairs, and those of any files ``LICENCE.txt`` in a folder."""
+    """Each known ``license`` and ``text``, and those of any files ``LICENCE.txt`` in a folder."""
     known = spark.createDataFrame(known_texts(), "license string, text string")
     if folder is None:
         return known
@@ -73,9 +73,9 @@ def license_catalog(spark: SparkSession, folder: str | None = None) -> DataFrame
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look up each entire text, and each entire paragraph and line of it, in a `license_catalog`.
 
-    Returns per document ``doc_id``, the ``digest`` of its canonical text (SHA-256, hex), whether that
-    ``is_license_text``, all its ``licenses`` in order, and ``matches``: each ``license`` with the
-    widest ``scope`` that has it (text, paragraph or line). Only digests are shuffled.
+    Returns per document ``doc_id``, the ``digest`` of its canonical text (SHA-256, hex), whether
+    that ``is_license_text``, all its ``licenses`` in order, and ``matches``: each ``license`` with
+    the widest ``scope`` that has it (text, paragraph or line). Only digests are shuffled.
 
     A null or empty text, or one of nothing but copyright lines, has the digest of nothing and no
     licence. A text that two licences share names both. Rows with one id and canonical text give one
@@ -111,7 +111,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _parts(lines: Column) -> Column:
-    """The digests of a text and of its distinct paragraphs and lines, each beside that of the text."""
+    """The digests of a text and its distinct paragraphs and lines, each beside the text's."""
     paragraphs = F.transform(
         F.split(F.concat_ws("\n", lines), "\n\n"), lambda text: F.replace(text, F.lit("\n"))
     )

@@ -93,6 +93,6 @@ def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _seen_before(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Whether a hash has occurred earlier in its group. Codes are given out as values first occur."""
+    """Whether a hash occurred earlier in its group. Codes are given out as values first occur."""
     codes = pc.dictionary_encode(pa.array(hashes + groups.view(np.uint64))).indices.to_numpy()
     return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0

@@ -42,12 +42,12 @@ def train_quality_classifier(
 
     def describe(texts: pa.Array, qualities: pa.Array, turns: pa.Array) -> Iterator[Columns]:
         lines = describe_lines(texts)
-        features = to_binaries(lines.features.astype(_FEATURE).ravel(), lines.offsets * len(FEATURES))
+        features = lines.features.astype(_FEATURE).ravel()
         yield {
             "turn": turns,
             "quality": qualities,
             "lines": np.diff(lines.offsets),
-            "features": features,
+            "features": to_binaries(features, lines.offsets * len(FEATURES)),
         }
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -76,11 +76,13 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, model: ChainCrf) -> DataFrame:
     """Add ``line_scores`` and ``score``, which depend on nothing but the whole text.
 
-    ``line_scores`` are the probabilities that the lines with a word are good, by the forward-backward
-    algorithm, and ``score`` is their mean, weighted by the lines' lengths in bytes.
+    ``line_scores`` are the probabilities that the lines with a word are good, by the
+    forward-backward algorithm, and ``score`` is their mean, weighted by the lines' lengths in
+    bytes.
 
     A null, empty or blank text scores zero. Ids play no part, so they may be null or repeated.
-    Columns of the added names are replaced, all others pass through, and an empty table stays empty.
+    Columns of the added names are replaced, all others pass through, and an empty table stays
+    empty.
     """
     return unwrap(_scored(docs, model))
 

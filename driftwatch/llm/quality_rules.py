@@ -49,7 +49,7 @@ class Rule:
             raise ValueError(f"rule {self.name!r}: the measure must be one of {sorted(MEASURES)}")
 
     def is_broken(self, counts: Column) -> Column:
-        """Whether a text with these `text_counts` breaks the rule. A ratio of nothing never does."""
+        """Whether these `text_counts` break the rule. A ratio of nothing never does."""
         top, bottom = MEASURES[self.measure]
         value = F.try_divide(counts[top], counts[bottom]) if bottom else counts[top]
         outside = (value < F.lit(self.least)) | (value > F.lit(self.most))
@@ -88,7 +88,7 @@ def apply_quality_rules(
     Each row is judged by its whole text alone, whatever its id and however often it is repeated.
     A null or empty text counts zero throughout, and so is too short. An empty table stays empty.
     """
-    # Behind a generator, the counts cannot be copied into each rule that a later filter pushes down.
+    # Behind a generator, the counts are not copied into each rule that a filter pushes down.
     counted = wrap(docs, F.explode(F.array(text_counts(F.col("text"), stop_words))).alias("counts"))
     counts = F.col("counts")
 

@@ -51,7 +51,9 @@ def passage_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pieces.select(
@@ -88,7 +90,7 @@ def line_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
     ranks = read_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
     encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks)
     return decode_documents(encoded.select("doc_id", "n_tokens", "ids"), ranks).select(
