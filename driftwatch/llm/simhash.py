@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from driftwatch.llm.arrays import offsets_of, ranges
-from driftwatch.llm.documents import TEXT_KEY, text_key, wrap_with
+from driftwatch.llm.documents import TEXT_KEY, text_key, wrap
 from driftwatch.llm.gray_index import GrayIndex, gray_rank
 from driftwatch.llm.spans import Spans
 from driftwatch.llm.staging import stage
@@ -58,8 +58,8 @@ def drop_near_duplicates(
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     leaders = stage(grouped.select("leader.*").dropna().distinct())
-    kept = wrap_with(docs, leaders, "left_semi")
-    return kept.dropDuplicates(list(TEXT_KEY)).select("row.*")
+    once_each = wrap(docs, *text_key()).dropDuplicates(list(TEXT_KEY))
+    return once_each.join(leaders, list(TEXT_KEY), "left_semi").select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
