@@ -7,7 +7,6 @@ the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm.documents import wrap
 from driftwatch.llm.line_dedup import remove_repeated_lines
 from driftwatch.llm.quality_classifier import drop_low_quality
 from driftwatch.llm.queries import MIN_QUALITY, fit_quality_model, pack_for_training, read_table
@@ -30,7 +29,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts, and rows with a null id, pass unchanged. Repeated rows are cut alike.
     """
-    return _shortened(remove_repeated_lines(wrap(docs, docs["doc_id"], docs["text"])), "n_lines")
+    return _shortened(remove_repeated_lines(_text_apart(docs)), "n_lines")
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts, and rows with a null id, pass unchanged. Repeated rows are cut alike.
     """
-    return _shortened(remove_repeated_passages(wrap(docs, docs["doc_id"], docs["text"])), "n_words")
+    return _shortened(remove_repeated_passages(_text_apart(docs)), "n_words")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the ``documents`` table in ``sf_dir``. An empty table gives no pieces.
 
-    Each result is written as Parquet to the shared checkpoint folder and read from there by the next
-    stage. It is removed once that stage has written its own.
+    Each result is written as Parquet to the shared checkpoint folder and read from there by the
+    next stage. It is removed once that stage has written its own.
     """
     docs, written = read_table(spark, sf_dir, "documents"), []
     *cleaning, (_, last_step) = STAGES
@@ -82,8 +81,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(last_step(spark, docs, sf_dir))
 
 
+def _text_apart(docs: DataFrame) -> DataFrame:
+    """Id and text, and all else in the struct ``row``, where no added column can replace it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
 def _shortened(cut: DataFrame, units: str) -> DataFrame:
-    """The wrapped rows with their cut texts, and with ``n_chars`` to match if they have it."""
+    """Those rows with their cut texts, and with ``n_chars`` to match if they have it."""
     was_cut, row = F.col("n_removed") > 0, F.col("row").withField("text", F.col("text"))
     fields = cut.schema["row"].dataType
     if "n_chars" in fields.names:
