@@ -15,6 +15,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each range of bytes. Eight more bytes must follow the last."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def chunk_hashes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        excess_bits = (np.maximum(8 - remaining, 0) * 8).view(np.uint64)
+        return mix((eights[positions] << excess_bits) + remaining.view(np.uint64) * GOLDEN)
+
+    lengths = ends - starts
+    hashes = chunk_hashes(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    chunks = (lengths[long] - 1) // 8
+    positions = ranges(starts[long] + 8, chunks, step=8)
+    further = chunk_hashes(positions, ends[long].repeat(chunks) - positions)
+    hashes[long] += np.add.reduceat(further, offsets_of(chunks)[:-1])
+    return hashes
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, and last where they all end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

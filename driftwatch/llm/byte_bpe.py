@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from driftwatch.llm.arrays import from_binaries, to_binaries, to_lists
 from driftwatch.llm.documents import unwrap, wrap
-from driftwatch.llm.piece_cache import TOKEN, PieceCache
+from driftwatch.llm.piece_cache import BYTES_PER_CALL, TOKEN, PieceCache
 from driftwatch.llm.prefix_table import MergeRanks, PrefixTable
-from driftwatch.llm.tasks import BATCH_BYTES, Columns, slices, with_computed
+from driftwatch.llm.tasks import Columns, slices, with_computed
 
 # The pattern that splits a text into the pieces within which the GPT-2 vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,7 +46,7 @@ def encode_documents(
         return {"ids": to_binaries(ids, offsets), "n_tokens": np.diff(offsets)}
 
     schema = "ids binary, n_tokens long"
-    return unwrap(with_computed(wrap(docs), encode, ["row.text"], schema, BATCH_BYTES))
+    return unwrap(with_computed(wrap(docs), encode, ["row.text"], schema, BYTES_PER_CALL))
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -63,8 +63,8 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     def decode(packed: pa.Array) -> Columns:
         whole = pc.equal(pc.bit_wise_and(pc.binary_length(packed), TOKEN.itemsize - 1), 0)
         ids, offsets = from_binaries(pc.if_else(whole, packed, b""), TOKEN)
-        decoded = pc.binary_join(to_lists(tokens.value.take(np.minimum(ids, unknown)), offsets), b"")
-        return {"decoded": pc.if_else(whole, decoded, None)}
+        pieces = to_lists(tokens.value.take(np.minimum(ids, unknown)), offsets)
+        return {"decoded": pc.if_else(whole, pc.binary_join(pieces, b""), None)}
 
     return unwrap(with_computed(wrap(encoded), decode, ["row.ids"], "decoded binary"))
 

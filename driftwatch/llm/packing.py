@@ -7,20 +7,18 @@ A task thus needs one open sequence per class and nothing from other tasks: ther
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import islice
+from itertools import groupby, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from driftwatch.llm.piece_cache import TOKEN, PieceCache
-from driftwatch.llm.tasks import Columns, map_partitions
+from driftwatch.llm.cached_tokenizer import CachedTokenizer
+from driftwatch.llm.piece_cache import BYTES_PER_CALL, TOKEN
+from driftwatch.llm.tasks import Columns, map_partitions, slices
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -60,7 +58,8 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within the document's
     ``doc_tokens``, ``sequence_id`` (unique, not consecutive), the ``offset`` there, the sequence's
-    ``size_class`` (0 if laid end to end) and the ``ids``, as little-endian unsigned 32-bit integers.
+    ``size_class`` (0 if laid end to end) and the ``ids``, as little-endian unsigned 32-bit
+    integers.
 
     Every row is packed whole, also one that is repeated or has a null id. A null or empty text is
     just ``end_id``. Other columns are ignored, and an empty table gives no pieces. Pieces of one
@@ -69,25 +68,27 @@ def pack_documents(
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive, and max_padding must not be negative")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(_CachedTokenizer(definition))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(CachedTokenizer(definition))
+
+    def documents(rows: pa.RecordBatch) -> Iterator[Piece]:
+        ids, offsets = tokenizer.value.encode(rows["text"])
+        ended = np.insert(ids, offsets[1:], end_id)
+        each = np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
+        for doc_id, own in zip(rows["doc_id"].to_pylist(), each):
+            yield Piece(doc_id, len(own), 0, own)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first_sequence = None
-
-        def documents() -> Iterator[Piece]:
-            nonlocal first_sequence
-            for batch in batches:
-                first_sequence = batch["partition"][0].as_py() << 33
-                ids, offsets = tokenizer.value.encode(batch["text"])
-                ended = np.insert(ids, offsets[1:], end_id)
-                each = np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
-                for doc_id, own in zip(batch["doc_id"].to_pylist(), each):
-                    yield Piece(doc_id, len(own), 0, own)
-
-        pieces = (piece for doc in documents() for piece in cut_to_classes(doc, capacity, max_padding))
-        sequences = enumerate(fill_sequences(pieces, capacity))
-        while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
-            yield _columns(some, first_sequence)
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            pieces = (
+                piece
+                for batch in own
+                for part in slices(batch["text"], BYTES_PER_CALL)
+                for document in documents(batch[part])
+                for piece in cut_to_classes(document, capacity, max_padding)
+            )
+            sequences = enumerate(fill_sequences(pieces, capacity), partition << 33)
+            while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+                yield _columns(some)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.sortWithinPartitions("doc_id", "text")
@@ -129,49 +130,14 @@ def fill_sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[tuple[int
         yield 0, mixed
 
 
-def _columns(sequences: list[tuple[int, tuple[int, list[Piece]]]], first_id: int) -> Columns:
+def _columns(sequences: list[tuple[int, tuple[int, list[Piece]]]]) -> Columns:
     columns = defaultdict(list)
     for number, (size_class, pieces) in sequences:
         offset = 0
         for piece in pieces:
-            place = {"sequence_id": first_id + number, "offset": offset, "size_class": size_class}
+            place = {"sequence_id": number, "offset": offset, "size_class": size_class}
             content = {"length": len(piece.ids), "ids": piece.ids.astype(TOKEN).tobytes()}
             for name, value in (piece._asdict() | place | content).items():
                 columns[name].append(value)
             offset += len(piece.ids)
     return columns
-
-
-class _CachedTokenizer:
-    """A tokenizer that is built, and remembers its words, in each process that uses it."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = texts.cast(pa.string())
-        if self._ignores_white_space:
-            return self._cache.encode(pc.ascii_split_whitespace(texts))
-        return self._cache.encode(pa.ListArray.from_arrays(range(len(texts) + 1), texts))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_each)
-
-    @cached_property
-    def _ignores_white_space(self) -> bool:
-        """Whether white space only parts words, so that a word has the same ids everywhere."""
-        probe = " One  word,\tit's\nand\r\n12\v(more)\fhere "
-        whole, *words = self._encode_each([probe, *probe.split()])
-        return whole == [token for word in words for token in word]
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]

@@ -6,42 +6,70 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from driftwatch.llm.arrays import offsets_of
+from driftwatch.llm.arrays import from_binaries, hash_ranges, offsets_of
 
 # Token ids are stored as training loaders map them: little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
+# So much text at a time keeps the working arrays small, and the cache's own copying rare.
+BYTES_PER_CALL = 3 << 20
 
 _IDS = pa.list_(pa.uint32())
 _PIECES_PER_CALL = 2048
+# Arrow's own allocator would hold on to every array that the cache has outgrown.
+_POOL = pa.system_memory_pool()
 
 
 class PieceCache:
-    """The ids of the pieces of text seen so far, in about ``max_bytes`` of Arrow arrays.
+    """The ids of the pieces of text seen so far, in arrays of about ``max_bytes`` together.
 
     When it is full the later half is forgotten: frequent pieces turn up early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 28 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 64 << 20):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        # The hashes of the pieces in order, and where each of those pieces is.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """For texts that are split into pieces, all their ids and the offsets of each text's."""
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, texts.flatten()]))
-        pieces = coded.dictionary
-        fresh = [
-            pa.array(self._encode(pieces[first : first + _PIECES_PER_CALL].to_pylist()), _IDS)
-            for first in range(known, len(pieces), _PIECES_PER_CALL)
-        ]
-        self._pieces, self._ids = pieces, pa.concat_arrays([self._ids, *fresh])
-        found = self._ids.take(coded.indices[known:])
+        coded = pc.dictionary_encode(texts.flatten())
+        places = self._find_or_add(coded.dictionary)
+        found = self._ids.take(places).take(coded.indices)
+        while sum(part.nbytes for part in self._parts()) > self._max_bytes and len(self._pieces):
+            self._keep_first(len(self._pieces) // 2)
 
-        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         first_pieces = offsets_of(texts.value_lengths().to_numpy())
         ids = found.values.to_numpy().astype(TOKEN, copy=False)
         return ids, found.offsets.to_numpy()[first_pieces]
+
+    def _find_or_add(self, pieces: pa.Array) -> np.ndarray:
+        data, bounds = from_binaries(pieces, np.uint8)
+        hashes = hash_ranges(np.pad(data, (0, 8)), bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places, is_new = np.empty(len(pieces), np.int32), np.ones(len(pieces), bool)
+        if len(self._pieces):
+            places[order] = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._pieces.take(places), pieces).to_numpy(False)[order]
+
+        new = order[is_new]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        fresh = [
+            pa.array(self._encode(pieces.take(some).to_pylist()), _IDS)
+            for some in np.array_split(new, len(new) // _PIECES_PER_CALL + 1)
+        ]
+        self._ids = pa.concat_arrays([self._ids, *fresh], _POOL)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)], _POOL)
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        return places
+
+    def _keep_first(self, count: int) -> None:
+        kept = self._places < count
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
+        self._pieces, self._ids = self._pieces[:count], self._ids[:count]
+
+    def _parts(self) -> tuple:
+        return self._pieces, self._ids, self._hashes, self._places

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from driftwatch.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, ranges
+from driftwatch.llm.arrays import from_binaries, hash_ranges
 
 LINE_FEED = 10
 
@@ -62,20 +62,7 @@ class Spans:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of all the bytes of each range."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-
-        def chunk_hashes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            excess_bits = (np.maximum(8 - remaining, 0) * 8).view(np.uint64)
-            return mix((eights[positions] << excess_bits) + remaining.view(np.uint64) * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = chunk_hashes(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        chunks = (lengths[long] - 1) // 8
-        positions = ranges(self.starts[long] + 8, chunks, step=8)
-        further = chunk_hashes(positions, self.ends[long].repeat(chunks) - positions)
-        hashes[long] += np.add.reduceat(further, offsets_of(chunks)[:-1])
-        return hashes
+        return hash_ranges(self.data, self.starts, self.ends)
 
     def text_without(self, row: int, cuts: Iterable[tuple[int, int]]) -> bytes:
         """A text without the ranges ``first`` up to ``stop`` of each cut, given in order.
