@@ -102,11 +102,17 @@ def with_copies_folded(samples: DataFrame) -> DataFrame:
     return folded.select("row.*", "copies")
 
 
-def explode_labels(samples: DataFrame) -> DataFrame:
-    """One row per label in place of ``labels``: its ``label_key`` and first ``label_value``."""
+def explode_labels(samples: DataFrame, with_null_key: bool = False) -> DataFrame:
+    """One row per label in place of ``labels``: its ``label_key`` and first ``label_value``.
+
+    ``with_null_key`` adds a row without a key for every sample, by which samples can be counted.
+    """
+    keys = F.array_distinct("keys")
+    if with_null_key:
+        keys = F.array_append(F.coalesce(keys, F.array()), None)
     return (
         samples.withColumns({"keys": label_keys(), "texts": label_values()})
-        .withColumn("label_key", F.explode(F.array_distinct("keys")))
+        .withColumn("label_key", F.explode(keys))
         .withColumn("label_value", F.expr("texts[int(array_position(keys, label_key)) - 1]"))
         .drop("labels", "keys", "texts")
     )

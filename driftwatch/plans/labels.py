@@ -8,6 +8,7 @@ from driftwatch.functions.times import epoch_time
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import explode_labels, once_each, with_path
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
 
@@ -47,18 +48,20 @@ def label_key_profile(
     """Profile each test's label keys, to notice one that goes absent or empty or changes."""
     raw = Workspace(spark, data_dir, settings).read("raw_samples")
     per_value = (
-        explode_labels(once_each(raw, "test", "labels"))
+        explode_labels(once_each(raw, "test", "labels"), with_null_key=True)
         .groupBy("test", "label_key", "label_value")
         .count()
     )
-    per_key = per_value.groupBy("test", "label_key").agg(
-        F.sum("count").alias("samples"),
-        F.expr("sum(if(label_value = '', count, 0)) AS empty_values"),
-        F.count("*").alias("distinct_values"),
-        F.expr("min(struct(-count AS rarity, label_value)) AS top"),
+    per_key = stage(
+        per_value.groupBy("test", "label_key").agg(
+            F.sum("count").alias("samples"),
+            F.expr("sum(if(label_value = '', count, 0)) AS empty_values"),
+            F.count("*").alias("distinct_values"),
+            F.expr("min(struct(-count AS rarity, label_value)) AS top"),
+        )
     )
-    per_test = once_each(raw, "test").groupBy("test").agg(F.count("*").alias("all_samples"))
-    return lookup_join(per_key, per_test, ["test"]).selectExpr(
+    per_test = per_key.where("label_key IS NULL").selectExpr("test", "samples AS all_samples")
+    return lookup_join(per_key.where("label_key IS NOT NULL"), per_test, ["test"]).selectExpr(
         "test",
         "label_key",
         "samples",
