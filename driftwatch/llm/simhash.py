@@ -81,9 +81,8 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     shingles = np.where(sizes, sizes - widths + 1, 0)
     firsts = ranges(words.offsets[:-1], shingles)
     starts, ends = places[firsts], places[firsts + widths.repeat(shingles)] - 1
-    hashes = np.array(
-        [xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends.tolist())], "<u8"
-    )
+    each = (xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts.data, ends.data))
+    hashes = np.fromiter(each, "<u8", len(starts))
 
     slots = (np.arange(len(texts)) * 256).repeat(shingles)
     votes = [
