@@ -1,12 +1,10 @@
-"""Column expressions on documents, and ways to work on a corpus without touching its other columns."""
+"""Column expressions on documents, and a way to leave their other columns untouched."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.joins import lookup_join
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The hash keeps apart different texts that were given the same id.
@@ -32,7 +30,7 @@ def text_key() -> list[Column]:
 
 
 def wrap(docs: DataFrame, *beside: Column) -> DataFrame:
-    """Fold all columns into the struct ``row``, where their names cannot clash with working ones."""
+    """Fold all columns into the struct ``row``, where no working column can clash with them."""
     return docs.select(F.struct("*").alias("row"), *beside)
 
 
@@ -42,8 +40,3 @@ def unwrap(wrapped: DataFrame) -> DataFrame:
     for name in wrapped.schema["computed"].dataType.names:
         row = row.withField(name, F.col("computed")[name])
     return wrapped.select(row.alias("row")).select("row.*")
-
-
-def wrap_with(docs: DataFrame, per_text: DataFrame, how: str = "left") -> DataFrame:
-    """`wrap` the documents, and join a table that has at most one row per `TEXT_KEY`."""
-    return lookup_join(wrap(docs, *text_key()), per_text, TEXT_KEY, how)

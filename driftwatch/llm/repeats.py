@@ -28,8 +28,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets, to_lists
-from driftwatch.llm.documents import TEXT_KEY, unwrap, wrap_with
+from driftwatch.llm.arrays import (
+    GOLDEN,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    to_binaries,
+)
+from driftwatch.llm.documents import TEXT_KEY, text_key, unwrap, wrap
 from driftwatch.llm.spans import Spans
 from driftwatch.llm.staging import WorkTables, stage
 from driftwatch.llm.tasks import Columns, map_slices, with_computed
@@ -38,6 +46,8 @@ from driftwatch.operators.joins import lookup_join
 # From the contents of some documents to the hashes of all their units and the offsets of each's.
 Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_UNIT_BYTES = 8
+
 
 @dataclass(frozen=True)
 class RepeatRule:
@@ -94,7 +104,7 @@ def winnow(units: np.ndarray, offsets: np.ndarray, rule: RepeatRule) -> Anchors:
     runs = run_offsets(chosen)
     positions = chosen[runs[:-1]]
     rows = np.searchsorted(offsets, positions, side="right") - 1
-    hashes = grams[positions].view(np.int64)
+    hashes = (grams[positions] >> 1).view(np.int64)
     return Anchors(hashes, rows, positions, windows[runs[:-1]], windows[runs[1:] - 1])
 
 
@@ -110,8 +120,7 @@ def find_repeats(contents: DataFrame, hasher: Hasher, rule: RepeatRule) -> DataF
         seeds = work.stage(_seeds(contents, shared, hasher, rule))
         extended = work.stage(_extend(seeds, rule))
         work.drop(shared, seeds)
-        matches = extended.where(F.col("match.length") >= rule.window).select(*TEXT_KEY, "match.*")
-        matches = matches.unionByName(_reseed(extended, rule))
+        matches = extended.where("window IS NULL").unionByName(_reseed(extended))
         if rule.within_document:
             has_earlier_source = F.col("source") < F.struct(*TEXT_KEY, "start")
         else:
@@ -136,11 +145,12 @@ def cut_repeats(
 
     inputs = ["row.text", "repeats.start", "repeats.length"]
     schema = f"text string, {count_name} long, n_removed long"
-    return unwrap(with_computed(wrap_with(docs, repeats), cut, inputs, schema))
+    marked = lookup_join(wrap(docs, *text_key()), repeats, TEXT_KEY, "left")
+    return unwrap(with_computed(marked, cut, inputs, schema))
 
 
 def _shared_anchors(contents: DataFrame, hasher: Hasher, rule: RepeatRule) -> DataFrame:
-    """Per document its ``shared`` anchors, each with the first document that has it."""
+    """Per document its ``shared`` anchors; inverted, and so negative, if it is their first."""
 
     def anchors_of(content: pa.Array, doc_ids: pa.Array) -> Iterator[Columns]:
         anchors = winnow(*hasher(content), rule)
@@ -155,33 +165,30 @@ def _shared_anchors(contents: DataFrame, hasher: Hasher, rule: RepeatRule) -> Da
         .agg(F.min("doc_id").alias("first_id"), recurs.alias("recurs"))
         .where("recurs")
     )
-    return (
-        lookup_join(anchors, recurring, ["anchor"])
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", "first_id")).alias("shared"))
-    )
+    shared = F.expr("collect_set(if(doc_id = first_id, ~anchor, anchor)) AS shared")
+    return lookup_join(anchors, recurring, ["anchor"]).groupBy("doc_id").agg(shared)
 
 
 def _seeds(contents: DataFrame, shared: DataFrame, hasher: Hasher, rule: RepeatRule) -> DataFrame:
-    """The occurrences of shared anchors, with the units of their windows from the anchor outwards."""
+    """Each occurrence of a shared anchor, with the units of its windows from there outwards."""
 
     def seeds_of(
-        content: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array, shared: pa.Array
+        content: pa.Array, text_hashes: pa.Array, doc_ids: pa.Array, shared: pa.Array
     ) -> Iterator[Columns]:
         units, offsets = hasher(content)
         anchors = winnow(units, offsets, rule)
-        shared_hashes, first_ids = shared.flatten().flatten()
-        found = pc.index_in(anchors.hashes, shared_hashes)
-        seeded = found.is_valid().to_numpy(zero_copy_only=False)
-        hashes, rows, positions, first_windows, last_windows = (part[seeded] for part in anchors)
+        marked, bounds = from_lists(shared)
+        own = np.where(marked < 0, ~marked, marked) + owners_of(bounds)
+        found = pc.index_in(anchors.hashes + anchors.rows, pa.array(own)).fill_null(-1).to_numpy()
+        is_seed = found >= 0
+        hashes, rows, positions, first_windows, last_windows = (part[is_seed] for part in anchors)
 
-        order = np.argsort(hashes, kind="stable")
-        again = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0)
-        is_first = first_ids.take(found.drop_null()).to_numpy() == doc_ids.to_numpy()[rows]
-        is_first[order[1:][again]] = False
+        entries, first_occurrences = np.unique(found[is_seed], return_index=True)
+        is_first = np.zeros(len(hashes), bool)
+        is_first[first_occurrences] = marked[entries] < 0
 
         def flanks(starts: np.ndarray, lengths: np.ndarray, step: int) -> pa.Array:
-            return to_lists(units.view(np.int64)[ranges(starts, lengths, step)], offsets_of(lengths))
+            return to_binaries(units[ranges(starts, lengths, step)], offsets_of(lengths))
 
         yield {
             "anchor": hashes,
@@ -193,68 +200,79 @@ def _seeds(contents: DataFrame, shared: DataFrame, hasher: Hasher, rule: RepeatR
             "after": flanks(positions + rule.anchor, last_windows + rule.reach - positions, 1),
         }
 
-    seeded = contents.dropDuplicates(list(TEXT_KEY)).join(shared, "doc_id")
+    texts = contents.groupBy("doc_id").agg(
+        F.collect_set(F.struct("content", "text_hash")).alias("texts")
+    )
     return map_slices(
-        seeded.select("content", *TEXT_KEY, "shared"),
+        texts.join(shared, "doc_id").select(F.inline("texts"), "doc_id", "shared"),
         seeds_of,
         "anchor long, doc_id long, text_hash int, position int, is_first boolean, "
-        "before array<long>, after array<long>",
+        "before binary, after binary",
     )
 
 
 def _extend(seeds: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Per seed its ``match`` with the first occurrence, and the windows that stay ``unmatched``."""
-    firsts = seeds.where("is_first").select(
-        "anchor", F.struct(*TEXT_KEY, "position", "before", "after").alias("first")
+    """Each seed's match with the first occurrence, if long enough, and each ``window`` missed."""
+    firsts = seeds.where("is_first").withColumnsRenamed(
+        {name: f"first_{name}" for name in seeds.columns if name != "anchor"}
     )
     later = seeds if rule.within_document else seeds.where("NOT is_first")
-    pairs = lookup_join(later, firsts, ["anchor"]).withColumns(
-        {
-            "left": _agreeing(F.col("before"), F.col("first.before")),
-            "right": _agreeing(F.col("after"), F.col("first.after")),
-        }
+    left, right, lead = F.col("left"), F.col("right"), F.col("lead")
+    reached = F.struct(
+        _agreeing("before", "first_before", rule.reach).alias("left"),
+        _agreeing("after", "first_after", rule.reach).alias("right"),
     )
-    left, right, position = F.col("left"), F.col("right"), F.col("position")
+
+    # A window is named by its lead: the number of its units before the anchor. Null is the match.
+    all_leads = F.sequence(rule.reach - _units("after"), _units("before"))
+    falls_short = left + right < _units("before") + _units("after")
+    is_missed = (lead > left) | (rule.reach - lead > right)
+    flanks = _leading("before", lead), _leading("after", rule.reach - lead)
     source = F.struct(
-        "first.doc_id", "first.text_hash", (F.col("first.position") - left).alias("start")
+        F.col("first_doc_id").alias("doc_id"),
+        F.col("first_text_hash").alias("text_hash"),
+        (F.col("first_position") - left).alias("start"),
     )
-    match = F.struct(
-        (position - left).alias("start"),
-        (left + rule.anchor + right).alias("length"),
-        source.alias("source"),
+    return (
+        lookup_join(later, firsts, ["anchor"])
+        .select("*", F.inline(F.array(reached)))
+        .withColumn("lead", F.explode_outer(F.when(falls_short, F.array_append(all_leads, None))))
+        .where(F.coalesce(is_missed, left + right >= rule.reach))
+        .select(
+            *TEXT_KEY,
+            (F.col("position") - F.coalesce(lead, left)).alias("start"),
+            F.nvl2(lead, F.lit(rule.window), left + rule.anchor + right).alias("length"),
+            F.when(lead.isNull(), source).alias("source"),
+            F.when(lead.isNotNull(), F.xxhash64("anchor", lead, *flanks)).alias("window"),
+        )
     )
 
-    # A window is named by its lead: the number of its units before the anchor.
-    def window(lead: Column) -> Column:
-        beside = F.slice("before", 1, lead), F.slice("after", 1, rule.reach - lead)
-        return F.struct(
-            F.xxhash64("anchor", lead, *beside).alias("window"), (position - lead).alias("start")
-        )
 
-    leads = F.sequence(rule.reach - F.size("after"), F.size("before"))
-    unmatched = F.filter(leads, lambda lead: (lead > left) | (rule.reach - lead > right))
-    return pairs.select(
-        *TEXT_KEY, match.alias("match"), F.transform(unmatched, window).alias("unmatched")
-    )
+def _agreeing(flank: str, other: str, reach: int) -> Column:
+    """The number of leading units that two flanks have in common."""
+    agreeing = F.when(F.col(flank) == F.col(other), _units(flank))
+    for units in range(reach):
+        agreeing = agreeing.when(_leading(flank, units + 1) != _leading(other, units + 1), units)
+    return agreeing
 
 
-def _agreeing(units: Column, others: Column) -> Column:
-    """The number of leading units that two lists have in common."""
-    first_difference = F.array_position(F.zip_with(units, others, F.equal_null), False)
-    return F.when(units == others, F.size(units)).otherwise(first_difference.cast("int") - 1)
+def _units(flank: str) -> Column:
+    return (F.octet_length(flank) / _UNIT_BYTES).cast("int")
 
 
-def _reseed(extended: DataFrame, rule: RepeatRule) -> DataFrame:
+def _leading(flank: str, units: Column | int) -> Column:
+    return F.substring(flank, 1, units * _UNIT_BYTES)
+
+
+def _reseed(extended: DataFrame) -> DataFrame:
     """Match each window that is still unmatched with the first that equals it."""
-    windows = extended.select(*TEXT_KEY, F.inline("unmatched"))
+    windows = extended.where("window IS NOT NULL").drop("source")
     sources = (
         windows.groupBy("window")
         .agg(F.min(F.struct(*TEXT_KEY, "start")).alias("source"), F.count("*").alias("times"))
         .where("times > 1")
     )
-    return lookup_join(windows, sources, ["window"]).select(
-        *TEXT_KEY, "start", F.lit(rule.window).alias("length"), "source"
-    )
+    return lookup_join(windows, sources.drop("times"), ["window"])
 
 
 def _chain(matches: DataFrame) -> DataFrame:
