@@ -145,7 +145,8 @@ def cut_repeats(
 
     inputs = ["row.text", "repeats.start", "repeats.length"]
     schema = f"text string, {count_name} long, n_removed long"
-    marked = lookup_join(wrap(docs, *text_key()), repeats, TEXT_KEY, "left")
+    # Repeats grow with the corpus, and their files say little of their size in memory.
+    marked = lookup_join(wrap(docs, *text_key()), repeats.hint("merge"), TEXT_KEY, "left")
     return unwrap(with_computed(marked, cut, inputs, schema))
 
 
