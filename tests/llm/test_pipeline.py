@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from driftwatch.llm.queries import quality_scores
 from driftwatch.llm.staging import stage
 from tests.compare import rows_of
 from tests.llm.corpora import corpus, odd_rows, passes_through, prose
@@ -60,6 +61,6 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name):
 
 def test_a_run_packs_most_of_the_examples_and_nothing_of_an_empty_table(spark, examples, tmp_path):
     packed = set(rows_of(corpus_pipeline.run(spark, examples), "doc_id"))
-    labels = dict(rows_of(spark.read.parquet(f"{examples}/labels.parquet"), "doc_id", "quality"))
-    assert len(packed) > 140 and all(labels.get(doc_id, 1) for doc_id in packed)
+    rejected = rows_of(quality_scores(spark, examples).where("predicted = 0"), "doc_id")
+    assert len(packed) > 140 and rejected and packed.isdisjoint(rejected)
     assert corpus_pipeline.run(spark, deliver(tmp_path, {}, {})).isEmpty()
