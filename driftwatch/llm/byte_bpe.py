@@ -28,24 +28,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, decode: bool = False
 ) -> DataFrame:
     """Add the ``ids`` of each text, as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     Each match of ``pattern`` is encoded on its own with a `PrefixTable`, in time that is linear in
-    its length, and remembered for its next occurrence. There are no special tokens.
+    its length, and remembered for its next occurrence. There are no special tokens. ``decode``
+    adds what `decode_documents` would, without a second Python process in every task.
 
     Each row is encoded by its whole text alone, whatever its id and however often it is repeated.
     A null or empty text has no ids. Columns of the added names are replaced, all others pass
     through, and an empty table stays empty.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(dict(ranks), pattern))
+    codec = docs.sparkSession.sparkContext.broadcast(_Codec(dict(ranks), pattern))
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets = encoder.value.encode(texts)
-        return {"ids": to_binaries(ids, offsets), "n_tokens": np.diff(offsets)}
+        ids, offsets = codec.value.encode(texts)
+        columns = {"ids": to_binaries(ids, offsets), "n_tokens": np.diff(offsets)}
+        if decode:
+            columns["decoded"] = codec.value.decode(columns["ids"])
+        return columns
 
-    schema = "ids binary, n_tokens long"
+    schema = "ids binary, n_tokens long" + (", decoded binary" if decode else "")
     return unwrap(with_computed(wrap(docs), encode, ["row.text"], schema, BYTES_PER_CALL))
 
 
@@ -55,21 +59,15 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     They are bytes because some of a text's ids may end within a character. They are null if the
     ids are null, cut off within a number, or not all in the vocabulary.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    table = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-    tokens = encoded.sparkSession.sparkContext.broadcast(table)
+    codec = encoded.sparkSession.sparkContext.broadcast(_Codec(dict(ranks), SPLIT_PATTERN))
 
     def decode(packed: pa.Array) -> Columns:
-        whole = pc.equal(pc.bit_wise_and(pc.binary_length(packed), TOKEN.itemsize - 1), 0)
-        ids, offsets = from_binaries(pc.if_else(whole, packed, b""), TOKEN)
-        pieces = to_lists(tokens.value.take(np.minimum(ids, unknown)), offsets)
-        return {"decoded": pc.if_else(whole, pc.binary_join(pieces, b""), None)}
+        return {"decoded": codec.value.decode(packed)}
 
     return unwrap(with_computed(wrap(encoded), decode, ["row.ids"], "decoded binary"))
 
 
-class _Encoder:
+class _Codec:
     """Travels as the ranks alone; each process that uses it builds its own tables and cache."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
@@ -86,6 +84,18 @@ class _Encoder:
         ]
         return self._cache.encode(pa.concat_arrays(pieces))
 
+    def decode(self, packed: pa.Array) -> pa.Array:
+        whole = pc.equal(pc.bit_wise_and(pc.binary_length(packed), TOKEN.itemsize - 1), 0)
+        ids, offsets = from_binaries(pc.if_else(whole, packed, b""), TOKEN)
+        pieces = to_lists(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)), offsets)
+        return pc.if_else(whole, pc.binary_join(pieces, b""), None)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The tokens by id, and then a null for all higher ids."""
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
     @cached_property
     def _cache(self) -> PieceCache:
         vocabulary = MergeRanks(self._ranks)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from driftwatch.llm.byte_bpe import encode_documents, read_ranks
 from driftwatch.llm.crf import ChainCrf
 from driftwatch.llm.documents import words
 from driftwatch.llm.language_model import train_language_model
@@ -92,8 +92,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
     ranks = read_ranks(_tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    return decode_documents(encoded.select("doc_id", "n_tokens", "ids"), ranks).select(
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks, decode=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
