@@ -8,6 +8,7 @@ its values loses no link. A cell that is too large for a task is dealt again by
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -74,15 +75,16 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     places = offsets_of(words.ends - words.starts + 1)
     joined = words.data[kept]
     joined[places[1:] - 1] = 0x20
-    joined = joined.tobytes()
 
     sizes = np.diff(words.offsets)
     widths = np.minimum(sizes, shingle_words)
     shingles = np.where(sizes, sizes - widths + 1, 0)
     firsts = ranges(words.offsets[:-1], shingles)
     starts, ends = places[firsts], places[firsts + widths.repeat(shingles)] - 1
-    each = (xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts.data, ends.data))
-    hashes = np.fromiter(each, "<u8", len(starts))
+    hashes = np.empty(len(starts), "<u8")
+    for first in range(min(shingle_words, len(starts))):
+        apart = slice(first, None, shingle_words)
+        hashes[apart] = _hash_disjoint(joined, starts[apart], ends[apart])
 
     slots = (np.arange(len(texts)) * 256).repeat(shingles)
     votes = [
@@ -115,6 +117,18 @@ def fingerprint_components(distinct: DataFrame, max_distance: int) -> DataFrame:
     return connected_components(edges).withColumnRenamed("node", "fingerprint")
 
 
+def _hash_disjoint(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The XXH64 of byte ranges that are in order and do not overlap.
+
+    With the gaps between them such ranges are an Arrow array, which is cut up without Python code.
+    """
+    bounds = np.column_stack([starts, ends]).astype(np.int64, copy=False).ravel()
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    without_gaps = pieces.to_numpy(zero_copy_only=False)[::2]
+    return np.fromiter(map(xxh64_intdigest, without_gaps, repeat(SEED)), np.uint64, len(starts))
+
+
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, and as ``leader`` the least key of its component."""
     if shingle_words < 1:
