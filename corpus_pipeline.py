@@ -25,7 +25,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of two or more lines that occurred before; drop a document that loses all.
+    """Cut out every line that occurred before; drop a document that loses all.
 
     Null and empty texts, and rows with a null id, pass unchanged. Repeated rows are cut alike.
     """

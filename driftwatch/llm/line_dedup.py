@@ -1,27 +1,33 @@
-"""Remove runs of lines that occurred before: headers, menus, quoted mail, stuck generators."""
+"""Remove lines that occurred before: headers, menus, quoted mail, stuck generators."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import from_lists, to_lists
-from driftwatch.llm.documents import text_key
+from driftwatch.llm.arrays import from_lists, owners_of, ranges, to_lists
+from driftwatch.llm.documents import TEXT_KEY, text_key
 from driftwatch.llm.repeats import RepeatRule, cut_repeats, find_repeats
 from driftwatch.llm.spans import Spans
-from driftwatch.llm.staging import WorkTables
+from driftwatch.llm.staging import WorkTables, stage
 from driftwatch.llm.tasks import Columns, map_slices
+from driftwatch.operators.joins import lookup_join
+from driftwatch.sources.scratch import staging_scope
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, anchor_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, anchor_lines: int = 1) -> DataFrame:
     """Cut out of ``text`` every run of ``min_lines`` or more lines that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first
-    occurrence of every line survives. Lines are compared without their outer white space, and
-    blank lines are skipped. The line hashes are winnowed into fingerprints of ``anchor_lines``,
-    whose positions are joined and extended both ways: see `driftwatch.llm.repeats`. The search
-    moves only hashes; the texts are read once before it and once after.
+    occurrence of every line survives, and by default no other. Lines are compared without their
+    outer white space, and blank lines are skipped.
+
+    For runs of two or more, the line hashes are winnowed into fingerprints of ``anchor_lines``,
+    whose positions are joined and extended both ways: see `driftwatch.llm.repeats`. For runs of
+    one, each remaining line is joined with the first position of its hash. The search moves only
+    hashes; the texts are read once before it and once after.
 
     Adds ``n_lines``, the lines with a word before the cut, and ``n_removed``; columns of these
     names are replaced and all others pass through. Every row is returned, and an empty table
@@ -31,17 +37,65 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, anchor_lines: int
     are one document and get the same result; different texts under one id are ordered by their
     hash. A row with a null id is neither cut nor a reason to cut another.
     """
-    rule = RepeatRule(min_lines, anchor_lines, within_document=True)
+    rule = RepeatRule(2 if min_lines == 1 else min_lines, anchor_lines, within_document=True)
     hashed = map_slices(
         docs.select("text", *text_key()),
         _hash_lines,
         "doc_id long, text_hash int, content array<long>",
     )
     with WorkTables(docs.sparkSession) as work:
-        repeats = find_repeats(work.stage(hashed), _stored_hashes, rule)
+        contents = work.stage(hashed)
+        with staging_scope(docs.sparkSession):
+            runs = work.stage(find_repeats(contents, _stored_hashes, rule))
+        repeats = stage(_with_single_lines(runs, contents, work) if min_lines == 1 else runs)
     return cut_repeats(docs, repeats, Spans.lines, "n_lines")
 
 
+def _with_single_lines(runs: DataFrame, contents: DataFrame, work: WorkTables) -> DataFrame:
+    """Each document's ``repeats``: its runs, and every line outside them that occurred before.
+
+    No repeated run holds the first occurrence of a line, so the lines within runs are not needed.
+    """
+    marked = lookup_join(contents.where("doc_id IS NOT NULL"), runs.hint("merge"), TEXT_KEY, "left")
+    lines = work.stage(
+        map_slices(
+            marked.select("content", *TEXT_KEY, "repeats.start", "repeats.length"),
+            _lines_outside_runs,
+            "line long, doc_id long, text_hash int, start int",
+        )
+    )
+    position = F.struct(*TEXT_KEY, "start")
+    sources = (
+        lines.groupBy("line")
+        .agg(F.min(position).alias("source"), F.count("*").alias("times"))
+        .where("times > 1")
+    )
+    later = lookup_join(lines, sources.drop("times"), ["line"]).where(F.col("source") < position)
+    return (
+        runs.select(*TEXT_KEY, F.inline("repeats"))
+        .select(*TEXT_KEY, "start", "length")
+        .unionByName(later.select(*TEXT_KEY, "start", F.lit(1).alias("length")))
+        .groupBy(*TEXT_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("repeats"))
+    )
+
+
+def _lines_outside_runs(
+    content: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array, starts: pa.Array, lengths: pa.Array
+) -> Iterator[Columns]:
+    hashes, offsets = from_lists(content)
+    (firsts, bounds), (sizes, _) = from_lists(starts), from_lists(lengths)
+    outside = np.ones(len(hashes), bool)
+    outside[ranges(offsets[owners_of(bounds)] + firsts, sizes)] = False
+    rows = owners_of(offsets)[outside]
+    yield {
+        "line": hashes[outside],
+        "doc_id": doc_ids.take(rows),
+        "text_hash": text_hashes.take(rows),
+        "start": np.flatnonzero(outside) - offsets[rows],
+    }
+
+
 def _hash_lines(texts: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array) -> Iterator[Columns]:
     lines = Spans.lines(texts)
     content = to_lists(lines.hashes().view(np.int64), lines.offsets)

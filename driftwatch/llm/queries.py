@@ -82,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before, and how many lines it lost."""
+    """Each document without the lines that occurred before, and how many it lost."""
     kept = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
 

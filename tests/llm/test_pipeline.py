@@ -49,6 +49,14 @@ def test_each_stage_removes_its_kind_of_fault_from_what_the_last_one_kept(spark,
     assert set(rows_of(pack(spark, docs, folder), "doc_id")) == texts.keys()
 
 
+def test_the_line_stage_cuts_a_single_shared_line_and_drops_a_copy_of_it(spark, tmp_path):
+    plain = {n: f"Top {n}\nEnd {n}" for n in range(30)}
+    texts = plain | {n: f"Top {n}\nShare this page\nEnd {n}" for n in range(0, 30, 3)}
+    docs = corpus(spark, texts | {30: "Share this page"})
+    kept = corpus_pipeline.dedup_lines(spark, docs, str(tmp_path))
+    assert dict(rows_of(kept, "doc_id", "text")) == plain | {0: texts[0]}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name):
     docs = corpus(spark, odd_rows()).selectExpr("*", "'mine' AS n_removed", "0 AS score")

@@ -16,7 +16,7 @@ from driftwatch.llm.spans import Spans
 from driftwatch.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, odd_rows, passes_through, prose
+from tests.llm.corpora import corpus, example_texts, odd_rows, passes_through, prose
 from tests.llm.statements import run_sql
 
 TEXTS = st.lists(st.none() | st.text("aé\x00 \t\n\u00a0", max_size=40), min_size=1, max_size=5)
@@ -51,6 +51,7 @@ def test_winnowing_gives_each_window_one_anchor_and_keeps_about_two_in_nine():
         (remove_repeated_passages, brute_force.words, " ", 13, 6),
         (remove_repeated_passages, brute_force.words, "\n", 10, 2),
         (remove_repeated_lines, brute_force.lines, "\n", 9, 3),
+        (remove_repeated_lines, brute_force.lines, "\n", 1, 1),
     ],
 )
 def test_texts_of_two_words_lose_what_brute_force_removes(
@@ -89,7 +90,23 @@ def test_a_passage_in_every_third_document_stays_only_in_the_first(spark, config
     assert rows_of(found, "n_removed", "count") == [(0, 2001), (55, 999)]
 
 
-def test_runs_of_lines_go_and_single_lines_and_the_layout_stay(spark):
+def test_a_single_line_in_every_third_document_stays_only_in_the_first(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = {n: f"Top {n}\nEnd {n}" for n in range(3000)}
+    texts = plain | {n: f"Top {n}\nShare this page\nEnd {n}" for n in range(0, 3000, 3)}
+    found = remove_repeated_lines(corpus(spark, texts | {3000: "Share this page"}))
+    assert dict(rows_of(found, "doc_id", "text")) == plain | {0: texts[0], 3000: ""}
+
+
+def test_the_job_keeps_exactly_the_first_occurrence_of_every_line(spark, examples):
+    lines = {doc_id: brute_force.lines(text) for doc_id, text in example_texts(examples).items()}
+    expected = brute_force.without_repeats(lines, 1, within_document=True)
+    found = queries.line_dedup_texts(spark, examples).collect()
+    assert {row.doc_id: brute_force.lines(row.text) for row in found} == expected
+    assert all(row.n_lines - row.n_removed == len(expected[row.doc_id]) for row in found)
+
+
+def test_repeated_lines_go_and_the_layout_stays_as_do_single_lines_on_request(spark):
     texts = {
         1: "Home\nAbout\nFirst page",
         2: "  Home\r\n\nAbout\n\tSecond page\n\nHome\nEnd\n",
@@ -97,6 +114,13 @@ def test_runs_of_lines_go_and_single_lines_and_the_layout_stay(spark):
         4: "Again\nAgain\nAgain\nAgain",
     }
     found = remove_repeated_lines(corpus(spark, texts))
+    assert rows_of(found, "doc_id", "text", "n_lines", "n_removed") == [
+        (1, texts[1], 3, 0),
+        (2, "\tSecond page\nEnd\n", 5, 3),
+        (3, "Top\n  Third page", 6, 4),
+        (4, "Again", 4, 3),
+    ]
+    found = remove_repeated_lines(corpus(spark, texts), min_lines=2)
     assert rows_of(found, "doc_id", "text", "n_lines", "n_removed") == [
         (1, texts[1], 3, 0),
         (2, "\tSecond page\n\nHome\nEnd\n", 5, 2),
