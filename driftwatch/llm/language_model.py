@@ -179,7 +179,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     folder: str | None = None,
-    discount: float = 1.0,
+    discount: float = 0.9,
     steps_per_decade: int = 64,
     shard_tokens: int = 1 << 20,
 ) -> tuple[LanguageModel, DataFrame]:
@@ -188,8 +188,8 @@ def train_language_model(
     Args:
         folder: A new shared folder for the model that PyArrow can reach as well as Spark; by
             default one below the session's checkpoint folder.
-        discount: What each count gives up. At 1, an n-gram that was seen once leaves all its weight
-            to the shorter context and needs no node, so the model does not learn a text by heart.
+        discount: What each count gives up. Below 1, every n-gram is in the model. From 1 on, those
+            seen no more often than that are left out, which makes it smaller and less accurate.
         steps_per_decade: Weights are rounded to so many steps for each factor of ten.
         shard_tokens: The tokens that a shard is built from. Scores do not depend on this.
 

@@ -75,6 +75,12 @@ def test_scores_are_those_of_the_formulas_however_the_model_is_sharded(
         assert total == pytest.approx(1)
 
 
+def test_pairs_and_triples_that_were_seen_once_are_in_the_model(spark, tmp_path):
+    folder = str(tmp_path / "model")
+    train_language_model(corpus(spark, {1: "a b c", 2: "a b d"}), folder)
+    assert rows_of(spark.read.parquet(f"{folder}/shards"), "pairs", "triples") == [(6, 5)]
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model, scores = train_language_model(corpus(spark, []))
     assert scores.isEmpty()
@@ -85,7 +91,7 @@ def test_a_model_of_nothing_knows_no_word(spark):
 def test_the_job_learns_nothing_from_held_out_texts_and_predicts_them_better(spark, examples):
     texts = example_texts(examples)
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    expected = TrigramModel([texts[doc_id] for doc_id in texts.keys() - held_out], 1.0)
+    expected = TrigramModel([texts[doc_id] for doc_id in texts.keys() - held_out], 0.9)
     found = queries.language_model_scores(spark, examples).collect()
     assert_scored_as(found, list(texts.items()), expected, 64)
     assert {row.doc_id for row in found if row.held_out} == held_out
