@@ -1,5 +1,7 @@
 """Licence texts and notices that are recognised without a catalogue of the user's own."""
 
+from importlib.resources import files
+
 # The standard wordings of short licences and of licence headers, by their SPDX identifiers.
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -113,9 +115,26 @@ CREATIVE_COMMONS = {
 }
 GRANTS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
+# What follows this line in a long licence is advice on how to apply it, which copies often omit.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The standard wordings of long licences by their SPDX identifiers, one from each file."""
+    folder = files(__package__) / "license_texts"
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in folder.iterdir()
+        if file.name.endswith(".txt")
+    }
+
 
 def known_texts() -> list[tuple[str, str]]:
-    """Licence and text: `TEXTS` with and without a title, and every notice that the names form."""
+    """Licence and text for every wording, and for every notice that the names form.
+
+    `TEXTS` come with and without a title, and `long_texts` with and without their appendix.
+    """
+    long = long_texts()
     names = NAMES | {
         f"CC-{terms}-{version}": [
             f"Creative Commons {title} {version}",
@@ -125,6 +144,13 @@ def known_texts() -> list[tuple[str, str]]:
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     }
     return [
+        *long.items(),
+        *(
+            (spdx, text.partition(_END_OF_TERMS)[0] + ending)
+            for spdx, text in long.items()
+            if _END_OF_TERMS in text
+            for ending in ("", _END_OF_TERMS)
+        ),
         *TEXTS.items(),
         *((spdx, f"{spdx} License\n{text}") for spdx, text in TEXTS.items() if spdx in names),
         *((spdx, f"All rights reserved.\n{text}") for spdx, text in TEXTS.items() if spdx in names),

@@ -4,7 +4,7 @@ import textwrap
 from hashlib import sha256
 
 from driftwatch.llm import queries
-from driftwatch.llm.known_licenses import TEXTS
+from driftwatch.llm.known_licenses import TEXTS, long_texts
 from driftwatch.llm.licenses import license_catalog, scan_licenses
 from tests.compare import rows_of
 from tests.llm.corpora import corpus, example_texts, odd_rows, prose
@@ -35,6 +35,26 @@ def test_a_licence_is_recognised_in_any_layout_and_spelling_but_not_with_other_w
     assert found[1].digest == found[2].digest != found[7].digest
 
 
+def test_the_job_knows_long_licences_in_full_but_not_in_part_or_with_other_words(spark, tmp_path):
+    texts = long_texts()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0"} <= set(texts)
+    apache = texts["Apache-2.0"]
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Example Hollow")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("", apache.replace("royalty-free", "paid")),
+        ("", apache[: len(apache) // 2]),
+    ]
+    docs = corpus(spark, list(enumerate(text for _, text in cases)))
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.license_findings(spark, str(tmp_path))
+    # The exhibit of MPL-1.1 has "All Rights Reserved." on a line of its own.
+    listed = {"MPL-1.1": "LicenseRef-All-Rights-Reserved,MPL-1.1"}
+    expected = [(n, bool(name), listed.get(name, name)) for n, (name, _) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "is_license_text", "licenses") == expected
+
+
 def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
     for name in ("House-1.0", "House-1.1"):
         (tmp_path / f"{name}.txt").write_text("Copyright <year>\nUse it\nwhilst it lasts.")
