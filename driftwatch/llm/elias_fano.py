@@ -20,7 +20,7 @@ class PackedInts:
     def of(cls, values: np.ndarray, width: int) -> PackedInts:
         """The lowest ``width`` bits of each value."""
         octets = values.astype("<i8").view(np.uint8).reshape(-1, 8)
-        bits = np.unpackbits(octets, axis=1, bitorder="little")[:, :width]
+        bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
         packed = np.packbits(bits, bitorder="little")
         return cls(np.concatenate([np.uint8([width]), packed, np.zeros(8, np.uint8)]))
 
@@ -80,5 +80,9 @@ class EliasFano:
 
     def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
         """Where the ones, or with all bits flipped the zeros, of these ranks lie."""
+        if len(ranks) >= len(self.high):
+            # For so many, one pass over the bits is cheaper than a search for each.
+            bits = np.unpackbits(self.high ^ flip, bitorder="little")
+            return np.flatnonzero(bits.view(bool))[ranks]
         octets = np.searchsorted(before, ranks, side="right") - 1
         return 8 * octets + _SET_BITS[self.high[octets] ^ flip, ranks - before[octets]]

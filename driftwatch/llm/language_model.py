@@ -15,6 +15,7 @@ pairs and triples that the model has: what the n-gram gains over the shorter con
 context the share that it holds in reserve. The three weights of a token lie on one path v, w, u of
 a trie. The trie is cut into shards by v and, where v is frequent, by w as well. Counting and
 scoring both send each path to its shard, so no task opens more than the shards that it is given.
+A corpus has more distinct pairs and triples than tokens, so they travel in parcels, never as rows.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import GOLDEN, from_binaries, mix, run_offsets
+from driftwatch.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, run_offsets
 from driftwatch.llm.ngram_trie import Level, NgramTrie
 from driftwatch.llm.parcels import PARCELS, pack, unpack
 from driftwatch.llm.staging import WorkTables, save, stage
@@ -41,11 +43,9 @@ from driftwatch.llm.vocabulary import (
     number_words,
     with_word_ids,
 )
-from driftwatch.operators.joins import lookup_join
 from driftwatch.sources.files import full_uri
 from driftwatch.sources.scratch import scratch_path, staging_scope
 
-_PATH = ["v", "w", "u"]
 _TOKEN_BYTES_PER_STEP = 2 << 20
 _PARCEL_BYTES_PER_STEP = 2 << 20
 _TEXTS_PER_ADDRESS = 4096
@@ -75,6 +75,11 @@ class Layout:
         spread = (mix(w.view(np.uint64)) >> 1).view(np.int64)
         return (starts + spread % counts) // self.shard_tokens
 
+    def shard_ranges(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last shard of each word."""
+        starts, counts = self.frequencies.token_ranges(v)
+        return starts // self.shard_tokens, (starts + counts - 1) // self.shard_tokens
+
     def paths(self, tokens: pa.Array, values: np.ndarray) -> list[np.ndarray]:
         """The columns v, w, u and the text's value, for each token that follows a known one.
 
@@ -214,47 +219,92 @@ def train_language_model(
         work.drop(blocks, word_counts)
 
         counts = work.stage(_count_ngrams(coded, model.layout, discount))
-        save(_build_shards(_nodes(counts, work), model.layout), f"{folder}/shards")
-        work.drop(counts)
+        reserves = work.stage(_pair_reserves(counts, model.layout, discount))
+        save(_build_shards(counts, reserves, model.layout, discount), f"{folder}/shards")
+        work.drop(counts, reserves)
         return model, model._score(coded)
 
 
+@dataclass(frozen=True)
+class _Counts:
+    """The distinct pairs ``v``, ``w`` of a shard and the paths through them, both in order.
+
+    A path is the number of its ``pair``, the word ``u`` before that, and its ``count``.
+    """
+
+    v: np.ndarray
+    w: np.ndarray
+    pair: np.ndarray
+    u: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def of(cls, paths: np.ndarray, span: int) -> _Counts:
+        """Add up the paths of one shard, whose v lie close together. All ids are below ``span``."""
+        v, w, u, counts = paths
+        pairs, pair = np.unique((v - v.min()) * span + w, return_inverse=True)
+        keys, each = np.unique(pair * span + u, return_inverse=True)
+        return cls(pairs // span + v.min(), pairs % span, *divmod(keys, span), _sums(each, counts))
+
+    def packed(self, shard: int) -> Columns:
+        """One parcel. It holds the steps from pair to pair, which are smaller than the ids."""
+        v_steps = np.diff(self.v, prepend=0)
+        w_steps = np.where(v_steps > 0, self.w + 1, np.diff(self.w, prepend=-1))
+        steps = np.zeros((2, len(self.u)), np.int64)
+        steps[:, run_offsets(self.pair)[:-1]] = v_steps, w_steps
+        return pack(np.full(len(self.u), shard), [*steps, self.u, self.count])
+
+    @classmethod
+    def unpacked(cls, parcel: pa.Array) -> _Counts:
+        """The reverse of `packed`. No parcel gives no counts."""
+        v_steps, w_steps, u, counts = _records(parcel, columns=4)
+        firsts = w_steps > 0
+        v, w_steps = np.cumsum(v_steps[firsts]), w_steps[firsts]
+        climbed, words = offsets_of(w_steps), run_offsets(v)
+        w = climbed[1:] - climbed[words[:-1]].repeat(np.diff(words)) - 1
+        return cls(v, w, np.cumsum(firsts) - 1, u, counts)
+
+    def spent_by_words(self, discount: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each v whose pairs keep some mass after the discount, and that mass."""
+        words, each = np.unique(self.v, return_inverse=True)
+        spent = np.bincount(each, (_sums(self.pair, self.count) - discount).clip(0))
+        return words[spent > 0], spent[spent > 0]
+
+    def contexts(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct u and v of the chosen paths, in order, and which of them each path has."""
+        least, span = (self.v[0], self.v[-1] - self.v[0] + 1) if len(self.v) else (0, 1)
+        keys = self.u[triples] * span + (self.v[self.pair[triples]] - least)
+        keys, each = np.unique(keys, return_inverse=True)
+        return keys // span, keys % span + least, each
+
+
 def _count_ngrams(coded: DataFrame, layout: Broadcast[Layout], discount: float) -> DataFrame:
-    """The pairs (u is null) and triples whose ``count`` exceeds the discount by some ``mass``."""
+    """A ``parcel`` of `_Counts` per shard, and the mass ``spent`` there by each shared ``v``."""
 
     def send(tokens: pa.Array) -> Iterator[Columns]:
         paths = layout.value.paths(tokens, np.ones(len(tokens), np.int64))
         yield layout.value.to_shards(_folded(paths))
 
-    schema = (
-        "shard long, v long, w long, u long, count long, mass double, "
-        "first_shard long, last_shard long"
-    )
+    schema = f"{PARCELS}, v long, spent double, first_shard long, last_shard long"
     result = arrow_schema(schema)
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies, shard_tokens = layout.value.frequencies, layout.value.shard_tokens
-        paths, room = np.empty((4, 0), np.int64), 2 * shard_tokens
+        paths, room = np.empty((4, 0), np.int64), 2 * layout.value.shard_tokens
         for arrived in _unpacked(batches):
             paths = np.hstack([paths, arrived])
             if paths.shape[1] > room:
                 paths = np.stack(_folded(paths))
                 room = max(room, 2 * paths.shape[1])
-        for columns in _pairs_and_triples(*paths, span=frequencies.unknown_id + 1):
-            kept = columns["count"] > discount
-            if "u" in columns:
-                kept &= columns["u"] != frequencies.unknown_id
-            columns = {name: values[kept] for name, values in columns.items()}
-            starts, counts = frequencies.token_ranges(columns["v"])
-            columns |= {
-                "shard": pa.repeat(key[0], len(starts)),
-                "mass": columns["count"] - float(discount),
-                "first_shard": starts // shard_tokens,
-                "last_shard": (starts + counts - 1) // shard_tokens,
-            }
-            yield record_batch(columns, result)
+        counts = _Counts.of(paths, span=layout.value.frequencies.unknown_id + 1)
+        yield record_batch(counts.packed(key[0].as_py()), result)
+        words, spent = counts.spent_by_words(discount)
+        first, last = layout.value.shard_ranges(words)
+        columns = {"v": words, "spent": spent, "first_shard": first, "last_shard": last}
+        yield record_batch(columns, result).filter(first < last)
 
     sent = map_slices(coded.select("tokens"), send, PARCELS, _TOKEN_BYTES_PER_STEP)
+    # A shard's parcel is a large value, so a file must hold only a few of them.
+    sent = sent.repartition(max(layout.value.shards, 1), "address")
     return sent.groupBy("address").applyInArrow(count, schema)
 
 
@@ -269,86 +319,118 @@ def _folded(paths: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [v[firsts], w[firsts], u[firsts], np.add.reduceat(counts, firsts)]
 
 
-def _pairs_and_triples(
-    v: np.ndarray, w: np.ndarray, u: np.ndarray, counts: np.ndarray, span: int
-) -> Iterator[dict[str, np.ndarray]]:
-    """The counts of one shard, whose v lie close together. All ids are below ``span``."""
-    keys, pair = np.unique((v - v.min()) * span + w, return_inverse=True)
-    pairs = {"v": keys // span + v.min(), "w": keys % span}
-    yield pairs | {"count": np.bincount(pair, counts).astype(np.int64)}
-    keys, triple = np.unique(pair * span + u, return_inverse=True)
-    triples = {name: ids[keys // span] for name, ids in pairs.items()}
-    yield triples | {"u": keys % span, "count": np.bincount(triple, counts).astype(np.int64)}
-
+def _pair_reserves(counts: DataFrame, layout: Broadcast[Layout], discount: float) -> DataFrame:
+    """What each pair holds in reserve as a context, for every shard that needs to know.
 
-def _nodes(counts: DataFrame, work: WorkTables) -> DataFrame:
-    """The nodes of all shards, with the figures of their contexts that other shards hold.
-
-    ``spent`` is the mass of a word's or pair's successors, and ``reserve`` that of a triple's
-    context.
+    A reserve is two integers: the successors that gave up the discount, and the counts of those
+    that gave up everything. Shards send their shares to the pair's own shard. That keeps the sums,
+    as the ``part`` "pairs", and returns them to the senders as "contexts". Sums keep the order of
+    the pairs, so they need no ids.
     """
-    pairs, triples = counts.where("u IS NULL"), counts.where("u IS NOT NULL")
-    spent = F.sum("mass").alias("spent")
-    words = (
-        pairs.groupBy("v", "first_shard", "last_shard")
-        .agg(spent)
-        .select(F.explode(F.sequence("first_shard", "last_shard")).alias("shard"), "v", "spent")
-    )
-    by_pair = triples.selectExpr("u AS v", "v AS w", "mass").groupBy("v", "w").agg(spent)
-    pairs = work.stage(
-        pairs.select("shard", "v", "w", "count", "mass").join(by_pair, ["v", "w"], "left")
-    )
-    contexts = pairs.where("spent > 0").selectExpr("v AS u", "w AS v", "count - spent AS reserve")
-    triples = lookup_join(triples.select("shard", *_PATH, "mass"), contexts, ["u", "v"])
-    return words.unionByName(pairs, allowMissingColumns=True).unionByName(
-        triples, allowMissingColumns=True
-    )
 
+    def share(parcels: pa.Array, shards: pa.Array) -> Iterator[Columns]:
+        for row, shard in enumerate(shards.to_pylist()):
+            own = _Counts.unpacked(parcels[row : row + 1])
+            triples = own.u != layout.value.frequencies.unknown_id
+            (u, v, each), seen = own.contexts(triples), own.count[triples]
+            shares = _sums(each, seen > discount), _sums(each, seen * (seen <= discount))
+            yield layout.value.to_shards([u, v, np.full(len(u), shard), *shares])
+
+    schema = f"{PARCELS}, part string"
+    result = arrow_schema(schema)
 
-def _build_shards(nodes: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        u, v, senders, *shares = np.hstack(list(_unpacked(batches)))
+        _, each = np.unique((u - u.min()) * (v.max() + 1) + v, return_inverse=True)
+        kept, dropped = (_sums(each, column) for column in shares)
+        here = np.full(len(u), key[0].as_py())
+        for part, parcels in (
+            ("pairs", pack(here[: len(kept)], [kept, dropped])),
+            ("contexts", pack(senders, [here, kept[each], dropped[each]])),
+        ):
+            yield record_batch(parcels | {"part": [part] * len(parcels["parcel"])}, result)
+
+    of_shards = counts.where("parcel IS NOT NULL").select("parcel", "address")
+    shared = map_slices(of_shards, share, PARCELS, _PARCEL_BYTES_PER_STEP)
+    return shared.groupBy("address").applyInArrow(add_up, schema)
+
+
+def _build_shards(
+    counts: DataFrame, reserves: DataFrame, layout: Broadcast[Layout], discount: float
+) -> DataFrame:
     """Write the trie of every shard, and return how many nodes its levels have."""
     schema = "shard long, words long, pairs long, triples long"
     result = arrow_schema(schema)
 
     def build(rows: pa.Table) -> pa.Table:
-        shard = rows["shard"][0].as_py()
-        trie = _smoothed_trie(rows, layout.value)
+        shard = rows["address"][0].as_py()
+        trie = _smoothed_trie(rows, layout.value, discount)
         trie.save(layout.value.shard_file(shard))
         sizes = [shard, *(len(level.words) - 1 for level in trie.levels)]
         return pa.table([[size] for size in sizes], schema=result)
 
-    every_shard = nodes.sparkSession.range(layout.value.shards).toDF("shard")
-    nodes = nodes.unionByName(every_shard, allowMissingColumns=True)
-    return nodes.groupBy("shard").applyInArrow(build, schema)
+    shared_words = (
+        counts.where("v IS NOT NULL")
+        .groupBy("v", "first_shard", "last_shard")
+        .agg(F.sum("spent").alias("spent"))
+        .selectExpr("explode(sequence(first_shard, last_shard)) AS address", "v", "spent")
+    )
+    rows = counts.where("parcel IS NOT NULL").selectExpr("parcel", "address", "'counts' AS part")
+    every_shard = counts.sparkSession.range(layout.value.shards).toDF("address")
+    for more in (reserves, shared_words, every_shard):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows.groupBy("address").applyInArrow(build, schema)
 
 
-def _smoothed_trie(rows: pa.Table, layout: Layout) -> NgramTrie:
+def _smoothed_trie(rows: pa.Table, layout: Layout, discount: float) -> NgramTrie:
     frequencies = layout.frequencies
-    depths = sum(rows[name].is_valid().to_numpy().astype(np.int8) for name in _PATH)
 
-    def level(depth: int, *names: str) -> list[np.ndarray]:
-        nodes = rows.filter(depths == depth).sort_by([(n, "ascending") for n in _PATH[:depth]])
-        return [nodes[name].fill_null(0).to_numpy() for name in names]
+    def parcels(part: str) -> pa.Array:
+        return rows["parcel"].filter(pc.equal(rows["part"], part))
 
     def quantised(ratios: np.ndarray) -> np.ndarray:
         return np.rint(np.log10(ratios) * layout.steps_per_decade).astype(np.int64)
 
-    words, spent = level(1, "v", "spent")
+    own, shared = _Counts.unpacked(parcels("counts")), rows.select(["v", "spent"]).drop_null()
+    words, spent = own.spent_by_words(discount)
+    # The total of a shared word comes first, and so replaces this shard's part of it.
+    words, firsts = np.unique(np.append(shared["v"].to_numpy(), words), return_index=True)
     word_counts = frequencies.count(words)
-    reserves = word_counts - spent
+    reserves = word_counts - np.append(shared["spent"].to_numpy(), spent)[firsts]
     first = Level.of(np.zeros_like(words), words, quantised(reserves / word_counts), above=1)
 
-    v, w, counts, masses, spent = level(2, "v", "w", "count", "mass", "spent")
-    parents, span = np.searchsorted(words, v), frequencies.unknown_id
+    counts = _sums(own.pair, own.count)
+    kept, dropped = _records(parcels("pairs"), columns=2)
+    # A pair that ends a text is the context of nothing, and spends nothing.
+    unspent = counts.astype(float)
+    unspent[own.w != frequencies.end_id] = kept * discount + dropped
+    pairs = counts > discount
+    parents, w, counts = np.searchsorted(words, own.v[pairs]), own.w[pairs], counts[pairs]
+    masses = counts - discount
     lent = reserves[parents] * frequencies.probability(frequencies.count(w))
-    pairs, probabilities = parents * span + w, (masses + lent) / word_counts[parents]
-    weights = quantised((1 + masses / lent) * (1 - spent / counts))
+    probabilities = (masses + lent) / word_counts[parents]
+    weights = quantised((1 + masses / lent) * unspent[pairs] / counts)
     second = Level.of(parents, w, weights, above=len(words))
 
-    v, w, u, masses, reserves = level(3, "v", "w", "u", "mass", "reserve")
-    parents = np.searchsorted(pairs, np.searchsorted(words, v) * span + w)
-    weights = quantised(1 + masses / (reserves * probabilities[parents]))
-    return NgramTrie([first, second, Level.of(parents, u, weights, above=len(pairs))])
+    triples = own.u != frequencies.unknown_id
+    u, v, each = own.contexts(triples)
+    senders, kept, dropped = _records(parcels("contexts"), columns=3)
+    asked, answered = (np.argsort(by, kind="stable") for by in (layout.shards_of(u, v), senders))
+    reserves = np.empty(len(u))
+    reserves[asked] = (kept * discount + dropped)[answered]
+    reserves = reserves[each[own.count[triples] > discount]]
+    triples &= own.count > discount
+    parents = (np.cumsum(pairs) - 1)[own.pair[triples]]
+    weights = quantised(1 + (own.count[triples] - discount) / (reserves * probabilities[parents]))
+    return NgramTrie([first, second, Level.of(parents, own.u[triples], weights, above=len(w))])
+
+
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, values).astype(np.int64)
+
+
+def _records(parcels: pa.Array, columns: int) -> np.ndarray:
+    return unpack(parcels) if len(parcels) else np.empty((columns, 0), np.int64)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -10,6 +10,7 @@ from driftwatch.llm import queries
 from driftwatch.llm.elias_fano import EliasFano
 from driftwatch.llm.language_model import LanguageModel, train_language_model
 from driftwatch.llm.ngram_trie import Level, NgramTrie
+from driftwatch.llm.staging import WorkTables
 from tests.compare import rows_of
 from tests.llm.brute_force import TrigramModel
 from tests.llm.corpora import corpus, example_texts, odd_rows
@@ -81,6 +82,31 @@ def test_pairs_and_triples_that_were_seen_once_are_in_the_model(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{folder}/shards"), "pairs", "triples") == [(6, 5)]
 
 
+@pytest.mark.parametrize("discount", [0.9, 2])
+def test_a_shard_may_have_no_pair_or_no_triple(spark, discount):
+    rows = list(enumerate(["", None, "", "a", "a a a a a a b", "b a c", "a a b", "b a a"]))
+    _, scores = train_language_model(corpus(spark, rows), None, discount, 10**6, shard_tokens=2)
+    expected = TrigramModel([text for _, text in rows], discount)
+    assert_scored_as(scores.collect(), rows, expected, 10**6)
+
+
+def test_training_stores_no_row_for_each_pair_or_triple(spark, tmp_path, monkeypatch):
+    random, words = Random(2), [f"w{n}" for n in range(100)]
+    texts = {doc_id: " ".join(random.choices(words, k=10_000)) for doc_id in range(4)}
+    sizes, stage = [], WorkTables.stage
+
+    def counting(work, rows):
+        table = stage(work, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(WorkTables, "stage", counting)
+    train_language_model(corpus(spark, texts), str(tmp_path / "model"))
+    (triples,) = rows_of(spark.read.parquet(str(tmp_path / "model" / "shards")), "triples")
+    assert triples > 35_000
+    assert max(sizes) < 1000
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model, scores = train_language_model(corpus(spark, []))
     assert scores.isEmpty()
