@@ -13,6 +13,7 @@ from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES_AND_BASELINES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -49,6 +50,7 @@ def high_water_marks(
     )
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def unchecked_sample_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

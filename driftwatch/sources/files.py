@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(parsed)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.getContentSummary(parsed).getLength() if file_system.exists(parsed) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, parsed = hadoop_path(spark, path)

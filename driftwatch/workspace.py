@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from driftwatch.series import KINDS, Kind
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources import schemas
 from driftwatch.sources.alert_store import AlertStore
-from driftwatch.sources.files import matching_paths
+from driftwatch.sources.files import matching_paths, total_bytes
 from driftwatch.sources.scratch import scratch_path
 from driftwatch.sources.tables import StoredTable
 
@@ -77,6 +78,15 @@ class Workspace:
         rows = self.table(stored_as).read().where(condition)
         return rows.select([column for column in rows.columns if not column.startswith("_")])
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a catalog table, or of an input table with what jobs have written to it."""
+        if "." in name:
+            paths = list(map(unquote, self.spark.table(name).inputFiles()))
+        else:
+            changes = self.table(name).live_changes() if self._state_dir else []
+            paths = [self.input_path(name), *(change.path for change in changes)]
+        return sum(total_bytes(self.spark, path) for path in paths)
+
     def create_views(self, prefix: str = "") -> list[str]:
         """Offer the present rows of every table to the session's SQL; return the views' names."""
         delivered = matching_paths(self.spark, self.input_path("*"))
