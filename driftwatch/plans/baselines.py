@@ -22,6 +22,7 @@ from driftwatch.operators.joins import flag_in, lookup_join
 from driftwatch.operators.samples import once_each, with_series_columns
 from driftwatch.series import KINDS, LATENCY, SERIES_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES, SAMPLES_AND_BASELINES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.sources.tables import StoredTable
 from driftwatch.workspace import Workspace
@@ -62,6 +63,7 @@ def region_baseline_rollup(
     return table.replace_partitions(entries, [settings.run_day])
 
 
+@sized_by(SAMPLES, stores_result=True)
 def baseline_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -87,6 +89,7 @@ def baseline_backfill(
     return reduce(DataFrame.unionByName, written)
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def baseline_refresh_merge(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -167,6 +170,7 @@ def current_control_limits(
     return reduce(DataFrame.unionByName, published)
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def baseline_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare every stored mean with the mean of the samples that it should sum up."""
     space = Workspace(spark, data_dir, settings)

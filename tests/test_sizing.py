@@ -18,6 +18,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
     ("job", "table"),
     [
         ("unchecked_sample_audit", "raw_samples"),
+        ("baseline_backfill", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
