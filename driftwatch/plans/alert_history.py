@@ -16,6 +16,7 @@ from driftwatch.operators.joins import flag_in, lookup_join, rows_with_keys
 from driftwatch.operators.samples import once_each
 from driftwatch.series import KINDS, LATENCY
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES_AND_BASELINES, sized_by
 from driftwatch.sources.alert_log import ALERT_KEY
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
@@ -25,6 +26,7 @@ SWEPT_SIGMAS = (1, 2, 3, 4, 5, 6)
 SWEPT_PERCENTAGES = (1, 5, 10, 25)
 
 
+@sized_by(SAMPLES_AND_BASELINES, stores_result=True)
 def alert_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise the alerts of all days up to the run day, and store those not ``already_stored``.
 
@@ -50,6 +52,7 @@ def alert_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return alerts
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def daily_run_replay(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -96,6 +99,7 @@ def daily_run_replay(
     )
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the spikes, small dips and drops of all history under each choice of the two bands."""
     space = Workspace(spark, data_dir, settings)
@@ -123,6 +127,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+@sized_by(SAMPLES_AND_BASELINES)
 def premature_alert_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
