@@ -12,6 +12,7 @@ from driftwatch.operators.quantiles import exact_median, exact_quantiles
 from driftwatch.operators.samples import once_each, with_series_columns
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -21,6 +22,7 @@ PERCENTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 PERCENTILE_ACCURACY = 1000
 
 
+@sized_by(SAMPLES)
 def region_pair_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def region_pair_matrix(
     )
 
 
+@sized_by(SAMPLES)
 def direction_asymmetry(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

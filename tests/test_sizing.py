@@ -21,6 +21,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("baseline_backfill", "raw_samples"),
         ("threshold_sweep", "raw_samples"),
         ("degradation_episodes", "raw_samples"),
+        ("zone_slowdown_attribution", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
