@@ -22,6 +22,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("threshold_sweep", "raw_samples"),
         ("degradation_episodes", "raw_samples"),
         ("zone_slowdown_attribution", "raw_samples"),
+        ("suspect_runs", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
