@@ -28,6 +28,7 @@ from driftwatch.operators.samples import (
 )
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES, sized_by
 from driftwatch.sources import schemas
 from driftwatch.sources.result_files import read_result_files
 from driftwatch.sources.result_lines import (
@@ -219,6 +220,7 @@ def upload_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     )
 
 
+@sized_by(SAMPLES, stores_result=True)
 def sample_validation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -237,6 +239,7 @@ def sample_validation(
     return written.select("sample_uri", "test", "metric", "copies", "status")
 
 
+@sized_by(SAMPLES, stores_result=True)
 def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rewrite ``raw_samples`` with each sample once, and with its name, time and unit mended.
 
@@ -247,7 +250,7 @@ def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     space = Workspace(spark, data_dir, settings)
     table = space.table("raw_samples")
     samples = with_copies_folded(table.read()).drop("copies")
-    repaired = stage(with_day_partition(with_repairs(samples)))
+    repaired = stage(with_day_partition(with_repairs(samples)), compression="zstd")
 
     # Archiving comes first and is tagged, so a stop in between neither loses nor repeats rows.
     changed = repaired.where(" OR ".join(REPAIRS))
@@ -258,6 +261,7 @@ def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return repaired.select(*SAMPLE_MEMBERS, *REPAIRS)
 
 
+@sized_by(SAMPLES, stores_result=True)
 def wide_table_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/driftwatch-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage as a checkpoint does. Beyond that, later passes read only the columns
@@ -37,7 +37,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=compression)
     if (made := _staged_in_scope.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(path)

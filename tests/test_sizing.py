@@ -23,6 +23,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("degradation_episodes", "raw_samples"),
         ("zone_slowdown_attribution", "raw_samples"),
         ("suspect_runs", "raw_samples"),
+        ("sample_repair", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
@@ -51,6 +52,12 @@ def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
     assert spark.conf.get(PARTITIONS) == "2"
 
 
+def test_the_working_copy_of_a_repair_is_tightly_compressed(site):
+    site.deliver(raw_samples=[sample("in micros", 1000.0, unit="us")])
+    (file,) = site.run(JOBS["sample_repair"]).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_tasks_grow_with_the_rows_that_jobs_have_added(spark, site, configure):
     site.deliver(raw_samples=[sample("delivered", 1.0)])
     configure({TASK_BYTES_OPTION: 100})
