@@ -8,6 +8,7 @@ from driftwatch.functions.times import epoch_time
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import explode_labels, once_each, with_path
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -42,6 +43,7 @@ def label_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return explode_labels(once_each(raw, "labels"))
 
 
+@sized_by(SAMPLES)
 def label_key_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -24,6 +24,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("zone_slowdown_attribution", "raw_samples"),
         ("suspect_runs", "raw_samples"),
         ("sample_repair", "raw_samples"),
+        ("label_key_profile", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
