@@ -199,6 +199,7 @@ def baseline_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+@sized_by(SAMPLES)
 def sigma_clipped_baseline(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import PATH_LABELS, once_each, with_path, with_series, with_time
 from driftwatch.series import LATENCY, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sizing import SAMPLES_AND_BASELINES, sized_by
+from driftwatch.sizing import SAMPLES, SAMPLES_AND_BASELINES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -100,6 +100,7 @@ def silent_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
+@sized_by(SAMPLES)
 def noisiest_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank per test and sending region the ten series whose wide limits hide the most."""
     days = Days.before(settings.run_day, NOISE_DAYS)

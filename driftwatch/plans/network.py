@@ -136,6 +136,7 @@ def approx_series_percentiles(
     return with_series_columns(percentiles)
 
 
+@sized_by([*SAMPLES, "provider_samples"])
 def provider_agreement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from driftwatch.operators.quantiles import median_and_mad
 from driftwatch.operators.samples import once_each
 from driftwatch.operators.trends import cusum_alarms, ewma_steps, level_shifts, time_lines
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import SAMPLES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -26,6 +27,7 @@ EWMA_WEIGHT = 0.2
 SHIFT_MIN_DAYS, SHIFT_MAX_ERROR_SHARE, SHIFT_MIN_CHANGE = 3, 0.5, 0.1
 
 
+@sized_by(SAMPLES)
 def robust_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge the alert window by median and median absolute deviation, which ignore past spikes."""
     window = settings.alert_window
@@ -55,6 +57,7 @@ def robust_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
+@sized_by(SAMPLES)
 def weekly_regressions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,6 +95,7 @@ def weekly_regressions(
     )
 
 
+@sized_by(SAMPLES)
 def cusum_drift_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -101,6 +105,7 @@ def cusum_drift_alerts(
     return alarms.select("series.*", "day", "daily_value", "target", "score")
 
 
+@sized_by(SAMPLES)
 def ewma_control_chart(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -117,6 +122,7 @@ def ewma_control_chart(
     return steps.select("series.*", "day", "daily_value", "level", breach.alias("breach"))
 
 
+@sized_by(SAMPLES)
 def level_shift_detection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -25,6 +25,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("suspect_runs", "raw_samples"),
         ("sample_repair", "raw_samples"),
         ("label_key_profile", "raw_samples"),
+        ("provider_agreement", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
