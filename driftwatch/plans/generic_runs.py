@@ -10,6 +10,7 @@ from driftwatch.operators.groups import number_rows
 from driftwatch.operators.samples import once_each
 from driftwatch.series import SETUP_COLUMNS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
+from driftwatch.sizing import WIDE_SAMPLES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -49,6 +50,7 @@ def generic_alert_sweep(
     return table.append_if_any(generic.raise_generic_alerts(pairs, settings, table_name))
 
 
+@sized_by(WIDE_SAMPLES)
 def generic_alert_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def generic_alert_backfill(
     return space.table("generic_backfill_alerts").replace(alerts)
 
 
+@sized_by(WIDE_SAMPLES)
 def leave_latest_out_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from driftwatch.operators.quantiles import exact_median, exact_quantiles
 from driftwatch.operators.samples import once_each, with_series_columns
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, WIDE_SERIES_COLUMNS
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sizing import SAMPLES, sized_by
+from driftwatch.sizing import SAMPLES, WIDE_SAMPLES, sized_by
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -94,6 +94,7 @@ def direction_asymmetry(
     )
 
 
+@sized_by(WIDE_SAMPLES)
 def setting_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,8 +111,9 @@ def setting_comparison(
     def side(suffix: str) -> DataFrame:
         return choices.withColumnsRenamed({"choice": f"value_{suffix}", "median": f"of_{suffix}"})
 
+    # The staged medians look small enough to broadcast, but their variants are far larger.
     ratios = (
-        lookup_join(side("a"), side("b"), ["setting", "rest"])
+        lookup_join(side("a"), side("b").hint("merge"), ["setting", "rest"])
         .where("value_a < value_b")
         .selectExpr("*", "rest.test", "rest.metric", "of_b / of_a AS value")
     )

@@ -12,6 +12,7 @@ from driftwatch.operators.generic import watched_rows
 from driftwatch.operators.joins import lookup_join, rows_with_keys
 from driftwatch.operators.samples import with_time
 from driftwatch.plans import alert_history, alert_runs, baselines, coverage, diagnosis, ingestion
+from driftwatch.plans.network import setting_comparison
 from driftwatch.series import LATENCY
 from driftwatch.sources.result_lines import parse_lines, valid_lines
 from driftwatch.sources.schemas import INPUT_TABLES, SAMPLES
@@ -101,6 +102,13 @@ def test_the_noisiest_series_are_cut_down_before_they_are_shuffled(space, plan_o
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_the_variants_of_series_are_not_broadcast(plans_of_job, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plans = "".join(plans_of_job(setting_comparison))
+    assert "SortMergeJoin" in plans
+    assert "BroadcastHashJoin" not in plans
+
+
 def test_a_hot_key_is_split_although_an_aggregate_on_it_precedes(spark, plan_of, configure):
     configure(
         {

@@ -26,6 +26,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("sample_repair", "raw_samples"),
         ("label_key_profile", "raw_samples"),
         ("provider_agreement", "raw_samples"),
+        ("setting_comparison", "wide_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
