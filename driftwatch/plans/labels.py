@@ -8,7 +8,7 @@ from driftwatch.functions.times import epoch_time
 from driftwatch.operators.joins import lookup_join
 from driftwatch.operators.samples import explode_labels, once_each, with_path
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sizing import SAMPLES, sized_by
+from driftwatch.sizing import SAMPLES, sized_by, sized_tasks
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
 
@@ -39,8 +39,11 @@ def label_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def label_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unpack every sample's labels into rows of key and value, so that any label can be queried."""
-    raw = Workspace(spark, data_dir, settings).read("raw_samples")
-    return explode_labels(once_each(raw, "labels"))
+    space = Workspace(spark, data_dir, settings)
+    with sized_tasks(space, SAMPLES) as large:
+        samples = once_each(space.read("raw_samples"), "labels")
+        # Unpacking holds nothing in memory and multiplies the rows, so it comes after the staging.
+        return explode_labels(stage(samples, compression="zstd") if large else samples)
 
 
 @sized_by(SAMPLES)

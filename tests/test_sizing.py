@@ -27,6 +27,7 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
         ("label_key_profile", "raw_samples"),
         ("provider_agreement", "raw_samples"),
         ("setting_comparison", "wide_samples"),
+        ("label_pairs", "raw_samples"),
     ],
 )
 def test_large_tables_are_shuffled_to_more_tasks_than_the_session_has(
