@@ -250,14 +250,18 @@ def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     space = Workspace(spark, data_dir, settings)
     table = space.table("raw_samples")
     samples = with_copies_folded(table.read()).drop("copies")
-    repaired = stage(with_day_partition(with_repairs(samples)), compression="zstd")
+    changed = F.expr(" OR ".join(REPAIRS))
+    repaired = with_day_partition(with_repairs(samples)).withColumns(
+        {"was": F.when(changed, F.col("was")), "changed": changed}
+    )
+    # Without the working copy, a task would hold its rows twice: sorted by sample, and by day.
+    repaired = stage(repaired, compression="zstd", split_by="changed")
 
     # Archiving comes first and is tagged, so a stop in between neither loses nor repeats rows.
-    changed = repaired.where(" OR ".join(REPAIRS))
-    originals = changed.select("sample_uri", "run_uri", "labels", "was.*")
+    originals = repaired.where("changed").select("sample_uri", "run_uri", "labels", "was.*")
     archive = space.table("raw_samples_archive", schemas.SAMPLES)
     archive.append_once(originals, f"of-{table.version()}")
-    table.replace(repaired.drop("was", *REPAIRS))
+    table.replace(repaired.drop("was", "changed", *REPAIRS))
     return repaired.select(*SAMPLE_MEMBERS, *REPAIRS)
 
 

@@ -3,7 +3,8 @@
 Results do not depend on any of this, nor on the session's time zone or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,19 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``options`` add to and override `SPARK_OPTIONS`."""
     merged = {**SPARK_OPTIONS, **(options or {})}
     return SparkSession.builder.appName("driftwatch").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
+    """Set ``options`` for what is computed in the block, and put them back on leaving it."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -97,6 +97,36 @@ def test_repairs_mend_name_time_and_unit_and_survive_a_stop(site, monkeypatch):
     assert stored("raw_samples_archive") == [broken, fast]
 
 
+@pytest.mark.parametrize("units", [[], ["ms"], ["us"], ["ms", "us", None]], ids=str)
+def test_a_repair_archives_just_the_changed_samples_be_they_none_or_all(spark, site, units):
+    samples = [sample(str(n), None, unit=unit, labels=None) for n, unit in enumerate(units)]
+    site.deliver(raw_samples=samples * 2)
+    options = spark.conf.getAll
+    repaired = site.run(ingestion.sample_repair)
+
+    flags = [(str(n), unit == "us") for n, unit in enumerate(units)]
+    assert rows_of(repaired, "sample_uri", "unit_repaired") == flags
+    archived = site.read("raw_samples_archive").toArrow().to_pylist()
+    assert archived == [row for row in samples if row["unit"] == "us"]
+    assert site.read("raw_samples").columns == [*sample("any", 1.0), "sample_day"]
+    assert site.read("raw_samples").count() == len(units)
+    assert spark.conf.getAll == options
+
+
+def test_a_repair_keeps_one_row_of_a_null_or_reused_name_and_archives_that_row(site):
+    nameless = sample(None, 2000.0, unit="us", run_uri=None, timestamp=None)
+    reused = [sample("reused", 1000.0 * day, f"2024-01-0{day}", unit="us") for day in (3, 4)]
+    unknown = sample("unknown", 5.0, test=None, metric=None, unit="us")
+    site.deliver(raw_samples=[nameless, nameless, *reused, unknown])
+    site.run(ingestion.sample_repair)
+
+    *mended, untouched = rows_of(site.read("raw_samples"), "sample_uri", "value")
+    assert mended in ([(None, 2), ("reused", 3)], [(None, 2), ("reused", 4)])
+    assert untouched == ("unknown", 5)
+    archived = rows_of(site.read("raw_samples_archive"), "sample_uri", "value")
+    assert archived == [(uri, 1000 * value) for uri, value in mended]
+
+
 def test_each_pass_over_a_folder_takes_in_the_new_files_and_deletes_none(site, tmp_path):
     def put(name: str, seconds: int, *lines: dict | str) -> None:
         file = tmp_path / "up loads" / name

@@ -187,3 +187,10 @@ def test_leads_are_found_with_one_shuffle_of_the_label_text(plans_of_job):
 def test_validation_scans_the_samples_once(plans_of_job):
     plans = "".join(plans_of_job(ingestion.sample_validation))
     assert plans.count("raw_samples.parquet") == 1
+
+
+def test_a_repair_reads_only_the_changed_samples_for_its_archive(plans_of_job):
+    plans = plans_of_job(ingestion.sample_repair)
+    (archiving,) = (plan for plan in plans if re.search(r"ReadSchema: .*\bwas:", plan))
+    assert re.search(r"PartitionFilters: \[[^]]*changed#", archiving)
+    assert "".join(plans).count("raw_samples.parquet") == 1
