result_folder_intake: read many small files in one task

Symptom: Taking in a folder of small result files spent most of its CPU on starting tasks and on tiny working files.
Evidence: Spark counts 4 MB for opening a file, so 119,467 lines were read by 3,742 tasks; each wrote a working file, and those were read twice, by 936 tasks each time.
Fix: Count 128 KB a file while the folder is read. A task still reads no more than the session's bytes per partition, and the option is put back afterwards.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1997 -> 1203 s, shuffle 0.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.89 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 285 MB; at 6 GB of input CPU 6970 -> 3825 s, shuffle 6.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 23.17 GB, longest task 97 -> 88 s, peak JVM execution memory of a task 455 -> 489 MB; with hot keys, at 1 GB of input CPU 1777 -> 1324 s, shuffle 0.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.89 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -28,7 +28,7 @@ from driftwatch.operators.samples import (
 )
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sizing import SAMPLES, sized_by
+from driftwatch.sizing import SAMPLES, packed_scans, sized_by
 from driftwatch.sources import schemas
 from driftwatch.sources.result_files import read_result_files
 from driftwatch.sources.result_lines import (
@@ -88,7 +88,8 @@ def take_in_result_folder(
 
     ``name_files`` turns a path below the folder into the ``file_path`` that is recorded.
     """
-    lines = read_result_files(space.spark, folder)
+    with packed_scans(space.spark):
+        lines = read_result_files(space.spark, folder)
     if name_files:
         lines = lines.withColumn("file_path", name_files(F.col("file_path")))
     received = space.table("received_lines", RECEIVED_LINES, partition_by=["upload_day"])

@@ -8,12 +8,13 @@ and hot join keys are still split.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwatch.series import KINDS
+from driftwatch.session import session_options
 from driftwatch.settings import DEFAULTS, Settings
 from driftwatch.sources.scratch import stage
 from driftwatch.workspace import Workspace
@@ -28,6 +29,7 @@ WIDE_SAMPLES = ("wide_samples",)
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_BYTES = "spark.sql.files.openCostInBytes"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 Job = Callable[..., DataFrame]
@@ -88,6 +90,15 @@ def sized_tasks(space: Workspace, tables: Sequence[str], scale: int = 1) -> Iter
                 conf.set(name, value)
 
 
+def packed_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """In the block, a scan task takes many small files, but no more bytes than it otherwise may.
+
+    Spark counts 4 MB for opening a file, so files of a few lines would get a task for every few.
+    """
+    open_bytes = min(_bytes(spark.conf.get(_OPEN_BYTES)), _bytes("128k"))
+    return session_options(spark, {_OPEN_BYTES: open_bytes})
+
+
 def _bytes(size: str) -> int:
     """A size as Spark's options give it, such as ``4096``, ``16m`` or ``64MB``."""
     size = size.strip().lower().removesuffix("b")

@@ -6,8 +6,9 @@ import pytest
 
 from driftwatch import Workspace
 from driftwatch.jobs import JOBS
+from driftwatch.plans.ingestion import take_in_result_folder
 from driftwatch.sizing import SAMPLES, TASK_BYTES_OPTION, sized_tasks
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import sample
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -62,6 +63,28 @@ def test_the_working_copy_of_a_repair_is_tightly_compressed(site):
     assert file.endswith(".zstd.parquet")
 
 
+def test_small_result_files_share_their_tasks(spark, site, tmp_path, configure):
+    configure({SCAN_BYTES: "8m", "spark.sql.files.minPartitionNum": 2})
+    site.deliver(raw_samples=[])
+    names = [f"{number:02}.json" for number in range(60)]
+    (folder := tmp_path / "uploads").mkdir()
+    for name in names:
+        (folder / name).write_text(f"\n{name}\n")
+    options = spark.conf.getAll
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        lines = take_in_result_folder(site.workspace(), str(folder))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    assert max(tracker.getStageInfo(max(run.stageIds)).numTasks for run in runs) <= 8
+    expected = [line for name in names for line in ((name, 1, ""), (name, 2, name))]
+    assert rows_of(lines, "file_path", "line_no", "body") == expected
+    assert spark.conf.getAll == options
+
+
 def test_tasks_grow_with_the_rows_that_jobs_have_added(spark, site, configure):
     site.deliver(raw_samples=[sample("delivered", 1.0)])
     configure({TASK_BYTES_OPTION: 100})
