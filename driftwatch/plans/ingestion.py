result_folder_intake: look the uploaded samples up only once

Symptom: Each pass over a folder scanned the whole sample table twice, and went over its own lines more often than it needed to.
Evidence: 6,432,737 rows were read for 119,467 lines. Two scans of 1,999,055 samples, one for the import and one for the outcomes, each had their own staged keys and Bloom filter.
Fix: Reuse what the pass has computed. One staged lookup serves the import and, with the rows that the import added, the outcomes. The parsed lines also feed received_lines, and are searched for their days only if that table has earlier rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1997 -> 1203 s, shuffle 0.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.89 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 285 MB; at 6 GB of input CPU 6970 -> 3825 s, shuffle 6.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 23.17 GB, longest task 97 -> 88 s, peak JVM execution memory of a task 455 -> 489 MB; with hot keys, at 1 GB of input CPU 1777 -> 1324 s, shuffle 0.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.89 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -46,10 +46,13 @@ from driftwatch.workspace import Workspace
 RECEIVED_LINES = f"{schemas.INPUT_TABLES['result_lines']}, upload_day date"
 
 
-def import_result_lines(space: Workspace, parsed: DataFrame | None = None) -> DataFrame:
+def import_result_lines(
+    space: Workspace, parsed: DataFrame | None = None, loaded: DataFrame | None = None
+) -> DataFrame:
     """Add the new samples of ``result_lines``, or of ``parsed`` ones, to ``raw_samples``.
 
-    Returns those samples.
+    Returns those samples. A caller that has looked up which of the lines' samples are ``loaded``
+    already can pass them, which spares a scan of the table.
     """
     if parsed is None:
         parsed = stage(parse_lines(space.read("result_lines")))
@@ -60,7 +63,8 @@ def import_result_lines(space: Workspace, parsed: DataFrame | None = None) -> Da
 
     table = space.table("raw_samples")
     uploaded = first_uploads(valid_lines(parsed)).select(*SAMPLE_MEMBERS, "file_path", "line_no")
-    loaded = rows_with_keys(table.read(), parsed, ["sample_uri"])
+    if loaded is None:
+        loaded = rows_with_keys(table.read(), parsed, ["sample_uri"])
     new = with_day_partition(not_in(uploaded, loaded, ["sample_uri"]))
     return table.append_if_any(new, widen=True).drop(DAY_PARTITION)
 
@@ -93,20 +97,20 @@ def take_in_result_folder(
     if name_files:
         lines = lines.withColumn("file_path", name_files(F.col("file_path")))
     received = space.table("received_lines", RECEIVED_LINES, partition_by=["upload_day"])
-    dated = stage(lines).withColumn("upload_day", utc_day("uploaded_at"))
-    days = dated.agg(F.collect_set("upload_day")).first()[0]
+    parsed = stage(parse_lines(lines, all_bodies=True))
+    dated = parsed.select(*lines.columns, utc_day("uploaded_at").alias("upload_day"))
+    days = dated.agg(F.collect_set("upload_day")).first()[0] if received.version() else []
     earlier = received.read().where(F.col("upload_day").isin(days))
     received.append_if_any(not_in(dated, earlier, UPLOAD_ORDER))
 
-    parsed = stage(parse_lines(dated, all_bodies=True))
-    import_result_lines(space, parsed)
-
+    # One lookup in the sample table serves both the import and the outcomes.
     samples = rows_with_keys(space.read("raw_samples"), parsed, ["sample_uri"])
     places = parsed.select("file_path", "line_no").limit(0)
-    sources = once_each(
-        samples.unionByName(places, allowMissingColumns=True),
-        F.struct("file_path", "line_no").alias("source"),
-    )
+    source = F.struct("file_path", "line_no").alias("source")
+    loaded = stage(once_each(samples.unionByName(places, allowMissingColumns=True), source))
+    added = import_result_lines(space, parsed, loaded)
+    sources = loaded.unionByName(added.select("sample_uri", source))
+
     is_valid = F.col("status") == "valid"
     outcome = (
         F.when(~is_valid, F.col("status"))

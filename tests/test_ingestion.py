@@ -150,6 +150,40 @@ def test_each_pass_over_a_folder_takes_in_the_new_files_and_deletes_none(site, t
     assert site.read("received_lines").count() == 6 and site.read("quarantined_lines").count() == 1
 
 
+@pytest.mark.parametrize("stopped_at", ["received_lines", "raw_samples"])
+def test_an_intake_accounts_for_copies_and_nameless_rows_once_after_a_stop(
+    site, tmp_path, monkeypatch, stopped_at
+):
+    known, new, nameless = sample("known", 1.0), sample("new", None, labels=None), sample(None, 1.0)
+    site.deliver(raw_samples=[known, known, nameless, nameless])
+    lines = [known, known | {"test": None}, nameless, new | {"timestamp": None}, new, new, known]
+    (folder := tmp_path / "uploads").mkdir()
+    (folder / "empty").touch()
+    (folder / "full").write_text("".join(f"{json.dumps(line)}\n" for line in lines))
+    append = StoredTable.append
+
+    def append_and_stop(table, *arguments):
+        stored = append(table, *arguments)
+        if table.path.endswith(stopped_at):
+            raise InterruptedError
+        return stored
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "append", append_and_stop)
+        ingestion.take_in_result_folder(site.workspace(), str(folder))
+    found = ingestion.take_in_result_folder(site.workspace(), str(folder))
+
+    assert rows_of(found, "line_no", "sample_uri", "outcome") == [
+        (1, "known", "known"),
+        *((number, None, "invalid") for number in (2, 3, 4)),
+        (5, "new", "loaded"),
+        (6, "new", "repeat"),
+        (7, "known", "known"),
+    ]
+    sizes = {"raw_samples": 5, "received_lines": 7, "quarantined_lines": 3}
+    assert {table: site.read(table).count() for table in sizes} == sizes
+
+
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     bodies = ["\ufeffmarked", "", *(f"line {number}\r" for number in range(300))]

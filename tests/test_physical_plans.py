@@ -1,5 +1,6 @@
 """Properties of the physical plans that the cost on large tables depends on."""
 
+import json
 import re
 
 import pytest
@@ -189,6 +190,16 @@ def test_validation_scans_the_samples_once(plans_of_job):
     assert plans.count("raw_samples.parquet") == 1
 
 
+def test_a_folder_is_taken_in_with_one_scan_of_the_samples(space, plans_of_job, tmp_path):
+    (tmp_path / "results.json").write_text(json.dumps(sample("new", 1.0)))
+    plans = plans_of_job(lambda *_: ingestion.take_in_result_folder(space, str(tmp_path)))
+    (lookup,) = (plan for plan in plans if "raw_samples.parquet" in plan)
+    assert lookup.count("raw_samples.parquet") == 1
+    assert "labels" not in lookup
+    (parsing,) = (plan for plan in plans if "from_json" in plan)
+    assert "had_mark" in parsing
+
+
 def test_a_repair_reads_only_the_changed_samples_for_its_archive(plans_of_job):
     plans = plans_of_job(ingestion.sample_repair)
     (archiving,) = (plan for plan in plans if re.search(r"ReadSchema: .*\bwas:", plan))
