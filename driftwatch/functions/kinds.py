degradation_episodes: shuffle a digest of the series, not its texts

Symptom: Finding episodes shuffled over five times as many bytes as its tables hold.
Evidence: Every sample crossed four shuffles (150, 75, 79 and 81 MB) with the nine texts of its series and its value, although only 11,807 episodes need the texts and only degraded samples the value.
Fix: Narrow the rows. Samples and baselines carry 128 bits of the series' SHA-256, healthy samples drop their value once judged, and the texts are joined back onto the episodes. Hot series are still split and cut into chunks, and no broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 927 -> 826 s, shuffle 6.09 -> 3.46 GB, spill 0.01 -> 0.00 GB, read 0.98 -> 1.01 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 973 -> 537 MB; at 6 GB of input CPU 2918 -> 2821 s, shuffle 36.83 -> 20.90 GB, spill 0.23 -> 0.07 GB, read 5.88 -> 6.06 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 2832 -> 1644 MB; with hot keys, at 1 GB of input CPU 840 -> 747 s, shuffle 6.09 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.01 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftwatch.series import KINDS, LATENCY, PATH_COLUMNS, Kind
+from driftwatch.series import KINDS, LATENCY, PATH_COLUMNS, SERIES_COLUMNS, Kind
 
 
 def is_kind(kind: Kind) -> Column:
@@ -39,3 +39,9 @@ def is_complete() -> Column:
 def without_zones() -> Column:
     """``series`` with only the regions of its ends, which all series between them share."""
     return F.col("series").dropFields("sending_zone", "receiving_zone")
+
+
+def series_digest() -> Column:
+    """A short key for ``series``: 128 bits of the SHA-256 of its columns as a JSON array."""
+    columns = F.array(*(f"series.{name}" for name in SERIES_COLUMNS))
+    return F.unhex(F.substring(F.sha2(F.to_json(columns), 256), 1, 32))

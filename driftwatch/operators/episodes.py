@@ -14,22 +14,21 @@ def degraded_stretches(judged: DataFrame) -> DataFrame:
 
     No task sorts a whole series. Stretches are found within chunks; then only those that touch
     the edge of a chunk, two per chunk at most, are brought together by series and joined up.
+    Every sample is shuffled and sorted with its ``series``, so a short key serves best as that.
     """
-    # Sorting by a hash first spares comparing the texts of the series.
-    hashed = judged.withColumn("hash", F.xxhash64("series"))
-    pieces = _stretches_within_chunks(ordered_chunks(hashed, "hash", "time", "sample_uri"))
+    pieces = _stretches_within_chunks(ordered_chunks(judged, "series", "time", "sample_uri"))
     at_edge = F.expr("piece = 1 OR recovered_at IS NULL")
     pieces = pieces.where(F.col("degraded") | at_edge).withColumn(
         "alone", F.when(~at_edge, F.struct("chunk", "piece"))
     )
 
-    in_series = Window.partitionBy("hash", "series", "alone").orderBy("chunk", "piece")
+    in_series = Window.partitionBy("series", "alone").orderBy("chunk", "piece")
     follows = F.coalesce("recovered_at", F.lead("started_at").over(in_series))
     return (
         pieces.withColumns({"new": _changed(in_series) | F.expr("piece > 1"), "follows": follows})
         .withColumn("stretch", F.count_if("new").over(in_series))
         .where("degraded")
-        .groupBy("hash", "series", "alone", "stretch")
+        .groupBy("series", "alone", "stretch")
         .agg(
             F.min_by("first_sample_uri", "chunk").alias("first_sample_uri"),
             F.min("started_at").alias("started_at"),
@@ -39,7 +38,7 @@ def degraded_stretches(judged: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.max_by("follows", "chunk").alias("recovered_at"),
         )
-        .drop("hash", "alone", "stretch")
+        .drop("alone", "stretch")
     )
 
 
@@ -49,12 +48,12 @@ def _changed(order: WindowSpec) -> Column:
 
 def _stretches_within_chunks(chunked: DataFrame) -> DataFrame:
     """The healthy and degraded stretches of each series and chunk, numbered from 1 as ``piece``."""
-    in_chunk = Window.partitionBy("hash", "series", "chunk").orderBy("time", "sample_uri")
-    by_piece = Window.partitionBy("hash", "series", "chunk").orderBy("piece")
+    in_chunk = Window.partitionBy("series", "chunk").orderBy("time", "sample_uri")
+    by_piece = Window.partitionBy("series", "chunk").orderBy("piece")
     return (
         chunked.withColumn("new", _changed(in_chunk))
         .withColumn("piece", F.count_if("new").over(in_chunk))
-        .groupBy("hash", "series", "chunk", "piece", "degraded")
+        .groupBy("series", "chunk", "piece", "degraded")
         .agg(
             F.min(F.when(F.col("new"), F.col("sample_uri"))).alias("first_sample_uri"),
             F.min("time").alias("started_at"),

@@ -7,7 +7,7 @@ newest on its day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.functions.kinds import by_kind, is_any_kind
+from driftwatch.functions.kinds import by_kind, is_any_kind, series_digest
 from driftwatch.functions.limits import Limits
 from driftwatch.functions.times import SECONDS_PER_HOUR, slot_start
 from driftwatch.operators.alerts import with_degraded
@@ -38,19 +38,28 @@ def degradation_episodes(
 ) -> DataFrame:
     """Merge a series' consecutive degraded samples into episodes with start, end and recovery."""
     space = Workspace(spark, data_dir, settings)
-    judged = with_degraded(space.samples(), space.entries(), settings)
-    return (
-        degraded_stretches(once_each(judged, "series", "time", "value", "degraded"))
-        .where(F.col("samples") >= EPISODE_MIN_SAMPLES)
-        .select(
-            "first_sample_uri",
-            "series.*",
-            "started_at",
-            "ended_at",
-            "samples",
-            by_kind(F.col("high"), F.col("low")).alias("worst_value"),
-            "recovered_at",
-        )
+    samples, entries = space.samples(), space.entries()
+    # The texts of its series are most of a shuffled row, so a digest stands in for them until the
+    # episodes are found. Judging needs only the test beside it, and only degraded values matter.
+    digest = series_digest().alias("digest")
+    short = {"series": F.struct("series.test", digest)}
+    judged = once_each(
+        with_degraded(samples.withColumns(short), entries.withColumns(short), settings),
+        F.col("series.digest").alias("series"),
+        "time",
+        F.when(F.col("degraded"), F.col("value")).alias("value"),
+        "degraded",
+    )
+    episodes = degraded_stretches(judged).where(F.col("samples") >= EPISODE_MIN_SAMPLES)
+    names = entries.select("series").distinct().select(digest, "series")
+    return lookup_join(episodes.withColumnRenamed("series", "digest"), names, ["digest"]).select(
+        "first_sample_uri",
+        "series.*",
+        "started_at",
+        "ended_at",
+        "samples",
+        by_kind(F.col("high"), F.col("low")).alias("worst_value"),
+        "recovered_at",
     )
 
 

@@ -69,6 +69,48 @@ def test_an_episode_takes_two_degraded_samples_in_a_row(site):
     ]
 
 
+def test_episodes_among_copies_ties_nulls_and_reused_names(site):
+    by_hour = [
+        [("a", FINE), ("a", 99.0)],
+        [(None, DEGRADED), ("b", 170.0), ("c", FINE), ("d", FINE), ("e", DEGRADED)],
+        [("f", None)],
+        [("reused", DEGRADED)],
+        [("reused", 160.0), ("reused", 155.0)],
+        [("g", FINE), ("g", 99.0)],
+        [("h", FINE), ("lone", DEGRADED)],
+    ]
+    samples = [
+        sample(uri, value, f"2024-01-29 0{hour}:00")
+        for hour, tied in enumerate(by_hour)
+        for uri, value in tied
+    ]
+    site.deliver(
+        historic_latency=[entry(), entry(), entry("2024-01-27"), entry(ip_type=None)],
+        raw_samples=[*samples, sample("unlabelled", FINE, labels=None), *reversed(samples)],
+    )
+    found = site.run(diagnosis.degradation_episodes)
+    assert rows_of(found, "first_sample_uri", "samples", "worst_value", F.hour("recovered_at")) == [
+        (None, 2, 170, 1),
+        ("e", 4, 160, 5),
+    ]
+
+
+def test_series_whose_texts_run_together_alike_have_their_own_episodes(site):
+    types = [("", "ab"), ("a", "b"), ("a", 'b","c'), ('a","b', "c"), ("ab", "")]
+    site.deliver(
+        historic_latency=[
+            entry(machine_type=machine, ip_type=ip) for machine, ip in [*types, ("ab", None)]
+        ],
+        raw_samples=[
+            sample(f"{n}{name}", DEGRADED, labels=packed(vm_1_machine_type=machine, ip_type=ip))
+            for n, (machine, ip) in enumerate([*types, ("ab", "null")])
+            for name in "xy"
+        ],
+    )
+    found = site.run(diagnosis.degradation_episodes)
+    assert rows_of(found, "machine_type", "ip_type", "samples") == [(*pair, 2) for pair in types]
+
+
 def test_alerts_are_chained_by_a_shared_zone_within_fifteen_minutes(site):
     links = {"a": ("1", "2", 0), "b": ("3", "2", 900), "c": ("3", "4", 1800)}
     links |= {"too late": ("4", "5", 2700.001), "elsewhere": ("8", "9", 900)}

@@ -185,6 +185,21 @@ def test_leads_are_found_with_one_shuffle_of_the_label_text(plans_of_job):
     assert not shuffles_labels(plans)
 
 
+def test_episodes_are_found_without_shuffling_the_texts_of_each_samples_series(space, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    episodes = diagnosis.degradation_episodes(space.spark, space.data_dir)
+
+    def shuffled(node) -> list[str]:
+        own = [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [schema for child in children for schema in shuffled(child)]
+
+    schemas = shuffled(episodes._jdf.queryExecution().executedPlan())
+    of_samples = [schema for schema in schemas if "sample_uri" in schema]
+    assert of_samples
+    assert not any("sending_zone" in schema for schema in of_samples)
+
+
 def test_validation_scans_the_samples_once(plans_of_job):
     plans = "".join(plans_of_job(ingestion.sample_validation))
     assert plans.count("raw_samples.parquet") == 1
