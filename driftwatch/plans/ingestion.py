@@ -28,7 +28,7 @@ from driftwatch.operators.samples import (
 )
 from driftwatch.series import LATENCY, NETWORK_SETTINGS, SETUP_COLUMNS, THROUGHPUT
 from driftwatch.settings import DEFAULTS, Settings
-from driftwatch.sizing import SAMPLES, packed_scans, sized_by
+from driftwatch.sizing import SAMPLES, packed_scans, sized_by, smaller_tasks
 from driftwatch.sources import schemas
 from driftwatch.sources.result_files import read_result_files
 from driftwatch.sources.result_lines import (
@@ -259,15 +259,18 @@ def sample_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     repaired = with_day_partition(with_repairs(samples)).withColumns(
         {"was": F.when(changed, F.col("was")), "changed": changed}
     )
-    # Without the working copy, a task would hold its rows twice: sorted by sample, and by day.
-    repaired = stage(repaired, compression="zstd", split_by="changed")
+    # A task holds its rows twice, sorted by sample and by day, and each sort takes whole pages.
+    with smaller_tasks(spark, factor=2.5):
+        draft = table.draft(repaired, flag="changed", notes=["was", *REPAIRS])
 
     # Archiving comes first and is tagged, so a stop in between neither loses nor repeats rows.
-    originals = repaired.where("changed").select("sample_uri", "run_uri", "labels", "was.*")
+    originals = draft.flagged.select("sample_uri", "run_uri", "labels", "was.*")
     archive = space.table("raw_samples_archive", schemas.SAMPLES)
     archive.append_once(originals, f"of-{table.version()}")
-    table.replace(repaired.drop("was", "changed", *REPAIRS))
-    return repaired.select(*SAMPLE_MEMBERS, *REPAIRS)
+    table.replace(draft)
+    # There is a file per task and day, and a scan would start a task for every few of them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return draft.rows.select(*SAMPLE_MEMBERS, *REPAIRS).coalesce(tasks)
 
 
 @sized_by(SAMPLES, stores_result=True)

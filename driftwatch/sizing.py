@@ -28,6 +28,7 @@ WIDE_SAMPLES = ("wide_samples",)
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LEAST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 _OPEN_BYTES = "spark.sql.files.openCostInBytes"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -90,6 +91,19 @@ def sized_tasks(space: Workspace, tables: Sequence[str], scale: int = 1) -> Iter
                 conf.set(name, value)
 
 
+def smaller_tasks(spark: SparkSession, factor: float) -> AbstractContextManager[None]:
+    """In the block, a shuffle feeds ``factor`` times the tasks, also if partitions are merged."""
+    conf = spark.conf
+    counts = {
+        _PARTITIONS: conf.get(_PARTITIONS),
+        _INITIAL_PARTITIONS: conf.get(_INITIAL_PARTITIONS, None),
+        _LEAST_PARTITIONS: conf.get(_LEAST_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
+    }
+    options = {name: math.ceil(factor * int(count)) for name, count in counts.items() if count}
+    options[_SHUFFLE_BYTES] = math.ceil(_bytes(conf.get(_SHUFFLE_BYTES)) / factor)
+    return session_options(spark, options)
+
+
 def packed_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """In the block, a scan task takes many small files, but no more bytes than it otherwise may.
 

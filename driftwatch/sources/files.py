@@ -43,6 +43,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path in the same file system. That path must not exist yet."""
+    file_system, source = hadoop_path(spark, path)
+    _, target = hadoop_path(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host that the session would assume for it."""
     file_system, parsed = hadoop_path(spark, path)

@@ -9,7 +9,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwatch.session import session_options
 from driftwatch.sources.files import hadoop_path
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
@@ -31,22 +30,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(
-    rows: DataFrame, compression: str | None = None, split_by: str | None = None
+    rows: DataFrame,
+    compression: str | None = None,
+    split_by: list[str] | None = None,
+    below: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage as a checkpoint does. Beyond that, later passes read only the columns
     they need, and the planner knows the true size when it decides whether to broadcast.
 
-    ``split_by`` names a boolean column whose two sides get files of their own, so that a filter
-    on it reads only the rows that it keeps.
+    ``split_by`` names columns whose values get folders of their own, so that a filter on them
+    reads only the rows that it keeps. The table is a new folder, ``below`` another one if given.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    # Below this many open files, a task writes both sides as they come instead of sorting them.
-    options = {"spark.sql.maxConcurrentOutputFileWriters": 3} if split_by else {}
-    with session_options(spark, options):
-        rows.write.parquet(path, "errorifexists", partitionBy=split_by, compression=compression)
+    path = f"{below}/stage-{uuid.uuid4().hex}" if below else scratch_path(spark, "stage")
+    rows.write.parquet(path, "errorifexists", partitionBy=split_by, compression=compression)
     if (made := _staged_in_scope.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(path)

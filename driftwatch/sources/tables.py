@@ -1,7 +1,7 @@
 """Tables that jobs change, kept as plain folders of files.
 
-Every change is one Spark write into a new numbered folder, and counts only once Spark has put
-its ``_SUCCESS`` marker there. A job that stops half-way thus leaves the table as it was, and no
+Every change is one Spark write into a new numbered folder, and counts only once that folder has
+its ``_SUCCESS`` marker. A job that stops half-way thus leaves the table as it was, and no
 file is ever overwritten or deleted. A table takes one writer at a time.
 """
 
@@ -12,7 +12,8 @@ import logging
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftwatch.sources.files import matching_paths, read_text, write_bytes
+from driftwatch.sources.files import matching_paths, read_text, rename_folder, write_bytes
+from driftwatch.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -68,6 +70,15 @@ class Layout:
     replaces: list[str]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A replacement that is written but does not count yet: all its rows, and the flagged ones."""
+
+    change: Change
+    rows: DataFrame
+    flagged: DataFrame
+
+
 class StoredTable:
     """A table at ``path`` that starts empty, or as a copy of the files at ``origin``.
 
@@ -188,9 +199,38 @@ class StoredTable:
         done = self.tagged(tag)
         return self.read_changes(done) if done else self.append(rows, tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def draft(self, rows: DataFrame, flag: str, notes: Sequence[str] = ()) -> Draft:
+        """Write ``rows`` as a working copy that `replace` takes over without writing it again.
+
+        Rows whose ``flag`` is true are also set aside, so that reading them scans no others. The
+        flag and the columns ``notes`` do not become part of the table, which must be in Parquet.
+        """
+        change = self._next_change(REPLACE)
+        beside = f"{self.path}/_drafts/{change.attempt}"
+        sides = F.when(F.col(flag), F.lit([False, True])).otherwise(F.lit([False]))
+        # What is set aside needs no partitions, and so takes one file per task.
+        copies = rows.withColumn(flag, F.explode(sides)).withColumns(
+            {name: F.when(~F.col(flag), F.col(name)) for name in self.partition_by}
+        )
+        with self._writing():
+            staged = stage(copies, "zstd", [flag, *self.partition_by], below=beside)
+            if staged.inputFiles():
+                (folder,) = matching_paths(self.spark, f"{beside}/*/{flag}=false")
+                rename_folder(self.spark, folder, change.path)
+            self._describe(change, rows.drop(flag, *notes).schema)
+        written = self.spark.read.schema(rows.drop(flag).schema).parquet(change.path)
+        return Draft(change, written, staged.where(flag))
+
+    def replace(self, rows: DataFrame | Draft) -> DataFrame:
         """Make ``rows``, which may be read from this table, its whole content and schema."""
-        return self._write(rows, REPLACE)
+        if not isinstance(rows, Draft):
+            return self._write(rows, REPLACE)
+        if rows.change.number != self.version() + 1:
+            raise WriteError(f"{self.path} has changed since the draft was written")
+        with self._writing():
+            write_bytes(self.spark, f"{rows.change.path}/_SUCCESS", b"")
+        logger.info("wrote %s", rows.change.path)
+        return rows.rows.select(self._schema_after([rows.change]).names)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable, tag: str = "") -> DataFrame:
         """Make ``rows`` the content of these dates or numbers of the first partition column."""
@@ -209,21 +249,31 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, action: str, tag: str = "", replaces: Sequence[str] = ()
     ) -> DataFrame:
-        name = f"{self.version() + 1:09d}.{action}.{tag}.{uuid.uuid4().hex[:12]}"
-        change = Change.at(f"{self.path}/{name}")
-        layout = Layout(rows.schema.toNullable().jsonValue(), self.partition_by, list(replaces))
+        change = self._next_change(action, tag)
         writer = rows.write.format(self._format).options(**self._write_options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        description = json.dumps(vars(layout)).encode()
-        try:
-            write_bytes(self.spark, f"{change.path}/{_LAYOUT_FILE}", description)
+        with self._writing():
+            self._describe(change, rows.schema, replaces)
             writer.save(change.path, mode="append", partitionBy=self.partition_by)
+        logger.info("wrote %s", change.path)
+        return self.read_changes(change)
+
+    def _next_change(self, action: str, tag: str = "") -> Change:
+        name = f"{self.version() + 1:09d}.{action}.{tag}.{uuid.uuid4().hex[:12]}"
+        return Change.at(f"{self.path}/{name}")
+
+    def _describe(self, change: Change, schema: StructType, replaces: Sequence[str] = ()) -> None:
+        layout = Layout(schema.toNullable().jsonValue(), self.partition_by, list(replaces))
+        write_bytes(self.spark, f"{change.path}/{_LAYOUT_FILE}", json.dumps(vars(layout)).encode())
+        self._layouts[change.attempt] = layout
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        try:
+            yield
         except Exception as error:
             logger.error("could not write to %s", self.path)
             raise WriteError(f"could not write to {self.path}") from error
-        logger.info("wrote %s", change.path)
-        self._layouts[change.attempt] = layout
-        return self.read_changes(change)
 
     def _schema_after(self, changes: Sequence[Change]) -> StructType | None:
         if not changes:

@@ -2,11 +2,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwatch.plans import ingestion
 from driftwatch.series import THROUGHPUT
 from driftwatch.sources.result_files import read_result_files
-from driftwatch.sources.tables import StoredTable
+from driftwatch.sources.scratch import staging_scope
+from driftwatch.sources.tables import StoredTable, WriteError
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import packed, sample, upload
 
@@ -127,6 +129,42 @@ def test_a_repair_keeps_one_row_of_a_null_or_reused_name_and_archives_that_row(s
     assert archived == [(uri, 1000 * value) for uri, value in mended]
 
 
+def test_a_repair_counts_once_archived_and_stores_samples_by_mended_day(site, monkeypatch):
+    in_millis = sample("in millis", 1.0, "2024-01-03")
+    in_millis["timestamp"] *= 1000
+    samples = [in_millis, sample("sound", 2.0), sample("timeless", 3000.0, 0.0, unit="us")]
+    site.deliver(raw_samples=samples * 2, result_lines=upload("file", sample("uploaded", 4.0)))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "append_once", stop)
+        site.run(ingestion.sample_repair)
+    assert site.read("raw_samples").toArrow().to_pylist() == samples * 2
+
+    with staging_scope(site.spark):
+        site.run(ingestion.sample_repair)
+    site.run(ingestion.result_file_import)
+    assert rows_of(site.read("raw_samples"), "value", F.day("sample_day")) == [
+        (1, 3),
+        (2, 29),
+        (3, None),
+        (4, 29),
+    ]
+    assert rows_of(site.read("raw_samples_archive"), "value") == [1, 3000]
+
+
+def test_a_draft_does_not_replace_rows_that_were_added_after_it(spark, site):
+    table = site.workspace().table("numbers")
+    draft = table.draft(spark.range(3).withColumn("odd", F.expr("id % 2 = 1")), flag="odd")
+    assert rows_of(draft.rows, "id") == [0, 1, 2] and rows_of(draft.flagged, "id") == [1]
+    table.append(spark.range(7, 8))
+    with pytest.raises(WriteError):
+        table.replace(draft)
+    assert rows_of(table.read(), "id") == [7]
+
+
 def test_each_pass_over_a_folder_takes_in_the_new_files_and_deletes_none(site, tmp_path):
     def put(name: str, seconds: int, *lines: dict | str) -> None:
         file = tmp_path / "up loads" / name

@@ -220,3 +220,10 @@ def test_a_repair_reads_only_the_changed_samples_for_its_archive(plans_of_job):
     (archiving,) = (plan for plan in plans if re.search(r"ReadSchema: .*\bwas:", plan))
     assert re.search(r"PartitionFilters: \[[^]]*changed#", archiving)
     assert "".join(plans).count("raw_samples.parquet") == 1
+
+
+def test_a_repair_reads_all_that_it_wrote_only_for_its_result(plans_of_job):
+    folding, archiving, result = plans_of_job(ingestion.sample_repair)
+    assert "raw_samples.parquet" in folding
+    assert "Exchange" not in archiving + result
+    assert re.search(r"Location: .*/raw_samples/0+1\.replace\.", result)

@@ -7,7 +7,7 @@ import pytest
 from driftwatch import Workspace
 from driftwatch.jobs import JOBS
 from driftwatch.plans.ingestion import take_in_result_folder
-from driftwatch.sizing import SAMPLES, TASK_BYTES_OPTION, sized_tasks
+from driftwatch.sizing import SAMPLES, TASK_BYTES_OPTION, sized_tasks, smaller_tasks
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import sample
 
@@ -63,6 +63,24 @@ def test_the_working_copy_of_a_repair_is_tightly_compressed(site):
     assert file.endswith(".zstd.parquet")
 
 
+@pytest.mark.parametrize(("partitions", "merged_to"), [(4, "64m"), (400, "64m"), (400, "64k")])
+def test_tasks_are_halved_whatever_limits_their_size(spark, configure, partitions, merged_to):
+    configure(
+        {
+            PARTITIONS: partitions,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": merged_to,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+    def tasks() -> int:
+        return spark.range(0, 400_000, 1, 1).repartition("id").rdd.getNumPartitions()
+
+    with smaller_tasks(spark, factor=2):
+        halved = tasks()
+    assert halved >= 1.5 * tasks()
+
+
 def test_small_result_files_share_their_tasks(spark, site, tmp_path, configure):
     configure({SCAN_BYTES: "8m", "spark.sql.files.minPartitionNum": 2})
     site.deliver(raw_samples=[])
